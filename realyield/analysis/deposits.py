@@ -12,6 +12,7 @@ from realyield.functions.rates import MONTHS_PER_YEAR, renewed_monthly_pct
 from realyield.operators.joins import join_by_date, join_lookup
 from realyield.operators.ranking import top_rows
 from realyield.operators.series import exact_mean
+from realyield.session import materialize
 
 # Rungs of the yield ladder per unit of log growth. One rung spans at most about a thousand distinct rates.
 RUNGS_PER_LOG_UNIT = 64
@@ -102,6 +103,7 @@ def funds_among_banks(fund_nav: DataFrame, deposit_rates: DataFrame) -> DataFram
         .count()
         .withColumn("bank_pct", renewed_monthly_pct(F.col("offered_rate")))
     )
+    bank_yields = materialize(bank_yields, "bank-yields")
     days = bank_yields.groupBy("price_date").agg(
         F.sum("count").alias("n_banks"), F.max("bank_pct").alias("best_bank_pct")
     )

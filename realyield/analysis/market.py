@@ -75,9 +75,8 @@ def base100_race(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     return panel.trailing(days).rebased().levels("base100")
 
 
-def real_gap(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
-    """Each asset's base-100 level minus that of inflation: a difference in points, not a ratio."""
-    race = base100_race(panel, days)
+def real_gap(race: DataFrame) -> DataFrame:
+    """Each asset's level in a `base100_race` minus that of inflation: a difference in points, not a ratio."""
     benchmark = race.where(is_inflation()).select("panel_date", F.col("base100").alias("inflation"))
     return join_by_date(race.where(~is_inflation()), benchmark, "panel_date").select(
         *SERIES, "panel_date", (F.col("base100") - F.col("inflation")).alias("gap")

@@ -41,44 +41,58 @@ def _stored_since_first_of(stored: DataFrame, incoming: DataFrame, date_column:
     return stored.where(F.col(date_column) >= incoming.agg(F.min(date_column)).scalar())
 
 
+def _keys(rows: DataFrame, feed: str, name: str, day: str, *more: str) -> DataFrame:
+    """The keys of any feed's rows in one form: ``feed``, ``name`` and ``day``."""
+    return rows.selectExpr(f"'{feed}' AS feed", f"{name} AS name", f"{day} AS day", *more)
+
+
+def _offered_keys(payloads: DataFrame, wallet_rules: DataFrame) -> DataFrame:
+    """The ``count`` of offers for each key and ``fetch_date``. Offers that cannot conflict have no ``name``."""
+    responses = materialize(payloads.distinct().sortWithinPartitions("feed"), "responses")
+
+    def records(feed: str) -> DataFrame:
+        return parse_records(responses, [feed])
+
+    fetch_date = "date(origin.fetched_at) AS fetch_date"
+    prices = offers.fund_prices(materialize(records(FUNDS), "records"), wallet_rules)
+    spot_quotes = offers.fx_spot(records(FX_SPOT)).selectExpr("origin.delivery_id", "fx_type", fetch_date).distinct()
+    offered = [
+        _keys(prices, FUNDS, "fund", "price_date", fetch_date),
+        _keys(offers.fx_history(records(FX_HISTORY)), FX_HISTORY, "fx_type", "quote_date", fetch_date),
+        _keys(offers.inflation(records(INFLATION)), INFLATION, "''", "figure_date", fetch_date),
+        _keys(offers.deposit_rates(records(DEPOSITS)), DEPOSITS, "bank", "rate_date", fetch_date),
+        _keys(spot_quotes, FX_SPOT, "NULL", "NULL", "fetch_date"),
+    ]
+    return reduce(DataFrame.union, offered).groupBy("feed", "name", "day", "fetch_date").count()
+
+
 def load_metrics(tables: Tables) -> DataFrame:
     """Per feed and day of fetching, how many offered rows would be inserted, updated or skipped."""
-    records = materialize(parse_records(tables["payloads"]).drop("content"), "records")
-
-    def offered(rows: DataFrame, feed: str, name: str, day: str, identity: str = "origin") -> DataFrame:
-        return rows.selectExpr(f"'{feed}' AS feed", f"{name} AS name", f"{day} AS day", identity)
-
-    spot_quote = "struct(origin.fetched_at, origin.delivery_id, 0 AS record_index, origin.rule_order) AS origin"
-    fund_offers = offers.fund_prices(records, tables["wallet_rules"])
-    repeatable = [
-        offered(offers.fx_history(records), FX_HISTORY, "fx_type", "quote_date"),
-        offered(offers.inflation(records), INFLATION, "''", "figure_date"),
-        offered(offers.deposit_rates(records), DEPOSITS, "bank", "rate_date"),
-        offered(offers.fx_spot(records), FX_SPOT, "fx_type", "date(NULL)", spot_quote),
-    ]
-    all_offers = reduce(DataFrame.union, repeatable).distinct().union(offered(fund_offers, FUNDS, "fund", "price_date"))
-    key = ["feed", "name", "day"]
-    per_day = materialize(all_offers.groupBy(*key, F.to_date("origin.fetched_at").alias("fetch_date")).count(), "offers")
-
-    stored_keys = [
-        offered(tables["fund_nav"], FUNDS, "fund", "price_date", "true AS stored"),
-        offered(tables["fx_history"], FX_HISTORY, "fx_type", "quote_date", "true"),
-        offered(tables["inflation"], INFLATION, "''", "figure_date", "true"),
-        offered(tables["deposit_rates"], DEPOSITS, "bank", "rate_date", "true"),
-    ]
-    # A feed offers each calendar day at most once here, which bounds the broadcast.
-    days_offered = F.broadcast(per_day.select("feed", "day").distinct())
-    stored = reduce(DataFrame.union, stored_keys).join(days_offered, ["feed", "day"], "left_semi").distinct()
+    offered = materialize(_offered_keys(tables["payloads"], tables["wallet_rules"]), "offered-keys")
+
+    def stored_keys(table: str, feed: str, name: str, day: str) -> DataFrame:
+        keys = _keys(tables[table], feed, name, day).where(F.isnotnull("name"))
+        return _stored_since_first_of(keys, offered.where(F.col("feed") == feed), "day")
 
-    never_conflicts = (F.col("feed") == FX_SPOT) | F.isnull("name")
-    is_first = F.col("fetch_date") == F.min("fetch_date").over(Window.partitionBy(*key))
-    inserted = F.when(never_conflicts, F.col("count")).when(is_first & F.isnull("stored"), 1).otherwise(0)
+    stored = [
+        stored_keys("fund_nav", FUNDS, "fund", "price_date"),
+        stored_keys("fx_history", FX_HISTORY, "fx_type", "quote_date"),
+        stored_keys("inflation", INFLATION, "''", "figure_date"),
+        stored_keys("deposit_rates", DEPOSITS, "bank", "rate_date"),
+    ]
+    key = ["name", "feed", "day"]
+    new_keys = (
+        offered.where(F.isnotnull("name"))
+        .groupBy(*key)
+        .agg(F.min("fetch_date").alias("fetch_date"))
+        .join(reduce(DataFrame.union, stored), key, "left_anti")
+    )
     overwrites, conflicts = F.col("feed").isin(INFLATION, DEPOSITS), F.col("n_offered") - F.col("n_inserted")
     return (
-        per_day.join(stored, key, "left")
-        .withColumn("inserted", inserted)
+        offered.selectExpr("feed", "fetch_date", "count AS offered", "IF(name IS NULL, count, 0) AS inserted")
+        .union(new_keys.selectExpr("feed", "fetch_date", "0", "1"))
         .groupBy("feed", "fetch_date")
-        .agg(F.sum("count").alias("n_offered"), F.sum("inserted").alias("n_inserted"))
+        .agg(F.sum("offered").alias("n_offered"), F.sum("inserted").alias("n_inserted"))
         .withColumn("n_updated", F.when(overwrites, conflicts).otherwise(0))
         .withColumn("n_skipped", conflicts - F.col("n_updated"))
     )

@@ -77,30 +77,31 @@ def daily_returns(panel: Panel) -> DataFrame:
     )
 
 
-def _assets(returns: DataFrame) -> DataFrame:
-    return returns.where(~is_inflation())
+def _assets(series: DataFrame) -> DataFrame:
+    return series.where(~is_inflation())
 
 
-def describe_returns(returns: DataFrame) -> DataFrame:
+def return_samples(returns: DataFrame) -> DataFrame:
+    """Each series' returns gathered into one row, from which the summaries and charts below are drawn."""
+    return distributions.samples(returns, SERIES, "return_pct")
+
+
+def describe_returns(samples: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each series' returns, rounded for reading."""
-    statistics = ("mean", "std", "min", "q1", "median", "q3", "max")
-    return distributions.describe(returns, SERIES, "return_pct").select(
-        *SERIES,
-        F.col("n").alias("n_returns"),
-        *(F.bround(name, SUMMARY_DECIMALS).alias(f"{name}_pct") for name in statistics),
-    )
+    statistics = (F.bround(name, SUMMARY_DECIMALS).alias(f"{name}_pct") for name in distributions.STATISTICS)
+    return samples.select(*SERIES, F.col("n").alias("n_returns"), *statistics)
 
 
-def return_histogram(returns: DataFrame, bins: int | None = None) -> DataFrame:
-    return distributions.histogram(_assets(returns), SERIES, "return_pct", bins).withColumnRenamed("count", "n_returns")
+def return_histogram(samples: DataFrame, bins: int | None = None) -> DataFrame:
+    return distributions.histogram(_assets(samples), SERIES, bins).withColumnRenamed("count", "n_returns")
 
 
-def return_density(returns: DataFrame, points: int = distributions.DENSITY_POINTS) -> DataFrame:
-    return distributions.kernel_density(_assets(returns), SERIES, "return_pct", points)
+def return_density(samples: DataFrame, points: int = distributions.DENSITY_POINTS) -> DataFrame:
+    return distributions.kernel_density(_assets(samples), SERIES, "return_pct", points)
 
 
-def box_stats(returns: DataFrame) -> DataFrame:
-    return distributions.box_plot(_assets(returns), SERIES, "return_pct")
+def box_stats(samples: DataFrame) -> DataFrame:
+    return distributions.box_plot(_assets(samples), SERIES)
 
 
 def return_outliers(returns: DataFrame) -> DataFrame:

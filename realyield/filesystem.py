@@ -5,32 +5,38 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+def _open(context: SparkContext, path: str):
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _open(spark, path)
+    file_system, location = _open(spark.sparkContext, path)
     return file_system.exists(location)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths, relative to `folder`, that match the glob `pattern` below it."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, location = _open(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _open(spark.sparkContext, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder inside `parent` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/realyield-{uuid.uuid4().hex}"
-    file_system, location = _open(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder inside `parent`. It lasts until it is closed or the application ends."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self.path = f"{parent.rstrip('/')}/realyield-{uuid.uuid4().hex}"
+        self._file_system, self._location = _open(context, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -17,10 +17,18 @@ def enclose(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
 
 
-def array_elements(enclosed: Column, body: Column) -> Column:
-    """The elements of the body behind `enclosed`, or null unless it is one complete JSON array."""
+def array_elements(enclosed: Column, body: Column, element_type: str) -> Column:
+    """The elements of the body behind `enclosed`, or null unless it is one complete JSON array.
+
+    An element that does not fit `element_type` is null.
+    """
     complete = F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(body)
-    return F.when(complete, F.try_variant_get(enclosed, "$[0]", "array<variant>"))
+    return F.when(complete, F.try_variant_get(enclosed, "$[0]", f"array<{element_type}>"))
+
+
+def element_json(enclosed: Column, index: Column) -> Column:
+    """The JSON text of one element of the array behind `enclosed`."""
+    return F.to_json(F.try_variant_get(enclosed, F.concat(F.lit("$[0]["), index.cast("string"), F.lit("]")), "variant"))
 
 
 def text_value(value: Column) -> Column:
@@ -28,13 +36,16 @@ def text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def number_text(text: Column) -> Column:
-    """`text` if it spells a JSON number, ready to be cast.
+def number_text(json: Column) -> Column:
+    """The number that the `json` text of a value holds, quoted or not, ready to be cast.
 
-    Exponents pass through a double first, as a decimal cast would expand ``1e-999999999`` in full.
+    A quoted exponent passes through a double first, as a decimal cast would expand ``1e-999999999`` in full.
     """
-    return F.when(text.rlike(rf"\A{_DIGITS}\z"), text).when(
-        text.rlike(rf"\A{_DIGITS}[eE][+-]?[0-9]+\z"), text.try_cast("double").cast("string")
+    unquoted = F.btrim(json, F.lit('"'))
+    return (
+        F.when(F.ascii(json).between(ord("-"), ord("9")), json)
+        .when(json.rlike(rf'\A"{_DIGITS}"\z'), unquoted)
+        .when(json.rlike(rf'\A"{_DIGITS}[eE][+-]?[0-9]+"\z'), unquoted.try_cast("double").cast("string"))
     )
 
 

@@ -28,7 +28,7 @@ from realyield.functions.quotes import mid_price
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators import merge
 from realyield.operators.calendar import date_literal
-from realyield.session import cached
+from realyield.session import materialize, scratch_scope
 from realyield.sinks.ledger import first_fetch_day
 from realyield.sinks.table import Table
 from realyield.sources import offers, responses
@@ -55,7 +55,7 @@ class FirstWriteWins:
             return merge.earlier_rows(stored, batch, self.keys)
         return merge.absent_rows(stored, batch, self.keys)
 
-    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def merged(self, stored: DataFrame, changes: DataFrame, since: date | None = None) -> DataFrame:
         if self.provisional:
             return merge.upsert(stored, changes, self.keys)
         return stored.unionByName(changes.drop("origin"), allowMissingColumns=True)
@@ -70,8 +70,8 @@ def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label:
     # A provisional yield may stem from a price that has since been replaced, so it is never kept.
     recompute = with_yields if mode.provisional else with_refreshed_yields
 
-    def rebuild(stored: DataFrame, since: date | None) -> DataFrame:
-        prices = mode.merged(stored, changes)
+    def rebuild(stored: DataFrame, new: DataFrame, since: date | None) -> DataFrame:
+        prices = mode.merged(stored, new)
         if since is None:
             return recompute(prices)
         earlier = table.read(until=since).where(has_price()).groupBy("fund")
@@ -114,7 +114,7 @@ def _write_fx_history(batch: Batch) -> None:
     mode = FirstWriteWins(QUOTE_KEY, batch.provisional)
     new_year = batch.first_day and batch.first_day.replace(month=1, day=1)
     changes = mode.changes(batch.table.read(since=new_year), offers.fx_history(batch.records))
-    batch.table.apply(changes, lambda stored, since: _with_mid(mode.merged(stored, changes)), batch.label)
+    batch.table.apply(changes, lambda stored, new, since: _with_mid(mode.merged(stored, new)), batch.label)
 
 
 def _write_fx_spot(batch: Batch) -> None:
@@ -129,7 +129,7 @@ def _write_inflation(batch: Batch) -> None:
 
 def _write_deposits(batch: Batch) -> None:
     changes = merge.later_rows(batch.table.read(since=batch.first_day), offers.deposit_rates(batch.records), RATE_KEY)
-    batch.table.apply(changes, lambda stored, since: merge.upsert(stored, changes, RATE_KEY), batch.label)
+    batch.table.apply(changes, lambda stored, new, since: merge.upsert(stored, new, RATE_KEY), batch.label)
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,8 @@ class Loader:
         With `strict`, an invalid record fails the load before anything is written. `provisional` is for
         streams (see `FirstWriteWins`), and `label` names the version that is written.
         """
-        with cached(parse_records(payloads, [self.feed])) as records:
+        with scratch_scope(warehouse.spark):
+            records = materialize(parse_records(payloads, [self.feed]), "records")
             if strict:
                 require_valid(records)
             first_day = first_fetch_day(records)

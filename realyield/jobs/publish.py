@@ -80,28 +80,30 @@ def publish_dashboard(
 ) -> DataFrame:
     """Write the data sets behind the savings dashboard, and return each one's row count and control total.
 
-    Each input is opened once, so all data sets show the same state. The price history is aggregated once,
-    and the calculators share the rates as written.
+    Each input is opened once, so all data sets show the same state. Each builds on the earlier ones as
+    written, so the price history is lined up only once.
     """
     publication = Publication(tables.spark, path)
     plans, watchlists, fx_spot = tables["savings_plans"], tables["watchlists"], tables["fx_spot"]
-    panel = _computed_once(market.market_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], metric))
-    written = publication.publish(
+    panel = market.market_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], metric)
+    written = publication.publish({"market_panel": panel.levels, "quote_board": partial(dollar.quote_board, fx_spot)})
+
+    panel = Panel(written["market_panel"], panel.calendar, filled=True)
+    written |= publication.publish(
         {
             "trailing_rate": partial(trailing.trailing_rate, panel),
-            "market_panel": panel.levels,
             "base100_race": partial(market.base100_race, panel, days),
-            "real_gap": partial(market.real_gap, panel, days),
             "period_kpis": partial(market.period_kpis, panel, days, fx_type),
-            "quote_board": partial(dollar.quote_board, fx_spot),
         }
     )
+
     rates = written["trailing_rate"]
     written |= publication.publish(
         {
             "lump_sum_schedule": partial(growth.lump_sum_schedule, plans, rates),
             "contribution_schedule": partial(growth.contribution_schedule, plans, rates),
             "goal_schedule": partial(goals.goal_schedule, plans, rates),
+            "real_gap": partial(market.real_gap, written["base100_race"]),
             "compare_funds": partial(comparison.compare_followed, plans, watchlists, rates),
             "best_worst_gap": partial(comparison.best_worst_gap, plans, watchlists, rates),
             "lump_sum_summary": partial(growth.lump_sum_summary, plans, rates),
@@ -114,10 +116,6 @@ def publish_dashboard(
     return _control_totals(tables.spark, written)
 
 
-def _computed_once(panel: Panel) -> Panel:
-    return replace(panel, observations=materialize(panel.observations, "observations"))
-
-
 def _control_totals(spark: SparkSession, written: Mapping[str, DataFrame]) -> DataFrame:
     # An empty data set is reported all the same.
     every_name = spark.range(1).select(F.explode(F.lit(list(CONTROL_COLUMNS))).alias("dataset"))
@@ -131,9 +129,8 @@ def publish_returns_report(tables: Tables, path: str, as_of: date, fx_type: str
     """Write all tables of the study of daily returns, and return one summary row per asset, drawn from them."""
     publication = Publication(tables.spark, path)
     watchlists = tables["watchlists"]
-    panel = _computed_once(
-        returns.calendar_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], as_of, fx_type)
-    )
+    panel = returns.calendar_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], as_of, fx_type)
+    panel = replace(panel, observations=materialize(panel.observations, "observations"))
     written = publication.publish(
         {
             "daily_returns": partial(returns.daily_returns, panel),
@@ -142,15 +139,16 @@ def publish_returns_report(tables: Tables, path: str, as_of: date, fx_type: str
         }
     )
     daily = written["daily_returns"]
+    samples = materialize(returns.return_samples(daily), "samples")
     written |= publication.publish(
         {
             "correlation_matrix": partial(returns.correlation_matrix, daily, watchlists),
-            "return_density": partial(returns.return_density, daily),
-            "describe_returns": partial(returns.describe_returns, daily),
+            "return_density": partial(returns.return_density, samples),
+            "describe_returns": partial(returns.describe_returns, samples),
             "purchasing_power": partial(returns.purchasing_power, daily),
             "benchmark_correlation": partial(returns.benchmark_correlation, daily, fx_type),
-            "return_histogram": partial(returns.return_histogram, daily),
-            "box_stats": partial(returns.box_stats, daily),
+            "return_histogram": partial(returns.return_histogram, samples),
+            "box_stats": partial(returns.box_stats, samples),
         }
     )
 

@@ -23,7 +23,7 @@ def append_new_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     first_fetch, first_price = arrivals.agg(F.to_date(F.min("fetched_at")), F.min("price_date")).first()
     warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals), first_fetch)
     added = materialize(mode.changes(table.read(since=first_price), valid_arrivals(arrivals)), "added-prices")
-    table.apply(added, lambda stored, since: mode.merged(stored, added))
+    table.apply(added, mode.merged)
     return added.select(F.col("origin.delivery_id").alias("arrival_id"), *schemas.INPUT["fund_nav"].names)
 
 

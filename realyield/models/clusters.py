@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realyield.analysis.yields import known_yields
-from realyield.operators.distributions import quartiles
+from realyield.operators.distributions import samples
 from realyield.session import materialize, run_together
 
 FEATURES = ("median_pct", "iqr_pct")
@@ -16,7 +18,7 @@ FEATURES = ("median_pct", "iqr_pct")
 
 def yield_profiles(fund_nav: DataFrame) -> DataFrame:
     """Each fund's median yield and interquartile range, which a few wild prices cannot move."""
-    return quartiles(known_yields(fund_nav), ["fund"], "annual_pct").select(
+    return samples(known_yields(fund_nav), ["fund"], "annual_pct").select(
         "fund", F.col("median").alias("median_pct"), (F.col("q3") - F.col("q1")).alias("iqr_pct")
     )
 
@@ -33,9 +35,8 @@ def yield_clusters(fund_nav: DataFrame, k: int = 4, starts: int = 3) -> DataFram
     standardised = ((F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(FEATURES, moments))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    def fit(seed: int):
-        return lambda: KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
-
-    models = run_together(fund_nav.sparkSession, map(fit, range(starts)))
+    # One seeding step per cluster, so that far outliers cannot take up all the draws and leave a cluster empty.
+    learners = (KMeans(k=k, seed=seed, initSteps=k, tol=1e-6, maxIter=100, predictionCol="cluster_no") for seed in range(starts))
+    models = run_together(fund_nav.sparkSession, [partial(learner.fit, points) for learner in learners])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

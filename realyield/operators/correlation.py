@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.functions.numbers import clamp
-from realyield.operators.series import values_in_order
+from realyield.operators.series import by_series, values_in_order
 from realyield.session import spread
 
 BLOCK_SIZE = 64
@@ -26,7 +26,7 @@ def unit_vectors(rows: DataFrame, keys: Sequence[str], date_column: str, value:
 
     The vector of a constant series is null.
     """
-    series = rows.groupBy(*keys).agg(
+    series = by_series(rows, keys).agg(
         values_in_order(value, date_column).alias("values"),
         F.avg(value).alias("mean"),
         (F.stddev_pop(value) * F.sqrt(F.count(value))).alias("norm"),

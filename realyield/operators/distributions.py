@@ -1,7 +1,7 @@
 """The distribution of each series' values: summary, box plot, histogram and density.
 
-Each function takes one row per series and day. It gathers a series into one sorted array, which the
-calendar bounds, and reads exact quartiles from there without a second pass or a join.
+`samples` gathers each series into one sorted array, which the calendar bounds, and reads exact quartiles from
+it. The other functions work on that one row per series, without a second pass or a join.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.functions.numbers import zero_if_tiny
+from realyield.operators.series import by_series
+
+STATISTICS = ("mean", "std", "min", "q1", "median", "q3", "max")
 
 FENCE_IQRS = 1.5
 DENSITY_POINTS = 200
@@ -28,12 +31,13 @@ def quantile(sorted_values: Column, q: float) -> Column:
     return low + (high - low) * (position - below)
 
 
-def quartiles(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
-    """Per series: the sorted ``sample``, ``n``, ``min``, ``q1``, ``median``, ``q3``, ``max`` and any `aggregates`."""
+def samples(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """One row per series with its sorted ``sample``, its count ``n``, the `STATISTICS` and any other `aggregates`."""
     sample = F.col("sample")
+    moments = (F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"))
     return (
-        rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(value)).alias("sample"), *aggregates)
+        by_series(rows, keys)
+        .agg(F.sort_array(F.collect_list(value)).alias("sample"), *moments, *aggregates)
         .withColumns(
             {
                 "n": F.size(sample).cast("bigint"),
@@ -47,24 +51,17 @@ def quartiles(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Col
     )
 
 
-def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of each series."""
-    summary = quartiles(rows, keys, value, F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"))
-    return summary.select(*keys, "n", "mean", "std", "min", "q1", "median", "q3", "max")
-
-
 def _fences(iqrs: float) -> dict[str, Column]:
     q1, q3 = F.col("q1"), F.col("q3")
     reach = iqrs * (q3 - q1)
     return {"low_fence": q1 - reach, "high_fence": q3 + reach}
 
 
-def box_plot(rows: DataFrame, keys: Sequence[str], value: str, iqrs: float = FENCE_IQRS) -> DataFrame:
+def box_plot(series: DataFrame, keys: Sequence[str], iqrs: float = FENCE_IQRS) -> DataFrame:
     """Quartiles, whiskers at the furthest values inside the fences, and the number beyond (Tukey 1977)."""
     inside = F.filter("sample", lambda each: each.between(F.col("low_fence"), F.col("high_fence")))
     return (
-        quartiles(rows, keys, value)
-        .withColumns(_fences(iqrs))
+        series.withColumns(_fences(iqrs))
         .withColumn("inside", inside)
         .select(
             *keys,
@@ -79,10 +76,10 @@ def box_plot(rows: DataFrame, keys: Sequence[str], value: str, iqrs: float = FEN
 
 
 def outliers(rows: DataFrame, keys: Sequence[str], date_column: str, value: str, iqrs: float = FENCE_IQRS) -> DataFrame:
-    """The days strictly outside their series' fences, with the ``side`` they fall on."""
+    """The daily `rows` strictly outside their series' fences, with the ``side`` they fall on."""
     side = F.when(F.col(value) < F.col("low_fence"), "low").when(F.col(value) > F.col("high_fence"), "high")
     return (
-        quartiles(rows, keys, value, F.collect_list(F.struct(date_column, value)).alias("days"))
+        samples(rows, keys, value, F.collect_list(F.struct(date_column, value)).alias("days"))
         .withColumns(_fences(iqrs))
         .select(*keys, "low_fence", "high_fence", F.inline("days"))
         .select(*keys, date_column, value, side.alias("side"))
@@ -97,12 +94,12 @@ def _automatic_bin_count() -> Column:
     return F.greatest(sturges, F.ceil(F.try_divide(F.col("max") - F.col("min"), width)))
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int | None = None) -> DataFrame:
+def histogram(series: DataFrame, keys: Sequence[str], bins: int | None = None) -> DataFrame:
     """The ``count`` in each non-empty bin of equal width. Only the last bin includes its upper edge.
 
     The number of bins is chosen per series unless `bins` is given. A constant series has one.
     """
-    low, high, n_bins, each, guess = map(F.col, ("min", "max", "n_bins", value, "guess"))
+    low, high, n_bins, each, guess = map(F.col, ("min", "max", "n_bins", "value", "guess"))
 
     def edge(number: Column) -> Column:
         return F.when(number >= n_bins, high).otherwise(low + (high - low) * number / n_bins)
@@ -116,9 +113,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int | None
         .otherwise(guess)
     )
     return (
-        quartiles(rows, keys, value)
-        .withColumn("n_bins", F.when(high > low, wanted).otherwise(1).cast("bigint"))
-        .select(*keys, low, high, n_bins, F.explode("sample").alias(value))
+        series.withColumn("n_bins", F.when(high > low, wanted).otherwise(1).cast("bigint"))
+        .select(*keys, low, high, n_bins, F.explode("sample").alias("value"))
         .withColumn("guess", first_guess)
         .groupBy(*keys, low, high, n_bins, bin_no.alias("bin_no"))
         .count()
@@ -133,8 +129,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int | None
     )
 
 
-def kernel_density(rows: DataFrame, keys: Sequence[str], value: str, points: int = DENSITY_POINTS) -> DataFrame:
-    """A Gaussian density estimate at evenly spaced points, with the bandwidth of Scott (1992).
+def kernel_density(series: DataFrame, keys: Sequence[str], value: str, points: int = DENSITY_POINTS) -> DataFrame:
+    """A Gaussian density estimate at evenly spaced points named `value`, with the bandwidth of Scott (1992).
 
     A series that never varies has no density. The kernel is evaluated `points` times for every value,
     so that step is vectorised per series instead of being spelt out as rows.
@@ -151,8 +147,7 @@ def kernel_density(rows: DataFrame, keys: Sequence[str], value: str, points: int
     low, high, point_no = F.col("min"), F.col("max"), F.col("point_no")
     position = F.when(point_no == points - 1, high).otherwise(low + (high - low) * point_no / (points - 1))
     return (
-        quartiles(rows, keys, value, F.stddev_samp(value).alias("std"))
-        .where(F.col("std") > 0)
+        series.where(F.col("std") > 0)
         .withColumn("bandwidth", F.col("std") * F.pow("n", -1 / 5))
         .select(*keys, low, high, "bandwidth", estimate("sample", "bandwidth").alias("curve"))
         .select(*keys, low, high, "bandwidth", F.posexplode_outer("curve").alias("point_no", "density"))

@@ -13,9 +13,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits the
     partitions of hot keys. It can only split when both sides come straight from a shuffle, and a lookup
-    that was just aggregated by the join key does not. The rebalance gives it a shuffle of its own.
+    that was just aggregated by the join key would not. Joining on the key's hash as well ensures it.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    return rows.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), ["_hash", *keys], how).drop("_hash")
 
 
 def join_by_date(rows: DataFrame, per_date: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.operators.calendar import Calendar, date_literal
-from realyield.operators.series import carry_forward, forward_fill, in_order, values_in_order
+from realyield.operators.series import by_series, carry_forward, forward_fill, in_order
 
 SERIES = ("kind", "instrument")
 
@@ -22,10 +22,12 @@ class Panel:
     `observations` has ``kind``, ``instrument``, ``panel_date`` and ``level``, with one row per series
     and day on which it was observed. Gaps are filled last and only on the dates asked for, so
     narrowing the calendar saves work without losing the older value that a series starts from.
+    In a `filled` panel, such as one read back from `levels`, every series has every date already.
     """
 
     observations: DataFrame
     calendar: Calendar
+    filled: bool = False
 
     def where(self, condition: Column) -> Panel:
         """The series that meet a condition on ``kind`` and ``instrument``, on the same calendar."""
@@ -35,7 +37,10 @@ class Panel:
         return self.where(F.col("kind").isin(*kinds))
 
     def on(self, calendar: Calendar) -> Panel:
-        return replace(self, calendar=calendar)
+        """The same series on some of the dates."""
+        if not self.filled:
+            return replace(self, calendar=calendar)
+        return Panel(self.observations.where(F.col("panel_date") >= date_literal(calendar.first)), calendar, filled=True)
 
     def trailing(self, days: int) -> Panel:
         """The dates at most `days` before the whole panel's last one."""
@@ -54,7 +59,11 @@ class Panel:
 
     def curves(self) -> DataFrame:
         """One row per series, with its ``levels`` as an array indexed by calendar position."""
-        return self.levels().groupBy(*SERIES).agg(values_in_order("level", "panel_date").alias("levels"))
+        step = F.struct("panel_date", self.calendar.position("panel_date").alias("start"), "level")
+        # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
+        steps = by_series(self.observations.repartition(*SERIES), SERIES).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        repeats = f"coalesce(get(steps, i + 1).start, {len(self.calendar)}) - step.start"
+        return steps.selectExpr(*SERIES, f"flatten(transform(steps, (step, i) -> array_repeat(step.level, {repeats}))) AS levels")
 
     def endpoints(self) -> DataFrame:
         """One row per series, with ``first_level`` and ``last_level`` on the calendar's outer dates."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from realyield.functions.rates import change_pct
@@ -13,7 +13,13 @@ from realyield.session import spread
 
 
 def in_order(keys: Sequence[str], date_column: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(date_column)
+    """Each series by date. `keys` run from coarse to fine; sorting is much faster with the fine one in front."""
+    return Window.partitionBy(*reversed(keys)).orderBy(date_column)
+
+
+def by_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group with the keys in the same order as `in_order`."""
+    return rows.groupBy(*reversed(keys))
 
 
 def so_far(series: WindowSpec) -> WindowSpec:

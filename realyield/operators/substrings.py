@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realyield.operators.joins import join_lookup
-
 # A pattern is looked up by the longest of these prefix lengths that it reaches.
-PREFIX_LENGTHS = (8, 4, 2, 1)
+PREFIX_LENGTHS = (8, 3, 1)
 
 
 def join_containing(texts: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
@@ -24,22 +22,18 @@ def join_containing(texts: DataFrame, text: str, patterns: DataFrame) -> DataFra
     patterns = patterns.where(F.length("pattern") > 0)
     length = F.length("pattern")
     prefix_length = F.coalesce(*(F.when(length >= size, size) for size in PREFIX_LENGTHS))
-    prefixes = patterns.groupBy(F.left("pattern", prefix_length).alias("_prefix")).agg(
-        F.collect_set(length).alias("_lengths")
-    )
-    prefix_lengths_in_use = patterns.agg(F.collect_set(prefix_length)).scalar()
+    prefixes = patterns.select(F.left("pattern", prefix_length).alias("_prefix"), length.alias("_length")).distinct()
+
+    def fits(size: str) -> Column:
+        return F.col("_at") + F.col(size) <= F.length(text) + 1
 
-    positions = (
-        texts.withColumn("_sizes", prefix_lengths_in_use)
-        .withColumn("_size", F.explode("_sizes"))
-        .where(F.length(text) >= F.col("_size"))
-        .withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("_size") + 1)))
-        .withColumn("_prefix", F.substr(text, "_at", "_size"))
-    )
     cuts = (
-        join_lookup(positions, prefixes, ["_prefix"])
-        .withColumn("_length", F.explode("_lengths"))
-        .where(F.col("_at") + F.col("_length") <= F.length(text) + 1)
+        texts.withColumn("_at", F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))))
+        .withColumn("_size", F.explode(F.lit(list(PREFIX_LENGTHS))))
+        .where(fits("_size"))
+        .withColumn("_prefix", F.substr(text, "_at", "_size"))
+        .join(prefixes, "_prefix")
+        .where(fits("_length"))
         .select(*texts.columns, F.substr(text, "_at", "_length").alias("pattern"))
     )
     return cuts.join(patterns, "pattern")

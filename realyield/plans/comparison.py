@@ -13,7 +13,7 @@ from realyield.analysis.watchlists import followed_wallets
 from realyield.functions.text import label_lookup, money_text, percent_text
 from realyield.operators.joins import join_lookup
 from realyield.plans.terms import at_wallet_rate, balance, with_capital, with_lump_sum_result
-from realyield.session import materialize
+from realyield.session import spread
 
 MEDALS = {1: "🥇", 2: "🥈", 3: "🥉"}
 
@@ -33,7 +33,7 @@ def _with_followed_ranking(plans: DataFrame, watchlists: DataFrame, rates: DataF
 
 def _each_place(plans: DataFrame) -> DataFrame:
     kept = [name for name in plans.columns if name != "ranking"]
-    placed = plans.select(*kept, F.posexplode("ranking").alias("position", "entry"))
+    placed = spread(plans, "plan_id").select(*kept, F.posexplode("ranking").alias("position", "entry"))
     return with_lump_sum_result(
         placed.select(*kept, (F.col("position") + 1).alias("place"), "entry.wallet", "entry.annual_pct")
     )
@@ -82,7 +82,6 @@ def best_worst_gap(plans: DataFrame, watchlists: DataFrame, rates: DataFrame) ->
 
 def podium(plans: DataFrame, rates: DataFrame, places: int = 3) -> DataFrame:
     """The best wallets of the whole market for each plan, and what moving there from its own would add."""
-    rates = materialize(rates.select("wallet", "annual_pct"), "rates")
     leaders = rates.orderBy(F.desc("annual_pct"), "wallet").limit(places).agg(_ranking()).scalar()
     own = at_wallet_rate(with_capital(plans), rates, "left").select(
         "plan_id", "capital", "term_months", balance("term_months").alias("own_balance"), leaders.alias("ranking")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realyield.functions.numbers import HALF_CENT, zero_if_tiny
+from realyield.functions.numbers import HALF_CENT, round_double, zero_if_tiny
 from realyield.functions.rates import MONTHS_PER_YEAR, annuity_factor, monthly_rate
 from realyield.functions.text import money_text, percent_text
 from realyield.plans.terms import MAX_TERM_MONTHS, at_wallet_rate, balance, each_month, with_amounts
@@ -19,7 +19,7 @@ MAX_PAYMENT = 10_000_000
 TERM_STEP_MONTHS = 12
 MIN_ALTERNATIVE_MONTHS = 6
 
-NEWTON_STEPS = 12
+MAX_NEWTON_STEPS = 50
 
 
 def _payment(months: str) -> Column:
@@ -87,11 +87,12 @@ def goal_schedule(plans: DataFrame, rates: DataFrame, max_payment: float = MAX_P
 
 def goal_schedule_texts(schedule: DataFrame) -> DataFrame:
     """A `goal_schedule` as texts ready to show."""
+    # A balance can end on a goal of some units and a half. Floating-point residue must not decide that tie.
+    amounts = (money_text(round_double(F.col(name), 4), 0).alias(f"{name}_text") for name in ("balance", "shortfall"))
     return schedule.select(
         "plan_id",
         "month_no",
-        money_text("balance", 0).alias("balance_text"),
-        money_text("shortfall", 0).alias("shortfall_text"),
+        *amounts,
         percent_text("progress_pct", 1).alias("progress_text"),
     )
 
@@ -121,50 +122,45 @@ def term_sensitivity(plans: DataFrame, rates: DataFrame, max_payment: float = MA
     )
 
 
-def _newton_step(plans: DataFrame) -> DataFrame:
-    """Improve ``force``, the logarithm of the monthly growth factor.
+def _solve_monthly_rate(capital: Column, payment: Column, months: Column) -> Column:
+    """The monthly rate, at most 1, at which `capital` and `payment` grow to a balance of 1.
 
-    The logarithm of the final balance is convex and nearly straight in it, so from above the root
-    Newton's method falls onto it in a few steps and never overshoots.
+    The logarithm of the balance is convex and nearly straight in the logarithm of the growth factor, so
+    Newton's method, started above the root, falls onto it in a few steps without overshooting.
     """
-    return (
-        plans.selectExpr("plan_id", "plan", "force", "expm1(force) AS i", "expm1(plan.n * force) AS grown")
-        .selectExpr(
-            "plan_id",
-            "plan",
-            "force",
-            "plan.capital * (1 + grown) + plan.payment * grown / i AS balance",
-            "plan.capital * plan.n * (1 + grown)"
-            " + plan.payment * (plan.n * (1 + grown) - (1 + i) * grown / i) / i AS slope",
-        )
-        .selectExpr(
-            "plan_id", "plan", "least(force, greatest(force - try_divide(ln(balance) * balance, slope), 1e-15)) AS force"
-        )
-    )
+
+    @F.pandas_udf("double")
+    def solve(capitals: pd.Series, payments: pd.Series, terms: pd.Series) -> pd.Series:
+        start, paid, n = (column.to_numpy(float) for column in (capitals, payments, terms))
+        force = np.full(len(n), np.log(2))
+        for _ in range(MAX_NEWTON_STEPS):
+            rate, grown = np.expm1(force), np.exp(n * force)
+            annuity = np.expm1(n * force) / rate
+            reached = start * grown + paid * annuity
+            slope = start * n * grown + paid * (n * grown - (1 + rate) * annuity) / rate
+            step = np.clip(np.log(reached) * reached / np.maximum(slope, 1e-300), 0, force - 1e-15)
+            force -= step
+            if not (step > 1e-14).any():
+                break
+        return pd.Series(np.expm1(force))
+
+    return solve(capital, payment, months)
 
 
 def implied_rate(plans: DataFrame) -> DataFrame:
     """The annual rate at which each plan's own payments end at its goal, searched up to 100% a month."""
-    capital, payment, goal, term = map(F.col, ("capital", "contribution", "goal", "term_months"))
+    capital, payment, goal, term, status = map(F.col, ("capital", "contribution", "goal", "term_months", "status"))
     doubling = F.pow(F.lit(2.0), term)
-    status = (
+    assessment = (
         F.when(capital + payment * term >= goal, "no_interest_needed")
         .when(capital * doubling + payment * (doubling - 1) < goal, "out_of_reach")
         .otherwise("solved")
     )
-    # Amounts are taken as shares of the goal, so the balance to reach is 1.
-    plan = F.struct(
-        status.alias("status"),
-        F.try_divide(capital, goal).alias("capital"),
-        F.try_divide(payment, goal).alias("payment"),
-        term.alias("n"),
-    )
-    search = with_amounts(plans, "capital", "contribution", "goal").select(
-        "plan_id", plan.alias("plan"), F.when(status == "solved", math.log(2)).alias("force")
-    )
-    for _ in range(NEWTON_STEPS):
-        search = _newton_step(search)
-    annual_pct = F.when(F.col("plan.status") == "no_interest_needed", 0.0).otherwise(
-        F.expm1("force") * 100 * MONTHS_PER_YEAR
+    # The solver answers null for a null term, which keeps it off the plans without a solution.
+    rate = _solve_monthly_rate(F.try_divide(capital, goal), F.try_divide(payment, goal), F.when(status == "solved", term))
+    annual_pct = F.when(status == "no_interest_needed", 0.0).otherwise(rate * 100 * MONTHS_PER_YEAR)
+    return (
+        with_amounts(plans, "capital", "contribution", "goal")
+        .withColumn("status", assessment)
+        .select("plan_id", status, annual_pct.alias("annual_pct"))
     )
-    return search.select("plan_id", "plan.status", annual_pct.alias("annual_pct"))

@@ -60,7 +60,7 @@ def base100_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def real_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points each wallet and dollar stood above inflation on each of the last 90 days."""
-    return market.real_gap(_panel(spark, data_dir))
+    return market.real_gap(base100_race(spark, data_dir))
 
 
 def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,49 @@
 """The SQL statements of what the queries return, for checking them with DuckDB.
 
-A statement reads the input tables by name. It may build on other statements, which its first line then lists
-as ``-- uses: name, name``.
+A statement reads the input tables by name. Comment lines at its top may add to that:
+
+``-- uses: a, b``
+    makes the results of the statements ``a`` and ``b`` available under their names;
+``-- replaces: table=a``
+    has it, and all that it uses, read the result of ``a`` in place of ``table``.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Iterable
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
-
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
+
+
+def _header(name: str, keyword: str) -> list[str]:
+    return " ".join(re.findall(rf"^-- {keyword}:(.*)", _texts()[name], re.MULTILINE)).replace(",", " ").split()
+
+
+def _replacements(name: str) -> dict[str, str]:
+    return dict(entry.split("=") for entry in _header(name, "replaces"))
+
+
+def _with_prerequisites(names: Iterable[str], given: Collection[str] = ()) -> list[str]:
+    ordered = []
+    for name in names:
+        if name not in given:
+            ordered += [*_with_prerequisites(_replacements(name).values() or _header(name, "uses"), given), name]
+    return list(dict.fromkeys(ordered))
 
 
-def _building_blocks(name: str) -> list[str]:
-    first_line = _texts()[name].partition("\n")[0]
-    direct = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
-    return list(dict.fromkeys([*(block for used in direct for block in _building_blocks(used)), name]))
+def _named(name: str) -> str:
+    text, replacements = _texts()[name], _replacements(name)
+    if replacements:
+        inner = [f"{table} AS (SELECT * FROM {source})" for table, source in replacements.items()]
+        inner += map(_named, _with_prerequisites(_header(name, "uses"), replacements))
+        text = "WITH " + ",\n".join(inner) + f"\nSELECT * FROM (\n{text})"
+    return f"{name} AS MATERIALIZED (\n{text})"
 
 
 def has_definition(name: str) -> bool:
@@ -29,5 +52,4 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One complete statement for the query `name`."""
-    blocks = ",\n".join(f"{block} AS MATERIALIZED (\n{_texts()[block]})" for block in _building_blocks(name))
-    return f"WITH {blocks}\nSELECT * FROM {name}"
+    return "WITH " + ",\n".join(map(_named, _with_prerequisites([name]))) + f"\nSELECT * FROM {name}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from realyield import schemas
 from realyield.analysis import overlap, quality
 from realyield.jobs.screening import screen_responses
-from realyield.session import cached, scratch_path
+from realyield.session import materialize, scratch_path
 from realyield.sinks.ledger import Ledger
 from realyield.sources import offers, responses, wallet_rules
 from realyield.sources.records import parse_records, valid_records
@@ -45,8 +45,8 @@ def match_funds_to_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_fund_per_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund that each wallet takes from each daily listing, flagged where an earlier rule took it too."""
     tables = TableFolder(spark, data_dir)
-    with cached(_fund_records(tables)) as records:
-        return quality.wallet_claims(offers.fund_prices(records, tables["wallet_rules"]))
+    records = materialize(_fund_records(tables), "records")
+    return quality.wallet_claims(offers.fund_prices(records, tables["wallet_rules"]))
 
 
 def wallet_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:

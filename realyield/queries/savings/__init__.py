@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from realyield.analysis.market import market_panel
 from realyield.plans import comparison, goals, growth
 from realyield.queries.dashboard import trailing_rate
+from realyield.session import materialize
 from realyield.sources.tables import TableFolder
 
 
@@ -14,24 +15,29 @@ def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)["savings_plans"]
 
 
+def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written out first: the plans need no shuffle if the rates turn out small enough to broadcast."""
+    return materialize(trailing_rate(spark, data_dir).select("wallet", "annual_pct"), "rates")
+
+
 def lump_sum_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's starting capital month by month, without further payments."""
-    return growth.lump_sum_schedule(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return growth.lump_sum_schedule(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def lump_sum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's final balance and return if only its starting capital is invested."""
-    return growth.lump_sum_summary(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return growth.lump_sum_summary(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def contribution_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan with its monthly payments, month by month, against just keeping the money."""
-    return growth.contribution_schedule(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return growth.contribution_schedule(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's final balance with monthly payments, the money paid in and the interest earned."""
-    return growth.contribution_summary(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return growth.contribution_summary(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def plan_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def plan_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each plan, all wallets that its owner follows, ranked by what the capital would grow to."""
     tables = TableFolder(spark, data_dir)
-    return comparison.compare_followed(tables["savings_plans"], tables["watchlists"], trailing_rate(spark, data_dir))
+    return comparison.compare_followed(tables["savings_plans"], tables["watchlists"], _rates(spark, data_dir))
 
 
 def compare_funds_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,27 +61,27 @@ def compare_funds_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_worst_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's best followed wallet, and what choosing the worst one would cost."""
     tables = TableFolder(spark, data_dir)
-    return comparison.best_worst_gap(tables["savings_plans"], tables["watchlists"], trailing_rate(spark, data_dir))
+    return comparison.best_worst_gap(tables["savings_plans"], tables["watchlists"], _rates(spark, data_dir))
 
 
 def fund_podium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best wallets of the whole market for each plan, and what switching to them would add."""
-    return comparison.podium(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return comparison.podium(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def required_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly payment that each plan needs to reach its goal, and whether that is realistic."""
-    return goals.required_contribution(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return goals.required_contribution(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def goal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reachable goal split into starting capital, monthly payments and interest."""
-    return goals.goal_breakdown(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return goals.goal_breakdown(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def goal_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reachable plan's path to its goal, month by month."""
-    return goals.goal_schedule(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return goals.goal_schedule(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def goal_schedule_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def goal_schedule_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each reachable plan's monthly payment changes with a term one year shorter or longer."""
-    return goals.term_sensitivity(_plans(spark, data_dir), trailing_rate(spark, data_dir))
+    return goals.term_sensitivity(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
 def goal_implied_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ def _panel(spark: SparkSession, data_dir: str, as_of: date) -> Panel:
     return returns.calendar_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], as_of)
 
 
+def _samples(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return returns.return_samples(daily_returns(spark, data_dir, as_of))
+
+
 def calendar_panel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Wallet prices, the blue dollar's mid and inflation, lined up on a calendar without gaps."""
     return _panel(spark, data_dir, as_of).levels()
@@ -37,22 +41,22 @@ def daily_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def describe_returns(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each series' daily returns."""
-    return returns.describe_returns(daily_returns(spark, data_dir, as_of))
+    return returns.describe_returns(_samples(spark, data_dir, as_of))
 
 
 def return_histogram(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each asset's daily returns counted in equal bins of automatically chosen width."""
-    return returns.return_histogram(daily_returns(spark, data_dir, as_of))
+    return returns.return_histogram(_samples(spark, data_dir, as_of))
 
 
 def return_density(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """A smooth density curve of each asset's daily returns."""
-    return returns.return_density(daily_returns(spark, data_dir, as_of))
+    return returns.return_density(_samples(spark, data_dir, as_of))
 
 
 def box_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each asset's box plot: quartiles, whiskers and the number of unusual days."""
-    return returns.box_stats(daily_returns(spark, data_dir, as_of))
+    return returns.box_stats(_samples(spark, data_dir, as_of))
 
 
 def return_outliers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -6,14 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from realyield import filesystem
+from realyield.filesystem import TemporaryFolder
 
 T = TypeVar("T")
 
@@ -28,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any other session."""
@@ -36,42 +39,51 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 @lru_cache(maxsize=8)
-def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
-    return filesystem.make_temporary_folder(spark, shared_folder)
+def _application_folder(context: SparkContext, shared_folder: str) -> str:
+    return TemporaryFolder(context, shared_folder).path
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    if _scope.get():
+        return _scope.get()
+    context = spark.sparkContext
+    shared_folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not shared_folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+    return _application_folder(context, shared_folder or tempfile.gettempdir())
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path that every executor can reach, valid until the application ends.
+    """An unused path that every executor can reach, valid until the `scratch_scope` or the application ends.
 
     It lies in the folder named by ``spark.checkpoint.dir``. Only a local session may do without
     that setting, because only there is the machine's temporary folder shared by all tasks.
     """
-    shared_folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared_folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        shared_folder = tempfile.gettempdir()
-    return f"{_scratch_root(spark, shared_folder)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, so that a long-running stream does not pile it up."""
+    with closing(TemporaryFolder(spark.sparkContext, _scratch_folder(spark))) as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute `rows` once into shared scratch space, which cuts lineage and outlives executors."""
+    """Compute `rows` once into shared scratch space.
+
+    That cuts lineage, outlives executors and gives the planner a true size to choose a join by.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the cache for a block of actions. Lost blocks are rebuilt from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -80,9 +92,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all tasks by `keys`, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, so it would leave a small input with a large
-    output to a single task.
+    output to a single task. Spark drops a repartition that repeats the shuffle before it, so this
+    one asks for one more wave of tasks.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    return rows.repartition(parallelism(spark) + spark.sparkContext.defaultParallelism, *keys)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -94,5 +108,5 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -18,11 +18,14 @@ from pyspark.sql.types import StructType
 from realyield import filesystem
 from realyield.operators.calendar import date_literal
 from realyield.operators.merge import conform
-from realyield.session import cached
+from realyield.session import materialize, scratch_scope
 from realyield.sinks.versions import Versions, label_of
 
 MONTH = "month"
 
+# Takes stored rows, changes, and the day from which the stored rows were read; returns their new content.
+Merge = Callable[[DataFrame, DataFrame, date | None], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -90,19 +93,19 @@ class Table:
         by_month = rows.withColumn(MONTH, F.trunc(self.date_column, "month")).hint("rebalance", MONTH)
         self._versions.add(by_month.sortWithinPartitions(MONTH, *self.sort_by).write.partitionBy(MONTH), label)
 
-    def apply(self, changes: DataFrame, rebuild: Callable[[DataFrame, date | None], DataFrame], label: str = "") -> None:
+    def apply(self, changes: DataFrame, merge: Merge, label: str = "") -> None:
         """Rewrite the table from the earliest month in `changes` onward, and write nothing if there are none.
 
-        `rebuild` gets the stored rows of those months and the first day of the first, and returns their
-        new content. The first write has to take in the inherited rows, so it gets all of them and no day.
+        The first write has to take in the inherited rows, so `merge` then gets all of them and no day.
         """
-        if self.date_column is None or not self.versions():
-            self.write(rebuild(self.read(), None), label)
+        if not self.versions():
+            self.write(merge(self.read(), changes, None), label)
             return
-        with cached(changes):
+        with scratch_scope(self.spark):
+            changes = materialize(changes, "changes")
             since = changes.agg(F.trunc(F.min(self.date_column), "month")).first()[0]
             if since:
-                self.write(rebuild(self.read(since), since), label)
+                self.write(merge(self.read(since), changes, since), label)
 
     def obsolete_paths(self) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove once their readers are done."""

@@ -15,6 +15,7 @@ from realyield.functions.json_values import parse_day
 from realyield.functions.quotes import fx_label, mid_price
 from realyield.operators.joins import join_lookup
 from realyield.operators.merge import keep_first
+from realyield.session import materialize
 from realyield.sources.records import valid_records
 from realyield.sources.responses import DEPOSITS, FUNDS, FX_HISTORY, FX_SPOT, INFLATION, within_look_back
 from realyield.sources.wallet_rules import match_funds
@@ -45,7 +46,7 @@ def fund_prices(records: DataFrame, wallet_rules: DataFrame) -> DataFrame:
         .withColumn("price_date", parse_day(F.col("request_key"), "/"))
         .where(within_look_back())
     )
-    matches = match_funds(listed, wallet_rules).select("fund", "wallet", "rule_order")
+    matches = materialize(match_funds(listed, wallet_rules).select("fund", "wallet", "rule_order"), "matches")
     claims = join_lookup(listed, matches, ["fund"]).select(
         "payload_id",
         "wallet",

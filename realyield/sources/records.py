@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from realyield import schemas
-from realyield.functions.json_values import number_text, parse_day, text_value
+from realyield.functions.json_values import element_json, number_text, parse_day, text_value
 from realyield.sources.responses import DEPOSITS, FAILED_OUTCOMES, FUNDS, FX_HISTORY, FX_SPOT, INFLATION, with_outcome
 
 
@@ -21,6 +21,10 @@ class InvalidRecordError(ValueError):
     """Raised in strict mode when a batch holds an invalid record."""
 
 
+def _is_missing(raw: Column) -> Column:
+    return raw.isNull() | F.is_variant_null(raw)
+
+
 @dataclass(frozen=True)
 class Text:
     """A JSON string that fits its column. `if_absent` replaces a missing field, but not an explicit null."""
@@ -37,7 +41,7 @@ class Text:
 
     def is_valid(self, raw: Column, value: Column) -> Column:
         fits = F.length(value) <= schemas.MAX_LENGTH[self.column]
-        return fits | raw.isNull() | F.is_variant_null(raw) if self.optional else fits
+        return fits | _is_missing(raw) if self.optional else fits
 
 
 @dataclass(frozen=True)
@@ -49,17 +53,17 @@ class Number:
     stored_as: DecimalType | None
     optional: bool = False
     positive: bool = False
-    read_as = "string"
+    read_as = "variant"
 
     def value(self, raw: Column) -> Column:
-        return number_text(raw)
+        return number_text(F.to_json(raw))
 
     def is_valid(self, raw: Column, value: Column) -> Column:
         if self.stored_as is None:
             return F.lit(True)
         rounded = value.try_cast(self.stored_as)
         fits = rounded > 0 if self.positive else rounded.isNotNull()
-        return fits | raw.isNull() if self.optional else fits
+        return fits | _is_missing(raw) if self.optional else fits
 
 
 @dataclass(frozen=True)
@@ -118,24 +122,24 @@ def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) ->
     removed here: every consumer groups by a key anyway, and does so on far smaller rows.
     """
     fields = list(dict.fromkeys(field for feed in feeds for field in FIELDS[feed]))
+    values = [field.column for field in fields]
     record_type = f"struct<{', '.join(f'{field.name}: {field.read_as}' for field in fields)}>"
-    feed, outcome, element = F.col("feed"), F.col("outcome"), F.col("element")
+    feed, outcome, parsed, index = map(F.col, ("feed", "outcome", "parsed", "record_index"))
     failed = outcome.isin(*FAILED_OUTCOMES)
 
     problem = F.when(outcome != "ok", F.when(failed, outcome)).when(F.isnull("raw"), "record")
     for name in feeds:
         problem = problem.when(feed == name, _first_bad_field(name))
-    content = F.when(F.isnotnull("problem"), F.coalesce(F.to_json(element), "body"))
+    content = F.when(failed, F.col("body")).when(F.isnotnull("problem"), element_json(parsed, index))
 
+    response = (*_RESPONSE, outcome, "body", parsed)
     return (
-        with_outcome(payloads.where(feed.isin(*feeds)))
-        .select(*_RESPONSE, outcome, F.when(failed, F.col("body")).alias("body"), "elements")
-        .select(*_RESPONSE, outcome, "body", F.posexplode_outer("elements").alias("record_index", "element"))
-        .withColumn("raw", F.try_variant_get(element, "$", record_type))
+        with_outcome(payloads.where(feed.isin(*feeds)), record_type)
+        .select(*response, F.posexplode_outer("elements").alias("record_index", "raw"))
         .withColumns({field.column: field.value(F.col(f"raw.{field.name}")) for field in fields})
-        # Spark moves a later filter below a projection and repeats the parsing there, but not below an explode.
-        .withColumn("problem", F.explode(F.array(problem)))
-        .select(*_RESPONSE, "record_index", *(field.column for field in fields), "problem", content.alias("content"))
+        # Spark moves a later filter below a projection and repeats the parsing there, but not below a generator.
+        .select(*response, index, F.inline(F.array(F.struct(*values, problem.alias("problem")))))
+        .select(*_RESPONSE, index, *values, "problem", content.alias("content"))
     )
 
 

@@ -26,8 +26,8 @@ def within_look_back(days: int = LOOK_BACK_DAYS) -> Column:
     return F.datediff(F.to_date("fetched_at"), "price_date").between(0, days - 1)
 
 
-def with_outcome(payloads: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and, if it is sound, the ``elements`` of its JSON array as variants."""
+def with_outcome(payloads: DataFrame, record_type: str = "struct<>") -> DataFrame:
+    """Add each response's ``outcome`` and, if it is sound, its ``parsed`` body and its ``elements`` as `record_type`."""
     # JSON allows a field to repeat, with the last one counting. By default Spark refuses the whole body.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, body, elements = F.col("http_status"), F.col("body"), F.col("elements")
@@ -40,8 +40,8 @@ def with_outcome(payloads: DataFrame) -> DataFrame:
     )
     return (
         use_all_cores(payloads)
-        .withColumn("elements", F.when(status < 400, enclose(body)))
-        .withColumn("elements", array_elements(elements, body))
+        .withColumn("parsed", F.when(status < 400, enclose(body)))
+        .withColumn("elements", array_elements(F.col("parsed"), body, record_type))
         .withColumn("outcome", outcome)
     )
 

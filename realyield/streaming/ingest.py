@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,18 +54,12 @@ def stream_first_deliveries(landing: Landing, warehouse: Warehouse, days: int =
     A watermark would keep whichever repeat is read first, so keys are settled against the table instead.
     """
     table = first_deliveries(warehouse)
-
-    def write(changes: DataFrame) -> None:
-        table.apply(changes, lambda stored, since: _EARLIEST_PRICE.merged(stored, changes))
-
+    write = partial(table.apply, merge=_EARLIEST_PRICE.merged)
     return _stream_arrivals(landing, warehouse, "first_deliveries", table, write, days)
 
 
 def stream_prices(landing: Landing, warehouse: Warehouse, days: int = LOOK_BACK_DAYS) -> StreamingQuery:
     """Add arriving prices to the price table. One that fills a gap also corrects the yield of the next."""
     table = warehouse.table("fund_nav")
-
-    def write(changes: DataFrame) -> None:
-        write_prices(table, changes, _EARLIEST_PRICE)
-
+    write = partial(write_prices, table, mode=_EARLIEST_PRICE)
     return _stream_arrivals(landing, warehouse, "arriving_prices", table, write, days)
