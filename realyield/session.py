@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One load generates more classes than the default cache holds, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

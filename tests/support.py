@@ -42,12 +42,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
 
 
-def by_definition(folder: str, name: str, wrapped: str = "SELECT * FROM ({})") -> duckdb.DuckDBPyConnection:
+def by_definition(folder: str, name: str) -> duckdb.DuckDBPyConnection:
     """The pending result of a query's SQL statement over the tables in `folder`."""
     connection = duckdb.connect()
     for table in schemas.INPUT:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-    return connection.execute(wrapped.replace("{}", definition(name)))
+    return connection.execute(definition(name))
 
 
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
