@@ -72,7 +72,7 @@ def market_panel(fund_nav: DataFrame, fx_history: DataFrame, inflation: DataFram
 
 def base100_race(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """What 100 put into each series `days` ago was worth on every date since."""
-    return panel.trailing(days).rebased().levels("base100")
+    return panel.trailing(days).thinned().rebased().levels("base100")
 
 
 def real_gap(race: DataFrame) -> DataFrame:
@@ -144,6 +144,7 @@ def monthly_real_returns(panel: Panel, fx_type: str = BLUE) -> DataFrame:
     closes = panel.calendar.month_closes()
     returns = (
         panel.on(closes)
+        .thinned()
         .levels()
         .withColumn("return_pct", pct_change("level", in_order(SERIES, "panel_date")))
         .where(F.col("panel_date") > date_literal(closes.first))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.analysis.yields import has_price
 from realyield.operators.calendar import Calendar
-from realyield.operators.constraints import violations
+from realyield.operators.constraints import all_present, count_violations, violations
 from realyield.operators.joins import join_lookup
 from realyield.session import materialize
 from realyield.sources import offers
@@ -19,7 +19,7 @@ from realyield.sources.records import parse_records
 from realyield.sources.responses import DEPOSITS, FUNDS, FX_HISTORY, FX_SPOT, INFLATION
 from realyield.sources.tables import Tables
 
-PRICE_KEY = ["fund", "price_date"]
+PRICE_KEY = list(schemas.KEYS["fund_nav"])
 
 # Sketches are exact up to 2**14 distinct values, and beyond that have a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -117,6 +117,15 @@ def constraint_violations(arrivals: DataFrame, fund_nav: DataFrame) -> DataFrame
     return broken.union(conflicts.where(F.isnotnull("violation"))).distinct()
 
 
+def audit_tables(tables: Tables) -> DataFrame:
+    """How many rows of each stored table break each of its rules, none of which Parquet enforces."""
+    audits = (
+        count_violations(tables[name], keys, schemas.REQUIRED[name]).withColumn("table_name", F.lit(name))
+        for name, keys in schemas.KEYS.items()
+    )
+    return reduce(DataFrame.union, audits).select("table_name", "rule", "n_rows", "n_violations")
+
+
 def price_revisions(arrivals: DataFrame, fund_nav: DataFrame) -> DataFrame:
     """The prices whose latest delivery differs from the one that "first write wins" keeps."""
     timed_nav = F.struct("origin", "nav")
@@ -167,9 +176,8 @@ def feed_coverage(arrivals: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataF
     one sketch per day instead of revisiting rows.
     """
 
-    def sketch(name: str, *columns: str):
-        present = reduce(lambda left, right: left & right, map(F.isnotnull, columns))
-        return F.theta_sketch_agg(F.when(present, F.xxhash64(*columns)), log_size).alias(name)
+    def sketch(name: str, *columns: str) -> Column:
+        return F.theta_sketch_agg(F.when(all_present(columns), F.xxhash64(*columns)), log_size).alias(name)
 
     daily = arrivals.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
         F.count("*").alias("n_rows"), sketch("wallets", "wallet"), sketch("funds", "fund"), sketch("prices", *PRICE_KEY)

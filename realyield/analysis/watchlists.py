@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from realyield.analysis.instruments import ASSET_KINDS, FUND, FX, INFLATION, dollar_name, is_inflation
 from realyield.analysis.market import BY_PRICE, BY_RATE, DEFAULT_WINDOW_DAYS, best_return
 from realyield.functions.rates import change_pct
+from realyield.functions.text import label_lookup, percent_text
 from realyield.operators.calendar import Calendar
 from realyield.operators.joins import join_lookup
 from realyield.operators.panel import SERIES, Panel
 from realyield.session import spread
 
+# What a user is told when their best instrument did, or did not, beat inflation.
+STATUS_TEXTS = {True: "🟢 Ganando", False: "🔴 Perdiendo"}
+
 
 def followed_wallets() -> Column:
     """A watchlist's distinct wallet names, as an array that is never null."""
@@ -84,6 +88,21 @@ def watchlist_kpis(watchlists: DataFrame, panels: Mapping[str, Panel]) -> DataFr
     )
 
 
+def kpi_cards(kpis: DataFrame) -> DataFrame:
+    """The result of `watchlist_kpis` as texts ready to show, with each return's lead over inflation."""
+    inflation_pct = F.col("inflation_pct")
+    return kpis.select(
+        "watchlist_id",
+        percent_text(inflation_pct).alias("inflation_text"),
+        percent_text("fx_pct").alias("fx_text"),
+        percent_text(F.col("fx_pct") - inflation_pct).alias("fx_excess_text"),
+        "best_instrument",
+        percent_text("best_pct").alias("best_text"),
+        percent_text(F.col("best_pct") - inflation_pct).alias("best_excess_text"),
+        label_lookup(F.col("winning"), STATUS_TEXTS, None).alias("status_text"),
+    )
+
+
 def watchlist_history(watchlists: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
     """The base-100 curve of inflation and of each series a user follows, and each series' gap to inflation."""
     windows = _with_window(watchlists, panels)

@@ -18,7 +18,8 @@ from realyield.jobs.loaders import LOADERS
 from realyield.jobs.warehouse import Warehouse
 from realyield.queries import catalog
 from realyield.session import build_session
-from realyield.sinks.database import QuoteDatabase
+from realyield.sinks.database import QuoteTable
+from realyield.sources.database import Database
 from realyield.sources.tables import TableFolder, Tables
 from realyield.streaming import ingest
 from realyield.streaming.landing import Landing
@@ -72,19 +73,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the data sets behind the savings dashboard."""
-    return publish.publish_dashboard(_tables(spark, args), args.output, args.metric, args.days, args.fx_type)
+    tables = _tables(spark, args)
+    return publish.publish_dashboard(tables, args.output, args.metric, args.days, args.fx_type, args.wallets)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the study of daily returns."""
-    return publish.publish_returns_report(_tables(spark, args), args.output, args.as_of, args.fx_type)
+    tables = _tables(spark, args)
+    return publish.publish_returns_report(tables, args.output, args.as_of, args.fx_type, args.wallets)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the quotes of the dollar history that a relational database lacks."""
-    database = QuoteDatabase(spark, args.url, args.table, connections=args.connections)
-    database.create_if_absent()
-    database.insert_absent(_tables(spark, args)["fx_history"])
+    table = QuoteTable(Database(spark, args.url, connections=args.connections), args.table)
+    table.create_if_absent()
+    table.insert_absent(_tables(spark, args)["fx_history"])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,16 +124,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--metric", choices=market.METRICS, default=market.BY_PRICE)
     options.add_argument("--days", type=int, default=market.DEFAULT_WINDOW_DAYS)
     options.add_argument("--fx-type", default=BLUE)
+    options.add_argument("--wallets", nargs="+", help="leave out all other wallets")
 
     options = command("report", _report, warehouse="optional")
     options.add_argument("--output", required=True)
     options.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     options.add_argument("--fx-type", default=BLUE)
+    options.add_argument("--wallets", nargs="+", help="leave out all other wallets")
 
     options = command("sync", _sync, warehouse="optional")
     options.add_argument("--url", required=True, help="JDBC address of the database")
-    options.add_argument("--table", default=QuoteDatabase.table)
-    options.add_argument("--connections", type=int, default=QuoteDatabase.connections)
+    options.add_argument("--table", default=QuoteTable.name)
+    options.add_argument("--connections", type=int, default=Database.connections)
     return parser
 
 

@@ -34,9 +34,9 @@ from realyield.sinks.table import Table
 from realyield.sources import offers, responses
 from realyield.sources.records import parse_records, problems, require_valid
 
-PRICE_KEY = ("fund", "price_date")
-QUOTE_KEY = ("fx_type", "quote_date")
-RATE_KEY = ("bank", "rate_date")
+PRICE_KEY = schemas.KEYS["fund_nav"]
+QUOTE_KEY = schemas.KEYS["fx_history"]
+RATE_KEY = schemas.KEYS["deposit_rates"]
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
@@ -71,12 +71,21 @@ class Publication:
         return dict(zip(datasets, written))
 
 
+def _market_tables(tables: Tables, wallets: Sequence[str] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Wallets are chosen before series are lined up, so that one that is left out cannot shorten the panel."""
+    prices = tables["fund_nav"]
+    if wallets is not None:
+        prices = prices.where(F.col("wallet").isin(*wallets))
+    return prices, tables["fx_history"], tables["inflation"]
+
+
 def publish_dashboard(
     tables: Tables,
     path: str,
     metric: str = market.BY_PRICE,
     days: int = market.DEFAULT_WINDOW_DAYS,
     fx_type: str = BLUE,
+    wallets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the data sets behind the savings dashboard, and return each one's row count and control total.
 
@@ -85,7 +94,7 @@ def publish_dashboard(
     """
     publication = Publication(tables.spark, path)
     plans, watchlists, fx_spot = tables["savings_plans"], tables["watchlists"], tables["fx_spot"]
-    panel = market.market_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], metric)
+    panel = market.market_panel(*_market_tables(tables, wallets), metric)
     written = publication.publish({"market_panel": panel.levels, "quote_board": partial(dollar.quote_board, fx_spot)})
 
     panel = Panel(written["market_panel"], panel.calendar, filled=True)
@@ -125,11 +134,13 @@ def _control_totals(spark: SparkSession, written: Mapping[str, DataFrame]) -> Da
     return reduce(DataFrame.union, parts).groupBy("dataset").agg(*totals)
 
 
-def publish_returns_report(tables: Tables, path: str, as_of: date, fx_type: str = BLUE) -> DataFrame:
+def publish_returns_report(
+    tables: Tables, path: str, as_of: date, fx_type: str = BLUE, wallets: Sequence[str] | None = None
+) -> DataFrame:
     """Write all tables of the study of daily returns, and return one summary row per asset, drawn from them."""
     publication = Publication(tables.spark, path)
     watchlists = tables["watchlists"]
-    panel = returns.calendar_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], as_of, fx_type)
+    panel = returns.calendar_panel(*_market_tables(tables, wallets), as_of, fx_type)
     panel = replace(panel, observations=materialize(panel.observations, "observations"))
     written = publication.publish(
         {

@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from realyield import schemas
 from realyield.sinks.ledger import Ledger
 from realyield.sinks.table import Table
-from realyield.sources.tables import TableFolder
+from realyield.sources.tables import Tables
 
-# The tables kept by month: the date that decides the month, and the series that files are sorted by.
-MONTHLY_LAYOUT = {
-    "fund_nav": ("price_date", "fund"),
-    "fx_history": ("quote_date", "fx_type"),
-    "deposit_rates": ("rate_date", "bank"),
-}
+# The tables that are kept by month, and the date that decides the month.
+MONTH_COLUMNS = {"fund_nav": "price_date", "fx_history": "quote_date", "deposit_rates": "rate_date"}
 
 
 @dataclass(frozen=True)
@@ -29,16 +25,15 @@ class Warehouse:
 
     spark: SparkSession
     path: str
-    inputs: TableFolder | None = None
+    inputs: Tables | None = None
 
     def table(self, name: str) -> Table:
-        date_column, series = MONTHLY_LAYOUT.get(name, (None, None))
         return Table(
             self.spark,
             f"{self.path}/{name}",
             schemas.STORED[name],
-            date_column=date_column,
-            sort_by=(series, date_column) if date_column else (),
+            date_column=MONTH_COLUMNS.get(name),
+            sort_by=schemas.KEYS[name],
             inherited=self.inputs[name] if self.inputs and name in self.inputs else None,
         )
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.schemas import MAX_LENGTH
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    return reduce(Column.__and__, map(F.isnotnull, columns))
+
+
 def too_long(column: str) -> Column:
     return F.length(column) > MAX_LENGTH[column]
 
@@ -22,3 +27,18 @@ def violations(rules: Mapping[str, Column]) -> Column:
 def breaks_none(rules: Mapping[str, Column]) -> Column:
     """True if `violations` would be empty, without building the array."""
     return F.isnull(F.coalesce(*(F.when(broken, True) for broken in rules.values())))
+
+
+def count_violations(rows: DataFrame, keys: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """For each ``rule`` on nulls, text lengths and unique `keys`, the ``n_violations`` among the ``n_rows``."""
+    rules = {f"{name}_null": F.isnull(name) for name in required}
+    rules |= {f"{name}_too_long": too_long(name) for name in rows.columns if name in MAX_LENGTH}
+    counts = (F.count_if(broken).alias(name) for name, broken in rules.items())
+    names = [*rules, "key_repeated"]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), *counts)
+        .withColumn("key_repeated", F.when(all_present(keys), F.col("n_rows") - 1))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_rows", *names)))
+        .unpivot("n_rows", names, "rule", "n_violations")
+    )

@@ -7,12 +7,12 @@ settled by aggregation, so a key that is offered very often shrinks before the s
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from realyield.operators.constraints import all_present
 from realyield.operators.joins import join_lookup
 
 
@@ -63,16 +63,12 @@ def earlier_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return _unless_stored(keep_first(batch, keys), stored, keys, "stored.origin IS NULL OR stored.origin <= offer.origin")
 
 
-def _has_key(keys: Sequence[str]) -> Column:
-    return reduce(Column.__and__, map(F.isnotnull, keys))
-
-
 def later_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last batch row of each key, unless it or a later one is stored: what "last write wins" writes.
 
     A row with a null in its key conflicts with nothing but its own copies.
     """
-    own_origin = F.when(~_has_key(keys), F.col("origin"))
+    own_origin = F.when(~all_present(keys), F.col("origin"))
     full_key = [*keys, "_own_origin"]
     winners = keep_last(batch.withColumn("_own_origin", own_origin), full_key)
     rivals = stored.where(F.isnotnull("origin")).withColumn("_own_origin", own_origin)
@@ -81,7 +77,7 @@ def later_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make each change the only row of its key. Rows with a null in their key bypass the join and all stay."""
-    keyed = _has_key(keys)
+    keyed = all_present(keys)
     untouched = stored.where(keyed).join(changes.where(keyed).select(*keys), list(keys), "left_anti")
     return stored.where(~keyed).unionByName(untouched).unionByName(changes, allowMissingColumns=True)
 

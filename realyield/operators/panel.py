@@ -46,6 +46,14 @@ class Panel:
         """The dates at most `days` before the whole panel's last one."""
         return self.on(self.calendar.trailing(days))
 
+    def thinned(self) -> Panel:
+        """The same panel without the observations that no date uses, which spares sorting them for a short calendar."""
+        if self.filled:
+            return self
+        by_date_served = self.observations.repartition(*SERIES).groupBy(*SERIES, self.calendar.position("panel_date").alias("start"))
+        latest = by_date_served.agg(F.max("panel_date").alias("panel_date"), F.max_by("level", "panel_date").alias("level"))
+        return replace(self, observations=latest.drop("start"))
+
     def rebased(self, base: float = 100.0) -> Panel:
         """Every series scaled to `base` on the first calendar date."""
         opening = F.when(F.col("panel_date") <= date_literal(self.calendar.first), F.col("level"))

@@ -90,6 +90,11 @@ def watchlist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_kpis(TableFolder(spark, data_dir)["watchlists"], _panels(spark, data_dir))
 
 
+def watchlist_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's headline figures as cards of texts ready to show."""
+    return watchlists.kpi_cards(watchlist_kpis(spark, data_dir))
+
+
 def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's base-100 curves, and their gaps to inflation, for the instruments they follow."""
     return watchlists.watchlist_history(TableFolder(spark, data_dir)["watchlists"], _panels(spark, data_dir))

@@ -66,6 +66,11 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_violations(tables["nav_arrivals"], tables["fund_nav"])
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored table break its null, length and uniqueness rules."""
+    return quality.audit_tables(TableFolder(spark, data_dir))
+
+
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected prices that "first write wins" keeps out of the price table."""
     tables = TableFolder(spark, data_dir)

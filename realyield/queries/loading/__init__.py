@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import tempfile
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.analysis import market
+from realyield.filesystem import TemporaryFolder
 from realyield.jobs import loaders, refresh, upkeep
 from realyield.operators.calendar import date_literal
 from realyield.queries.defaults import AS_OF, scratch_warehouse
 from realyield.session import scratch_path
-from realyield.sinks.database import QuoteDatabase
+from realyield.sinks.database import QuoteTable
+from realyield.sources.database import Database
 from realyield.sources.tables import TableFolder
 
 JDBC_URL = "spark.realyield.jdbc.url"
@@ -93,7 +95,9 @@ def _database_url(spark: SparkSession) -> str:
         return url
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {JDBC_URL} to a database that all executors can reach.")
-    return f"jdbc:derby:memory:realyield-{uuid.uuid4().hex};create=true"
+    folder = TemporaryFolder(spark.sparkContext, f"file:{tempfile.gettempdir()}").path.removeprefix("file:")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/quotes;create=true"
 
 
 def sync_fx_to_database(spark: SparkSession, data_dir: str, url: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -102,9 +106,9 @@ def sync_fx_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     The second offer adds nothing, which shows that the copy is complete. The database is `url`, else the
     session's ``spark.realyield.jdbc.url``. A local session may do without and gets an in-process Derby.
     """
-    database = QuoteDatabase(spark, url or _database_url(spark))
+    table = QuoteTable(Database(spark, url or _database_url(spark)))
     quotes = TableFolder(spark, data_dir)["fx_history"]
-    database.create_if_absent()
-    database.insert_absent(quotes)
-    database.insert_absent(quotes)
-    return database.read().where(F.col("quote_date") <= date_literal(as_of))
+    table.create_if_absent()
+    table.insert_absent(quotes)
+    table.insert_absent(quotes)
+    return table.read().where(F.col("quote_date") <= date_literal(as_of))

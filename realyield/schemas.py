@@ -66,6 +66,24 @@ INPUT = {
     ),
 }
 
+# The columns on which each stored table is unique. A row with a null in them conflicts with no other.
+KEYS = {
+    "fund_nav": ("fund", "price_date"),
+    "fx_history": ("fx_type", "quote_date"),
+    "fx_spot": ("source_id", "fx_type"),
+    "inflation": ("figure_date",),
+    "deposit_rates": ("bank", "rate_date"),
+}
+
+# The columns of each stored table that must have a value.
+REQUIRED = {
+    "fund_nav": ("fund", "price_date"),
+    "fx_history": ("fx_type", "quote_date"),
+    "fx_spot": ("source_id", "fx_type", "loaded_at", "bid", "ask"),
+    "inflation": ("figure_date", "monthly_pct"),
+    "deposit_rates": ("rate_date",),
+}
+
 # Where a stored row came from. Origins sort in the order in which rows were fetched, so a merge can
 # settle a key the same way whatever order the rows are read in. Inherited rows have none.
 ORIGIN = struct(fetched_at=TIME, delivery_id=LONG, record_index=INT, rule_order=LONG)

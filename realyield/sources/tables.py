@@ -16,6 +16,8 @@ class Tables(Protocol):
 
     spark: SparkSession
 
+    def __contains__(self, name: str) -> bool: ...
+
     def __getitem__(self, name: str) -> DataFrame: ...
 
 

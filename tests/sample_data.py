@@ -258,4 +258,16 @@ def two_days() -> dict[str, list[tuple]]:
     }
 
 
-BUILDERS = {"awkward": awkward, "without_benchmarks": without_benchmarks, "two_days": two_days, "empty": dict}
+def repeated_keys() -> dict[str, list[tuple]]:
+    """Stored tables in which many keys occur twice, with different values."""
+    tables, other = awkward(4), awkward(5)
+    return {**tables, **{name: tables[name] + other[name][::3] for name in schemas.KEYS}}
+
+
+BUILDERS = {
+    "awkward": awkward,
+    "without_benchmarks": without_benchmarks,
+    "two_days": two_days,
+    "repeated_keys": repeated_keys,
+    "empty": dict,
+}

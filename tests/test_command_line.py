@@ -34,12 +34,14 @@ def test_publishing_the_dashboard_again_replaces_every_data_set(spark, datasets,
     assert rows(published["period_kpis"], "start_date", "fx_pct") == [(day("2024-12-14"), 0)]
 
 
-def test_the_report_follows_its_day_and_dollar_type(spark, datasets, tmp_path):
-    main(["report", "--data", datasets("sf0.001"), "--output", str(tmp_path), "--as-of", "2024-06-04", "--fx-type", "Cripto"])
+def test_the_report_follows_its_day_dollar_type_and_wallets(spark, datasets, tmp_path):
+    choices = ["--as-of", "2024-12-04", "--fx-type", "Cripto", "--wallets", "Alfa", "Beta"]
+    main(["report", "--data", datasets("awkward"), "--output", str(tmp_path), *choices])
     published = Publication(spark, str(tmp_path))
-    assert rows(published["daily_returns"].selectExpr("max(panel_date)")) == [(day("2024-06-04"),)]
-    dollars = published["benchmark_correlation"].where("kind = 'fx'")
-    assert rows(dollars, "instrument", "blue_correlation") == [("Dólar Cripto", 1)]
+    assert rows(published["daily_returns"].selectExpr("max(panel_date)")) == [(day("2024-12-04"),)]
+    correlations = dict(rows(published["benchmark_correlation"], "instrument", "blue_correlation"))
+    assert list(correlations) == ["Alfa", "Beta", "Dólar Cripto", "Inflación"]
+    assert correlations["Dólar Cripto"] == 1
 
 
 def test_a_stream_fills_the_warehouse(spark, datasets, tmp_path):

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from realyield import schemas
+from realyield.jobs.warehouse import Warehouse
 from realyield.operators.merge import upsert
-from realyield.sinks.database import QuoteDatabase
+from realyield.sinks.database import QuoteTable
 from realyield.sinks.ledger import Ledger
 from realyield.sinks.table import Table
+from realyield.sources.database import Database, DatabaseTables
 from tests.support import day, rows
 
 SCHEMA = schemas.struct(day=schemas.DATE, value=schemas.INT)
@@ -105,23 +107,29 @@ QUOTES = [
 
 
 @pytest.fixture
-def database(spark):
-    database = QuoteDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    database.create_if_absent()
-    database.insert_absent(spark.createDataFrame(QUOTES[:2], schemas.INPUT["fx_history"]))
-    return database
+def partial_copy(spark):
+    table = QuoteTable(Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"))
+    table.create_if_absent()
+    table.insert_absent(spark.createDataFrame(QUOTES[::3], schemas.INPUT["fx_history"]))
+    return table
 
 
-def test_a_partial_database_copy_is_completed_and_known_keys_stay(spark, database):
+def test_a_partial_database_copy_is_completed_and_known_keys_stay(spark, partial_copy):
     corrected = (JANUARY, "BLUE", Decimal(5), Decimal(5))
-    database.create_if_absent()
-    database.insert_absent(spark.createDataFrame([corrected, *QUOTES[1:], QUOTES[-1]], schemas.INPUT["fx_history"]))
-    assert rows(database.read()) == QUOTES
+    partial_copy.create_if_absent()
+    partial_copy.insert_absent(spark.createDataFrame([corrected, *QUOTES[1:], QUOTES[1]], schemas.INPUT["fx_history"]))
+    assert rows(partial_copy.read()) == QUOTES
+
+
+def test_a_database_copy_survives_rows_that_were_committed_unnoticed(spark, partial_copy, monkeypatch):
+    outdated, read = [partial_copy.read().limit(0)], QuoteTable.read
+    monkeypatch.setattr(QuoteTable, "read", lambda self: outdated.pop() if outdated else read(self))
+    partial_copy.insert_absent(spark.createDataFrame(QUOTES, schemas.INPUT["fx_history"]))
+    assert rows(partial_copy.read()) == QUOTES
 
 
-def test_a_database_copy_survives_rows_that_were_committed_unnoticed(spark, database, monkeypatch):
-    outdated = [database.read().limit(0)]
-    read = QuoteDatabase.read
-    monkeypatch.setattr(QuoteDatabase, "read", lambda self: outdated.pop() if outdated else read(self))
-    database.insert_absent(spark.createDataFrame(QUOTES, schemas.INPUT["fx_history"]))
-    assert rows(database.read()) == QUOTES
+def test_a_warehouse_can_start_from_tables_in_a_database(spark, tmp_path, partial_copy):
+    renamed = 'SELECT "fx_type" "bank", "quote_date" "rate_date", "bid" "client_rate", 0 "non_client_rate" FROM fx_history'
+    warehouse = Warehouse(spark, str(tmp_path), DatabaseTables(partial_copy.database, {"deposit_rates": renamed}))
+    assert rows(warehouse["deposit_rates"].drop("origin")) == [("BLUE", JANUARY, None, 0), ("Ágora 😀", MARCH, 3, 0)]
+    assert rows(warehouse["inflation"]) == []
