@@ -109,7 +109,7 @@ def funds_among_banks(fund_nav: DataFrame, deposit_rates: DataFrame) -> DataFram
     )
     annual_pct = F.col("annual_pct")
     funds = join_by_date(known_yields(fund_nav), days, "price_date").withColumn("rung", _rung(annual_pct))
-    higher = F.aggregate("steps", "n_above", lambda total, step: total + F.when(step.pct > annual_pct, step.n).otherwise(0))
+    higher = F.expr("aggregate(steps, n_above, (total, step) -> total + IF(step.pct > annual_pct, step.n, 0))")
     return join_lookup(funds, _ladder(bank_yields), ["price_date", "rung"], "left").select(
         "fund",
         "price_date",

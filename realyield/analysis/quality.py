@@ -145,8 +145,9 @@ def price_revisions(arrivals: DataFrame, fund_nav: DataFrame) -> DataFrame:
     kept_nav = F.when(is_stored, F.col("stored_nav")).otherwise(F.col("first_nav"))
     return (
         versions.join(_stored_prices(fund_nav, arrivals), PRICE_KEY, "left")
-        .where(~kept_nav.eqNullSafe(F.col("latest_nav")))
-        .select(*PRICE_KEY, is_stored.alias("is_stored"), kept_nav.alias("kept_nav"), "latest_nav", "n_arrivals", "n_versions")
+        .withColumns({"is_stored": is_stored, "kept_nav": kept_nav})
+        .where("kept_nav IS DISTINCT FROM latest_nav")
+        .select(*PRICE_KEY, "is_stored", "kept_nav", "latest_nav", "n_arrivals", "n_versions")
     )
 
 

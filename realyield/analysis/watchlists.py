@@ -39,16 +39,15 @@ def _with_window(watchlists: DataFrame, panels: Mapping[str, Panel]) -> DataFram
     """Fill in default settings, and add the calendar position at which the window ``start``s."""
     days = F.when(F.col("window_days") >= 1, F.col("window_days")).otherwise(DEFAULT_WINDOW_DAYS)
     metric = F.when(F.col("metric") == BY_RATE, BY_RATE).otherwise(BY_PRICE)
-    start = _by_metric(panels, lambda calendar: calendar.trailing_start(days))
+    start = _by_metric(panels, lambda calendar: calendar.trailing_position(days))
     return watchlists.withColumn("metric", metric).withColumn("start", start)
 
 
 def _followed_assets(windows: DataFrame) -> DataFrame:
     """One row per watchlist for its dollar type, even a null one, and one for each of its wallets."""
     names = F.concat(F.array(dollar_name("fx_type")), followed_wallets())
-    return windows.select("watchlist_id", "metric", "start", F.posexplode(names).alias("slot", "instrument")).withColumn(
-        "kind", F.when(F.col("slot") == 0, FX).otherwise(FUND)
-    )
+    slots = windows.select("watchlist_id", "metric", "start", F.posexplode(names).alias("slot", "instrument"))
+    return slots.withColumn("kind", F.when(F.col("slot") == 0, FX).otherwise(FUND))
 
 
 def _curves(panels: Mapping[str, Panel], *kinds: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -145,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:26} {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("realyield").setLevel(logging.INFO)
     result = args.job(SparkSession.getActiveSession() or build_session(), args)
     if result is not None:
         result.show(truncate=False)

@@ -15,9 +15,11 @@ Applying the same responses again changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from realyield.jobs.warehouse import Warehouse
 from realyield.operators import merge
 from realyield.operators.calendar import date_literal
 from realyield.session import materialize, scratch_scope
-from realyield.sinks.ledger import first_fetch_day
+from realyield.sinks.ledger import FetchDays
 from realyield.sinks.table import Table
 from realyield.sources import offers, responses
 from realyield.sources.records import parse_records, problems, require_valid
@@ -55,7 +57,7 @@ class FirstWriteWins:
             return merge.earlier_rows(stored, batch, self.keys)
         return merge.absent_rows(stored, batch, self.keys)
 
-    def merged(self, stored: DataFrame, changes: DataFrame, since: date | None = None) -> DataFrame:
+    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.provisional:
             return merge.upsert(stored, changes, self.keys)
         return stored.unionByName(changes.drop("origin"), allowMissingColumns=True)
@@ -69,17 +71,16 @@ def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label:
     """
     # A provisional yield may stem from a price that has since been replaced, so it is never kept.
     recompute = with_yields if mode.provisional else with_refreshed_yields
-
-    def rebuild(stored: DataFrame, new: DataFrame, since: date | None) -> DataFrame:
-        prices = mode.merged(stored, new)
-        if since is None:
-            return recompute(prices)
+    if not table.versions():
+        table.write(recompute(mode.merged(table.read(), changes)), label)
+        return
+    changes = materialize(changes, "changes")
+    since = min(table.months_of(changes), default=None)
+    if since:
         earlier = table.read(until=since).where(has_price()).groupBy("fund")
         last_earlier = earlier.agg(F.max("price_date").alias("price_date"), F.max_by("nav", "price_date").alias("nav"))
-        prices = recompute(prices.unionByName(last_earlier, allowMissingColumns=True))
-        return prices.where(F.col("price_date") >= date_literal(since))
-
-    table.apply(changes, rebuild, label)
+        prices = mode.merged(table.read(since), changes).unionByName(last_earlier, allowMissingColumns=True)
+        table.write(recompute(prices).where(F.col("price_date") >= date_literal(since)), label)
 
 
 def look_back_start(first_day: date | None, days: int = responses.LOOK_BACK_DAYS) -> date | None:
@@ -87,6 +88,13 @@ def look_back_start(first_day: date | None, days: int = responses.LOOK_BACK_DAYS
     return first_day and first_day - timedelta(days - 1)
 
 
+@contextmanager
+def parsed_once(payloads: DataFrame, feeds: Sequence[str]) -> Iterator[DataFrame]:
+    """The records of `feeds`, kept in scratch space for the length of a load so that bodies are read only once."""
+    with scratch_scope(payloads.sparkSession):
+        yield materialize(parse_records(payloads, feeds), "records")
+
+
 @dataclass(frozen=True)
 class Batch:
     """Parsed `records` on their way into `table`. `first_day` bounds the stored months that they can meet."""
@@ -114,7 +122,7 @@ def _write_fx_history(batch: Batch) -> None:
     mode = FirstWriteWins(QUOTE_KEY, batch.provisional)
     new_year = batch.first_day and batch.first_day.replace(month=1, day=1)
     changes = mode.changes(batch.table.read(since=new_year), offers.fx_history(batch.records))
-    batch.table.apply(changes, lambda stored, new, since: _with_mid(mode.merged(stored, new)), batch.label)
+    batch.table.apply(changes, lambda stored, new: _with_mid(mode.merged(stored, new)), batch.label)
 
 
 def _write_fx_spot(batch: Batch) -> None:
@@ -129,31 +137,37 @@ def _write_inflation(batch: Batch) -> None:
 
 def _write_deposits(batch: Batch) -> None:
     changes = merge.later_rows(batch.table.read(since=batch.first_day), offers.deposit_rates(batch.records), RATE_KEY)
-    batch.table.apply(changes, lambda stored, new, since: merge.upsert(stored, new, RATE_KEY), batch.label)
+    batch.table.apply(changes, partial(merge.upsert, keys=RATE_KEY), batch.label)
 
 
 @dataclass(frozen=True)
 class Loader:
+    """How one feed is written to its table, and the columns that the load adds to that table's input schema."""
+
     feed: str
     table_name: str
     derived_columns: tuple[str, ...]
     write: Callable[[Batch], None]
 
-    def load(
-        self, warehouse: Warehouse, payloads: DataFrame, strict: bool = False, provisional: bool = False, label: str = ""
-    ) -> None:
+    def load(self, warehouse: Warehouse, payloads: DataFrame, strict: bool = False, provisional: bool = False) -> None:
         """Quarantine what is unusable in this feed's `payloads`, then merge the rest into the table.
 
         With `strict`, an invalid record fails the load before anything is written. `provisional` is for
-        streams (see `FirstWriteWins`), and `label` names the version that is written.
+        streams; see `FirstWriteWins`.
         """
-        with scratch_scope(warehouse.spark):
-            records = materialize(parse_records(payloads, [self.feed]), "records")
-            if strict:
-                require_valid(records)
-            first_day = first_fetch_day(records)
-            warehouse.quarantine(self.feed).enter(problems(records), first_day)
-            self.write(Batch(warehouse, warehouse.table(self.table_name), records, first_day, provisional, label))
+        with parsed_once(payloads, [self.feed]) as records:
+            self.load_records(warehouse, records, strict, provisional)
+
+    def load_records(
+        self, warehouse: Warehouse, records: DataFrame, strict: bool = False, provisional: bool = False, label: str = ""
+    ) -> None:
+        """Like `load`, for records from `parsed_once`. The version that is written carries `label`."""
+        records = records.where(F.col("feed") == self.feed)
+        if strict:
+            require_valid(records)
+        days = FetchDays.of(records)
+        warehouse.quarantine(self.feed).enter(problems(records), days)
+        self.write(Batch(warehouse, warehouse.table(self.table_name), records, days.first, provisional, label))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as written, without the loader's bookkeeping."""

@@ -129,7 +129,8 @@ def _control_totals(spark: SparkSession, written: Mapping[str, DataFrame]) -> Da
     # An empty data set is reported all the same.
     every_name = spark.range(1).select(F.explode(F.lit(list(CONTROL_COLUMNS))).alias("dataset"))
     parts = [every_name.selectExpr("dataset", "0 AS n", "0D AS control")]
-    parts += [written[name].selectExpr(f"'{name}'", "1", f"double({column})") for name, column in CONTROL_COLUMNS.items()]
+    for name, column in CONTROL_COLUMNS.items():
+        parts.append(written[name].selectExpr(f"'{name}'", "1", f"double({column})"))
     totals = (F.sum("n").alias("n_rows"), F.sum("control").alias("control_total"))
     return reduce(DataFrame.union, parts).groupBy("dataset").agg(*totals)
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realyield.functions.text import label_lookup
-from realyield.jobs.loaders import FUNDS, FX_HISTORY, INFLATION, LOADERS
+from realyield.jobs.loaders import FUNDS, FX_HISTORY, INFLATION, LOADERS, parsed_once
 from realyield.jobs.warehouse import Warehouse
 from realyield.session import run_together
 
+logger = logging.getLogger(__name__)
+
 MEASURES = ("n_responses", "n_failed", "n_rejected", "rows_before", "rows_after")
 
 
@@ -24,15 +27,20 @@ def daily_refresh(warehouse: Warehouse, payloads: DataFrame, run_id: str, strict
     """
     if not run_id:
         raise ValueError("A refresh needs a run id")
-    for loader in LOADERS.values():
-        if not warehouse.table(loader.table_name).has_label(run_id):
-            loader.load(warehouse, payloads, strict=strict, label=run_id)
+    pending = [loader for loader in LOADERS.values() if not warehouse.table(loader.table_name).has_label(run_id)]
+    if pending:
+        with parsed_once(payloads, [loader.feed for loader in pending]) as records:
+            for loader in pending:
+                logger.info("Run %s: loading %s into %s", run_id, loader.feed, loader.table_name)
+                loader.load_records(warehouse, records, strict, label=run_id)
     return _report(warehouse, payloads, run_id)
 
 
 def refresh_market(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Load just the three tables behind the market panel. They do not depend on each other and load side by side."""
-    run_together(warehouse.spark, [partial(loader.load, warehouse, payloads) for loader in (FUNDS, FX_HISTORY, INFLATION)])
+    loaders = (FUNDS, FX_HISTORY, INFLATION)
+    with parsed_once(payloads, [loader.feed for loader in loaders]) as records:
+        run_together(warehouse.spark, [partial(loader.load_records, warehouse, records) for loader in loaders])
 
 
 def _report(warehouse: Warehouse, payloads: DataFrame, run_id: str) -> DataFrame:

@@ -20,8 +20,8 @@ def append_new_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Add every valid arriving price that the table lacks, however late it is, and return the added rows."""
     table = warehouse.table("fund_nav")
     mode = FirstWriteWins(PRICE_KEY)
-    first_fetch, first_price = arrivals.agg(F.to_date(F.min("fetched_at")), F.min("price_date")).first()
-    warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals), first_fetch)
+    warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals))
+    first_price = arrivals.agg(F.min("price_date")).first()[0]
     added = materialize(mode.changes(table.read(since=first_price), valid_arrivals(arrivals)), "added-prices")
     table.apply(added, mode.merged)
     return added.select(F.col("origin.delivery_id").alias("arrival_id"), *schemas.INPUT["fund_nav"].names)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.analysis.yields import known_yields
@@ -23,20 +23,25 @@ def yield_profiles(fund_nav: DataFrame) -> DataFrame:
     )
 
 
+def _mean_and_deviation(feature: str) -> Column:
+    """The deviation is null for a constant feature."""
+    return F.struct(F.avg(feature), F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))).alias(feature)
+
+
 def yield_clusters(fund_nav: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Each fund's profile and its ``cluster_no`` from k-means on the standardised profiles.
 
     K-means can settle on a poor split, so it runs from several `starts` and the tightest result is kept.
     """
     profiles = materialize(yield_profiles(fund_nav), "yield-profiles")
-    n_funds, *moments = profiles.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if n_funds == 0:
+    moments = profiles.agg(*map(_mean_and_deviation, FEATURES)).first()
+    if not any(deviation for _, deviation in moments):
         return profiles.withColumn("cluster_no", F.lit(0))
     standardised = ((F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(FEATURES, moments))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
 
     # One seeding step per cluster, so that far outliers cannot take up all the draws and leave a cluster empty.
-    learners = (KMeans(k=k, seed=seed, initSteps=k, tol=1e-6, maxIter=100, predictionCol="cluster_no") for seed in range(starts))
-    models = run_together(fund_nav.sparkSession, [partial(learner.fit, points) for learner in learners])
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    kmeans = KMeans(k=k, initSteps=k, tol=1e-6, maxIter=100, predictionCol="cluster_no")
+    fits = [partial(kmeans.copy().setSeed(seed).fit, points) for seed in range(starts)]
+    best = min(run_together(fund_nav.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -64,25 +64,26 @@ def _change(column: str) -> Column:
     return clamp(change, -LARGEST_CHANGE, LARGEST_CHANGE)
 
 
+def _learn_change(examples: DataFrame) -> Column:
+    """The change to expect in the next period, as a linear function of the latest days and the periods before."""
+    if examples.count() < MIN_EXAMPLES:
+        return F.lit(0.0)
+    features = [_change("recent"), _change("earlier")]
+    training = examples.select(array_to_vector(F.array(*features)).alias("features"), _change("next").alias("label"))
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
+    return model.intercept + sum(weight * feature for weight, feature in zip(model.coefficients.tolist(), features))
+
+
 def yield_forecast(fund_nav: DataFrame) -> DataFrame:
     """Hold back the last period, forecast each fund's median yield in it, and show how that compares.
 
-    A linear model learns how a period's change follows from the latest days and the periods before. Its
-    examples all end by the cutoff. With too few of them it forecasts no change. The baseline is the
-    current yield under the calculators' limits.
+    The model's examples all end by the cutoff, and with too few of them it forecasts no change. The baseline
+    is the current yield under the calculators' limits.
     """
     last_date = fund_nav.agg(F.max("price_date")).first()[0]
     periods = materialize(_periods(fund_nav, last_date and last_date - timedelta(PERIOD_DAYS)), "yield-periods")
     with_outcome = periods.where(F.isnotnull("next"))
-    features = [_change("recent"), _change("earlier")]
-
-    examples = with_outcome.where(F.col("period") < 0)
-    predicted_change = F.lit(0.0)
-    if examples.count() >= MIN_EXAMPLES:
-        training = examples.select(array_to_vector(F.array(*features)).alias("features"), _change("next").alias("label"))
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        predicted_change = sum((weight * feature for weight, feature in zip(model.coefficients.tolist(), features)), model.intercept)
-
+    predicted_change = _learn_change(with_outcome.where(F.col("period") < 0))
     return with_outcome.where(F.col("period") == 0).select(
         "fund",
         DEFAULT_POLICY.limit(F.col("current")).alias("baseline_pct"),

@@ -73,6 +73,10 @@ class Calendar:
         """The dates at most `days` before the last one."""
         return Calendar(tuple(day for day in self.dates if (self.last - day).days <= days))
 
+    def trailing_starts(self, lengths: Iterable[int]) -> Calendar:
+        """The dates on which the `trailing` periods of the given `lengths` begin."""
+        return Calendar(tuple(sorted({day for days in lengths for day in self.trailing(days).dates[:1]})))
+
     def without_first(self) -> Calendar:
         return Calendar(self.dates[1:])
 
@@ -101,6 +105,6 @@ class Calendar:
         offset = F.datediff(day, date_literal(self.first))
         return F.get(positions, F.least(F.greatest(offset, F.lit(0)), F.lit(past_end)))
 
-    def trailing_start(self, days: Column) -> Column:
+    def trailing_position(self, days: Column) -> Column:
         """The position of the first date at most `days` before the last one."""
         return self.position(F.date_sub(date_literal(self.last), days))

@@ -30,8 +30,8 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:

@@ -16,9 +16,15 @@ from realyield.session import spread
 BLOCK_SIZE = 64
 
 
+def _varies(value: str) -> Column:
+    """A deviation cannot tell: that of a constant can come out just above 0 when partial results are merged."""
+    return F.min(value) < F.max(value)
+
+
 def pearson(x: str, y: str) -> Column:
     """Aggregate to the correlation of two columns: null if either is constant, where ``corr`` would raise."""
-    return clamp(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)), -1.0, 1.0)
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(_varies(x) & _varies(y), clamp(correlation, -1.0, 1.0))
 
 
 def unit_vectors(rows: DataFrame, keys: Sequence[str], date_column: str, value: str) -> DataFrame:
@@ -29,7 +35,7 @@ def unit_vectors(rows: DataFrame, keys: Sequence[str], date_column: str, value:
     series = by_series(rows, keys).agg(
         values_in_order(value, date_column).alias("values"),
         F.avg(value).alias("mean"),
-        (F.stddev_pop(value) * F.sqrt(F.count(value))).alias("norm"),
+        F.when(_varies(value), F.stddev_pop(value) * F.sqrt(F.count(value))).alias("norm"),
     )
     mean, norm = F.col("mean"), F.col("norm")
     vector = F.when(norm > 0, F.transform("values", lambda each: (each - mean) / norm))

@@ -34,20 +34,12 @@ def quantile(sorted_values: Column, q: float) -> Column:
 def samples(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
     """One row per series with its sorted ``sample``, its count ``n``, the `STATISTICS` and any other `aggregates`."""
     sample = F.col("sample")
-    moments = (F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"))
+    plain = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max, "n": F.count}
+    moments = (aggregate(value).alias(name) for name, aggregate in plain.items())
     return (
         by_series(rows, keys)
         .agg(F.sort_array(F.collect_list(value)).alias("sample"), *moments, *aggregates)
-        .withColumns(
-            {
-                "n": F.size(sample).cast("bigint"),
-                "min": F.array_min(sample),
-                "q1": quantile(sample, 0.25),
-                "median": quantile(sample, 0.5),
-                "q3": quantile(sample, 0.75),
-                "max": F.array_max(sample),
-            }
-        )
+        .withColumns({"q1": quantile(sample, 0.25), "median": quantile(sample, 0.5), "q3": quantile(sample, 0.75)})
     )
 
 
@@ -147,7 +139,7 @@ def kernel_density(series: DataFrame, keys: Sequence[str], value: str, points: i
     low, high, point_no = F.col("min"), F.col("max"), F.col("point_no")
     position = F.when(point_no == points - 1, high).otherwise(low + (high - low) * point_no / (points - 1))
     return (
-        series.where(F.col("std") > 0)
+        series.where(low < high)
         .withColumn("bandwidth", F.col("std") * F.pow("n", -1 / 5))
         .select(*keys, low, high, "bandwidth", estimate("sample", "bandwidth").alias("curve"))
         .select(*keys, low, high, "bandwidth", F.posexplode_outer("curve").alias("point_no", "density"))

@@ -15,8 +15,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     partitions of hot keys. It can only split when both sides come straight from a shuffle, and a lookup
     that was just aggregated by the join key would not. Joining on the key's hash as well ensures it.
     """
-    key_hash = F.xxhash64(*keys)
-    return rows.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), ["_hash", *keys], how).drop("_hash")
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def join_by_date(rows: DataFrame, per_date: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -60,7 +60,8 @@ def _unless_stored(winners: DataFrame, stored: DataFrame, keys: Sequence[str], s
 
 def earlier_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `absent_rows`, but a stored row with an origin also yields to one fetched before it."""
-    return _unless_stored(keep_first(batch, keys), stored, keys, "stored.origin IS NULL OR stored.origin <= offer.origin")
+    stored_wins = "stored.origin IS NULL OR stored.origin <= offer.origin"
+    return _unless_stored(keep_first(batch, keys), stored, keys, stored_wins)
 
 
 def later_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.session import materialize, spread
@@ -22,6 +22,8 @@ MAX_CELLS = 16_384
 MIN_PROBES = 12
 MIN_SAMPLE = 256
 
+_MATCH = "peer string, similarity double"
+
 
 def _pivots(vectors: DataFrame) -> np.ndarray:
     """At most `MAX_CELLS` sampled vectors, less the direction they have in common.
@@ -56,7 +58,7 @@ def _place(vectors: DataFrame, pivots: np.ndarray, probes: int, block_size: int)
                 found = [pa.array(cells.tolist()), block["id"].take(similarity.argmax(axis=1)), similarity.max(axis=1)]
                 yield pa.record_batch([*block.columns, *found], ["id", "vector", "cells", "peer", "similarity"])
 
-    return vectors.mapInArrow(place, "id string, vector array<double>, cells array<bigint>, peer string, similarity double")
+    return vectors.mapInArrow(place, f"id string, vector array<double>, cells array<bigint>, {_MATCH}")
 
 
 def _search(members: DataFrame, seekers: DataFrame, block_size: int) -> DataFrame:
@@ -82,7 +84,7 @@ def _search(members: DataFrame, seekers: DataFrame, block_size: int) -> DataFram
         F.ceil(F.count_if(seeks) / block_size).alias("seeker_blocks"),
     )
 
-    def blocks_to_visit(is_own_side, count: str):
+    def blocks_to_visit(is_own_side: Column, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("id"), count))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
@@ -93,7 +95,7 @@ def _search(members: DataFrame, seekers: DataFrame, block_size: int) -> DataFram
         .withColumn("seeker_block", blocks_to_visit(seeks, "seeker_blocks"))
     )
     tile = ("cell", "member_block", "seeker_block")
-    return spread(in_tiles, *tile).groupBy(*tile).applyInArrow(best_in_tile, "id string, peer string, similarity double")
+    return spread(in_tiles, *tile).groupBy(*tile).applyInArrow(best_in_tile, f"id string, {_MATCH}")
 
 
 def nearest_neighbours(

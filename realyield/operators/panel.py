@@ -19,10 +19,10 @@ SERIES = ("kind", "instrument")
 class Panel:
     """Series that take, on each calendar date, their latest value on or before it.
 
-    `observations` has ``kind``, ``instrument``, ``panel_date`` and ``level``, with one row per series
-    and day on which it was observed. Gaps are filled last and only on the dates asked for, so
-    narrowing the calendar saves work without losing the older value that a series starts from.
-    In a `filled` panel, such as one read back from `levels`, every series has every date already.
+    `observations` has ``kind``, ``instrument``, ``panel_date`` and ``level``, with one row per series and day
+    on which it was observed, and every series has begun by the first calendar date. Gaps are filled last and
+    only on the dates asked for, so narrowing the calendar saves work without losing the older value that a
+    series starts from. In a `filled` panel, such as one read back from `levels`, there are no gaps left.
     """
 
     observations: DataFrame
@@ -38,21 +38,23 @@ class Panel:
 
     def on(self, calendar: Calendar) -> Panel:
         """The same series on some of the dates."""
-        if not self.filled:
-            return replace(self, calendar=calendar)
-        return Panel(self.observations.where(F.col("panel_date") >= date_literal(calendar.first)), calendar, filled=True)
+        narrowed = replace(self, calendar=calendar)
+        return narrowed.where(F.col("panel_date") >= date_literal(calendar.first)) if self.filled else narrowed
 
     def trailing(self, days: int) -> Panel:
         """The dates at most `days` before the whole panel's last one."""
         return self.on(self.calendar.trailing(days))
 
     def thinned(self) -> Panel:
-        """The same panel without the observations that no date uses, which spares sorting them for a short calendar."""
+        """Without the observations that no date uses. With a short calendar that spares sorting most of them."""
         if self.filled:
             return self
-        by_date_served = self.observations.repartition(*SERIES).groupBy(*SERIES, self.calendar.position("panel_date").alias("start"))
-        latest = by_date_served.agg(F.max("panel_date").alias("panel_date"), F.max_by("level", "panel_date").alias("level"))
-        return replace(self, observations=latest.drop("start"))
+        used = (
+            self.observations.repartition(*SERIES)
+            .groupBy(*SERIES, self.calendar.position("panel_date").alias("start"))
+            .agg(F.max("panel_date").alias("panel_date"), F.max_by("level", "panel_date").alias("level"))
+        )
+        return replace(self, observations=used.drop("start"))
 
     def rebased(self, base: float = 100.0) -> Panel:
         """Every series scaled to `base` on the first calendar date."""
@@ -68,10 +70,11 @@ class Panel:
     def curves(self) -> DataFrame:
         """One row per series, with its ``levels`` as an array indexed by calendar position."""
         step = F.struct("panel_date", self.calendar.position("panel_date").alias("start"), "level")
-        # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
-        steps = by_series(self.observations.repartition(*SERIES), SERIES).agg(F.sort_array(F.collect_list(step)).alias("steps"))
         repeats = f"coalesce(get(steps, i + 1).start, {len(self.calendar)}) - step.start"
-        return steps.selectExpr(*SERIES, f"flatten(transform(steps, (step, i) -> array_repeat(step.level, {repeats}))) AS levels")
+        levels = f"flatten(transform(steps, (step, i) -> array_repeat(step.level, {repeats}))) AS levels"
+        # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
+        series = by_series(self.observations.repartition(*SERIES), SERIES)
+        return series.agg(F.sort_array(F.collect_list(step)).alias("steps")).selectExpr(*SERIES, levels)
 
     def endpoints(self) -> DataFrame:
         """One row per series, with ``first_level`` and ``last_level`` on the calendar's outer dates."""

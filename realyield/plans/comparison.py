@@ -18,17 +18,21 @@ from realyield.session import spread
 MEDALS = {1: "🥇", 2: "🥈", 3: "🥉"}
 
 
+def _entry() -> Column:
+    """A wallet and its rate, in a form that sorts from the highest rate to the lowest and then by name."""
+    return F.struct((-F.col("annual_pct")).alias("order"), "wallet", "annual_pct")
+
+
 def _ranking() -> Column:
-    """Aggregate wallets to an array from the highest rate to the lowest, with ties by name."""
-    return F.sort_array(F.collect_list(F.struct((-F.col("annual_pct")).alias("order"), "wallet", "annual_pct")))
+    return F.sort_array(F.collect_list(_entry())).alias("ranking")
 
 
-def _with_followed_ranking(plans: DataFrame, watchlists: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each plan with the ``ranking`` of its owner's wallets, which is no longer than the watchlist's own array."""
+def _with_followed(plans: DataFrame, watchlists: DataFrame, rates: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each plan with `aggregates` over its owner's wallets, of which there are no more than one watchlist row holds."""
     followed = watchlists.select("watchlist_id", F.explode(followed_wallets()).alias("wallet"))
-    rankings = at_wallet_rate(followed, rates).groupBy("watchlist_id").agg(_ranking().alias("ranking"))
+    per_watchlist = at_wallet_rate(followed, rates).groupBy("watchlist_id").agg(*aggregates)
     terms = with_capital(plans).select("plan_id", "watchlist_id", "capital", "term_months")
-    return join_lookup(terms, rankings, ["watchlist_id"])
+    return join_lookup(terms, per_watchlist, ["watchlist_id"])
 
 
 def _each_place(plans: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def _each_place(plans: DataFrame) -> DataFrame:
 def compare_followed(plans: DataFrame, watchlists: DataFrame, rates: DataFrame) -> DataFrame:
     """What each plan's capital would grow to in every wallet its owner follows, with places and medals."""
     medal = label_lookup(F.col("place"), MEDALS, "")
-    return _each_place(_with_followed_ranking(plans, watchlists, rates)).select(
+    return _each_place(_with_followed(plans, watchlists, rates, _ranking())).select(
         "plan_id", "wallet", "annual_pct", "final_balance", "gain", "return_pct", "place", medal.alias("medal")
     )
 
@@ -63,20 +67,18 @@ def comparison_texts(comparison: DataFrame) -> DataFrame:
 
 def best_worst_gap(plans: DataFrame, watchlists: DataFrame, rates: DataFrame) -> DataFrame:
     """Each plan's best followed wallet, and how much more it gives than the worst."""
-    best, worst = F.element_at("ranking", 1), F.element_at("ranking", -1)
-    ends = _with_followed_ranking(plans, watchlists, rates).withColumns(
-        {"annual_pct": best["annual_pct"], "worst_pct": worst["annual_pct"]}
-    )
-    return with_lump_sum_result(ends).select(
+    figures = (F.count("*").alias("n_wallets"), F.min(_entry()).alias("best"), F.max(_entry()).alias("worst"))
+    at_best_rate = _with_followed(plans, watchlists, rates, *figures).withColumn("annual_pct", F.col("best.annual_pct"))
+    return with_lump_sum_result(at_best_rate).select(
         "plan_id",
-        F.size("ranking").cast("bigint").alias("n_wallets"),
-        best["wallet"].alias("best_wallet"),
+        "n_wallets",
+        F.col("best.wallet").alias("best_wallet"),
         "annual_pct",
         "final_balance",
         "gain",
         "return_pct",
-        worst["wallet"].alias("worst_wallet"),
-        (F.col("final_balance") - balance("term_months", annual_pct="worst_pct")).alias("advantage"),
+        F.col("worst.wallet").alias("worst_wallet"),
+        (F.col("final_balance") - balance("term_months", annual_pct="worst.annual_pct")).alias("advantage"),
     )
 
 

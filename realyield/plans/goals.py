@@ -157,7 +157,8 @@ def implied_rate(plans: DataFrame) -> DataFrame:
         .otherwise("solved")
     )
     # The solver answers null for a null term, which keeps it off the plans without a solution.
-    rate = _solve_monthly_rate(F.try_divide(capital, goal), F.try_divide(payment, goal), F.when(status == "solved", term))
+    solvable_term = F.when(status == "solved", term)
+    rate = _solve_monthly_rate(F.try_divide(capital, goal), F.try_divide(payment, goal), solvable_term)
     annual_pct = F.when(status == "no_interest_needed", 0.0).otherwise(rate * 100 * MONTHS_PER_YEAR)
     return (
         with_amounts(plans, "capital", "contribution", "goal")

@@ -11,7 +11,15 @@ from realyield.functions.quotes import BLUE
 from realyield.functions.rates import DAYS_PER_MONTH
 from realyield.operators.joins import join_by_date, join_lookup
 from realyield.operators.panel import Panel
-from realyield.plans.terms import at_wallet_rate, balance, each_month, with_amounts, with_capital, with_lump_sum_result
+from realyield.plans.terms import (
+    MAX_TERM_MONTHS,
+    at_wallet_rate,
+    balance,
+    each_month,
+    with_amounts,
+    with_capital,
+    with_lump_sum_result,
+)
 
 
 def lump_sum_schedule(plans: DataFrame, rates: DataFrame) -> DataFrame:
@@ -69,7 +77,8 @@ def contribution_summary(plans: DataFrame, rates: DataFrame) -> DataFrame:
 
 def hindsight(plans: DataFrame, panel: Panel, fx_type: str = BLUE) -> DataFrame:
     """What each plan's capital would be worth had it gone, one term ago, into its wallet, prices or dollars."""
-    calendar = panel.calendar
+    calendar = panel.calendar.trailing_starts(term * DAYS_PER_MONTH for term in range(MAX_TERM_MONTHS + 1))
+    panel = panel.on(calendar)
     inflation, dollar = is_inflation(), is_dollar(fx_type)
     growth = F.try_divide(F.element_at("levels", -1), F.get("levels", "start"))
     benchmarks = (
@@ -79,8 +88,8 @@ def hindsight(plans: DataFrame, panel: Panel, fx_type: str = BLUE) -> DataFrame:
         .groupBy("start")
         .agg(F.max(F.when(inflation, growth)).alias("inflation"), F.max(F.when(dollar, growth)).alias("dollar"))
     )
-    wallets = panel.of_kind(FUND).curves().select(F.col("instrument").alias("wallet"), "levels")
-    dated = with_capital(plans).withColumn("start", calendar.trailing_start(F.col("term_months") * DAYS_PER_MONTH))
+    wallets = panel.of_kind(FUND).thinned().curves().select(F.col("instrument").alias("wallet"), "levels")
+    dated = with_capital(plans).withColumn("start", calendar.trailing_position(F.col("term_months") * DAYS_PER_MONTH))
 
     def value(factor: Column) -> Column:
         return F.col("capital") * factor

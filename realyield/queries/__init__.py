@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """All queries by name, grouped by topic."""
-    topics = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg)
+    packages = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
     return {
         name: function
-        for topic in topics
+        for topic in map(importlib.import_module, packages)
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
     }

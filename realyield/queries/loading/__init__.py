@@ -63,7 +63,8 @@ def refresh_to_real_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wallets and dollars beat inflation over the last 90 days, once the landed responses are loaded."""
     warehouse = scratch_warehouse(spark, data_dir)
     refresh.refresh_market(warehouse, warehouse["payloads"])
-    return market.real_returns(market.market_panel(warehouse["fund_nav"], warehouse["fx_history"], warehouse["inflation"]))
+    panel = market.market_panel(warehouse["fund_nav"], warehouse["fx_history"], warehouse["inflation"])
+    return market.real_returns(panel)
 
 
 def append_new_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,37 +4,48 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from realyield.operators.calendar import date_literal
-from realyield.sinks.versions import Versions
+from realyield.sinks.versions import Versions, label_of
 
 
-def first_fetch_day(rows: DataFrame) -> date | None:
-    return rows.agg(F.to_date(F.min("fetched_at"))).first()[0]
+class FetchDays(NamedTuple):
+    """The days between which a batch was fetched. Both are missing if that is unknown or the batch is empty."""
+
+    first: date | None = None
+    last: date | None = None
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> FetchDays:
+        return cls(*batch.agg(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at"))).first())
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Rows that belong to deliveries, identified by ``delivery_id`` and timed by ``fetched_at``."""
+    """Rows that belong to deliveries, identified by ``delivery_id`` and timed by ``fetched_at``.
+
+    Each addition is labelled with its last day, so looking at recent deliveries never opens old files.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def read(self, since: date | None = None) -> DataFrame:
-        """All entries, or those fetched from `since` onward. File statistics let the scan skip the rest."""
+        """All entries, or those fetched from `since` onward."""
         versions = Versions(self.spark, self.path)
-        rows = versions.read(versions.complete(), self.schema)
-        return rows.where(F.col("fetched_at") >= date_literal(since).cast("timestamp_ntz")) if since else rows
-
-    def enter(self, rows: DataFrame, since: date | None = None) -> None:
-        """Add the rows of all deliveries that are not entered yet, so a replay or a copy adds nothing.
-
-        If none of `rows` was fetched before `since`, saying so spares reading the older entries.
-        """
-        fresh = rows.distinct().join(self.read(since).select("delivery_id"), "delivery_id", "left_anti")
-        Versions(self.spark, self.path).add(fresh.select(*self.schema.names).write)
+        if since is None:
+            return versions.read(versions.complete(), self.schema)
+        recent = [name for name in versions.complete() if not label_of(name) or label_of(name) >= since.isoformat()]
+        return versions.read(recent, self.schema).where(F.to_date("fetched_at") >= date_literal(since))
+
+    def enter(self, rows: DataFrame, days: FetchDays | None = None) -> None:
+        """Add the rows of all deliveries that are not entered yet, so a replay or a copy adds nothing."""
+        first, last = days or FetchDays()
+        fresh = rows.distinct().join(self.read(first).select("delivery_id"), "delivery_id", "left_anti")
+        Versions(self.spark, self.path).add(fresh.select(*self.schema.names).write, last.isoformat() if last else "")

@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from realyield import filesystem
-from realyield.operators.calendar import date_literal
+from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.merge import conform
-from realyield.session import materialize, scratch_scope
+from realyield.session import materialize
 from realyield.sinks.versions import Versions, label_of
 
 MONTH = "month"
 
-# Takes stored rows, changes, and the day from which the stored rows were read; returns their new content.
-Merge = Callable[[DataFrame, DataFrame, date | None], DataFrame]
-
 
 @dataclass(frozen=True)
 class Table:
@@ -93,19 +90,24 @@ class Table:
         by_month = rows.withColumn(MONTH, F.trunc(self.date_column, "month")).hint("rebalance", MONTH)
         self._versions.add(by_month.sortWithinPartitions(MONTH, *self.sort_by).write.partitionBy(MONTH), label)
 
-    def apply(self, changes: DataFrame, merge: Merge, label: str = "") -> None:
-        """Rewrite the table from the earliest month in `changes` onward, and write nothing if there are none.
+    def months_of(self, rows: DataFrame) -> tuple[date, ...]:
+        """The first day of each month that `rows` fall in."""
+        return Calendar.observed(rows.select(F.trunc(self.date_column, "month").alias(MONTH)), MONTH).dates
+
+    def apply(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
+        """Replace the months that `changes` touch by the `merge` of their stored rows and the changes.
 
-        The first write has to take in the inherited rows, so `merge` then gets all of them and no day.
+        Only the first write takes in all rows, because the inherited ones are not in month folders yet.
         """
-        if not self.versions():
-            self.write(merge(self.read(), changes, None), label)
+        versions = self.versions()
+        if not versions:
+            self.write(merge(self.read(), changes), label)
             return
-        with scratch_scope(self.spark):
-            changes = materialize(changes, "changes")
-            since = changes.agg(F.trunc(F.min(self.date_column), "month")).first()[0]
-            if since:
-                self.write(merge(self.read(since), changes, since), label)
+        changes = materialize(changes, "changes")
+        touched = self.months_of(changes)
+        if touched:
+            folders = [folder for month, folder in self._current_months(versions).items() if month in touched]
+            self.write(merge(self._versions.read(folders, self.schema), changes), label)
 
     def obsolete_paths(self) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove once their readers are done."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from realyield import filesystem
 from realyield.operators.merge import conform
 
+logger = logging.getLogger(__name__)
+
 _DIGITS = 10
 
 
@@ -43,6 +46,7 @@ class Versions:
         number = 1 + max((int(name[1:].partition("_")[0]) for name in self.started()), default=0)
         name = f"v{number:0{_DIGITS}d}" + (f"_{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        logger.info("Wrote %s/%s", self.path, name)
 
     def read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

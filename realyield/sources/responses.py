@@ -27,7 +27,7 @@ def within_look_back(days: int = LOOK_BACK_DAYS) -> Column:
 
 
 def with_outcome(payloads: DataFrame, record_type: str = "struct<>") -> DataFrame:
-    """Add each response's ``outcome`` and, if it is sound, its ``parsed`` body and its ``elements`` as `record_type`."""
+    """Add each response's ``outcome`` and, if it is sound, its ``parsed`` body and ``elements`` of `record_type`."""
     # JSON allows a field to repeat, with the last one counting. By default Spark refuses the whole body.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, body, elements = F.col("http_status"), F.col("body"), F.col("elements")
@@ -65,12 +65,14 @@ def request_manifest(payloads: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFra
     expected_keys = F.when(
         F.col("feed") == FUNDS, F.transform(price_days, lambda day: F.translate(day.cast("string"), "-", "/"))
     ).otherwise(F.lit(list(STANDARD_TYPES)))
-    expected = sliced.select("source_id", "feed", run_date).distinct().withColumn("request_key", F.explode(expected_keys))
+    runs = sliced.select("source_id", "feed", run_date).distinct()
+    expected = runs.withColumn("request_key", F.explode(expected_keys))
 
+    latest_outcome = F.max_by("outcome", F.struct("fetched_at", "payload_id"))
     answers = (
         route(sliced)
         .groupBy("source_id", "feed", run_date, "request_key")
-        .agg(F.count("*").alias("n_responses"), F.max_by("outcome", F.struct("fetched_at", "payload_id")).alias("outcome"))
+        .agg(F.count("*").alias("n_responses"), latest_outcome.alias("outcome"))
     )
     return (
         expected.join(answers, [*run, "request_key"], "left")

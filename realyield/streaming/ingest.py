@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from realyield import schemas
 from realyield.jobs.loaders import PRICE_KEY, FirstWriteWins, Loader, look_back_start, write_prices
 from realyield.jobs.warehouse import Warehouse
-from realyield.sinks.ledger import first_fetch_day
+from realyield.sinks.ledger import FetchDays
 from realyield.sinks.table import Table
-from realyield.sources.arrivals import ARRIVALS, invalid_arrivals, valid_arrivals
+from realyield.sources.arrivals import invalid_arrivals, valid_arrivals
 from realyield.sources.responses import LOOK_BACK_DAYS
 from realyield.streaming.landing import Landing
 
@@ -33,10 +33,12 @@ def stream_feed(landing: Landing, warehouse: Warehouse, loader: Loader) -> Strea
 def _stream_arrivals(
     landing: Landing, warehouse: Warehouse, name: str, table: Table, write: Callable[[DataFrame], None], days: int
 ) -> StreamingQuery:
+    """Each stream has a quarantine of its own `name`, so that several can run at the same time."""
+
     def apply_batch(arrivals: DataFrame) -> None:
-        first_day = first_fetch_day(arrivals)
-        warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals, days), first_day)
-        stored = table.read(since=look_back_start(first_day, days))
+        fetched = FetchDays.of(arrivals)
+        warehouse.quarantine(name).enter(invalid_arrivals(arrivals, days), fetched)
+        stored = table.read(since=look_back_start(fetched.first, days))
         write(_EARLIEST_PRICE.changes(stored, valid_arrivals(arrivals, days)))
 
     return landing.start(apply_batch, warehouse.checkpoint(name))

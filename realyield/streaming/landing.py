@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from realyield.session import scratch_path
+from realyield.session import scratch_path, scratch_scope
 from realyield.sources.tables import TableFolder
 
 REPLAY_BATCHES = 3
@@ -29,16 +29,23 @@ class Landing:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def start(self, apply_batch: Callable[[DataFrame], None], checkpoint: str, only: Column | None = None) -> StreamingQuery:
+    def start(
+        self, apply_batch: Callable[[DataFrame], None], checkpoint: str, only: Column | None = None
+    ) -> StreamingQuery:
         """Hand the rows, or `only` some, to `apply_batch`, resuming from `checkpoint`.
 
         A batch that was interrupted is handed over again, so `apply_batch` has to be repeatable.
         """
-        rows = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                apply_batch(batch)
+
+        rows = self.spark.readStream.load(self.path, "parquet", self.schema, maxFilesPerTrigger=self.files_per_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             (rows if only is None else rows.where(only))
-            .writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch))
+            .writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators.merge import keep_last
 from realyield.schemas import DATE, INT, LONG, QUOTE, TEXT, TIME, struct
-from realyield.sinks.ledger import Ledger, first_fetch_day
+from realyield.sinks.ledger import FetchDays, Ledger
 from realyield.sinks.table import Table
 from realyield.sources import offers
 from realyield.sources.records import parse_records
@@ -41,14 +41,14 @@ class Monitor:
         return Table(warehouse.spark, f"{warehouse.path}/{self.name}", self.schema, self.date_column)
 
     def update(self, warehouse: Warehouse, payloads: DataFrame) -> None:
-        first_day = first_fetch_day(payloads)
-        if first_day is None:
+        days = FetchDays.of(payloads)
+        if days.first is None:
             return
         ledger = Ledger(warehouse.spark, f"{warehouse.path}/ledgers/{self.name}", self.facts_schema)
-        ledger.enter(self.facts(payloads), first_day)
+        ledger.enter(self.facts(payloads), days)
         table = self.table(warehouse)
-        earlier_in_month = table.read(since=first_day.replace(day=1), until=first_day)
-        table.write(earlier_in_month.unionByName(self.summarize(ledger.read(first_day))))
+        earlier_in_month = table.read(since=days.first.replace(day=1), until=days.first)
+        table.write(earlier_in_month.unionByName(self.summarize(ledger.read(days.first))))
 
     def start(self, landing: Landing, warehouse: Warehouse) -> StreamingQuery:
         return landing.start(lambda payloads: self.update(warehouse, payloads), warehouse.checkpoint(self.name))
@@ -91,7 +91,9 @@ FEED_HEALTH = Monitor(
     facts=_outcomes,
     facts_schema=struct(delivery_id=LONG, fetched_at=TIME, feed=TEXT, outcome=TEXT, n_records=INT),
     summarize=_hourly_counts,
-    schema=struct(feed=TEXT, hour_start=TIME, **{f"n_{name}": LONG for name in (*OUTCOMES, "records")}, fetch_date=DATE),
+    schema=struct(
+        feed=TEXT, hour_start=TIME, **{f"n_{outcome}": LONG for outcome in OUTCOMES}, n_records=LONG, fetch_date=DATE
+    ),
     date_column="fetch_date",
 )
 

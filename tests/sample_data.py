@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +18,9 @@ from realyield import schemas
 
 END = date(2024, 12, 20)
 
+# The clocks of New York skip this hour.
+SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 59, 999999)
+
 FUNDS = {
     "Alfa Pesos - Clase A": "Alfa",
     "Alfa Pesos - Clase B": "Alfa",
@@ -33,6 +37,20 @@ FUNDS = {
     "Huérfano": None,
 }
 WALLETS = [*dict.fromkeys(FUNDS.values()), "ALFA", "Nadie"]
+RULES = [
+    ("Alfa", 5, ["clase b", "alfa"]),
+    ("Beta", 2, ["beta", None, ""]),
+    ("Signos", 3, ["100% (t+0)", ".*", "_"]),
+    ("Ñandú", 4, ["ñandú"]),
+    ("Mayúsculas", 1, ["ALFA"]),
+    ("Corto", 6, ["😀", "ta", "ta"]),
+    ("quieto", 7, ["quieto"]),
+    ("Quieto", 8, ["quieto dos y más", "quieto"]),
+    ("Sin fondo", 9, ["inexistente"]),
+    ("Tampoco", 10, ["inexistente"]),
+    ("Vacío", 11, []),
+    ("Nulo", 12, None),
+]
 FX_TYPES = ["Blue", "Oficial", "Cripto", "Contado con liquidación", "Blue ", "BLUE", "Casa quieta"]
 BANKS = ["Banco Uno", "banco uno", "Banco Dos", "Ñ Caja", "Desconocido", "", None]
 
@@ -63,180 +81,161 @@ def _days(count: int, until: date = END) -> list[date]:
     return [until - timedelta(back) for back in reversed(range(count))]
 
 
-def _sometimes(rng: random.Random, usual, *odd, share: float = 0.12):
-    return rng.choice(odd) if rng.random() < share else usual
-
-
-def _fund_nav(rng: random.Random) -> list[tuple]:
-    rows = []
-    for fund, wallet in FUNDS.items():
-        price, growth = rng.uniform(1, 900), 0 if fund.startswith("Quieto") else rng.uniform(0.0003, 0.002)
-        days = {"Breve": _days(150)[:12], "Tardío": _days(125)}.get(fund, _days(150))
-        for each in days:
-            price *= 1 + growth * rng.uniform(-0.5, 2.5)
-            if each.weekday() < 5 and rng.random() > 0.08:
-                nav = _sometimes(rng, price, None, 0, -1, price * (10 if growth else 1), share=0.03)
-                aum = _sometimes(rng, rng.uniform(1e6, 1e9), None)
-                rows.append((_sometimes(rng, wallet, None, share=0.02), fund, each, _decimal(nav, 6), _decimal(aum, 2), "corto"))
-    return rows
-
-
-def _fx_history(rng: random.Random) -> list[tuple]:
-    rows = []
-    unobserved = {date(2024, 9, 21), date(2024, 9, 22), date(2024, 11, 30)}
-    for fx_type in FX_TYPES:
-        price = rng.uniform(800, 1200)
-        for each in _days(135 if fx_type == "Oficial" else 146, END + timedelta(1)):
-            price *= 1 if fx_type == "Casa quieta" else rng.uniform(0.99, 1.012)
-            if each not in unobserved and rng.random() > 0.1:
-                bid, ask = (_sometimes(rng, price + extra, None, 0, share=0.04) for extra in (0, 20.01))
-                rows.append((each, fx_type, _decimal(bid, 2), _decimal(ask, 2)))
-    return rows
-
-
-def _record(rng: random.Random, **fields: tuple[object, tuple[str, ...]]) -> str:
-    if rng.random() < 0.04:
-        return rng.choice(["null", "7", '"text"', "[]", "{}"])
-    members = [
-        f'"{_sometimes(rng, name, name.upper(), share=0.02)}": {_sometimes(rng, json.dumps(value), *odd, share=0.1)}'
-        for name, (value, odd) in fields.items()
-    ]
-    rng.shuffle(members)
-    return "{" + ", ".join(members) + "}"
-
-
-def _response(rng: random.Random, feed: str, today: date) -> tuple[str | None, str]:
-    def number(low: float, high: float, places: int = 3):
-        return round(rng.uniform(low, high), places), ODD_NUMBERS
-
-    def record() -> str:
+class Generator(random.Random):
+    """Draws the rows of each table."""
+
+    def sometimes(self, usual, *odd, share: float = 0.12):
+        return self.choice(odd) if self.random() < share else usual
+
+    def moment(self) -> datetime:
+        days, seconds = self.choice([0, 1, 3, 11, 12, 14]), self.choice([0, 0, 43200, 86399.999999])
+        return datetime(2024, 12, 20) + timedelta(days, seconds)
+
+    def with_copies(self, rows: list[tuple]) -> list[tuple]:
+        rows = rows + self.choices(rows, k=len(rows) // 5)
+        return self.sample(rows, len(rows))
+
+    def fund_nav(self) -> Iterator[tuple]:
+        for fund, wallet in FUNDS.items():
+            price, growth = self.uniform(1, 900), 0 if fund.startswith("Quieto") else self.uniform(0.0003, 0.002)
+            for each in {"Breve": _days(150)[:12], "Tardío": _days(125)}.get(fund, _days(150)):
+                price *= 1 + growth * self.uniform(-0.5, 2.5)
+                if each.weekday() < 5 and self.random() > 0.08:
+                    nav = _decimal(self.sometimes(price, None, 0, -1, price * (10 if growth else 1), share=0.03), 6)
+                    aum = _decimal(self.sometimes(self.uniform(1e6, 1e9), None), 2)
+                    yield self.sometimes(wallet, None, share=0.02), fund, each, nav, aum, "corto"
+
+    def fx_history(self) -> Iterator[tuple]:
+        unobserved = {date(2024, 9, 21), date(2024, 9, 22), date(2024, 11, 30)}
+        for fx_type in FX_TYPES:
+            price = self.uniform(800, 1200)
+            for each in _days(135 if fx_type == "Oficial" else 146, END + timedelta(1)):
+                price *= 1 if fx_type == "Casa quieta" else self.uniform(0.99, 1.012)
+                if each not in unobserved and self.random() > 0.1:
+                    bid, ask = (self.sometimes(price + extra, None, 0, share=0.04) for extra in (0, 20.01))
+                    yield each, fx_type, _decimal(bid, 2), _decimal(ask, 2)
+
+    def fx_spot(self) -> Iterator[tuple]:
+        for source in range(4, 12):
+            for fx_type in self.sample([*FX_TYPES, "MEP", "CCL", "😀", "Ｗ"], 7):
+                bid, ask = (self.choice([0, 800, 801, 1492.81, 1512.3, 1234567.5]) for _ in range(2))
+                yield source, fx_type, SKIPPED_HOUR, _decimal(bid, 2), _decimal(ask, 2)
+
+    def inflation(self) -> Iterator[tuple]:
+        figures = {(7, 31): 4, (9, 15): 9, (9, 30): 3.5, (10, 15): -0.4, (10, 31): -100, (11, 30): 0}
+        for (month, day), pct in figures.items():
+            yield date(2024, month, day), _decimal(pct, 2), *(self.choice([None, SKIPPED_HOUR]) for _ in range(2))
+
+    def deposit_rates(self) -> Iterator[tuple]:
+        for each in _days(130)[::-3]:
+            for bank in self.choices(BANKS, k=self.randint(1, 9)):
+                rates = (self.sometimes(self.randint(20, 50) / 100, None, 0, -0.1, 0.0001, 900) for _ in range(2))
+                yield bank, each, *(_decimal(rate, 4) for rate in rates)
+
+    def fields(self, feed: str, today: date) -> dict[str, tuple]:
+        """For each field of one record: a sound value, and the odd JSON texts that may take its place."""
+
+        def number(low: float, high: float, places: int = 3) -> tuple:
+            return round(self.uniform(low, high), places), ODD_NUMBERS
+
         if feed == "funds":
-            name = rng.choice([*FUNDS, "alfa pesos - clase a", "Nandu Renta", "Alfa y Beta", "Nuevo Quieto"])
-            return _record(
-                rng, fondo=(name, ODD_TEXTS), vcp=number(99, 100, 7), horizonte=("corto", ODD_TEXTS), patrimonio=number(0, 1e9)
-            )
+            name = self.choice([*FUNDS, "alfa pesos - clase a", "Nandu Renta", "Alfa y Beta", "Nuevo Quieto"])
+            price, assets = number(99, 100, 7), number(0, 1e9)
+            return {"fondo": (name, ODD_TEXTS), "vcp": price, "horizonte": ("corto", ODD_TEXTS), "patrimonio": assets}
         if feed == "fx_history":
-            dated = str(today - timedelta(rng.randint(-1, 25)))
-            return _record(rng, fecha=(dated, ODD_DAYS), compra=number(900, 999), venta=number(950, 1050))
+            dated = str(today - timedelta(self.randint(-1, 25)))
+            return {"fecha": (dated, ODD_DAYS), "compra": number(900, 999), "venta": number(950, 1050)}
         if feed == "fx_spot":
-            return _record(rng, nombre=(rng.choice(FX_TYPES), ODD_TEXTS), compra=number(900, 999), venta=number(950, 1050))
+            name = self.choice(FX_TYPES)
+            return {"nombre": (name, ODD_TEXTS), "compra": number(900, 999), "venta": number(950, 1050)}
         if feed == "inflation":
-            dated = rng.choice(["2024-08-31", "2024-09-30", "2024-11-30", "2024-12-31", str(today - timedelta(365))])
-            return _record(rng, fecha=(dated, ODD_DAYS), valor=(round(rng.uniform(-1, 6), 3), ODD_NUMBERS[:14]))
-        return _record(rng, entidad=(rng.choice(BANKS), ODD_TEXTS), tnaClientes=number(0, 1, 5), tnaNoClientes=number(0, 1))
-
-    price_day = today - timedelta(rng.randint(-1, 11))
-    keys = {
-        "funds": _sometimes(rng, f"{price_day:%Y/%m/%d}", None, "latest", str(price_day), "2024/13/01"),
-        "fx_history": _sometimes(rng, rng.choice(["blue", "contadoconliqui", "oficial"]), None, "ágora DOS", "x" * 51, share=0.3),
-    }
-    return keys.get(feed), "[" + ",".join(record() for _ in range(rng.randint(1, 9))) + "]"
-
-
-def _moment(rng: random.Random) -> datetime:
-    return datetime(2024, 12, 20) + timedelta(rng.choice([0, 1, 3, 11, 12, 14]), rng.choice([0, 0, 43200, 86399.999999]))
-
-
-def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:
-    return rng.sample(rows + rng.choices(rows, k=len(rows) // 5), len(rows) + len(rows) // 5)
-
-
-def _payloads(rng: random.Random) -> list[tuple]:
-    rows = []
-    for payload_id in rng.sample(range(-50, 1000), 420):
-        feed, fetched_at = rng.choice(["funds", "funds", "fx_history", "fx_spot", "inflation", "deposits", "news"]), _moment(rng)
-        key, body = _response(rng, feed, fetched_at.date())
-        status = _sometimes(rng, 200, None, 304, 400, 404, 503)
-        rows.append((payload_id, rng.randint(1, 6), feed, key, fetched_at, status, _sometimes(rng, body, *ODD_BODIES, share=0.15)))
-    return _with_copies(rng, rows)
-
-
-def _arrivals(rng: random.Random) -> list[tuple]:
-    rows = []
-    for arrival_id in rng.sample(range(2000), 700):
-        fetched_at = _moment(rng)
-        rows.append(
-            (
+            dated = self.choice(["2024-08-31", "2024-09-30", "2024-11-30", "2024-12-31", str(today - timedelta(365))])
+            return {"fecha": (dated, ODD_DAYS), "valor": (round(self.uniform(-1, 6), 3), ODD_NUMBERS[:14])}
+        bank = self.choice(BANKS)
+        return {"entidad": (bank, ODD_TEXTS), "tnaClientes": number(0, 1, 5), "tnaNoClientes": number(0, 1)}
+
+    def record(self, fields: dict[str, tuple]) -> str:
+        if self.random() < 0.04:
+            return self.choice(["null", "7", '"text"', "[]", "{}"])
+        members = [
+            f'"{self.sometimes(name, name.upper(), share=0.02)}": {self.sometimes(json.dumps(value), *odd, share=0.1)}'
+            for name, (value, odd) in fields.items()
+        ]
+        self.shuffle(members)
+        return "{" + ", ".join(members) + "}"
+
+    def request_key(self, feed: str, today: date) -> str | None:
+        price_day = today - timedelta(self.randint(-1, 11))
+        day_key = self.sometimes(f"{price_day:%Y/%m/%d}", None, "latest", str(price_day), "2024/13/01")
+        slug = self.choice(["blue", "contadoconliqui", "oficial"])
+        return {"funds": day_key, "fx_history": self.sometimes(slug, None, "ágora DOS", "x" * 51, share=0.3)}.get(feed)
+
+    def payloads(self) -> Iterator[tuple]:
+        for payload_id in self.sample(range(-50, 1000), 420):
+            feed = self.choice(["funds", "funds", "fx_history", "fx_spot", "inflation", "deposits", "news"])
+            fetched_at = self.moment()
+            key = self.request_key(feed, fetched_at.date())
+            records = [self.record(self.fields(feed, fetched_at.date())) for _ in range(self.randint(1, 9))]
+            status, source = self.sometimes(200, None, 304, 400, 404, 503), self.randint(1, 6)
+            body = self.sometimes(f"[{','.join(records)}]", *ODD_BODIES, share=0.15)
+            yield payload_id, source, feed, key, fetched_at, status, body
+
+    def nav_arrivals(self) -> Iterator[tuple]:
+        odd_navs = (None, math.nan, math.inf, 0.0, 1e-6, 9e-7, 1e12)
+        for arrival_id in self.sample(range(2000), 700):
+            fetched_at = self.moment()
+            yield (
                 arrival_id,
                 fetched_at,
-                _sometimes(rng, "Alfa", None, "😀" * 50, "x" * 51),
-                _sometimes(rng, rng.choice([*FUNDS, "Nuevo"]), None, "x" * 201),
-                _sometimes(rng, fetched_at.date() - timedelta(rng.randint(-1, 11)), None, date(2024, 10, 5)),
-                _sometimes(rng, rng.choice([100.0, 100.0000005, 100.25]), None, math.nan, math.inf, 0.0, 1e-6, 9e-7, 1e12),
-                _sometimes(rng, 1000.005, None, math.nan, 0.0, 0.001, -1e18, -math.inf, -5.0),
-                _sometimes(rng, "corto", None, "x" * 21),
+                self.sometimes("Alfa", None, "😀" * 50, "x" * 51),
+                self.sometimes(self.choice([*FUNDS, "Nuevo"]), None, "x" * 201),
+                self.sometimes(fetched_at.date() - timedelta(self.randint(-1, 11)), None, date(2024, 10, 5)),
+                self.sometimes(self.choice([100.0, 100.0000005, 100.25]), *odd_navs),
+                self.sometimes(1000.005, None, math.nan, 0.0, 0.001, -1e18, -math.inf, -5.0),
+                self.sometimes("corto", None, "x" * 21),
             )
-        )
-    return _with_copies(rng, rows)
-
-
-def _plans(rng: random.Random) -> list[tuple]:
-    def amount(high: float) -> float | None:
-        return _sometimes(rng, round(rng.uniform(0, high), 3), None, math.nan, math.inf, 0.0, 0.0, -1.0, 0.001, share=0.2)
-
-    def term() -> int | None:
-        return _sometimes(rng, rng.randint(1, 60), None, 0, 1, 6, 60, 61, share=0.3)
-
-    return [
-        (plan_id, _sometimes(rng, rng.randint(0, 45), None), rng.choice(WALLETS), amount(1e5), amount(1e4), term(), amount(10 ** rng.randint(4, 9)))
-        for plan_id in range(400)
-    ]
 
+    def watchlists(self) -> Iterator[tuple]:
+        for watchlist_id in range(40):
+            yield (
+                watchlist_id,
+                self.choice(["nav", "rate", "RATE", None]),
+                self.choice([None, -5, 0, 1, 7, 21, 90, 91, 2**31 - 1]),
+                self.choice([*FX_TYPES, "blue", None]),
+                self.sometimes(self.choices(WALLETS, k=self.randint(0, 8)), None),
+            )
 
-def _watchlists(rng: random.Random) -> list[tuple]:
-    return [
-        (
-            watchlist_id,
-            rng.choice(["nav", "rate", "RATE", None]),
-            rng.choice([None, -5, 0, 1, 7, 21, 90, 91, 2**31 - 1]),
-            rng.choice([*FX_TYPES, "blue", None]),
-            _sometimes(rng, rng.choices(WALLETS, k=rng.randint(0, 8)), None),
-        )
-        for watchlist_id in range(40)
-    ]
+    def savings_plans(self) -> Iterator[tuple]:
+        def amount(high: float) -> float | None:
+            usual = round(self.uniform(0, high), 3)
+            return self.sometimes(usual, None, math.nan, math.inf, 0.0, 0.0, -1.0, 0.001, share=0.2)
+
+        for plan_id in range(400):
+            yield (
+                plan_id,
+                self.sometimes(self.randint(0, 45), None),
+                self.choice(WALLETS),
+                amount(1e5),
+                amount(1e4),
+                self.sometimes(self.randint(1, 60), None, 0, 1, 6, 60, 61, share=0.3),
+                amount(10 ** self.randint(4, 9)),
+            )
 
 
 def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     """Five months of a small market with gaps, ties, look-alike names, repeats and unreadable values."""
-    rng = random.Random(seed)
-    # The clocks of New York skip this hour.
-    skipped_hour = datetime(2024, 3, 10, 2, 30, 59, 999999)
-    figures = {"2024-07-31": 4, "2024-09-15": 9, "2024-09-30": 3.5, "2024-10-15": -0.4, "2024-10-31": -100, "2024-11-30": 0}
+    draw = Generator(seed)
     return {
-        "payloads": _payloads(rng),
-        "nav_arrivals": _arrivals(rng),
-        "wallet_rules": [
-            ("Alfa", 5, ["clase b", "alfa"]),
-            ("Beta", 2, ["beta", None, ""]),
-            ("Signos", 3, ["100% (t+0)", ".*", "_"]),
-            ("Ñandú", 4, ["ñandú"]),
-            ("Mayúsculas", 1, ["ALFA"]),
-            ("Corto", 6, ["😀", "ta", "ta"]),
-            ("quieto", 7, ["quieto"]),
-            ("Quieto", 8, ["quieto dos y más", "quieto"]),
-            ("Sin fondo", 9, ["inexistente"]),
-            ("Tampoco", 10, ["inexistente"]),
-            ("Vacío", 11, []),
-            ("Nulo", 12, None),
-        ],
-        "fund_nav": _fund_nav(rng),
-        "fx_history": _fx_history(rng),
-        "fx_spot": [
-            (source, fx_type, skipped_hour, *(_decimal(rng.choice([0, 800, 801, 1492.81, 1512.3, 1234567.5]), 2) for _ in "ba"))
-            for source in range(4, 12)
-            for fx_type in rng.sample([*FX_TYPES, "MEP", "CCL", "😀", "Ｗ"], 7)
-        ],
-        "inflation": [
-            (date.fromisoformat(dated), _decimal(pct, 2), rng.choice([None, skipped_hour]), rng.choice([None, skipped_hour]))
-            for dated, pct in figures.items()
-        ],
-        "deposit_rates": [
-            (bank, each, *(_decimal(_sometimes(rng, rng.randint(20, 50) / 100, None, 0, -0.1, 0.0001, 900), 4) for _ in "cn"))
-            for each in _days(130)[::-3]
-            for bank in rng.choices(BANKS, k=rng.randint(1, 9))
-        ],
-        "watchlists": _watchlists(rng),
-        "savings_plans": _plans(rng),
+        "wallet_rules": RULES,
+        "payloads": draw.with_copies(list(draw.payloads())),
+        "nav_arrivals": draw.with_copies(list(draw.nav_arrivals())),
+        "fund_nav": list(draw.fund_nav()),
+        "fx_history": list(draw.fx_history()),
+        "fx_spot": list(draw.fx_spot()),
+        "inflation": list(draw.inflation()),
+        "deposit_rates": list(draw.deposit_rates()),
+        "watchlists": list(draw.watchlists()),
+        "savings_plans": list(draw.savings_plans()),
     }
 
 

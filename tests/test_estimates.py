@@ -1,11 +1,15 @@
 """Sketches and models, held to their stated accuracy against exact results."""
 
+from datetime import date
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from realyield.analysis.quality import feed_coverage
+from realyield.models.clusters import yield_clusters
 from realyield.models.forecast import yield_forecast
 from realyield.queries import dashboard, feeds, prices, study
 from realyield.sources.tables import TableFolder
@@ -18,7 +22,8 @@ def exact_yields(folder):
 
 @pytest.mark.parametrize("dataset", ["awkward", "sf0.1"])
 def test_estimated_quartiles_are_within_a_percent_of_rank(spark, datasets, dataset):
-    days = {dated.date(): np.sort(group) for dated, group in exact_yields(datasets(dataset)).groupby("price_date").annual_pct}
+    by_day = exact_yields(datasets(dataset)).groupby("price_date").annual_pct
+    days = {dated.date(): np.sort(values) for dated, values in by_day}
     estimates = rows(prices.approx_yield_quantiles(spark, datasets(dataset)))
     assert [(dated, n) for dated, n, *_ in estimates] == [(dated, len(values)) for dated, values in days.items()]
     for dated, n, *quartiles in estimates:
@@ -77,6 +82,15 @@ def test_clusters_are_tight_and_each_fund_is_in_the_nearest(spark, datasets, dat
     assert own.sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize("steps", [[1], [1, 1, 2], [0, 1, 2, 3, 3], [0, 1, 2, 300, 4_000, 50_000]])
+def test_there_are_four_clusters_unless_there_are_fewer_distinct_funds(spark, steps):
+    data = [(str(n), date(2025, 1, 1 + k), Decimal(10**6 + k * step)) for n, step in enumerate(steps) for k in (0, 1)]
+    clusters = yield_clusters(spark.createDataFrame(data, "fund string, price_date date, nav decimal(18,6)"))
+    assigned = set(rows(clusters, "median_pct", "cluster_no"))
+    assert len(assigned) == len(set(steps))
+    assert len({cluster for _, cluster in assigned}) == min(4, len(set(steps)))
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_limited_trailing_yield_on_held_back_days(spark, datasets, dataset):
     result = prices.fund_yield_forecast(spark, datasets(dataset)).toPandas()

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.jobs import loaders, upkeep
@@ -30,8 +29,8 @@ def blank(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def responses(spark, feed, *bodies, status=200, key=None):
-    data = [(number, 1, feed, key, NOON, status, body) for number, body in enumerate(bodies, 1)]
+def responses(spark, feed, *bodies, key=None, fetched_at=NOON):
+    data = [(number, 1, feed, key, fetched_at, 200, body) for number, body in enumerate(bodies, 1)]
     return spark.createDataFrame(data, schemas.INPUT["payloads"])
 
 
@@ -92,10 +91,10 @@ def test_loading_in_two_overlapping_runs_and_once_more_equals_one_load(warehouse
 def test_a_batch_load_never_replaces_what_an_earlier_one_wrote(spark, blank):
     def poll(bid, fetched_at):
         body = json.dumps([{"fecha": "2025-01-02", "compra": bid, "venta": 10}])
-        return responses(spark, "fx_history", body, key="blue").withColumn("fetched_at", F.lit(fetched_at).cast("timestamp_ntz"))
+        return responses(spark, "fx_history", body, key="blue", fetched_at=fetched_at)
 
-    loaders.FX_HISTORY.load(blank, poll(2, "2025-01-09"))
-    loaders.FX_HISTORY.load(blank, poll(4, "2025-01-03"))
+    loaders.FX_HISTORY.load(blank, poll(2, datetime(2025, 1, 9)))
+    loaders.FX_HISTORY.load(blank, poll(4, datetime(2025, 1, 3)))
     assert rows(loaders.FX_HISTORY.read(blank)) == [(day("2025-01-02"), "Blue", 2, 10, 6)]
     assert len(blank.table("fx_history").versions()) == 1
 
@@ -130,12 +129,15 @@ def test_appending_prices_again_adds_nothing(warehouse):
 
 
 def test_a_backfill_keeps_the_stored_value_where_it_has_no_result(spark, blank):
-    quotes = [(day("2025-01-01"), "Blue", None, Decimal(4), Decimal(7)), (day("2025-01-02"), "Blue", *map(Decimal, (2, 4, 7)))]
-    blank.table("fx_history").write(spark.createDataFrame(quotes, schemas.extend(schemas.INPUT["fx_history"], mid=schemas.QUOTE)))
+    first, second = day("2025-01-01"), day("2025-01-02")
+    quotes = [(first, "Blue", None, Decimal(4), Decimal(7)), (second, "Blue", Decimal(2), Decimal(4), Decimal(7))]
+    with_mid = schemas.extend(schemas.INPUT["fx_history"], mid=schemas.QUOTE)
+    blank.table("fx_history").write(spark.createDataFrame(quotes, with_mid))
     assert rows(upkeep.backfill_quote_measures(blank), "mid", "spread", "spread_pct") == [(3, 2, 100), (7, None, None)]
 
-    prices = [("Beta", day("2025-01-01"), Decimal(1), 9.0), ("Beta", day("2025-01-02"), Decimal(1), 9.0)]
-    blank.table("fund_nav").write(spark.createDataFrame(prices, "fund string, price_date date, nav decimal(18,6), annual_pct double"))
+    prices = [("Beta", first, Decimal(1), 9.0), ("Beta", second, Decimal(1), 9.0)]
+    with_yield = "fund string, price_date date, nav decimal(18,6), annual_pct double"
+    blank.table("fund_nav").write(spark.createDataFrame(prices, with_yield))
     assert [pct for _, pct in rows(upkeep.refresh_yields(blank), "price_date", "annual_pct")] == [9, 0]
 
 

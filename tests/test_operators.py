@@ -67,7 +67,10 @@ def test_a_running_product_carries_on_after_a_missing_factor(spark):
 
 
 @a_few_examples
-@given(texts=st.sets(st.text("ab%😀", max_size=14), min_size=12), others=st.sets(st.text("ab%😀", max_size=4), min_size=8))
+@given(
+    texts=st.sets(st.text("ab%😀", max_size=14), min_size=12),
+    others=st.sets(st.text("ab%😀", max_size=4), min_size=8),
+)
 def test_every_occurrence_of_every_pattern_is_found(spark, texts, others):
     patterns = others | {text[1:] for text in texts} | {text + "a" for text in texts}
     found = join_containing(
@@ -162,7 +165,8 @@ def test_correlation_matrices_are_the_same_however_they_are_tiled(spark, daily,
 
 
 def neighbours_of(spark, matrix, **options):
-    vectors = spark.createDataFrame([(str(n), row) for n, row in enumerate(matrix.tolist())], "id string, vector array<double>")
+    data = [(str(n), row) for n, row in enumerate(matrix.tolist())]
+    vectors = spark.createDataFrame(data, "id string, vector array<double>")
     return [(int(one), int(peer), similarity) for one, peer, similarity in rows(nearest_neighbours(vectors, **options))]
 
 

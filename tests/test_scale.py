@@ -68,7 +68,11 @@ def crowded_plans(spark):
     key = "IF(id % 2 = 0, 0, id % 997)"
     with settings(spark, AS_IF_LARGE):
         yield spark.range(0, 20_000, numPartitions=8).selectExpr(
-            "id AS plan_id", f"{key} AS watchlist_id", f"string({key}) AS wallet", "sqrt(id + 1) AS capital", "2 AS term_months"
+            "id AS plan_id",
+            f"{key} AS watchlist_id",
+            f"string({key}) AS wallet",
+            "sqrt(id + 1) AS capital",
+            "2 AS term_months",
         )
 
 
@@ -81,4 +85,5 @@ def test_calculators_split_a_hot_wallet_and_a_hot_watchlist(spark, crowded_plans
     rates = crowded_plans.groupBy("wallet").agg(F.avg("capital").alias("annual_pct"))
     watchlists = spark.range(997).selectExpr("id AS watchlist_id", "array(string(id)) AS wallets")
     assert "skew=true" in final_plan(growth.lump_sum_schedule(crowded_plans, rates))
-    assert re.search(r"skew=true.*watchlist_id", final_plan(comparison.compare_followed(crowded_plans, watchlists, rates)))
+    ranked = comparison.compare_followed(crowded_plans, watchlists, rates)
+    assert re.search(r"skew=true.*watchlist_id", final_plan(ranked))

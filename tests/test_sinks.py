@@ -4,6 +4,7 @@ import uuid
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from realyield import schemas
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators.merge import upsert
 from realyield.sinks.database import QuoteTable
-from realyield.sinks.ledger import Ledger
+from realyield.sinks.ledger import FetchDays, Ledger
 from realyield.sinks.table import Table
 from realyield.sources.database import Database, DatabaseTables
 from tests.support import day, rows
@@ -67,16 +68,14 @@ def test_a_write_that_died_before_its_mark_is_skipped_and_reported_as_obsolete(m
     assert obsolete == ["v0000000001/month=2024-02-01", "v0000000002"]
 
 
-def test_changes_rewrite_only_the_months_from_the_first_change(monthly, frame):
-    def merge(stored, changes, since):
-        return upsert(stored, changes, ["day"])
-
+def test_changes_rewrite_only_the_months_they_touch(monthly, frame):
+    merge = partial(upsert, keys=["day"])
     monthly.apply(frame(), merge)
     assert len(monthly.versions()) == 1
-    january_files = files(monthly, until=day("2024-02-01"))
-    monthly.apply(frame((day("2024-02-20"), 7), (MARCH, 3)), merge, label="second")
-    assert rows(monthly.read()) == [(JANUARY, 1), (FEBRUARY, 2), (day("2024-02-20"), 7), (MARCH, 3)]
-    assert january_files < files(monthly)
+    february_files = files(monthly, since=FEBRUARY)
+    monthly.apply(frame((day("2024-01-20"), 7), (MARCH, 3)), merge, label="second")
+    assert rows(monthly.read()) == [(day("2024-01-20"), 7), (JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)]
+    assert february_files < files(monthly)
     assert rows(monthly.before("second").read()) == [(JANUARY, 1), (FEBRUARY, 2)]
 
 
@@ -91,11 +90,14 @@ def test_a_label_cannot_lead_out_of_the_table(monthly, frame):
 
 
 def test_a_ledger_enters_each_delivery_once(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), schemas.struct(delivery_id=schemas.LONG, fetched_at=schemas.TIME, n=schemas.INT))
+    schema = schemas.struct(delivery_id=schemas.LONG, fetched_at=schemas.TIME, n=schemas.INT)
+    ledger = Ledger(spark, str(tmp_path), schema)
     first, second = [(1, datetime(2024, 1, 31), n) for n in (1, 2)], [(2, datetime(2024, 2, 1), 1)]
-    for batch in (first + first, first + second, second):
-        ledger.enter(spark.createDataFrame(batch, ledger.schema), since=batch[0][1].date())
+    for data in (first + first, first + second, second):
+        batch = spark.createDataFrame(data, schema)
+        ledger.enter(batch, FetchDays.of(batch))
     assert rows(ledger.read()) == first + second
+    assert rows(ledger.read(since=day("2024-02-01"))) == second
 
 
 QUOTES = [
@@ -129,7 +131,10 @@ def test_a_database_copy_survives_rows_that_were_committed_unnoticed(spark, part
 
 
 def test_a_warehouse_can_start_from_tables_in_a_database(spark, tmp_path, partial_copy):
-    renamed = 'SELECT "fx_type" "bank", "quote_date" "rate_date", "bid" "client_rate", 0 "non_client_rate" FROM fx_history'
+    renamed = """
+        SELECT "fx_type" AS "bank", "quote_date" AS "rate_date", "bid" AS "client_rate", 0 AS "non_client_rate"
+        FROM fx_history
+    """
     warehouse = Warehouse(spark, str(tmp_path), DatabaseTables(partial_copy.database, {"deposit_rates": renamed}))
     assert rows(warehouse["deposit_rates"].drop("origin")) == [("BLUE", JANUARY, None, 0), ("Ágora 😀", MARCH, 3, 0)]
     assert rows(warehouse["inflation"]) == []

@@ -35,6 +35,10 @@ def monitor_stream(monitor):
     return "payloads", monitor.start, lambda warehouse: monitor.table(warehouse).read()
 
 
+def kept_deliveries(warehouse):
+    return ingest.first_deliveries(warehouse).read().selectExpr("*", "origin.*", "origin.delivery_id AS arrival_id")
+
+
 STREAMS = {
     "stream_fund_prices": feed_stream(loaders.FUNDS),
     "stream_fx_history": feed_stream(loaders.FX_HISTORY),
@@ -43,11 +47,7 @@ STREAMS = {
     "stream_deposit_rates": feed_stream(loaders.DEPOSITS),
     "stream_feed_health": monitor_stream(monitors.FEED_HEALTH),
     "stream_spot_daily_range": monitor_stream(monitors.SPOT_DAILY_RANGE),
-    "stream_late_dedup": (
-        "nav_arrivals",
-        ingest.stream_first_deliveries,
-        lambda warehouse: ingest.first_deliveries(warehouse).read().selectExpr("*", "origin.*", "origin.delivery_id AS arrival_id"),
-    ),
+    "stream_late_dedup": ("nav_arrivals", ingest.stream_first_deliveries, kept_deliveries),
     "stream_yield_refresh": (
         "nav_arrivals",
         ingest.stream_prices,

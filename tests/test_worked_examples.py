@@ -62,9 +62,9 @@ def test_a_long_month_overshoots_its_inflation_figure(spark):
 def test_neither_inflation_index_looks_before_its_span(spark):
     span = Calendar.daily(day("2025-01-31"), day("2025-03-01")).span(spark)
     published = figures(spark, {"2024-12-31": 50, "2025-02-28": 2})
-    same_month = [pct for _, pct in rows(inflation.same_month_index(span, "id", published), "index_date", "monthly_pct")]
+    same_month = rows(inflation.same_month_index(span, "id", published), "index_date", "monthly_pct")
     charged = inflation.asof_index(span, "id", published).where("level IS NOT NULL")
-    assert same_month == [3] + [2] * 29
+    assert [pct for _, pct in same_month] == [3] + [2] * 29
     assert rows(charged, "index_date") == [(day("2025-02-28"),), (day("2025-03-01"),)]
 
 
@@ -110,7 +110,10 @@ def test_a_year_of_saving(spark):
 
 @pytest.mark.parametrize(
     "months, status, required, payments",
-    [(24, "feasible", 8_824.11, [25_401.86, 8_824.11, 3_511.08]), (60, "already_funded", 0, [1_005.18, -387.21, -387.21])],
+    [
+        (24, "feasible", 8_824.11, [25_401.86, 8_824.11, 3_511.08]),
+        (60, "already_funded", 0, [1_005.18, -387.21, -387.21]),
+    ],
 )
 def test_reaching_a_goal(spark, months, status, required, payments):
     plans, rates = plan_at_35_percent(spark, months)
@@ -127,9 +130,9 @@ def test_the_implied_rate_is_the_one_that_the_goal_was_made_with(spark):
         for months in (2, 13, 60)
         for rate in (1e-7, 1e-4, 0.03, 0.999)
     ]
-    plans = [
-        (n, None, None, capital, payment, months, capital * (1 + rate) ** months + sum(payment * (1 + rate) ** m for m in range(months)))
-        for n, (capital, payment, months, rate) in enumerate(cases)
-    ]
+    plans = []
+    for plan_id, (capital, payment, months, rate) in enumerate(cases):
+        goal = capital * (1 + rate) ** months + sum(payment * (1 + rate) ** month for month in range(months))
+        plans.append((plan_id, None, None, capital, payment, months, goal))
     solved = rows(goals.implied_rate(table(spark, "savings_plans", plans)))
     assert [annual_pct for _, _, annual_pct in solved] == pytest.approx([1200 * case[-1] for case in cases], rel=1e-7)
