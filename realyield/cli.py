@@ -68,7 +68,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one table current from a landing folder."""
     deliveries, start = STREAMS[args.name]
-    landing = Landing(spark, args.landing, schemas.INPUT[deliveries], args.files_per_batch, args.every)
+    landing = Landing(spark, args.landing, schemas.INPUT[deliveries], args.files_per_batch, args.every, args.format)
     start(landing, _warehouse(spark, args)).awaitTermination()
 
 
@@ -116,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("stream", _stream, warehouse="required")
     options.add_argument("name", choices=STREAMS)
-    options.add_argument("--landing", required=True, help="folder in which Parquet files of deliveries appear")
+    options.add_argument("--landing", required=True, help="folder in which files of deliveries appear")
+    options.add_argument("--format", choices=("parquet", "json"), default=Landing.file_format)
     options.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
     options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 

@@ -9,12 +9,13 @@ _DIGITS = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?"
 
 
 def enclose(body: Column) -> Column:
-    """Parse ``[body, checksum]`` into a variant.
+    """Parse ``[body, checksum, "ñ"]`` into a variant.
 
-    Spark's JSON readers stop after the first value and ignore what follows it. The checksum comes
-    out as the second element only if the body is exactly one complete value.
+    Spark's JSON readers stop after the first value and ignore what follows it. The checksum comes out as the
+    second element only if the body is exactly one complete value. The letter serves `undamaged_elements`.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+    checksum = F.xxhash64(body).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit(',"ñ"]')))
 
 
 def array_elements(enclosed: Column, body: Column, element_type: str) -> Column:
@@ -31,9 +32,19 @@ def element_json(enclosed: Column, index: Column) -> Column:
     return F.to_json(F.try_variant_get(enclosed, F.concat(F.lit("$[0]["), index.cast("string"), F.lit("]")), "variant"))
 
 
-def text_value(value: Column) -> Column:
-    """A variant's text if it is a JSON string. A plain cast would also spell out numbers and objects."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def undamaged_elements(enclosed: Column, body: Column) -> Column:
+    """The body's elements as JSON texts where variants cannot be trusted with text, and null elsewhere.
+
+    Spark decodes a variant's strings with the JVM's default charset. On an executor without a UTF-8 locale
+    that silently destroys accents, so there the body is read a second time.
+    """
+    return F.when(F.try_variant_get(enclosed, "$[2]", "string") != "ñ", F.from_json(body, "array<string>"))
+
+
+def text_value(value: Column, name: str, undamaged_record: Column) -> Column:
+    """The text of the field `name` if its `value` is a JSON string. A plain cast would also spell out numbers."""
+    reread = F.from_json(undamaged_record, f"{name} string")[name]
+    return F.when(F.schema_of_variant(value) == "STRING", F.coalesce(reread, value.cast("string")))
 
 
 def number_text(json: Column) -> Column:

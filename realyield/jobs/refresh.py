@@ -69,4 +69,5 @@ def _report(warehouse: Warehouse, payloads: DataFrame, run_id: str) -> DataFrame
         .groupBy("feed")
         .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in MEASURES))
         .select(step_no.alias("step_no"), table_name.alias("table_name"), *MEASURES)
+        .orderBy("step_no")
     )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.analysis import market
-from realyield.filesystem import TemporaryFolder
 from realyield.jobs import loaders, refresh, upkeep
 from realyield.operators.calendar import date_literal
 from realyield.queries.defaults import AS_OF, scratch_warehouse
@@ -94,11 +93,11 @@ def _database_url(spark: SparkSession) -> str:
     url = spark.conf.get(JDBC_URL, None)
     if url:
         return url
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    folder = urlparse(scratch_path(spark, "database"))
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme not in ("", "file"):
         raise RuntimeError(f"Set {JDBC_URL} to a database that all executors can reach.")
-    folder = TemporaryFolder(spark.sparkContext, f"file:{tempfile.gettempdir()}").path.removeprefix("file:")
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/quotes;create=true"
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}.log")
+    return f"jdbc:derby:{folder.path};create=true"
 
 
 def sync_fx_to_database(spark: SparkSession, data_dir: str, url: str | None = None, as_of: date = AS_OF) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from realyield import schemas
-from realyield.functions.json_values import element_json, number_text, parse_day, text_value
+from realyield.functions.json_values import element_json, number_text, parse_day, text_value, undamaged_elements
 from realyield.sources.responses import DEPOSITS, FAILED_OUTCOMES, FUNDS, FX_HISTORY, FX_SPOT, INFLATION, with_outcome
 
 
@@ -36,7 +36,7 @@ class Text:
     read_as = "variant"
 
     def value(self, raw: Column) -> Column:
-        text = text_value(raw)
+        text = text_value(raw, self.name, F.col("undamaged"))
         return text if self.if_absent is None else F.when(raw.isNull(), self.if_absent).otherwise(text)
 
     def is_valid(self, raw: Column, value: Column) -> Column:
@@ -130,12 +130,15 @@ def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) ->
     problem = F.when(outcome != "ok", F.when(failed, outcome)).when(F.isnull("raw"), "record")
     for name in feeds:
         problem = problem.when(feed == name, _first_bad_field(name))
-    content = F.when(failed, F.col("body")).when(F.isnotnull("problem"), element_json(parsed, index))
+    record_json = F.coalesce("undamaged", element_json(parsed, index))
+    content = F.when(failed, F.col("body")).when(F.isnotnull("problem"), record_json)
 
-    response = (*_RESPONSE, outcome, "body", parsed)
+    response = (*_RESPONSE, outcome, "body", parsed, "undamaged")
     return (
         with_outcome(payloads.where(feed.isin(*feeds)), record_type)
+        .withColumn("undamaged", undamaged_elements(parsed, F.col("body")))
         .select(*response, F.posexplode_outer("elements").alias("record_index", "raw"))
+        .withColumn("undamaged", F.get("undamaged", index))
         .withColumns({field.column: field.value(F.col(f"raw.{field.name}")) for field in fields})
         # Spark moves a later filter below a projection and repeats the parsing there, but not below a generator.
         .select(*response, index, F.inline(F.array(F.struct(*values, problem.alias("problem")))))

@@ -1,4 +1,4 @@
-"""A folder of landed Parquet files, read as a stream."""
+"""A folder of landed files, read as a stream."""
 
 from __future__ import annotations
 
@@ -28,6 +28,7 @@ class Landing:
     schema: StructType
     files_per_batch: int = 1000
     interval: str | None = None
+    file_format: str = "parquet"
 
     def start(
         self, apply_batch: Callable[[DataFrame], None], checkpoint: str, only: Column | None = None
@@ -41,7 +42,8 @@ class Landing:
             with scratch_scope(self.spark):
                 apply_batch(batch)
 
-        rows = self.spark.readStream.load(self.path, "parquet", self.schema, maxFilesPerTrigger=self.files_per_batch)
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        rows = reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             (rows if only is None else rows.where(only))

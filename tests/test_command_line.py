@@ -1,5 +1,10 @@
 """The jobs as an operator starts them."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from realyield.cli import main
@@ -24,6 +29,18 @@ def test_a_query_is_written_but_never_over_existing_files(spark, datasets, tmp_p
     assert_matches_definition(spark.read.parquet(str(tmp_path / "board")), datasets("awkward"), "quote_board")
 
 
+def test_accents_survive_on_a_machine_without_a_utf8_locale(spark, datasets, tmp_path):
+    name, output = "first_fund_per_wallet", str(tmp_path / "result")
+    subprocess.run(
+        [sys.executable, "-m", "realyield", "query", name, "--data", datasets("awkward"), "--output", output],
+        cwd=tmp_path,
+        env={**os.environ, "LC_ALL": "POSIX", "PYTHONPATH": str(Path(__file__).parents[1])},
+        check=True,
+        timeout=600,
+    )
+    assert_matches_definition(spark.read.parquet(output), datasets("awkward"), name)
+
+
 def test_publishing_the_dashboard_again_replaces_every_data_set(spark, datasets, tmp_path):
     command = ["dashboard", "--data", datasets("awkward"), "--output", str(tmp_path)]
     main(command)
@@ -44,9 +61,12 @@ def test_the_report_follows_its_day_dollar_type_and_wallets(spark, datasets, tmp
     assert correlations["Dólar Cripto"] == 1
 
 
-def test_a_stream_fills_the_warehouse(spark, datasets, tmp_path):
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_stream_fills_the_warehouse(spark, datasets, tmp_path, file_format):
     data, landing, warehouse = datasets("sf0.001"), str(tmp_path / "landing"), str(tmp_path / "warehouse")
-    spark.read.parquet(f"{data}/payloads.parquet").write.partitionBy("feed").parquet(landing)
-    main(["stream", "inflation", "--data", data, "--warehouse", warehouse, "--landing", landing])
+    writer = spark.read.parquet(f"{data}/payloads.parquet").write.partitionBy("feed")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").save(landing, file_format)
+    folders = ["--data", data, "--warehouse", warehouse, "--landing", landing]
+    main(["stream", "inflation", *folders, "--format", file_format])
     written = Warehouse(spark, warehouse)["inflation"].drop("created_by_feed", "origin")
     assert_matches_definition(written, data, "load_inflation")
