@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 HALF_CENT = 0.005
 
@@ -30,3 +31,14 @@ def round_double(value: Column, decimals: int) -> Column:
     scale = 10.0**decimals
     # Adding zero turns -0.0 into 0.0.
     return F.rint(value * scale) / scale + 0.0
+
+
+def shortest_decimal(value: Column, decimal: DecimalType) -> Column:
+    """A double as the decimal with the fewest digits that reads back as it, rounded to fit; null if it cannot.
+
+    A cast does that, except that before Java 19 it adds digits of noise to numbers beyond 2**53.
+    """
+    whole = F.when(F.abs(value) > 2.0**53, value).try_cast("bigint")
+    shorter = (F.bround(whole.cast("decimal(20,0)"), -zeros) for zeros in (3, 2, 1))
+    candidates = (F.when(each.cast("double") == value, each.try_cast(decimal)) for each in shorter)
+    return F.coalesce(*candidates, value.try_cast(decimal))

@@ -19,6 +19,7 @@ from realyield.session import materialize, spread
 BLOCK_SIZE = 1024
 MIN_CELLS = 32
 MAX_CELLS = 16_384
+MIN_CELL_SIZE = 8
 MIN_PROBES = 12
 MIN_SAMPLE = 256
 
@@ -30,16 +31,19 @@ def _pivots(vectors: DataFrame) -> np.ndarray:
 
     Series from one market are nearly parallel. Only what sets them apart spreads them evenly over cells.
     """
-    n_cells = min(MAX_CELLS, max(MIN_CELLS, 2 * vectors.count() // BLOCK_SIZE))
-    rows = vectors.orderBy(F.xxhash64("id"), "id").select("vector").take(max(MIN_SAMPLE, n_cells))
+    n_vectors = vectors.count()
+    # A handful of vectors gets so few cells that every one of them is searched.
+    n_cells = min(MAX_CELLS, max(MIN_CELLS, 2 * n_vectors // BLOCK_SIZE), math.ceil(n_vectors / MIN_CELL_SIZE))
+    n_sampled = max(MIN_SAMPLE, n_cells)
+    # Without thinning first, every task would send in a full sample of its own.
+    drawn = vectors.sample(min(1.0, 4 * n_sampled / max(1, n_vectors)), seed=0)
+    rows = drawn.orderBy(F.xxhash64("id"), "id").select("vector").take(n_sampled)
     if not rows:
         return np.empty((0, 0))
     sample = np.array([row.vector for row in rows])
     common = sample.mean(axis=0)
     common /= np.linalg.norm(common) or 1.0
-    # A handful of vectors gets so few cells that every one of them is searched.
-    pivots = sample[: min(n_cells, math.ceil(len(sample) / 8))] if len(sample) < MIN_SAMPLE else sample[:n_cells]
-    pivots = pivots - np.outer(pivots @ common, common)
+    pivots = sample[:n_cells] - np.outer(sample[:n_cells] @ common, common)
     return pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-12)
 
 

@@ -89,7 +89,8 @@ class Panel:
         )
 
     def wide(self, instruments: Sequence[str]) -> DataFrame:
-        """One row per date and one column per named instrument. Series that share a name are averaged."""
-        names = list(dict.fromkeys(instruments))
-        chosen = self.where(F.col("instrument").isin(names)).levels()
-        return chosen.groupBy("panel_date").pivot("instrument", names).agg(F.avg("level"))
+        """One row per date and one column per named instrument that exists. Series of one name are averaged."""
+        chosen = self.where(F.col("instrument").isin(*instruments))
+        known = chosen.observations.agg(F.collect_set("instrument")).first()[0]
+        names = [name for name in dict.fromkeys(instruments) if name in known]
+        return chosen.levels().groupBy("panel_date").pivot("instrument", names).agg(F.avg("level"))

@@ -11,7 +11,8 @@ taken AS (
 )
 SELECT payload_id, record_index, wallet, fund, price_date,
        TRY_CAST(record ->> 'vcp' AS DECIMAL(18, 6)) AS nav,
-       CASE WHEN TRY_CAST(record ->> 'patrimonio' AS DOUBLE) <> 0
+       CASE WHEN regexp_full_match(record ->> 'patrimonio', '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+             AND TRY_CAST(record ->> 'patrimonio' AS DOUBLE) <> 0
             THEN TRY_CAST(record ->> 'patrimonio' AS DECIMAL(20, 2)) END AS aum,
        record ->> 'horizonte' AS horizon,
        rule_order > min(rule_order) OVER (PARTITION BY payload_id, record_index) AS shadowed

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield import schemas
+from realyield.functions.numbers import shortest_decimal
 from realyield.operators.constraints import breaks_none, too_long, violations
 from realyield.sources.offers import origin
 from realyield.sources.responses import within_look_back
@@ -38,7 +39,7 @@ def valid_arrivals(arrivals: DataFrame, look_back_days: int | None = None) -> Da
         "fund",
         "price_date",
         F.col("nav").try_cast(schemas.NAV).alias("nav"),
-        F.when((aum != 0) & ~F.isnan(aum), aum.try_cast(schemas.AUM)).alias("aum"),
+        F.when((aum != 0) & ~F.isnan(aum), shortest_decimal(aum, schemas.AUM)).alias("aum"),
         "horizon",
         origin("arrival_id", record_index="0"),
     )

@@ -35,13 +35,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """The folder of a data set by name: one of `sample_data.BUILDERS`, or one below TEST_DATA_DIR."""
+    """The folder of a data set by name: one of `sample_data.DATASETS`, or one below TEST_DATA_DIR."""
     built = tmp_path_factory.mktemp("data")
 
     def folder(name: str) -> str:
-        if name in sample_data.BUILDERS:
+        if name in sample_data.DATASETS:
             if not (built / name).exists():
-                sample_data.write(built / name, sample_data.BUILDERS[name]())
+                sample_data.DATASETS[name](built / name)
             return str(built / name)
         return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

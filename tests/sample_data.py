@@ -64,13 +64,15 @@ ODD_DAYS = ("null", '"2024-02-30"', '"2024-1-5"', '"2024/12/01"', '"2024-12-01T0
 ODD_BODIES = (None, "", " ", "[]", "\n[ ]\n", "null", "{}", "<html>", '[{"a":1}', "[1] x", "[1],[2]", "['a']", '"[]"')
 
 
-def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all input tables, empty where `tables` has no rows for them."""
-    folder.mkdir(parents=True)
+def write(folder: Path, tables: dict[str, list[tuple]], n_files: int = 1) -> None:
+    """Write all input tables, empty where `tables` has no rows for them, with rows dealt to `n_files` files."""
     for name, schema in schemas.INPUT.items():
         records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
-    return str(folder)
+        table_folder = folder / f"{name}.parquet"
+        table_folder.mkdir(parents=True)
+        for part in range(n_files):
+            table = pa.Table.from_pylist(records[part::n_files], to_arrow_schema(schema))
+            pq.write_table(table, table_folder / f"part-{part}.parquet")
 
 
 def _decimal(value: float | None, places: int) -> Decimal | None:
@@ -263,10 +265,12 @@ def repeated_keys() -> dict[str, list[tuple]]:
     return {**tables, **{name: tables[name] + other[name][::3] for name in schemas.KEYS}}
 
 
-BUILDERS = {
-    "awkward": awkward,
-    "without_benchmarks": without_benchmarks,
-    "two_days": two_days,
-    "repeated_keys": repeated_keys,
-    "empty": dict,
+# By name, the function that writes each data set to a folder.
+DATASETS = {
+    "awkward": lambda folder: write(folder, awkward()),
+    "many_files": lambda folder: write(folder, awkward(13), n_files=6),
+    "without_benchmarks": lambda folder: write(folder, without_benchmarks()),
+    "two_days": lambda folder: write(folder, two_days()),
+    "repeated_keys": lambda folder: write(folder, repeated_keys()),
+    "empty": lambda folder: write(folder, {}),
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -46,7 +47,8 @@ def by_definition(folder: str, name: str) -> duckdb.DuckDBPyConnection:
     """The pending result of a query's SQL statement over the tables in `folder`."""
     connection = duckdb.connect()
     for table in schemas.INPUT:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        path = Path(folder) / f"{table}.parquet"
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.execute(definition(name))
 
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from realyield import schemas
 from realyield.functions import numbers, quotes, rates, text
 from realyield.functions.json_values import number_text, parse_day
 from tests.support import day
@@ -45,6 +46,13 @@ def test_spread_percent_is_exact_and_rounds_half_to_even(spark):
     assert on_quotes(spark, quotes.spread_pct, [("0", "5"), *pairs]) == [None, *(float(round(pct, 2)) for pct in exact)]
 
 
+def test_doubles_of_any_size_become_their_shortest_decimal(spark):
+    rng = random.Random(0)
+    values = [float(f"{rng.uniform(-9, 9):.{rng.randint(0, 16)}f}e{rng.randint(-3, 17)}") for _ in range(50_000)]
+    converted = evaluate(spark, numbers.shortest_decimal(F.col("x"), schemas.AUM), [1e18, *values], "x double")
+    assert converted == [None, *(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values)]
+
+
 def test_quote_types_are_labelled_from_their_slugs(spark):
     slugs = [*quotes.STANDARD_TYPES, "ágora DEL sur", "ContadoConLiqui", ""]
     labels = [*quotes.STANDARD_TYPES.values(), "Ágora del sur", "Contadoconliqui", ""]
