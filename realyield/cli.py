@@ -54,17 +54,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the landed responses into all five tables."""
     warehouse = _warehouse(spark, args)
-    return refresh.daily_refresh(warehouse, warehouse["payloads"], args.run_id, args.strict)
+    payloads = spark.read.schema(schemas.INPUT["payloads"]).parquet(args.payloads or warehouse.inputs.path("payloads"))
+    return refresh.daily_refresh(warehouse, payloads, args.run_id, args.strict)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add arriving prices that the price table lacks, and recompute the yields."""
+    """Add the arriving prices that the price table lacks, or fill mid and spread in the dollar history."""
     warehouse = _warehouse(spark, args)
+    if args.table == "fx_history":
+        return upkeep.backfill_quote_measures(warehouse)
     added = upkeep.append_new_prices(warehouse, warehouse["nav_arrivals"])
     upkeep.refresh_yields(warehouse)
     return added
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the input prices to an archive with one folder per month."""
+    prices = TableFolder(spark, args.data).read("fund_nav", schemas.ARCHIVED_PRICES)
+    return upkeep.archive_prices(prices, args.output, [date.fromisoformat(f"{month}-01") for month in args.months])
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one table current from a landing folder."""
     deliveries, start = STREAMS[args.name]
@@ -110,9 +119,15 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("refresh", _refresh, warehouse="required")
     options.add_argument("--run-id", required=True, help="names this batch of responses; repeat it to resume a run")
+    options.add_argument("--payloads", help="folder of just this run's responses, instead of the input table")
     options.add_argument("--strict", action="store_true", help="fail on an invalid record")
 
-    command("backfill", _backfill, warehouse="required")
+    options = command("backfill", _backfill, warehouse="required")
+    options.add_argument("table", choices=("fund_nav", "fx_history"))
+
+    options = command("archive", _archive)
+    options.add_argument("--output", required=True)
+    options.add_argument("--months", nargs="+", default=[], metavar="YYYY-MM", help="rewrite only these")
 
     options = command("stream", _stream, warehouse="required")
     options.add_argument("name", choices=STREAMS)

@@ -122,7 +122,11 @@ def _write_fx_history(batch: Batch) -> None:
     mode = FirstWriteWins(QUOTE_KEY, batch.provisional)
     new_year = batch.first_day and batch.first_day.replace(month=1, day=1)
     changes = mode.changes(batch.table.read(since=new_year), offers.fx_history(batch.records))
-    batch.table.apply(changes, lambda stored, new: _with_mid(mode.merged(stored, new)), batch.label)
+    if batch.table.versions() and not batch.provisional:
+        # Stored quotes have their mid already and are final, so no month has to be rewritten.
+        batch.table.append(changes.drop("origin"), batch.label)
+    else:
+        batch.table.apply(changes, lambda stored, new: _with_mid(mode.merged(stored, new)), batch.label)
 
 
 def _write_fx_spot(batch: Batch) -> None:

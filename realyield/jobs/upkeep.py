@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.analysis.yields import with_refreshed_yields
 from realyield.functions.quotes import quote_measures
-from realyield.jobs.loaders import PRICE_KEY, FirstWriteWins
+from realyield.jobs.loaders import PRICE_KEY
 from realyield.jobs.warehouse import Warehouse
-from realyield.operators.merge import backfill
+from realyield.operators.calendar import date_literal
+from realyield.operators.merge import absent_rows, backfill
 from realyield.session import materialize
 from realyield.sinks.table import Table
 from realyield.sources.arrivals import ARRIVALS, invalid_arrivals, valid_arrivals
@@ -19,11 +23,10 @@ from realyield.sources.arrivals import ARRIVALS, invalid_arrivals, valid_arrival
 def append_new_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Add every valid arriving price that the table lacks, however late it is, and return the added rows."""
     table = warehouse.table("fund_nav")
-    mode = FirstWriteWins(PRICE_KEY)
     warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals))
     first_price = arrivals.agg(F.min("price_date")).first()[0]
-    added = materialize(mode.changes(table.read(since=first_price), valid_arrivals(arrivals)), "added-prices")
-    table.apply(added, mode.merged)
+    added = materialize(absent_rows(table.read(since=first_price), valid_arrivals(arrivals), PRICE_KEY), "added-prices")
+    table.append(added.drop("origin"))
     return added.select(F.col("origin.delivery_id").alias("arrival_id"), *schemas.INPUT["fund_nav"].names)
 
 
@@ -46,6 +49,18 @@ def price_archive(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.ARCHIVED_PRICES, date_column="price_date", sort_by=PRICE_KEY)
 
 
+def archive_prices(prices: DataFrame, path: str, months: Sequence[date] = ()) -> DataFrame:
+    """Archive all `prices`, or rewrite just the `months` that start on the given days, and check the copy.
+
+    The result is the `monthly_control_totals` of the whole archive as read back.
+    """
+    archive = price_archive(prices.sparkSession, path)
+    if months:
+        prices = prices.where(F.trunc("price_date", "month").isin(*map(date_literal, months)))
+    archive.write(prices)
+    return monthly_control_totals(archive.read())
+
+
 def monthly_control_totals(prices: DataFrame) -> DataFrame:
     """Figures per month that show whether a copy of the prices is complete."""
     per_fund = prices.groupBy(F.trunc("price_date", "month").alias("month_start"), "fund", "wallet").agg(

@@ -41,13 +41,16 @@ class Warehouse:
         """What was set aside from `feed`. Each feed has its own, so that feeds can be loaded at the same time."""
         return Ledger(self.spark, f"{self.path}/quarantine/{feed}", schemas.QUARANTINE)
 
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream records its progress. It lies with the tables, as one is of no use without the other."""
+        return f"{self.path}/checkpoints/{stream}"
+
+    def __contains__(self, name: str) -> bool:
+        return name in schemas.STORED or (self.inputs is not None and name in self.inputs)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in schemas.STORED:
             return self.table(name).read()
         if self.inputs is None:
-            raise KeyError(f"{name} is not kept in the warehouse, and no input folder was given")
+            raise KeyError(f"{name} is not kept in the warehouse, and no input tables were given")
         return self.inputs[name]
-
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream records its progress. It lies with the tables, as one is of no use without the other."""
-        return f"{self.path}/checkpoints/{stream}"

@@ -84,9 +84,8 @@ def backfill_fx_mid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_prices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for each month of the price history, read back from an archive with a folder per month."""
-    archive = upkeep.price_archive(spark, scratch_path(spark, "archive"))
-    archive.write(TableFolder(spark, data_dir).read("fund_nav", schemas.ARCHIVED_PRICES))
-    return upkeep.monthly_control_totals(archive.read())
+    prices = TableFolder(spark, data_dir).read("fund_nav", schemas.ARCHIVED_PRICES)
+    return upkeep.archive_prices(prices, scratch_path(spark, "archive"))
 
 
 def _database_url(spark: SparkSession) -> str:

@@ -21,16 +21,18 @@ from realyield.operators.merge import conform
 from realyield.session import materialize
 from realyield.sinks.versions import Versions, label_of
 
+# A folder holds either all rows of a month, or rows that were added to those in earlier folders.
 MONTH = "month"
+ADDED = "added_to_month"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table that each write replaces whole, or month by month if it has a `date_column`.
 
-    With a `date_column` a version holds one folder for each month that it rewrote, and the newest folder
-    of a month is the one that counts. Until its first write the table consists of the `inherited` rows.
-    Columns that older files lack read null, so adding a column is a change to `schema` alone.
+    With a `date_column` a version holds one folder for each month that it rewrote or added to. Until its first
+    write the table consists of the `inherited` rows. Columns that older files lack read null, so adding a
+    column is a change to `schema` alone.
     """
 
     spark: SparkSession
@@ -57,11 +59,17 @@ class Table:
 
     def _month_folders(self, versions: list[str]) -> list[str]:
         complete = set(versions)
-        found = filesystem.find(self.spark, self.path, f"v[0-9]*/{MONTH}=*")
+        found = filesystem.find(self.spark, self.path, "v[0-9]*/*=*")
         return [folder for folder in found if folder.split("/")[0] in complete]
 
-    def _current_months(self, versions: list[str]) -> dict[date, str]:
-        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in self._month_folders(versions)}
+    def _current_folders(self, versions: list[str], wanted: Callable[[date], bool]) -> list[str]:
+        """For each `wanted` month, its latest rewrite and what has been added since."""
+        months: dict[date, list[str]] = {}
+        for folder in self._month_folders(versions):
+            kind, first_day = folder.split("/")[1].split("=")
+            month = date.fromisoformat(first_day)
+            months[month] = [*months.get(month, []), folder] if kind == ADDED else [folder]
+        return [folder for month, folders in months.items() if wanted(month) for folder in folders]
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The current rows, or those dated from `since` and before `until`. Other months are not even listed."""
@@ -72,23 +80,35 @@ class Table:
             rows = self._versions.read(versions[-1:], self.schema)
         else:
             first, stop = (since or date.min).replace(day=1), until or date.max
-            months = self._current_months(versions)
-            rows = self._versions.read([months[month] for month in months if first <= month < stop], self.schema)
+            folders = self._current_folders(versions, lambda month: first <= month < stop)
+            rows = self._versions.read(folders, self.schema)
         if since:
             rows = rows.where(F.col(self.date_column) >= date_literal(since))
         if until:
             rows = rows.where(F.col(self.date_column) < date_literal(until))
         return rows
 
+    def _write_months(self, rows: DataFrame, kind: str, label: str) -> None:
+        month = F.coalesce(F.trunc(self.date_column, "month"), F.raise_error(f"{self.date_column} must not be null"))
+        # A rebalance splits large months over many tasks and keeps small ones in one file.
+        months = conform(rows, self.schema).withColumn(kind, month).hint("rebalance", kind)
+        self._versions.add(months.sortWithinPartitions(kind, *self.sort_by).write.partitionBy(kind), label)
+
     def write(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table by `rows`, or only the months that occur in them."""
-        rows = conform(rows, self.schema)
         if self.date_column is None:
-            self._versions.add(rows.write, label)
+            self._versions.add(conform(rows, self.schema).write, label)
+        else:
+            self._write_months(rows, MONTH, label)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add `rows` to their months without reading or rewriting the stored ones, once those have been taken in."""
+        if not self.versions():
+            self.write(self.read().union(conform(rows, self.schema)), label)
             return
-        # A rebalance splits large months over many tasks and keeps small ones in one file.
-        by_month = rows.withColumn(MONTH, F.trunc(self.date_column, "month")).hint("rebalance", MONTH)
-        self._versions.add(by_month.sortWithinPartitions(MONTH, *self.sort_by).write.partitionBy(MONTH), label)
+        rows = materialize(rows, "additions")
+        if not rows.isEmpty():
+            self._write_months(rows, ADDED, label)
 
     def months_of(self, rows: DataFrame) -> tuple[date, ...]:
         """The first day of each month that `rows` fall in."""
@@ -106,7 +126,7 @@ class Table:
         changes = materialize(changes, "changes")
         touched = self.months_of(changes)
         if touched:
-            folders = [folder for month, folder in self._current_months(versions).items() if month in touched]
+            folders = self._current_folders(versions, lambda month: month in touched)
             self.write(merge(self._versions.read(folders, self.schema), changes), label)
 
     def obsolete_paths(self) -> list[str]:
@@ -114,7 +134,7 @@ class Table:
         versions = self.versions()
         older = [name for name in self._versions.started() if versions and name < versions[-1]]
         if self.date_column is not None:
-            current = set(self._current_months(versions).values())
+            current = set(self._current_folders(versions, lambda month: True))
             replaced = [folder for folder in self._month_folders(versions) if folder not in current]
             older = [name for name in older if name not in versions] + replaced
         return sorted(f"{self.path}/{folder}" for folder in older)

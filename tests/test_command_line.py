@@ -8,10 +8,13 @@ from pathlib import Path
 import pytest
 
 from realyield.cli import main
+from realyield.jobs import upkeep
 from realyield.jobs.publish import CONTROL_COLUMNS, Publication
 from realyield.jobs.warehouse import Warehouse
 from realyield.queries import catalog
-from tests.support import assert_matches_definition, day, rows
+from realyield.sinks.database import QuoteTable
+from realyield.sources.database import Database
+from tests.support import assert_matches_definition, assert_same_rows, by_definition, day, rows
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -70,3 +73,21 @@ def test_a_stream_fills_the_warehouse(spark, datasets, tmp_path, file_format):
     main(["stream", "inflation", *folders, "--format", file_format])
     written = Warehouse(spark, warehouse)["inflation"].drop("created_by_feed", "origin")
     assert_matches_definition(written, data, "load_inflation")
+
+
+def test_the_archive_is_filled_month_by_month(spark, datasets, tmp_path):
+    for months in (["2024-08", "2024-10"], ["2024-10"]):
+        main(["archive", "--data", datasets("sf0.001"), "--output", str(tmp_path), "--months", *months])
+    totals = upkeep.monthly_control_totals(upkeep.price_archive(spark, str(tmp_path)).read())
+    expected = by_definition(datasets("sf0.001"), "archive_prices_by_month").fetchall()
+    assert rows(totals) == sorted(row for row in expected if row[0] in (day("2024-08-01"), day("2024-10-01")))
+
+
+def test_a_refreshed_and_backfilled_history_reaches_the_database(spark, datasets, tmp_path):
+    data, url = datasets("sf0.001"), "jdbc:derby:memory:command-line;create=true"
+    folders = ["--data", data, "--warehouse", str(tmp_path)]
+    main(["refresh", *folders, "--run-id", "first", "--payloads", f"{data}/payloads.parquet"])
+    main(["backfill", "fx_history", *folders])
+    main(["sync", *folders, "--url", url])
+    expected = [row[:4] for row in by_definition(data, "load_fx_history").fetchall()]
+    assert_same_rows(rows(QuoteTable(Database(spark, url)).read()), expected)

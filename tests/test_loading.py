@@ -94,8 +94,10 @@ def test_a_batch_load_never_replaces_what_an_earlier_one_wrote(spark, blank):
         return responses(spark, "fx_history", body, key="blue", fetched_at=fetched_at)
 
     loaders.FX_HISTORY.load(blank, poll(2, datetime(2025, 1, 9)))
+    files = blank["fx_history"].inputFiles()
     loaders.FX_HISTORY.load(blank, poll(4, datetime(2025, 1, 3)))
     assert rows(loaders.FX_HISTORY.read(blank)) == [(day("2025-01-02"), "Blue", 2, 10, 6)]
+    assert blank["fx_history"].inputFiles() == files
     assert len(blank.table("fx_history").versions()) == 1
 
 

@@ -60,6 +60,12 @@ def test_a_failed_write_is_never_seen(monthly, frame):
     assert rows(monthly.read()) == [(JANUARY, 1), (FEBRUARY, 2)]
 
 
+def test_a_row_without_a_date_is_refused(monthly, frame):
+    with pytest.raises(Exception, match="day must not be null"):
+        monthly.append(frame((None, 5)))
+    assert rows(monthly.read()) == [(JANUARY, 1), (FEBRUARY, 2)]
+
+
 def test_a_write_that_died_before_its_mark_is_skipped_and_reported_as_obsolete(monthly, frame):
     frame((JANUARY, 99)).write.parquet(f"{monthly.path}/v0000000002/month=2024-01-01")
     monthly.write(frame((FEBRUARY, 20)))
@@ -79,6 +85,16 @@ def test_changes_rewrite_only_the_months_they_touch(monthly, frame):
     assert rows(monthly.before("second").read()) == [(JANUARY, 1), (FEBRUARY, 2)]
 
 
+def test_appended_rows_count_until_their_month_is_rewritten(monthly, frame):
+    stored_files = files(monthly)
+    monthly.append(frame((JANUARY, 10), (MARCH, 30)))
+    assert rows(monthly.read()) == [(JANUARY, 1), (JANUARY, 10), (FEBRUARY, 2), (MARCH, 30)]
+    assert stored_files < files(monthly) and monthly.obsolete_paths() == []
+    monthly.write(frame((JANUARY, 11)))
+    assert rows(monthly.read()) == [(JANUARY, 11), (FEBRUARY, 2), (MARCH, 30)]
+    assert len(monthly.obsolete_paths()) == 2
+
+
 def test_an_added_column_reads_null_in_old_rows(monthly):
     wider = replace(monthly, schema=schemas.extend(SCHEMA, note=schemas.TEXT))
     assert rows(wider.read()) == [(JANUARY, 1, None), (FEBRUARY, 2, None)]
