@@ -12,7 +12,7 @@ from realyield.analysis.yields import has_price
 from realyield.operators.calendar import Calendar
 from realyield.operators.constraints import all_present, count_violations, violations
 from realyield.operators.joins import join_lookup
-from realyield.session import materialize
+from realyield.session import materialize, parallelism
 from realyield.sources import offers
 from realyield.sources.arrivals import arrival_rules, valid_arrivals
 from realyield.sources.records import parse_records
@@ -21,6 +21,9 @@ from realyield.sources.tables import Tables
 
 PRICE_KEY = list(schemas.KEYS["fund_nav"])
 
+# Enough pieces of a hot key that every task gets about the same number.
+SALTS_PER_TASK = 8
+
 # Sketches are exact up to 2**14 distinct values, and beyond that have a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
@@ -104,17 +107,26 @@ def _stored_prices(fund_nav: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def constraint_violations(arrivals: DataFrame, fund_nav: DataFrame) -> DataFrame:
-    """One row per arrival and rule of the price table that it breaks, uniqueness included."""
-    broken = arrivals.select("arrival_id", F.explode(violations(arrival_rules())).alias("violation"))
-    valid = valid_arrivals(arrivals)
-    keys = (
-        valid.groupBy(*PRICE_KEY)
-        .agg(F.min("origin").alias("first"))
+    """One row per arrival and rule of the price table that it breaks, uniqueness included.
+
+    Every arrival has to learn about its key, and one key may have most of them. They are therefore salted into
+    pieces, and only the earliest of each piece meets those of the others.
+    """
+    broken = arrivals.select("arrival_id", F.explode(violations(arrival_rules())).alias("violation")).distinct()
+
+    piece, arrived = [*PRICE_KEY, "salt"], F.struct("fetched_at", "delivery_id")
+    salt = F.pmod(F.xxhash64("delivery_id"), F.lit(SALTS_PER_TASK * parallelism(arrivals.sparkSession)))
+    valid = valid_arrivals(arrivals).select(*PRICE_KEY, "origin.fetched_at", "origin.delivery_id")
+    salted = valid.withColumn("salt", salt)
+    pieces = (
+        salted.groupBy(*piece)
+        .agg(F.min(arrived).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy(*PRICE_KEY)))
         .join(_stored_prices(fund_nav, arrivals), PRICE_KEY, "left")
     )
-    conflict = F.when(F.col("stored"), "key_stored").when(F.col("origin") != F.col("first"), "key_repeated")
-    conflicts = join_lookup(valid, keys, PRICE_KEY).select("origin.delivery_id", conflict.alias("violation"))
-    return broken.union(conflicts.where(F.isnotnull("violation"))).distinct()
+    conflict = F.when(F.col("stored"), "key_stored").when(arrived != F.col("first"), "key_repeated")
+    conflicts = salted.distinct().join(pieces, piece).select("delivery_id", conflict.alias("violation"))
+    return broken.union(conflicts.where(F.isnotnull("violation")))
 
 
 def audit_tables(tables: Tables) -> DataFrame:
