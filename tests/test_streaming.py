@@ -89,6 +89,19 @@ def test_a_late_price_corrects_the_next_yield_across_a_month_end(spark, tmp_path
     assert deliver((3, "2025-02-02", 50.0)) == [(None, None), (3, -100), (1, None)]
 
 
+def test_late_and_invalid_prices_are_set_aside_with_their_reasons(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    landing = Landing(spark, str(tmp_path / "landing"), schemas.INPUT["nav_arrivals"])
+    prices = [("2025-01-02", 1.0), ("2025-01-01", 1.0), ("2025-01-12", -1.0)]
+    fetched_at = datetime(2025, 1, 11, 23)
+    data = [(n, fetched_at, "w", "f", day(dated), nav, None, None) for n, (dated, nav) in enumerate(prices)]
+    spark.createDataFrame(data, landing.schema).write.parquet(landing.path)
+    ingest.stream_first_deliveries(landing, warehouse).awaitTermination()
+    assert rows(kept_deliveries(warehouse), "arrival_id") == [(0,)]
+    set_aside = rows(warehouse.quarantine("first_deliveries").read(), "delivery_id", "reason")
+    assert set_aside == [(1, "outside_look_back"), (2, "nav_invalid,outside_look_back")]
+
+
 def test_a_table_with_enough_files_is_replayed_where_it_lies(spark, tmp_path, datasets):
     single_file = TableFolder(spark, datasets("awkward"))
     split = replay(single_file, "nav_arrivals")
