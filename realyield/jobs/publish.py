@@ -60,6 +60,10 @@ class Publication:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
+    def obsolete_paths(self, name: str) -> list[str]:
+        """Earlier contents of a data set, which a retention job may remove once their readers are done."""
+        return [f"{self.path}/{name}/{version}" for version in self._versions(name).before_latest()]
+
     def _publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         rows = build()
         self._versions(name).add(rows.write)

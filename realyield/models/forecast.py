@@ -28,8 +28,9 @@ SMALLEST_SCALE_PCT = 10.0
 LARGEST_CHANGE = 0.5
 
 
-def _median(values: Column) -> Column:
-    return quantile(F.sort_array(F.collect_list(values)), 0.5)
+def _quantile(values: Column, q: float) -> Column:
+    """Aggregate one fund's values of one period, of which there is at most one per day."""
+    return quantile(F.sort_array(F.collect_list(values)), q)
 
 
 def _periods(fund_nav: DataFrame, cutoff: date | None) -> DataFrame:
@@ -43,8 +44,9 @@ def _periods(fund_nav: DataFrame, cutoff: date | None) -> DataFrame:
         .where(period >= -TRAINING_PERIODS - 2)
         .groupBy("fund", "period")
         .agg(
-            _median(annual_pct).alias("current"),
-            _median(F.when(period * PERIOD_DAYS - days_after < RECENT_DAYS, annual_pct)).alias("recent"),
+            _quantile(annual_pct, 0.5).alias("current"),
+            (_quantile(annual_pct, 0.75) - _quantile(annual_pct, 0.25)).alias("iqr"),
+            _quantile(F.when(period * PERIOD_DAYS - days_after < RECENT_DAYS, annual_pct), 0.5).alias("recent"),
         )
         .withColumns(
             {
@@ -65,10 +67,14 @@ def _change(column: str) -> Column:
 
 
 def _learn_change(examples: DataFrame) -> Column:
-    """The change to expect in the next period, as a linear function of the latest days and the periods before."""
+    """The change to expect in the next period, as a linear function of the latest days and the periods before.
+
+    A steady fund's latest days show where it is going. A noisy fund is better judged by its longer past.
+    """
     if examples.count() < MIN_EXAMPLES:
         return F.lit(0.0)
-    features = [_change("recent"), _change("earlier")]
+    noise = clamp(F.col("iqr") / _scale(), 0.0, 1.0)
+    features = [(1 - noise) * _change("recent"), noise * _change("earlier")]
     training = examples.select(array_to_vector(F.array(*features)).alias("features"), _change("next").alias("label"))
     model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
     return model.intercept + sum(weight * feature for weight, feature in zip(model.coefficients.tolist(), features))

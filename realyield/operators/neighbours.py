@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from realyield.session import materialize, spread
 
+# How many vectors a task compares with as many others at a time.
 BLOCK_SIZE = 1024
+
+# Limits on the number of cells. The upper one bounds the sample of pivots that is gathered and broadcast.
 MIN_CELLS = 32
 MAX_CELLS = 16_384
 MIN_CELL_SIZE = 8
+
+# The fewest cells that a vector searches, and the fewest vectors that the common direction is taken from.
 MIN_PROBES = 12
 MIN_SAMPLE = 256
 

@@ -131,8 +131,7 @@ class Table:
 
     def obsolete_paths(self) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove once their readers are done."""
-        versions = self.versions()
-        older = [name for name in self._versions.started() if versions and name < versions[-1]]
+        older, versions = self._versions.before_latest(), self._versions.complete()
         if self.date_column is not None:
             current = set(self._current_folders(versions, lambda month: True))
             replaced = [folder for folder in self._month_folders(versions) if folder not in current]

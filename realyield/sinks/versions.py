@@ -39,6 +39,11 @@ class Versions:
     def started(self) -> list[str]:
         return filesystem.find(self.spark, self.path, "v[0-9]*")
 
+    def before_latest(self) -> list[str]:
+        """The versions, complete or not, that are older than the newest complete one."""
+        latest = max(self.complete(), default="")
+        return [name for name in self.started() if name < latest]
+
     def add(self, writer: DataFrameWriter, label: str = "") -> None:
         """Write the next version. The number of an abandoned one is not used again."""
         if not re.fullmatch(r"[\w.-]*", label):

@@ -50,6 +50,7 @@ def test_publishing_the_dashboard_again_replaces_every_data_set(spark, datasets,
     main([*command, "--metric", "rate", "--days", "7", "--fx-type", "Casa quieta"])
     published = Publication(spark, str(tmp_path))
     assert {folder.name for folder in tmp_path.iterdir()} == set(CONTROL_COLUMNS)
+    assert published.obsolete_paths("real_gap") == [str(tmp_path / "real_gap" / "v0000000001")]
     assert_matches_definition(published["market_panel"], datasets("awkward"), "market_panel_by_rate")
     assert rows(published["period_kpis"], "start_date", "fx_pct") == [(day("2024-12-14"), 0)]
 
