@@ -35,14 +35,17 @@ def _series(rows: DataFrame, kind: str, instrument: Column | str, date_column: s
 
 
 def wallet_series(prices: DataFrame, level: Column | str) -> DataFrame:
+    """Rows with ``wallet`` and ``price_date`` in the form of a panel's observations."""
     return _series(prices, FUND, "wallet", "price_date", level)
 
 
 def dollar_series(quotes: DataFrame, level: Column | str) -> DataFrame:
+    """Rows with ``fx_type`` and ``quote_date`` in the form of a panel's observations."""
     return _series(quotes, FX, dollar_name("fx_type"), "quote_date", level)
 
 
 def inflation_series(index: DataFrame, level: Column | str = "level") -> DataFrame:
+    """Rows with ``index_date`` in the form of a panel's observations."""
     return _series(index, INFLATION, F.lit(INFLATION_NAME), "index_date", level)
 
 

@@ -93,18 +93,22 @@ def describe_returns(samples: DataFrame) -> DataFrame:
 
 
 def return_histogram(samples: DataFrame, bins: int | None = None) -> DataFrame:
+    """Each asset's returns counted in equal bins, whose number is chosen per asset unless `bins` is given."""
     return distributions.histogram(_assets(samples), SERIES, bins).withColumnRenamed("count", "n_returns")
 
 
 def return_density(samples: DataFrame, points: int = distributions.DENSITY_POINTS) -> DataFrame:
+    """A smooth density of each asset's returns at evenly spaced `points`."""
     return distributions.kernel_density(_assets(samples), SERIES, "return_pct", points)
 
 
 def box_stats(samples: DataFrame) -> DataFrame:
+    """Each asset's quartiles, whiskers and number of unusual days."""
     return distributions.box_plot(_assets(samples), SERIES)
 
 
 def return_outliers(returns: DataFrame) -> DataFrame:
+    """The unusual days that `box_stats` counts, taken from the `daily_returns` themselves."""
     return distributions.outliers(_assets(returns), SERIES, "panel_date", "return_pct")
 
 

@@ -15,6 +15,7 @@ YIELD_LIMIT = 1e12
 
 
 def has_price() -> Column:
+    """A price that is null, zero or negative is no price."""
     return F.col("nav") > 0
 
 

@@ -11,6 +11,7 @@ MONTHS_PER_YEAR = 12
 
 
 def change_pct(new: Column | str, old: Column | str) -> Column:
+    """The percent change from `old` to `new`; null if `old` is zero."""
     return (F.try_divide(new, old) - 1) * 100
 
 
@@ -35,10 +36,12 @@ def daily_factor_of_monthly(monthly_pct: Column) -> Column:
 
 
 def daily_factor_of_annual(annual_pct: Column) -> Column:
+    """One day's growth at a nominal annual rate."""
     return 1 + annual_pct / 100 / DAYS_PER_YEAR
 
 
 def monthly_rate(annual_pct: Column) -> Column:
+    """One month's interest at a nominal annual rate, as a fraction."""
     return annual_pct / (100 * MONTHS_PER_YEAR)
 
 

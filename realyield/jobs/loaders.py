@@ -53,11 +53,13 @@ class FirstWriteWins:
     provisional: bool = False
 
     def changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The rows of `batch` that win their key."""
         if self.provisional:
             return merge.earlier_rows(stored, batch, self.keys)
         return merge.absent_rows(stored, batch, self.keys)
 
     def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows with the `changes` made."""
         if self.provisional:
             return merge.upsert(stored, changes, self.keys)
         return stored.unionByName(changes.drop("origin"), allowMissingColumns=True)

@@ -28,6 +28,7 @@ class Warehouse:
     inputs: Tables | None = None
 
     def table(self, name: str) -> Table:
+        """One of the tables in `realyield.schemas.STORED`, for reading and writing."""
         return Table(
             self.spark,
             f"{self.path}/{name}",

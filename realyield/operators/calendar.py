@@ -18,6 +18,7 @@ def _array_literal(values: Iterable, element_type: str) -> Column:
 
 
 def date_literal(day: date | None) -> Column:
+    """A constant date, passed as text so that no time zone can shift it."""
     return F.lit(day and day.isoformat()).cast("date")
 
 

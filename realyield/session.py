@@ -87,6 +87,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
+    """How many tasks a stage should have to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

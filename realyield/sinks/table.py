@@ -48,6 +48,7 @@ class Table:
         return Versions(self.spark, self.path)
 
     def versions(self) -> list[str]:
+        """The completed writes, oldest first."""
         return list(takewhile(lambda version: label_of(version) != self.hidden_from, self._versions.complete()))
 
     def has_label(self, label: str) -> bool:

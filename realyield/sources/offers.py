@@ -24,6 +24,7 @@ INFLATION_LOOK_BACK_DAYS = 365
 
 
 def origin(delivery_id: str = "payload_id", record_index: str = "record_index", rule_order: str = "0L") -> Column:
+    """The ``origin`` of each row (see `realyield.schemas.ORIGIN`), from ``fetched_at`` and three SQL expressions."""
     return F.expr(
         f"struct(fetched_at, {delivery_id} AS delivery_id, {record_index} AS record_index, {rule_order} AS rule_order)"
     ).alias("origin")

@@ -147,6 +147,7 @@ def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) ->
 
 
 def valid_records(records: DataFrame, feed: str) -> DataFrame:
+    """The records of one feed that passed every check."""
     return records.where((F.col("feed") == feed) & F.isnotnull("record_index") & F.isnull("problem"))
 
 

@@ -23,6 +23,7 @@ LOOK_BACK_DAYS = 10
 
 
 def within_look_back(days: int = LOOK_BACK_DAYS) -> Column:
+    """Whether ``price_date`` is one of the `days` days that end with that of ``fetched_at``."""
     return F.datediff(F.to_date("fetched_at"), "price_date").between(0, days - 1)
 
 

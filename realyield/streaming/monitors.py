@@ -41,6 +41,7 @@ class Monitor:
         return Table(warehouse.spark, f"{warehouse.path}/{self.name}", self.schema, self.date_column)
 
     def update(self, warehouse: Warehouse, payloads: DataFrame) -> None:
+        """Take in one batch of responses. Doing so again changes nothing."""
         days = FetchDays.of(payloads)
         if days.first is None:
             return
@@ -51,6 +52,7 @@ class Monitor:
         table.write(earlier_in_month.unionByName(self.summarize(ledger.read(days.first))))
 
     def start(self, landing: Landing, warehouse: Warehouse) -> StreamingQuery:
+        """Keep the figures current as responses land."""
         return landing.start(lambda payloads: self.update(warehouse, payloads), warehouse.checkpoint(self.name))
 
 
