@@ -51,6 +51,7 @@ def _keys(rows: DataFrame, feed: str, name: str, day: str, *more: str) -> DataFr
 
 def _offered_keys(payloads: DataFrame, wallet_rules: DataFrame) -> DataFrame:
     """The ``count`` of offers for each key and ``fetch_date``. Offers that cannot conflict have no ``name``."""
+    # Offers are counted, so copies go first. Sorted by feed, the rest can be read one feed at a time.
     responses = materialize(payloads.distinct().sortWithinPartitions("feed"), "responses")
 
     def records(feed: str) -> DataFrame:
@@ -163,15 +164,32 @@ def price_revisions(arrivals: DataFrame, fund_nav: DataFrame) -> DataFrame:
     )
 
 
+def _run_edges(days: DataFrame) -> DataFrame:
+    """Of each ``fund``'s calendar ``position``s, those that begin or end (``ends_run``) a run of consecutive ones.
+
+    Positions are packed 64 to a word before the shuffle, and runs are cut at the edges of words.
+    """
+    words = days.groupBy("fund", F.expr("position div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, position % 64)) AS bits")
+    )
+    edges = words.selectExpr(
+        "*",
+        "bits & ~shiftleft(bits, 1) AS firsts",
+        "bits & ~shiftrightunsigned(bits, 1) AS lasts",
+        "explode(sequence(0, 63)) AS bit",
+    ).where("getbit(firsts | lasts, bit) = 1")
+    return edges.selectExpr("fund", "int(word * 64 + bit) AS position", "getbit(lasts, bit) = 1 AS ends_run")
+
+
 def price_gaps(fund_nav: DataFrame) -> DataFrame:
     """The runs of trading days on which a fund has no price. A trading day is one on which any fund has."""
     priced = fund_nav.where(has_price())
     calendar = Calendar.observed(priced, "price_date")
     position, resumes = F.col("position"), F.col("resumes")
     return (
-        priced.select("fund", calendar.position("price_date").alias("position"))
+        _run_edges(priced.select("fund", calendar.position("price_date").alias("position")))
         .withColumn("resumes", F.lead(position, 1, len(calendar)).over(Window.partitionBy("fund").orderBy(position)))
-        .where(resumes > position + 1)
+        .where(F.col("ends_run") & (resumes > position + 1))
         .select(
             "fund",
             calendar.date_at(position + 1).alias("gap_start"),
