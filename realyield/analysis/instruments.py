@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from realyield.operators.joins import join_by_date
 from realyield.operators.panel import SERIES
-from realyield.operators.series import exact_mean
 
 FUND = "fund"
 FX = "fx"
@@ -49,11 +48,6 @@ def inflation_series(index: DataFrame, level: Column | str = "level") -> DataFra
     return _series(index, INFLATION, F.lit(INFLATION_NAME), "index_date", level)
 
 
-def daily_levels(prices: DataFrame) -> DataFrame:
-    """The mean decimal ``level`` per series and day. A wallet with very many funds shrinks before the shuffle."""
-    return prices.groupBy(*SERIES, "panel_date").agg(exact_mean("level").alias("level"))
-
-
 def with_benchmarks(returns: DataFrame, fx_type: str) -> DataFrame:
     """Put the same date's ``inflation_pct`` and ``blue_pct`` (the return of `fx_type`) beside each ``return_pct``."""
     return_pct, inflation, dollar = F.col("return_pct"), is_inflation(), is_dollar(fx_type)

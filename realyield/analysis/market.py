@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from realyield.analysis.instruments import (
     ASSET_KINDS,
     FUND,
     INFLATION,
-    daily_levels,
     dollar_series,
     inflation_series,
     is_dollar,
@@ -26,6 +24,7 @@ from realyield.functions.quotes import BLUE
 from realyield.functions.rates import change_pct
 from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.joins import join_by_date
+from realyield.operators.packing import pack_daily_means, pack_singly, unpack
 from realyield.operators.panel import SERIES, Panel
 from realyield.operators.series import in_order, pct_change
 
@@ -46,33 +45,39 @@ def asset_prices(fund_nav: DataFrame, fx_history: DataFrame) -> DataFrame:
     return wallet_series(wallet_prices(fund_nav), "nav").unionByName(_asks(fx_history))
 
 
-def asset_panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> Panel:
-    """All wallets and dollar types, on the dates that any of them has once all have started.
-
-    One young series shortens the whole panel, so filter the inputs first to study fewer instruments.
-    """
+def _assets(fund_nav: DataFrame, fx_history: DataFrame, metric: str) -> tuple[DataFrame, Calendar]:
+    """The packed levels of all wallets and dollar types, and their calendar."""
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
     if metric == BY_PRICE:
         sightings = asset_prices(fund_nav, fx_history)
-        observations = daily_levels(sightings)
+        packs = pack_daily_means(sightings)
     else:
         asks = _asks(fx_history)
         sightings = wallet_series(fund_nav.where(F.isnotnull("wallet")), "nav").unionByName(asks)
-        observations = wallet_series(rate_index(fund_nav), "level").unionByName(daily_levels(asks))
-    return Panel(observations, Calendar.shared(sightings, SERIES, "panel_date"))
+        packs = pack_singly(wallet_series(rate_index(fund_nav), "level")).unionByName(pack_daily_means(asks))
+    return packs, Calendar.shared(sightings, SERIES, "panel_date")
+
+
+def asset_panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> Panel:
+    """All wallets and dollar types, on the dates that any of them has once all have started.
+
+    One young series shortens the whole panel, so filter the inputs first to study fewer instruments.
+    """
+    packs, calendar = _assets(fund_nav, fx_history, metric)
+    return Panel(unpack(packs), calendar)
 
 
 def market_panel(fund_nav: DataFrame, fx_history: DataFrame, inflation: DataFrame, metric: str = BY_PRICE) -> Panel:
     """The `asset_panel` plus an inflation index over its dates."""
-    assets = asset_panel(fund_nav, fx_history, metric)
-    index = same_month_index(assets.calendar.span(inflation.sparkSession), "id", inflation)
-    return replace(assets, observations=assets.observations.unionByName(inflation_series(index)))
+    packs, calendar = _assets(fund_nav, fx_history, metric)
+    index = same_month_index(calendar.span(inflation.sparkSession), "id", inflation)
+    return Panel(unpack(packs, pack_singly(inflation_series(index))), calendar)
 
 
 def base100_race(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """What 100 put into each series `days` ago was worth on every date since."""
-    return panel.trailing(days).thinned().rebased().levels("base100")
+    return panel.trailing(days).rebased().levels("base100")
 
 
 def real_gap(race: DataFrame) -> DataFrame:
@@ -144,7 +149,6 @@ def monthly_real_returns(panel: Panel, fx_type: str = BLUE) -> DataFrame:
     closes = panel.calendar.month_closes()
     returns = (
         panel.on(closes)
-        .thinned()
         .levels()
         .withColumn("return_pct", pct_change("level", in_order(SERIES, "panel_date")))
         .where(F.col("panel_date") > date_literal(closes.first))
@@ -172,7 +176,7 @@ def series_catalog(fund_nav: DataFrame, fx_history: DataFrame) -> DataFrame:
     span = (F.min("panel_date").alias("first_date"), F.max("panel_date").alias("last_date"))
     latest = F.struct(F.max("first_date").alias("start"), F.max("last_date").alias("end"))
     return (
-        daily_levels(prices)
+        unpack(pack_daily_means(prices))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_dates"),

@@ -12,7 +12,6 @@ from realyield.analysis.instruments import (
     FUND,
     FX,
     INFLATION,
-    daily_levels,
     dollar_series,
     inflation_series,
     is_dollar,
@@ -27,6 +26,7 @@ from realyield.operators import distributions
 from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.correlation import correlation_matrices, pearson, unit_vectors
 from realyield.operators.joins import join_by_date, join_lookup
+from realyield.operators.packing import pack_daily_means, pack_singly, unpack
 from realyield.operators.panel import SERIES, Panel
 from realyield.operators.series import cumulative_product, forward_fill, in_order, pct_change, so_far
 
@@ -58,7 +58,7 @@ def calendar_panel(
 
     index = asof_index(history.span(inflation.sparkSession), "id", inflation).where(F.isnotnull("level"))
     daily_inflation = inflation_series(index, F.struct("level", "daily_pct")).select(*SERIES, "panel_date", "level.*")
-    return Panel(daily_levels(prices).unionByName(daily_inflation, allowMissingColumns=True), calendar)
+    return Panel(unpack(pack_daily_means(prices), pack_singly(daily_inflation)), calendar)
 
 
 def daily_returns(panel: Panel) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from realyield.analysis.instruments import wallet_series
 from realyield.functions.numbers import round_double
 from realyield.functions.rates import daily_factor_of_annual, effective_annual_pct
+from realyield.operators.packing import pack_daily_means, unpack
 from realyield.operators.series import exact_mean, in_order, so_far
 
 # A yield is stored with six decimals and twelve digits before the point.
@@ -72,16 +74,14 @@ def rate_index(fund_nav: DataFrame) -> DataFrame:
     The yield is treated as a nominal rate and earns only on days with a row, so this index is a second
     view of a wallet and does not track its price.
     """
-    daily = (
-        with_yields(fund_nav)
-        .where(F.isnotnull("wallet"))
-        .groupBy("wallet", "price_date")
-        .agg(F.avg(F.coalesce("annual_pct", F.lit(0.0))).alias("annual_pct"))
-    )
-    series = in_order(["wallet"], "price_date")
-    factor = F.when(F.row_number().over(series) == 1, 100.0).otherwise(daily_factor_of_annual(F.col("annual_pct")))
-    return daily.withColumn("factor", factor).select(
-        "wallet", "price_date", F.product("factor").over(so_far(series)).alias("level")
+    sold = with_yields(fund_nav).where(F.isnotnull("wallet"))
+    mean_yields = unpack(pack_daily_means(wallet_series(sold, F.coalesce("annual_pct", F.lit(0.0)))))
+    series = in_order(["instrument"], "panel_date")
+    factor = F.when(F.row_number().over(series) == 1, 100.0).otherwise(daily_factor_of_annual(F.col("level")))
+    return (
+        mean_yields.withColumn("factor", factor)
+        .select("instrument", "panel_date", F.product("factor").over(so_far(series)))
+        .toDF("wallet", "price_date", "level")
     )
 
 

@@ -45,17 +45,6 @@ class Panel:
         """The dates at most `days` before the whole panel's last one."""
         return self.on(self.calendar.trailing(days))
 
-    def thinned(self) -> Panel:
-        """Without the observations that no date uses. With a short calendar that spares sorting most of them."""
-        if self.filled:
-            return self
-        used = (
-            self.observations.repartition(*SERIES)
-            .groupBy(*SERIES, self.calendar.position("panel_date").alias("start"))
-            .agg(F.max("panel_date").alias("panel_date"), F.max_by("level", "panel_date").alias("level"))
-        )
-        return replace(self, observations=used.drop("start"))
-
     def rebased(self, base: float = 100.0) -> Panel:
         """Every series scaled to `base` on the first calendar date."""
         opening = F.when(F.col("panel_date") <= date_literal(self.calendar.first), F.col("level"))
@@ -72,8 +61,7 @@ class Panel:
         step = F.struct("panel_date", self.calendar.position("panel_date").alias("start"), "level")
         repeats = f"coalesce(get(steps, i + 1).start, {len(self.calendar)}) - step.start"
         levels = f"flatten(transform(steps, (step, i) -> array_repeat(step.level, {repeats}))) AS levels"
-        # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
-        series = by_series(self.observations.repartition(*SERIES), SERIES)
+        series = by_series(self.observations, SERIES)
         return series.agg(F.sort_array(F.collect_list(step)).alias("steps")).selectExpr(*SERIES, levels)
 
     def endpoints(self) -> DataFrame:

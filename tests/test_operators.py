@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from realyield.operators.calendar import Calendar
 from realyield.operators.components import connected_components
 from realyield.operators.correlation import correlation_matrices, unit_vectors
 from realyield.operators.neighbours import nearest_neighbours
+from realyield.operators.packing import pack_daily_means, unpack
 from realyield.operators.panel import Panel
 from realyield.operators.ranking import number_rows
 from realyield.operators.series import cumulative_product, in_order
@@ -52,6 +54,18 @@ def test_a_panel_gives_each_series_its_latest_value(spark, series, days):
     )
 
 
+def test_packed_daily_means_are_correctly_rounded_in_any_order(spark):
+    rng = random.Random(0)
+    offsets = [*range(0, 40, 3), -30_000]
+    keys = [(kind, name, nth_day(n)) for kind in ("fund", "fx") for name in "ab" for n in offsets]
+    millionths = {key: [rng.randrange(1, 10**12) for _ in range(rng.choice([1, 3, 500]))] for key in keys}
+    data = [(*key, Decimal(each) / 10**6) for key, values in millionths.items() for each in values]
+    rng.shuffle(data)
+    prices = spark.createDataFrame(data, "kind string, instrument string, panel_date date, level decimal(18,6)")
+    means = [(*key, sum(values) / (len(values) * 10**6)) for key, values in millionths.items()]
+    assert rows(unpack(pack_daily_means(prices))) == sorted(means)
+
+
 def test_calendar_selections():
     calendar = Calendar(tuple(map(day, ["2024-01-05", "2024-01-30", "2024-03-01", "2024-03-02"])))
     assert calendar.month_closes().dates == (day("2024-01-30"), day("2024-03-02"))
