@@ -31,8 +31,8 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, f"[{SPACE}]"), "")
+    """The runs of characters between ASCII white space. Splitting at one plain character is the fast case."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -18,7 +18,7 @@ CLASHING_NAMES = (
     "doc tokens count word rank place fingerprint kept spans start length piece shard bucket score ids item_id offset"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n ", "one", "two words", "Ünï çödé 😀 日本語   İß", "a\x00b \x0b\x0c\r\x1c c"]
+ODD_TEXTS = [None, "", " \t\n ", "one", "two words", "Ünï\u00a0çödé 😀 日本語 \u2003 İß", "a\x00b \x0b\x0c\r\x1c c"]
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:
