@@ -26,10 +26,15 @@ def _expose_library() -> None:
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+def _slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes)
 
 
+def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks with at most `block_bytes` of ``text``. A longer text is a block of its own."""
+    return (batch[rows] for batch in batches for rows in _slices(batch["text"], block_bytes))
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -50,12 +55,8 @@ def map_batches(
 def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """`function` applied to blocks of rows with about `block_bytes` of ``text``. A longer text is a block alone."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (function(batch[block]) for batch in batches for block in _blocks(batch["text"], block_bytes))
-
-    return map_batches(rows, apply, schema)
+    """`function` applied to each of the `blocks` of `rows`."""
+    return map_batches(rows, lambda batches: map(function, blocks(batches, block_bytes)), schema)
 
 
 def per_text(
@@ -65,6 +66,6 @@ def per_text(
     _expose_library()
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[block]) for block in _blocks(texts, block_bytes)])
+        return pa.concat_arrays([function(texts[block]) for block in _slices(texts, block_bytes)])
 
     return F.arrow_udf(apply, result_type)(text)

@@ -18,7 +18,8 @@ def folding_table(separators: bytes) -> bytes:
     return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
-def _hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of the bytes `data`, taken eight bytes at a time."""
     eights = lanes(data)
     hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _ODD_CONSTANT
     longer = np.flatnonzero(lengths > 8)
@@ -38,7 +39,7 @@ def hash_words(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray]
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[offsets] = False
     starts, lasts = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:])
-    return _hash_slices(data, starts, lasts + 1 - starts), np.diff(np.searchsorted(starts, offsets))
+    return hash_slices(data, starts, lasts + 1 - starts), np.diff(np.searchsorted(starts, offsets))
 
 
 def hash_sequences(columns: Iterable[np.ndarray], count: int) -> np.ndarray:
