@@ -1,24 +1,89 @@
-"""Ready-made corpus queries. Each takes a session and a folder of tables, and runs one operator on a whole table."""
+"""Ready-made corpus queries. Each takes a session and a folder of tables, and runs one operator on a whole table.
+
+They report bulky outputs as counts and checksums. Tokenizers are taken from the folder that ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realyield.llm import decontamination, simhash
+from realyield.llm import decontamination, packing, personal_data, quality, secret_scan, simhash, spans
+from realyield.llm.arrays import offsets_of, to_flat
+from realyield.llm.batches import Columns, map_batches
+from realyield.llm.token_files import TokenFiles
+from realyield.llm.tokenization import tokenizer_file
+from realyield.session import scratch_path
+
+OUTPUT_TOKENIZER, OUTPUT_END_ID = "word_bpe_49k.json", 2
+PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _span_report(found: DataFrame, rules: Sequence[spans.Rule]) -> DataFrame:
+    by_rule = F.filter("spans", lambda one: one["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(rule.kind) for rule in rules),
+        F.sha2(spans.describe(by_rule), 256).alias("base_sha256"),
+        spans.describe(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the smallest id among its near duplicates and theirs."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files, and read back each one's position, length and checksum."""
+
+    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            ids, lengths = to_flat(batch["ids"])
+            sums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets_of(lengths))]
+            yield {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": lengths, "ids_crc32": sums}
+
+    files = TokenFiles(spark, scratch_path(spark, "token-files"))
+    files.write(read_table(spark, data_dir, "documents"), tokenizer_file(OUTPUT_TOKENIZER), OUTPUT_END_ID)
+    return map_batches(files.documents(), checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and digest of the spans that the rules find, and all spans of personal data."""
+    return _span_report(personal_data.find_personal_data(read_table(spark, data_dir, "documents")), personal_data.RULES)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language's references, and whether it is kept."""
+    return quality.assess(read_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_pieces(packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID).drop("ids"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of a document and a benchmark item that it contains."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and digest of the spans that the rules find, and all spans of secrets."""
+    return _span_report(secret_scan.find_secrets(read_table(spark, data_dir, "documents")), secret_scan.RULES)
