@@ -19,6 +19,7 @@ from realyield.filesystem import TemporaryFolder
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -75,6 +76,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in a block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into shared scratch space.
 
