@@ -35,6 +35,10 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
     return (batch[rows] for batch in batches for rows in _slices(batch["text"], block_bytes))
 
 
+def by_name(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.column_names, batch.columns))
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -47,7 +51,8 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch([conform(columns[field.name], field.type) for field in layout], layout)
+            if result := pa.record_batch([conform(columns[field.name], field.type) for field in layout], layout):
+                yield result
 
     return rows.mapInArrow(apply, schema)
 

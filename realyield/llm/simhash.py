@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from realyield.llm import bk_tree
 from realyield.llm.arrays import chunks, from_flat, owners, to_flat
-from realyield.llm.batches import Columns, map_batches, per_text
+from realyield.llm.batches import Columns, by_name, map_batches, per_text
 from realyield.llm.columns import whole_text
 from realyield.operators.components import connected_components
 from realyield.operators.joins import join_lookup
@@ -101,7 +101,7 @@ def _shards(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
 def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         nodes, sizes = to_flat(batch["nodes"])
-        yield {**dict(zip(batch.column_names, batch.columns)), "parents": from_flat(bk_tree.build(nodes, sizes), sizes)}
+        yield {**by_name(batch), "parents": from_flat(bk_tree.build(nodes, sizes), sizes)}
 
 
 def links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
