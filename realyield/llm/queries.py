@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realyield.llm import decontamination, packing, personal_data, quality, secret_scan, simhash, spans
+from realyield.llm import decontamination, katz, packing, personal_data, quality, repeats, secret_scan, simhash, spans
 from realyield.llm.arrays import offsets_of, to_flat
 from realyield.llm.batches import Columns, map_batches
 from realyield.llm.token_files import TokenFiles
@@ -42,6 +42,17 @@ def _span_report(found: DataFrame, rules: Sequence[spans.Rule]) -> DataFrame:
     )
 
 
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and the digest of what is left of it."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the smallest id among its near duplicates and theirs."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -62,6 +73,17 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_batches(files.documents(), checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model and a unigram baseline, both learned from four fifths."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = katz.fit(docs.where(~held_out), scratch_path(spark, "language-model"))
+    scores = model.score(docs).toDF("scored_id", "score")
+    both = model.baseline(docs).join(scores, F.col("doc_id").eqNullSafe(F.col("scored_id")))
+    train_tokens = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
+    return both.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of the spans that the rules find, and all spans of personal data."""
     return _span_report(personal_data.find_personal_data(read_table(spark, data_dir, "documents")), personal_data.RULES)
