@@ -6,7 +6,7 @@ import re
 import uuid
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _open(context: SparkContext, path: str):
@@ -28,6 +28,25 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that nothing has yet."""
+    (file_system, old), (_, new) = (_open(spark.sparkContext, path) for path in (source, target))
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+class WrittenFolder:
+    """A Parquet folder that this run writes at a new `path`, and that only this run may therefore remove."""
+
+    def __init__(self, spark: SparkSession, writer: DataFrameWriter, path: str):
+        writer.mode("errorifexists").parquet(path)
+        self._context, self._path = spark.sparkContext, path
+
+    def remove(self, subfolder: str = "") -> None:
+        file_system, location = _open(self._context, f"{self._path}/{subfolder}")
+        file_system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder inside `parent`. It lasts until it is closed or the application ends."""
 

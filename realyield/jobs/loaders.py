@@ -19,72 +19,26 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realyield import schemas
-from realyield.analysis.yields import has_price, with_refreshed_yields, with_yields
 from realyield.functions.quotes import mid_price
+from realyield.jobs.prices import PRICE_KEY, write_prices
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators import merge
-from realyield.operators.calendar import date_literal
+from realyield.operators.merge import FirstWriteWins
 from realyield.session import materialize, scratch_scope
-from realyield.sinks.ledger import FetchDays
+from realyield.sinks.ledger import fetch_days
 from realyield.sinks.table import Table
 from realyield.sources import offers, responses
 from realyield.sources.records import parse_records, problems, require_valid
 
-PRICE_KEY = schemas.KEYS["fund_nav"]
 QUOTE_KEY = schemas.KEYS["fx_history"]
 RATE_KEY = schemas.KEYS["deposit_rates"]
 
 
-@dataclass(frozen=True)
-class FirstWriteWins:
-    """The write mode of prices and of the dollar history.
-
-    In a batch load a written row is final. A stream may read deliveries out of order, so its rows are
-    `provisional`: they keep their origin and give way to a row that was fetched earlier.
-    """
-
-    keys: Sequence[str]
-    provisional: bool = False
-
-    def changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The rows of `batch` that win their key."""
-        if self.provisional:
-            return merge.earlier_rows(stored, batch, self.keys)
-        return merge.absent_rows(stored, batch, self.keys)
-
-    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored rows with the `changes` made."""
-        if self.provisional:
-            return merge.upsert(stored, changes, self.keys)
-        return stored.unionByName(changes.drop("origin"), allowMissingColumns=True)
-
-
-def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label: str = "") -> None:
-    """Put `changes` into the price table and recompute every yield that they can affect.
-
-    A price decides its own yield and that of the fund's next price, so earlier months stay as they are.
-    They only lend each fund's last price.
-    """
-    # A provisional yield may stem from a price that has since been replaced, so it is never kept.
-    recompute = with_yields if mode.provisional else with_refreshed_yields
-    if not table.versions():
-        table.write(recompute(mode.merged(table.read(), changes)), label)
-        return
-    changes = materialize(changes, "changes")
-    since = min(table.months_of(changes), default=None)
-    if since:
-        earlier = table.read(until=since).where(has_price()).groupBy("fund")
-        last_earlier = earlier.agg(F.max("price_date").alias("price_date"), F.max_by("nav", "price_date").alias("nav"))
-        prices = mode.merged(table.read(since), changes).unionByName(last_earlier, allowMissingColumns=True)
-        table.write(recompute(prices).where(F.col("price_date") >= date_literal(since)), label)
-
-
 def look_back_start(first_day: date | None, days: int = responses.LOOK_BACK_DAYS) -> date | None:
     """The earliest price day that a poll on `first_day` can deliver."""
     return first_day and first_day - timedelta(days - 1)
@@ -124,11 +78,10 @@ def _write_fx_history(batch: Batch) -> None:
     mode = FirstWriteWins(QUOTE_KEY, batch.provisional)
     new_year = batch.first_day and batch.first_day.replace(month=1, day=1)
     changes = mode.changes(batch.table.read(since=new_year), offers.fx_history(batch.records))
-    if batch.table.versions() and not batch.provisional:
-        # Stored quotes have their mid already and are final, so no month has to be rewritten.
-        batch.table.append(changes.drop("origin"), batch.label)
+    if batch.table.versions():
+        batch.table.upsert(changes if batch.provisional else changes.drop("origin"), QUOTE_KEY, batch.label)
     else:
-        batch.table.apply(changes, lambda stored, new: _with_mid(mode.merged(stored, new)), batch.label)
+        batch.table.write(_with_mid(mode.merged(batch.table.read(), changes)), batch.label)
 
 
 def _write_fx_spot(batch: Batch) -> None:
@@ -143,7 +96,7 @@ def _write_inflation(batch: Batch) -> None:
 
 def _write_deposits(batch: Batch) -> None:
     changes = merge.later_rows(batch.table.read(since=batch.first_day), offers.deposit_rates(batch.records), RATE_KEY)
-    batch.table.apply(changes, partial(merge.upsert, keys=RATE_KEY), batch.label)
+    batch.table.upsert(changes, RATE_KEY, batch.label)
 
 
 @dataclass(frozen=True)
@@ -171,7 +124,7 @@ class Loader:
         records = records.where(F.col("feed") == self.feed)
         if strict:
             require_valid(records)
-        days = FetchDays.of(records)
+        days = fetch_days(records)
         warehouse.quarantine(self.feed).enter(problems(records), days)
         self.write(Batch(warehouse, warehouse.table(self.table_name), records, days.first, provisional, label))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -16,8 +16,8 @@ from realyield.operators.calendar import date_literal
 from realyield.operators.panel import SERIES, Panel
 from realyield.plans import comparison, goals, growth
 from realyield.session import materialize, run_together
-from realyield.sinks.versions import Versions
-from realyield.sources.tables import Tables
+from realyield.sinks.editions import Editions
+from realyield.sources.tables import Tables, market_tables
 
 # The column of each dashboard data set whose sum is reported as a check on what was written.
 CONTROL_COLUMNS = {
@@ -40,34 +40,17 @@ CONTROL_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class Publication:
-    """A folder with one subfolder per data set. Readers see the old content until the new is complete."""
-
-    spark: SparkSession
-    path: str
-
-    def _versions(self, name: str) -> Versions:
-        return Versions(self.spark, f"{self.path}/{name}")
-
-    def location(self, name: str) -> str:
-        """The Parquet folder that holds the current content of a data set."""
-        complete = self._versions(name).complete()
-        if not complete:
-            raise KeyError(f"{name} has not been published to {self.path}")
-        return f"{self.path}/{name}/{complete[-1]}"
+class Publication(Editions):
+    """A folder with one plain Parquet subfolder per data set, which each run replaces once its new one is complete."""
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
-
-    def obsolete_paths(self, name: str) -> list[str]:
-        """Earlier contents of a data set, which a retention job may remove once their readers are done."""
-        return [f"{self.path}/{name}/{version}" for version in self._versions(name).before_latest()]
+        return self.spark.read.parquet(f"{self.path}/{name}")
 
     def _publish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         rows = build()
-        self._versions(name).add(rows.write)
-        return self.spark.read.schema(rows.schema).parquet(self.location(name))
+        with self.draft() as draft:
+            rows.write.parquet(f"{draft}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
     def publish(self, datasets: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent data sets side by side, and return them as written."""
@@ -75,14 +58,6 @@ class Publication:
         return dict(zip(datasets, written))
 
 
-def _market_tables(tables: Tables, wallets: Sequence[str] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Wallets are chosen before series are lined up, so that one that is left out cannot shorten the panel."""
-    prices = tables["fund_nav"]
-    if wallets is not None:
-        prices = prices.where(F.col("wallet").isin(*wallets))
-    return prices, tables["fx_history"], tables["inflation"]
-
-
 def publish_dashboard(
     tables: Tables,
     path: str,
@@ -98,7 +73,7 @@ def publish_dashboard(
     """
     publication = Publication(tables.spark, path)
     plans, watchlists, fx_spot = tables["savings_plans"], tables["watchlists"], tables["fx_spot"]
-    panel = market.market_panel(*_market_tables(tables, wallets), metric)
+    panel = market.market_panel(*market_tables(tables, wallets), metric)
     written = publication.publish({"market_panel": panel.levels, "quote_board": partial(dollar.quote_board, fx_spot)})
 
     panel = Panel(written["market_panel"], panel.calendar, filled=True)
@@ -145,7 +120,7 @@ def publish_returns_report(
     """Write all tables of the study of daily returns, and return one summary row per asset, drawn from them."""
     publication = Publication(tables.spark, path)
     watchlists = tables["watchlists"]
-    panel = returns.calendar_panel(*_market_tables(tables, wallets), as_of, fx_type)
+    panel = returns.calendar_panel(*market_tables(tables, wallets), as_of, fx_type)
     panel = replace(panel, observations=materialize(panel.observations, "observations"))
     written = publication.publish(
         {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,28 @@ from pyspark.sql import functions as F
 from realyield import schemas
 from realyield.analysis.yields import with_refreshed_yields
 from realyield.functions.quotes import quote_measures
-from realyield.jobs.loaders import PRICE_KEY
+from realyield.jobs.prices import PRICE_KEY, append_without_yields
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators.calendar import date_literal
 from realyield.operators.merge import absent_rows, backfill
 from realyield.session import materialize
-from realyield.sinks.table import Table
+from realyield.sinks.editions import Editions
+from realyield.sinks.ledger import fetch_days
 from realyield.sources.arrivals import ARRIVALS, invalid_arrivals, valid_arrivals
 
 
 def append_new_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Add every valid arriving price that the table lacks, however late it is, and return the added rows."""
     table = warehouse.table("fund_nav")
-    warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals))
+    warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals), fetch_days(arrivals))
     first_price = arrivals.agg(F.min("price_date")).first()[0]
     added = materialize(absent_rows(table.read(since=first_price), valid_arrivals(arrivals), PRICE_KEY), "added-prices")
-    table.append(added.drop("origin"))
+    append_without_yields(table, added.drop("origin"))
     return added.select(F.col("origin.delivery_id").alias("arrival_id"), *schemas.INPUT["fund_nav"].names)
 
 
 def refresh_yields(warehouse: Warehouse) -> DataFrame:
-    """Recompute the yield of every stored price, as is due after `append_new_prices`."""
+    """Recompute the yield of every stored price. After `append_new_prices`, the next load does so too."""
     table = warehouse.table("fund_nav")
     table.write(with_refreshed_yields(table.read()))
     return table.read().drop("origin")
@@ -44,9 +46,24 @@ def backfill_quote_measures(warehouse: Warehouse) -> DataFrame:
     return table.read().drop("origin")
 
 
-def price_archive(spark: SparkSession, path: str) -> Table:
-    """Fund prices with one folder per month, in order of fund and date. Writing a month leaves the others alone."""
-    return Table(spark, path, schemas.ARCHIVED_PRICES, date_column="price_date", sort_by=PRICE_KEY)
+@dataclass(frozen=True)
+class PriceArchive:
+    """Fund prices in one plain Parquet folder ``month=<first day>`` per month, in order of fund and date."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, prices: DataFrame) -> None:
+        """Replace the months that occur in `prices`, and leave the others alone."""
+        months = prices.select(*schemas.ARCHIVED_PRICES.names, F.trunc("price_date", "month").alias("month"))
+        ordered = months.hint("rebalance", "month").sortWithinPartitions("month", *PRICE_KEY)
+        with Editions(self.spark, self.path).draft() as draft:
+            ordered.write.partitionBy("month").parquet(draft)
+
+    def read(self, month: date | None = None) -> DataFrame:
+        """All prices, or those of the `month` that starts on the given day."""
+        folder = f"{self.path}/month={month}" if month else self.path
+        return self.spark.read.schema(schemas.ARCHIVED_PRICES).parquet(folder).drop("month")
 
 
 def archive_prices(prices: DataFrame, path: str, months: Sequence[date] = ()) -> DataFrame:
@@ -54,7 +71,7 @@ def archive_prices(prices: DataFrame, path: str, months: Sequence[date] = ()) ->
 
     The result is the `monthly_control_totals` of the whole archive as read back.
     """
-    archive = price_archive(prices.sparkSession, path)
+    archive = PriceArchive(prices.sparkSession, path)
     if months:
         prices = prices.where(F.trunc("price_date", "month").isin(*map(date_literal, months)))
     archive.write(prices)

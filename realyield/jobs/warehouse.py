@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from realyield import schemas
 from realyield.sinks.ledger import Ledger
 from realyield.sinks.table import Table
-from realyield.sources.tables import Tables
+from realyield.sources.tables import Inputs
 
-# The tables that are kept by month, and the date that decides the month.
-MONTH_COLUMNS = {"fund_nav": "price_date", "fx_history": "quote_date", "deposit_rates": "rate_date"}
+# The tables that are kept by month and day, and the date that decides them.
+DATE_COLUMNS = {"fund_nav": "price_date", "fx_history": "quote_date", "deposit_rates": "rate_date"}
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,14 @@ class Warehouse:
 
     spark: SparkSession
     path: str
-    inputs: Tables | None = None
+    inputs: Inputs | None = None
+    _given: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def _inherited(self, name: str) -> DataFrame | None:
+        """Opened once, so that a stream does not list the given files again for every batch."""
+        if name not in self._given and self.inputs and name in self.inputs:
+            self._given[name] = self.inputs.with_derived(name)
+        return self._given.get(name)
 
     def table(self, name: str) -> Table:
         """One of the tables in `realyield.schemas.STORED`, for reading and writing."""
@@ -33,9 +40,9 @@ class Warehouse:
             self.spark,
             f"{self.path}/{name}",
             schemas.STORED[name],
-            date_column=MONTH_COLUMNS.get(name),
+            date_column=DATE_COLUMNS.get(name),
             sort_by=schemas.KEYS[name],
-            inherited=self.inputs[name] if self.inputs and name in self.inputs else None,
+            inherited=self._inherited(name),
         )
 
     def quarantine(self, feed: str) -> Ledger:

@@ -94,6 +94,11 @@ class Calendar:
     def as_array(self) -> Column:
         return _array_literal(self.dates, "date")
 
+    def contains(self, date_column: str) -> Column:
+        """A test that Spark can push down to a scan."""
+        listed = ", ".join(f"DATE'{day.isoformat()}'" for day in self.dates)
+        return F.expr(f"`{date_column}` IN ({listed})") if listed else F.lit(False)
+
     def date_at(self, position: Column) -> Column:
         """The date at a position counted from 0, or null beyond the end."""
         return F.get(self.as_array(), position)

@@ -7,6 +7,7 @@ settled by aggregation, so a key that is offered very often shrinks before the s
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,30 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.where(~keyed).unionByName(untouched).unionByName(changes, allowMissingColumns=True)
 
 
+@dataclass(frozen=True)
+class FirstWriteWins:
+    """The write mode of prices and of the dollar history.
+
+    In a batch load a written row is final. A stream may read deliveries out of order, so its rows are
+    `provisional`: they keep their origin and give way to a row that was fetched earlier.
+    """
+
+    keys: Sequence[str]
+    provisional: bool = False
+
+    def changes(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The rows of `batch` that win their key."""
+        if self.provisional:
+            return earlier_rows(stored, batch, self.keys)
+        return absent_rows(stored, batch, self.keys)
+
+    def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows with the `changes` made."""
+        if self.provisional:
+            return upsert(stored, changes, self.keys)
+        return stored.unionByName(changes.drop("origin"), allowMissingColumns=True)
+
+
 def upsert_audited(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let the last row of each key win, and maintain ``created_at`` and ``updated_at`` from fetch times.
 

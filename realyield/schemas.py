@@ -88,10 +88,15 @@ REQUIRED = {
 # settle a key the same way whatever order the rows are read in. Inherited rows have none.
 ORIGIN = struct(fetched_at=TIME, delivery_id=LONG, record_index=INT, rule_order=LONG)
 
+# The columns that jobs compute. A given table may have them already, and then its values are taken in.
+DERIVED = {
+    "fund_nav": {"gap_days": INT, "annual_pct": DOUBLE},
+    "fx_history": {"mid": QUOTE, "spread": SPREAD, "spread_pct": DOUBLE},
+    "fx_spot": {"mid": QUOTE},
+}
+
 STORED = {
-    "fund_nav": extend(INPUT["fund_nav"], gap_days=INT, annual_pct=DOUBLE, origin=ORIGIN),
-    "fx_history": extend(INPUT["fx_history"], mid=QUOTE, spread=SPREAD, spread_pct=DOUBLE, origin=ORIGIN),
-    "fx_spot": extend(INPUT["fx_spot"], mid=QUOTE, origin=ORIGIN),
+    **{name: extend(INPUT[name], **columns, origin=ORIGIN) for name, columns in DERIVED.items()},
     "inflation": extend(INPUT["inflation"], created_by_feed=BooleanType(), origin=ORIGIN),
     "deposit_rates": extend(INPUT["deposit_rates"], origin=ORIGIN),
 }

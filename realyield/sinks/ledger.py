@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from realyield.operators.calendar import date_literal
-from realyield.sinks.versions import Versions, label_of
+from realyield import schemas
+from realyield.operators.calendar import Calendar
+from realyield.sinks.table import Table
 
 
-class FetchDays(NamedTuple):
-    """The days between which a batch was fetched. Both are missing if that is unknown or the batch is empty."""
+def _with_fetch_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fetch_date", F.to_date("fetched_at"))
 
-    first: date | None = None
-    last: date | None = None
 
-    @classmethod
-    def of(cls, batch: DataFrame) -> FetchDays:
-        return cls(*batch.agg(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at"))).first())
+def fetch_days(batch: DataFrame) -> Calendar:
+    """The days on which the rows of a batch were fetched."""
+    return Calendar.observed(_with_fetch_date(batch), "fetch_date")
 
 
 @dataclass(frozen=True)
 class Ledger:
     """Rows that belong to deliveries, identified by ``delivery_id`` and timed by ``fetched_at``.
 
-    Each addition is labelled with its last day, so looking at recent deliveries never opens old files.
+    They are kept by day, so looking at recent deliveries never opens old files.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
 
+    @property
+    def table(self) -> Table:
+        return Table(self.spark, self.path, schemas.extend(self.schema, fetch_date=schemas.DATE), "fetch_date")
+
     def read(self, since: date | None = None) -> DataFrame:
         """All entries, or those fetched from `since` onward."""
-        versions = Versions(self.spark, self.path)
-        if since is None:
-            return versions.read(versions.complete(), self.schema)
-        recent = [name for name in versions.complete() if not label_of(name) or label_of(name) >= since.isoformat()]
-        return versions.read(recent, self.schema).where(F.to_date("fetched_at") >= date_literal(since))
-
-    def enter(self, rows: DataFrame, days: FetchDays | None = None) -> None:
-        """Add the rows of all deliveries that are not entered yet, so a replay or a copy adds nothing."""
-        first, last = days or FetchDays()
-        fresh = rows.distinct().join(self.read(first).select("delivery_id"), "delivery_id", "left_anti")
-        Versions(self.spark, self.path).add(fresh.select(*self.schema.names).write, last.isoformat() if last else "")
+        return self.table.read(since).drop("fetch_date")
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        return self.table.read_days(days).drop("fetch_date")
+
+    def enter(self, rows: DataFrame, days: Calendar) -> None:
+        """Add the rows, fetched on `days`, of all deliveries that are not entered yet. A replay writes nothing."""
+        entered = self.read_days(days.dates).select("delivery_id")
+        self.table.append(_with_fetch_date(rows.distinct().join(entered, "delivery_id", "left_anti")))

@@ -6,33 +6,66 @@ when Spark marks it complete. Readers keep the state they started with, and a fa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from realyield import filesystem
+from realyield.operators import merge
 from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.merge import conform
 from realyield.session import materialize
 from realyield.sinks.versions import Versions, label_of
 
-# A folder holds either all rows of a month, or rows that were added to those in earlier folders.
 MONTH = "month"
-ADDED = "added_to_month"
+DAY = "rows_of"
+ADDED = "_added"
+
+# A day that has this many folders is rewritten as one when it changes again.
+FOLDERS_PER_DAY = 6
+# What a write replaces outlasts this many further writes, for the sake of readers that are still at work.
+GRACE_WRITES = 3
+
+
+class Part(NamedTuple):
+    """A folder of a version: all rows of a month, all rows of a day, or rows that were added to a day."""
+
+    folder: str
+    version: str
+    kind: str
+    first_day: date
+
+    @classmethod
+    def at(cls, folder: str) -> Part:
+        version, name = folder.split("/")
+        kind, first_day = name.removesuffix(ADDED).split("=")
+        return cls(folder, version, ADDED if name.endswith(ADDED) else kind, date.fromisoformat(first_day))
+
+
+def _current(parts: list[Part], versions: Collection[str]) -> list[Part]:
+    """The parts of `versions` that no later one has replaced."""
+    current, replaced, versions = [], set(), set(versions)
+    for part in reversed(parts):
+        covering = {(MONTH, part.first_day.replace(day=1)), (part.kind if part.kind == MONTH else DAY, part.first_day)}
+        if part.version in versions and not covering & replaced:
+            current.append(part)
+            replaced.add((part.kind, part.first_day))
+    return current
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that each write replaces whole, or month by month if it has a `date_column`.
+    """A table that each write replaces whole, or by months and days if it has a `date_column`.
 
-    With a `date_column` a version holds one folder for each month that it rewrote or added to. Until its first
-    write the table consists of the `inherited` rows. Columns that older files lack read null, so adding a
-    column is a change to `schema` alone.
+    Until its first write the table consists of the `inherited` rows. Columns that older files lack read null,
+    so adding a column is a change to `schema` alone.
     """
 
     spark: SparkSession
@@ -58,83 +91,118 @@ class Table:
         """The table as it was before the first write with `label`."""
         return replace(self, hidden_from=label)
 
-    def _month_folders(self, versions: list[str]) -> list[str]:
-        complete = set(versions)
-        found = filesystem.find(self.spark, self.path, "v[0-9]*/*=*")
-        return [folder for folder in found if folder.split("/")[0] in complete]
+    def _all_parts(self) -> list[Part]:
+        return list(map(Part.at, filesystem.find(self.spark, self.path, "v[0-9]*/*=*")))
 
-    def _current_folders(self, versions: list[str], wanted: Callable[[date], bool]) -> list[str]:
-        """For each `wanted` month, its latest rewrite and what has been added since."""
-        months: dict[date, list[str]] = {}
-        for folder in self._month_folders(versions):
-            kind, first_day = folder.split("/")[1].split("=")
-            month = date.fromisoformat(first_day)
-            months[month] = [*months.get(month, []), folder] if kind == ADDED else [folder]
-        return [folder for month, folders in months.items() if wanted(month) for folder in folders]
+    def parts(self) -> list[Part]:
+        """The folders that hold the current rows."""
+        return _current(self._all_parts(), self.versions())
 
-    def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
-        """The current rows, or those dated from `since` and before `until`. Other months are not even listed."""
+    def _is_on(self, days: Collection[date]) -> Column:
+        return Calendar(tuple(sorted(days))).contains(self.date_column)
+
+    def _scan(self, wanted: Callable[[Part], bool]) -> DataFrame:
         versions = self.versions()
         if not versions and self.inherited is not None:
-            rows = conform(self.inherited, self.schema)
-        elif self.date_column is None:
-            rows = self._versions.read(versions[-1:], self.schema)
-        else:
-            first, stop = (since or date.min).replace(day=1), until or date.max
-            folders = self._current_folders(versions, lambda month: first <= month < stop)
-            rows = self._versions.read(folders, self.schema)
+            return conform(self.inherited, self.schema)
+        if self.date_column is None:
+            return self._versions.read(versions[-1:], self.schema)
+        parts = list(filter(wanted, _current(self._all_parts(), versions)))
+        months = self._versions.read([part.folder for part in parts if part.kind == MONTH], self.schema)
+        if rewritten := [part.first_day for part in parts if part.kind == DAY]:
+            months = months.where(~self._is_on(rewritten))
+        days = [part.folder for part in parts if part.kind != MONTH]
+        return months.union(self._versions.read(days, self.schema)) if days else months
+
+    def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """The current rows, or those dated from `since` and before `until`. Other folders are not opened."""
+        first, stop = since or date.min, until or date.max
+        rows = self._scan(lambda part: (first.replace(day=1) if part.kind == MONTH else first) <= part.first_day < stop)
         if since:
             rows = rows.where(F.col(self.date_column) >= date_literal(since))
         if until:
             rows = rows.where(F.col(self.date_column) < date_literal(until))
         return rows
 
-    def _write_months(self, rows: DataFrame, kind: str, label: str) -> None:
-        month = F.coalesce(F.trunc(self.date_column, "month"), F.raise_error(f"{self.date_column} must not be null"))
-        # A rebalance splits large months over many tasks and keeps small ones in one file.
-        months = conform(rows, self.schema).withColumn(kind, month).hint("rebalance", kind)
-        self._versions.add(months.sortWithinPartitions(kind, *self.sort_by).write.partitionBy(kind), label)
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The current rows of some days. Other folders are not opened."""
+        months = {day.replace(day=1) for day in days}
+        rows = self._scan(lambda part: part.first_day in (months if part.kind == MONTH else days))
+        return rows.where(self._is_on(days))
+
+    def days_of(self, rows: DataFrame) -> tuple[date, ...]:
+        return Calendar.observed(rows, self.date_column).dates
+
+    def _write_parts(self, rows: DataFrame, kind: str, name: Column, label: str) -> None:
+        named = conform(rows, self.schema).withColumn(
+            kind, F.coalesce(name, F.raise_error(f"{self.date_column} must not be null"))
+        )
+        # A rebalance splits large parts over many tasks and keeps small ones in one file.
+        ordered = named.hint("rebalance", kind).sortWithinPartitions(kind, *self.sort_by)
+        self._versions.add(ordered.write.partitionBy(kind), label)
+        self._tidy()
 
     def write(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table by `rows`, or only the months that occur in them."""
         if self.date_column is None:
             self._versions.add(conform(rows, self.schema).write, label)
+            self._tidy()
         else:
-            self._write_months(rows, MONTH, label)
+            self._write_parts(rows, MONTH, F.trunc(self.date_column, "month"), label)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in `rows`, in a table that inherits nothing."""
+        self._write_parts(rows, DAY, F.col(self.date_column), "")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows` to their months without reading or rewriting the stored ones, once those have been taken in."""
-        if not self.versions():
-            self.write(self.read().union(conform(rows, self.schema)), label)
-            return
-        rows = materialize(rows, "additions")
-        if not rows.isEmpty():
-            self._write_months(rows, ADDED, label)
-
-    def months_of(self, rows: DataFrame) -> tuple[date, ...]:
-        """The first day of each month that `rows` fall in."""
-        return Calendar.observed(rows.select(F.trunc(self.date_column, "month").alias(MONTH)), MONTH).dates
-
-    def apply(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the months that `changes` touch by the `merge` of their stored rows and the changes.
-
-        Only the first write takes in all rows, because the inherited ones are not in month folders yet.
+        """Add `rows` and leave the stored ones as they are."""
+        self.upsert(rows, (), label)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], label: str = "") -> None:
+        """Add `changes` in place of the stored rows with the same `keys`, which include the date.
+
+        Only a day on which a stored row gives way is rewritten; to other days the changes are added. The first
+        write takes in all rows, because the inherited ones are not in the table's folders yet.
         """
-        versions = self.versions()
-        if not versions:
-            self.write(merge(self.read(), changes), label)
-            return
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge.upsert(stored, changes, keys) if keys else stored.union(changes)
+
+        changes, is_new = conform(changes, self.schema), not self.versions()
+        if is_new and self.inherited is not None:
+            return self.write(merged(self.read()), label)
         changes = materialize(changes, "changes")
-        touched = self.months_of(changes)
-        if touched:
-            folders = self._current_folders(versions, lambda month: month in touched)
-            self.write(merge(self._versions.read(folders, self.schema), changes), label)
+        if changes.isEmpty():
+            return None
+        if is_new:
+            return self.write(changes, label)
+
+        days, folders = self.days_of(changes), Counter(part.first_day for part in self.parts() if part.kind != MONTH)
+        rewritten = {day for day in days if folders[day] >= FOLDERS_PER_DAY}
+        if keys:
+            rewritten.update(self.days_of(self.read_days(days).join(changes, list(keys), "left_semi")))
+        name = F.concat(self.date_column, F.when(self._is_on(rewritten), "").otherwise(ADDED))
+        return self._write_parts(merged(self.read_days(rewritten)) if rewritten else changes, DAY, name, label)
+
+    def _unused_folders(self, states: list[list[str]]) -> list[str]:
+        """The folders that none of the `states`, lists of versions, reads. A labelled version stays as a mark."""
+        older, marks = self._versions.before_latest(), set(filter(label_of, states[-1]))
+        if self.date_column is None:
+            return sorted(set(older).difference(marks, (state[-1] for state in states if state)))
+        parts = self._all_parts()
+        used = {part for state in states for part in _current(parts, state)}
+        kept = marks | {part.version for part in used}
+        replaced = [part.folder for part in parts if part.version in kept and part not in used]
+        return sorted([version for version in older if version not in kept] + replaced)
+
+    def _tidy(self) -> None:
+        """Remove what this run wrote and has since replaced, so that a stream does not pile up folders."""
+        versions, own = self._versions.complete(), self._versions.own()
+        if len(own) > GRACE_WRITES + 1:
+            recent = range(len(versions) - GRACE_WRITES, len(versions) + 1)
+            labelled = [end for end, version in enumerate(versions) if label_of(version) and version > min(own)]
+            self._versions.retire(self._unused_folders([versions[:end] for end in (*labelled, *recent)]))
 
     def obsolete_paths(self) -> list[str]:
         """Replaced and abandoned folders, which a retention job may remove once their readers are done."""
-        older, versions = self._versions.before_latest(), self._versions.complete()
-        if self.date_column is not None:
-            current = set(self._current_folders(versions, lambda month: True))
-            replaced = [folder for folder in self._month_folders(versions) if folder not in current]
-            older = [name for name in older if name not in versions] + replaced
-        return sorted(f"{self.path}/{folder}" for folder in older)
+        return [f"{self.path}/{folder}" for folder in self._unused_folders([self._versions.complete()])]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,7 @@ from realyield.operators.merge import conform
 logger = logging.getLogger(__name__)
 
 _DIGITS = 10
+_written: dict[tuple[str, str], dict[str, filesystem.WrittenFolder]] = {}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,14 +46,27 @@ class Versions:
         latest = max(self.complete(), default="")
         return [name for name in self.started() if name < latest]
 
-    def add(self, writer: DataFrameWriter, label: str = "") -> None:
-        """Write the next version. The number of an abandoned one is not used again."""
+    def add(self, writer: DataFrameWriter, label: str = "") -> str:
+        """Write the next version and return its name. The number of an abandoned one is not used again."""
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
         number = 1 + max((int(name[1:].partition("_")[0]) for name in self.started()), default=0)
         name = f"v{number:0{_DIGITS}d}" + (f"_{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        self.own()[name] = filesystem.WrittenFolder(self.spark, marking, f"{self.path}/{name}")
         logger.info("Wrote %s/%s", self.path, name)
+        return name
+
+    def own(self) -> dict[str, filesystem.WrittenFolder]:
+        """The versions that this Spark application wrote and still has."""
+        return _written.setdefault((self.spark.sparkContext.applicationId, self.path), {})
+
+    def retire(self, folders: Iterable[str]) -> None:
+        """Remove those of the versions, or folders of versions, that are `own`. Those of other runs stay."""
+        own = self.own()
+        for version, _, subfolder in (folder.partition("/") for folder in folders):
+            if version in own:
+                (own[version] if subfolder else own.pop(version)).remove(subfolder)
 
     def read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from realyield import filesystem, schemas
@@ -21,6 +23,32 @@ class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
+class Inputs(Tables, Protocol):
+    """Tables that a warehouse can start from."""
+
+    def with_derived(self, name: str) -> DataFrame:
+        """A table together with those of its `realyield.schemas.DERIVED` columns that it has."""
+
+
+def market_tables(tables: Tables, wallets: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prices of all or some `wallets`, the dollar history and inflation.
+
+    Wallets are chosen before series are lined up, so that one that is left out cannot shorten a panel.
+    """
+    prices = tables["fund_nav"]
+    if wallets is not None:
+        prices = prices.where(F.col("wallet").isin(*wallets))
+    return prices, tables["fx_history"], tables["inflation"]
+
+
+def typed_columns(rows: DataFrame, name: str) -> DataFrame:
+    """The input columns of the table `name`, and the derived ones that `rows` has, in their declared types."""
+    present = {column.lower() for column in rows.columns}
+    derived = {column: kind for column, kind in schemas.DERIVED.get(name, {}).items() if column in present}
+    schema = schemas.extend(schemas.INPUT[name], **derived)
+    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))
+
+
 @dataclass(frozen=True)
 class TableFolder:
     """A folder with one ``<table>.parquet`` file or directory per table, read with declared schemas."""
@@ -39,3 +67,11 @@ class TableFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name, schemas.INPUT[name])
+
+    def with_derived(self, name: str) -> DataFrame:
+        """Only the files can tell which derived columns there are, and in what types."""
+        if name not in schemas.DERIVED or not self[name].inputFiles():
+            return self[name]
+        found = self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).schema
+        derived = {column.name: column.dataType for column in found if column.name.lower() in schemas.DERIVED[name]}
+        return typed_columns(self.read(name, schemas.extend(schemas.INPUT[name], **derived)), name)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from realyield import schemas
-from realyield.jobs.loaders import PRICE_KEY, FirstWriteWins, Loader, look_back_start, write_prices
+from realyield.jobs.loaders import Loader, look_back_start
+from realyield.jobs.prices import PRICE_KEY, write_prices
 from realyield.jobs.warehouse import Warehouse
-from realyield.sinks.ledger import FetchDays
+from realyield.operators.merge import FirstWriteWins
+from realyield.sinks.ledger import fetch_days
 from realyield.sinks.table import Table
 from realyield.sources.arrivals import invalid_arrivals, valid_arrivals
 from realyield.sources.responses import LOOK_BACK_DAYS
@@ -36,7 +38,7 @@ def _stream_arrivals(
     """Each stream has a quarantine of its own `name`, so that several can run at the same time."""
 
     def apply_batch(arrivals: DataFrame) -> None:
-        fetched = FetchDays.of(arrivals)
+        fetched = fetch_days(arrivals)
         warehouse.quarantine(name).enter(invalid_arrivals(arrivals, days), fetched)
         stored = table.read(since=look_back_start(fetched.first, days))
         write(_EARLIEST_PRICE.changes(stored, valid_arrivals(arrivals, days)))
@@ -56,7 +58,7 @@ def stream_first_deliveries(landing: Landing, warehouse: Warehouse, days: int =
     A watermark would keep whichever repeat is read first, so keys are settled against the table instead.
     """
     table = first_deliveries(warehouse)
-    write = partial(table.apply, merge=_EARLIEST_PRICE.merged)
+    write = partial(table.upsert, keys=PRICE_KEY)
     return _stream_arrivals(landing, warehouse, "first_deliveries", table, write, days)
 
 

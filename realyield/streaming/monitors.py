@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators.merge import keep_last
 from realyield.schemas import DATE, INT, LONG, QUOTE, TEXT, TIME, struct
-from realyield.sinks.ledger import FetchDays, Ledger
+from realyield.sinks.ledger import Ledger, fetch_days
 from realyield.sinks.table import Table
 from realyield.sources import offers
 from realyield.sources.records import parse_records
@@ -42,14 +42,12 @@ class Monitor:
 
     def update(self, warehouse: Warehouse, payloads: DataFrame) -> None:
         """Take in one batch of responses. Doing so again changes nothing."""
-        days = FetchDays.of(payloads)
-        if days.first is None:
+        days = fetch_days(payloads)
+        if not days:
             return
         ledger = Ledger(warehouse.spark, f"{warehouse.path}/ledgers/{self.name}", self.facts_schema)
         ledger.enter(self.facts(payloads), days)
-        table = self.table(warehouse)
-        earlier_in_month = table.read(since=days.first.replace(day=1), until=days.first)
-        table.write(earlier_in_month.unionByName(self.summarize(ledger.read(days.first))))
+        self.table(warehouse).replace_days(self.summarize(ledger.read_days(days.dates)))
 
     def start(self, landing: Landing, warehouse: Warehouse) -> StreamingQuery:
         """Keep the figures current as responses land."""

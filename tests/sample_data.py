@@ -68,6 +68,8 @@ def write(folder: Path, tables: dict[str, list[tuple]], n_files: int = 1) -> Non
     """Write all input tables, empty where `tables` has no rows for them, with rows dealt to `n_files` files."""
     for name, schema in schemas.INPUT.items():
         records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        if name == "fund_nav":
+            records, schema = [{**row, "price_id": n} for n, row in enumerate(records)], schemas.ARCHIVED_PRICES
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True)
         for part in range(n_files):

@@ -49,8 +49,11 @@ def test_publishing_the_dashboard_again_replaces_every_data_set(spark, datasets,
     main(command)
     main([*command, "--metric", "rate", "--days", "7", "--fx-type", "Casa quieta"])
     published = Publication(spark, str(tmp_path))
-    assert {folder.name for folder in tmp_path.iterdir()} == set(CONTROL_COLUMNS)
-    assert published.obsolete_paths("real_gap") == [str(tmp_path / "real_gap" / "v0000000001")]
+    assert {folder.name for folder in tmp_path.glob("[!_]*")} == set(CONTROL_COLUMNS)
+    (first_edition,) = published.earlier("real_gap")
+    assert_matches_definition(spark.read.parquet(first_edition), datasets("awkward"), "real_gap")
+    everything_in_the_folder = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "quote_board"))
+    assert_matches_definition(everything_in_the_folder, datasets("awkward"), "quote_board")
     assert_matches_definition(published["market_panel"], datasets("awkward"), "market_panel_by_rate")
     assert rows(published["period_kpis"], "start_date", "fx_pct") == [(day("2024-12-14"), 0)]
 
@@ -79,7 +82,7 @@ def test_a_stream_fills_the_warehouse(spark, datasets, tmp_path, file_format):
 def test_the_archive_is_filled_month_by_month(spark, datasets, tmp_path):
     for months in (["2024-08", "2024-10"], ["2024-10"]):
         main(["archive", "--data", datasets("sf0.001"), "--output", str(tmp_path), "--months", *months])
-    totals = upkeep.monthly_control_totals(upkeep.price_archive(spark, str(tmp_path)).read())
+    totals = upkeep.monthly_control_totals(upkeep.PriceArchive(spark, str(tmp_path)).read())
     expected = by_definition(datasets("sf0.001"), "archive_prices_by_month").fetchall()
     assert rows(totals) == sorted(row for row in expected if row[0] in (day("2024-08-01"), day("2024-10-01")))
 

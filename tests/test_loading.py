@@ -145,10 +145,13 @@ def test_a_backfill_keeps_the_stored_value_where_it_has_no_result(spark, blank):
 
 def test_the_archive_is_an_exact_copy_in_sorted_files_of_one_month(spark, tmp_path, datasets):
     prices = TableFolder(spark, datasets("sf0.001")).read("fund_nav", schemas.ARCHIVED_PRICES)
-    archive = upkeep.price_archive(spark, str(tmp_path))
+    archive = upkeep.PriceArchive(spark, str(tmp_path))
     archive.write(prices.repartition(5))
-    assert rows(archive.read()) == rows(prices)
-    for path in tmp_path.glob("*/month=*/*.parquet"):
+    march = prices.where("trunc(price_date, 'month') = '2024-03-01'")
+    archive.write(march)
+    assert rows(archive.read()) == rows(spark.read.parquet(str(tmp_path)).drop("month")) == rows(prices)
+    assert rows(archive.read(day("2024-03-01"))) == rows(march) != []
+    for path in tmp_path.glob("month=*/*.parquet"):
         keys = [(row["fund"], row["price_date"]) for row in pq.ParquetFile(path).read().to_pylist()]
         assert keys == sorted(keys)
         assert {f"month={dated:%Y-%m}-01" for _, dated in keys} == {path.parent.name}

@@ -4,7 +4,6 @@ import uuid
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.jobs.warehouse import Warehouse
-from realyield.operators.merge import upsert
 from realyield.sinks.database import QuoteTable
-from realyield.sinks.ledger import FetchDays, Ledger
-from realyield.sinks.table import Table
+from realyield.sinks.ledger import Ledger, fetch_days
+from realyield.sinks.table import DAY, FOLDERS_PER_DAY, GRACE_WRITES, Table
 from realyield.sources.database import Database, DatabaseTables
 from tests.support import day, rows
 
@@ -74,15 +72,40 @@ def test_a_write_that_died_before_its_mark_is_skipped_and_reported_as_obsolete(m
     assert obsolete == ["v0000000001/month=2024-02-01", "v0000000002"]
 
 
-def test_changes_rewrite_only_the_months_they_touch(monthly, frame):
-    merge = partial(upsert, keys=["day"])
-    monthly.apply(frame(), merge)
-    assert len(monthly.versions()) == 1
-    february_files = files(monthly, since=FEBRUARY)
-    monthly.apply(frame((day("2024-01-20"), 7), (MARCH, 3)), merge, label="second")
-    assert rows(monthly.read()) == [(day("2024-01-20"), 7), (JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)]
-    assert february_files < files(monthly)
-    assert rows(monthly.before("second").read()) == [(JANUARY, 1), (FEBRUARY, 2)]
+def test_changes_rewrite_only_the_days_on_which_a_stored_row_gives_way(spark, monthly, frame):
+    monthly.write(frame((day("2024-01-20"), 5), (day("2024-01-21"), 6), (JANUARY, 1), (JANUARY, 4)))
+    stored, keys = rows(monthly.read()), ["day", "value"]
+    monthly.upsert(frame(), keys)
+    assert len(monthly.versions()) == 2
+
+    stored_files, new = files(monthly), [(day("2024-01-20"), 7), (MARCH, 3)]
+    monthly.upsert(frame((JANUARY, 1), *new), keys, label="second")
+    assert rows(monthly.read()) == sorted(stored + new)
+    assert rows(spark.read.parquet(*files(monthly) - stored_files)) == sorted([(JANUARY, 1), (JANUARY, 4), *new])
+    assert rows(monthly.read_days([JANUARY, MARCH])) == [(JANUARY, 1), (JANUARY, 4), (MARCH, 3)]
+    assert rows(monthly.before("second").read()) == stored
+
+
+def test_many_small_writes_leave_a_bounded_number_of_folders_and_those_of_other_runs_alone(spark, tmp_path, frame):
+    frame((JANUARY, 0)).write.parquet(f"{tmp_path}/v0000000001/{DAY}={JANUARY}")
+    (tmp_path / "v0000000001" / "_SUCCESS").touch()
+    table = Table(spark, str(tmp_path), SCHEMA, date_column="day")
+    for value in range(1, 25):
+        earlier_reader = table.read()
+        table.append(frame((JANUARY, value)))
+        assert earlier_reader.count() == value
+        assert len(list(tmp_path.iterdir())) <= 1 + FOLDERS_PER_DAY + GRACE_WRITES
+    assert rows(table.read()) == [(JANUARY, value) for value in range(25)]
+    assert f"{tmp_path}/v0000000001" in table.obsolete_paths()
+
+
+def test_a_table_that_is_replaced_whole_keeps_recent_versions_and_the_one_before_a_label(spark, tmp_path, frame):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for value in range(12):
+        table.write(frame((JANUARY, value)), "run" if value == 3 else "")
+    assert len(table.versions()) == 3 + GRACE_WRITES and table.has_label("run")
+    assert rows(table.before("run").read()) == [(JANUARY, 2)]
+    assert rows(table.read()) == [(JANUARY, 11)]
 
 
 def test_appended_rows_count_until_their_month_is_rewritten(monthly, frame):
@@ -109,11 +132,12 @@ def test_a_ledger_enters_each_delivery_once(spark, tmp_path):
     schema = schemas.struct(delivery_id=schemas.LONG, fetched_at=schemas.TIME, n=schemas.INT)
     ledger = Ledger(spark, str(tmp_path), schema)
     first, second = [(1, datetime(2024, 1, 31), n) for n in (1, 2)], [(2, datetime(2024, 2, 1), 1)]
-    for data in (first + first, first + second, second):
+    for data in (first + first, first + second, second, []):
         batch = spark.createDataFrame(data, schema)
-        ledger.enter(batch, FetchDays.of(batch))
+        ledger.enter(batch, fetch_days(batch))
     assert rows(ledger.read()) == first + second
     assert rows(ledger.read(since=day("2024-02-01"))) == second
+    assert len(ledger.table.versions()) == 2
 
 
 QUOTES = [
