@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.joins import join_by_date
 from realyield.operators.packing import pack_daily_means, pack_singly, unpack
 from realyield.operators.panel import SERIES, Panel
-from realyield.operators.series import in_order, pct_change
+from realyield.operators.series import from_last_before, in_order, pct_change
+from realyield.session import materialize
 
 # A wallet is measured by its funds' price, or by their compounded yield.
 BY_PRICE = "nav"
@@ -45,18 +47,37 @@ def asset_prices(fund_nav: DataFrame, fx_history: DataFrame) -> DataFrame:
     return wallet_series(wallet_prices(fund_nav), "nav").unionByName(_asks(fx_history))
 
 
-def _assets(fund_nav: DataFrame, fx_history: DataFrame, metric: str) -> tuple[DataFrame, Calendar]:
-    """The packed levels of all wallets and dollar types, and their calendar."""
+def _packs(fund_nav: DataFrame, fx_history: DataFrame, metric: str, since: date | None = None) -> DataFrame:
+    """The packed levels of all wallets and dollar types, or just enough to know them from the day `since`.
+
+    Of the older rows each fund then lends its last. A wallet's latest day among those is complete.
+    """
+    prices, quotes = wallet_prices(fund_nav), fx_history.where(F.col("ask") > 0)
+    if since:
+        prices = from_last_before(prices, ["fund", "wallet"], "price_date", since)
+        quotes = from_last_before(quotes, ["fx_type"], "quote_date", since)
+    if metric == BY_PRICE:
+        return pack_daily_means(asset_prices(prices, quotes))
+    return pack_singly(wallet_series(rate_index(fund_nav), "level")).unionByName(pack_daily_means(_asks(quotes)))
+
+
+def asset_levels(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> DataFrame:
+    """The level of each wallet and dollar type on each day on which it was observed, not lined up with any other."""
+    return unpack(_packs(fund_nav, fx_history, metric))
+
+
+def _calendar(fund_nav: DataFrame, fx_history: DataFrame, metric: str) -> Calendar:
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-    if metric == BY_PRICE:
-        sightings = asset_prices(fund_nav, fx_history)
-        packs = pack_daily_means(sightings)
-    else:
-        asks = _asks(fx_history)
-        sightings = wallet_series(fund_nav.where(F.isnotnull("wallet")), "nav").unionByName(asks)
-        packs = pack_singly(wallet_series(rate_index(fund_nav), "level")).unionByName(pack_daily_means(asks))
-    return packs, Calendar.shared(sightings, SERIES, "panel_date")
+    counted = wallet_prices(fund_nav) if metric == BY_PRICE else fund_nav.where(F.isnotnull("wallet"))
+    return Calendar.shared(wallet_series(counted, "nav").unionByName(_asks(fx_history)), SERIES, "panel_date")
+
+
+def _panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str, calendar: Calendar, *more: DataFrame) -> Panel:
+    def since(day: date | None) -> DataFrame:
+        return unpack(_packs(fund_nav, fx_history, metric, day), *more)
+
+    return Panel(since(None), calendar, since=since)
 
 
 def asset_panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> Panel:
@@ -64,15 +85,14 @@ def asset_panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRI
 
     One young series shortens the whole panel, so filter the inputs first to study fewer instruments.
     """
-    packs, calendar = _assets(fund_nav, fx_history, metric)
-    return Panel(unpack(packs), calendar)
+    return _panel(fund_nav, fx_history, metric, _calendar(fund_nav, fx_history, metric))
 
 
 def market_panel(fund_nav: DataFrame, fx_history: DataFrame, inflation: DataFrame, metric: str = BY_PRICE) -> Panel:
     """The `asset_panel` plus an inflation index over its dates."""
-    packs, calendar = _assets(fund_nav, fx_history, metric)
+    calendar = _calendar(fund_nav, fx_history, metric)
     index = same_month_index(calendar.span(inflation.sparkSession), "id", inflation)
-    return Panel(unpack(packs, pack_singly(inflation_series(index))), calendar)
+    return _panel(fund_nav, fx_history, metric, calendar, pack_singly(inflation_series(index)))
 
 
 def base100_race(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
@@ -172,28 +192,19 @@ def monthly_real_returns(panel: Panel, fx_type: str = BLUE) -> DataFrame:
 
 def series_catalog(fund_nav: DataFrame, fx_history: DataFrame) -> DataFrame:
     """Each series' span, end points and range, how stale it is and whether it is the one that starts last."""
-    prices = asset_prices(fund_nav, fx_history)
-    span = (F.min("panel_date").alias("first_date"), F.max("panel_date").alias("last_date"))
-    latest = F.struct(F.max("first_date").alias("start"), F.max("last_date").alias("end"))
-    return (
-        unpack(pack_daily_means(prices))
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("n_dates"),
-            *span,
-            F.min_by("level", "panel_date").alias("first_level"),
-            F.max_by("level", "panel_date").alias("last_level"),
-            F.min("level").alias("min_level"),
-            F.max("level").alias("max_level"),
-        )
-        .withColumn("latest", prices.groupBy(*SERIES).agg(*span).agg(latest).scalar())
-        .withColumns(
-            {
-                "days_stale": F.datediff("latest.end", "last_date"),
-                "starts_last": F.col("first_date") == F.col("latest.start"),
-            }
-        )
-        .drop("latest")
+    summaries = asset_levels(fund_nav, fx_history).groupBy(*SERIES).agg(
+        F.count("*").alias("n_dates"),
+        F.min("panel_date").alias("first_date"),
+        F.max("panel_date").alias("last_date"),
+        F.min_by("level", "panel_date").alias("first_level"),
+        F.max_by("level", "panel_date").alias("last_level"),
+        F.min("level").alias("min_level"),
+        F.max("level").alias("max_level"),
+    )
+    summaries = materialize(summaries, "series")
+    last_start, end = map(date_literal, summaries.agg(F.max("first_date"), F.max("last_date")).first())
+    return summaries.withColumns(
+        {"days_stale": F.datediff(end, "last_date"), "starts_last": F.col("first_date") == last_start}
     )
 
 

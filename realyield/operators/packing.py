@@ -10,27 +10,39 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from realyield.operators.panel import SERIES
 
 DAYS_PER_PACK = 8
 
 
+def _exact_mean(millionths: str) -> str:
+    """Adds the high and the low 30 bits apart, so that no sum overflows.
+
+    A mean of whole millionths is found as such, so it is the same however many prices it stems from.
+    """
+    high, low = f"sum(shiftright({millionths}, 30))", f"sum({millionths} & {2**30 - 1})"
+    count = f"nullif(count({millionths}), 0)"
+    rest = f"(pmod({high}, {count}) * {2**30} + {low})"
+    quotient = f"(({high} - pmod({high}, {count})) div {count}) * {2**30} + {rest} div {count}"
+    return f"IF({rest} % {count} = 0, ({quotient}) / 1e6, (double({high}) * {2**30} + {low}) / ({count} * 1e6))"
+
+
 def pack_daily_means(prices: DataFrame) -> DataFrame:
     """The mean ``level`` of each series and day, as packs. A wallet's funds are added up before the shuffle.
 
-    Levels have at most six decimals and are added as whole millionths, which a double holds exactly up to a day's
-    total of nine billion. So a mean does not depend on row order and equal prices give equal means, which matters
-    when asking whether a price moved. Beyond that total only the last digits can vary.
+    Levels have at most twelve digits and six decimals, and are added exactly, as whole millionths. So a mean does
+    not depend on row order and equal prices give equal means, which matters when asking whether a price moved.
     """
+    is_decimal = isinstance(prices.schema["level"].dataType, DecimalType)
     slotted = prices.selectExpr(
         *SERIES,
         "panel_date",
         f"pmod(unix_date(panel_date), {DAYS_PER_PACK}) AS slot",
-        "rint(double(level) * 1e6) AS millionths",
+        f"bigint({'level * 1000000' if is_decimal else 'rint(level * 1e6)'}) AS millionths",
     )
-    days = (f"IF(slot = {slot}, millionths, NULL)" for slot in range(DAYS_PER_PACK))
-    means = ", ".join(f"try_divide(sum({day}), count({day}) * 1e6)" for day in days)
+    means = ", ".join(_exact_mean(f"IF(slot = {slot}, millionths, NULL)") for slot in range(DAYS_PER_PACK))
     first_day = F.date_sub("panel_date", "slot").alias("panel_date")
     return slotted.groupBy(*SERIES, first_day).agg(F.expr(f"array({means}) AS levels"))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,18 @@ class Panel:
     on which it was observed, and every series has begun by the first calendar date. Gaps are filled last and
     only on the dates asked for, so narrowing the calendar saves work without losing the older value that a
     series starts from. In a `filled` panel, such as one read back from `levels`, there are no gaps left.
+    `since` gives observations that are only right from a given day on, where that is cheaper than having all.
     """
 
     observations: DataFrame
     calendar: Calendar
     filled: bool = False
+    since: Callable[[date | None], DataFrame] | None = None
 
     def where(self, condition: Column) -> Panel:
         """The series that meet a condition on ``kind`` and ``instrument``, on the same calendar."""
-        return replace(self, observations=self.observations.where(condition))
+        since = self.since and (lambda day: self.since(day).where(condition))
+        return replace(self, observations=self.observations.where(condition), since=since)
 
     def of_kind(self, *kinds: str) -> Panel:
         return self.where(F.col("kind").isin(*kinds))
@@ -43,13 +47,14 @@ class Panel:
 
     def trailing(self, days: int) -> Panel:
         """The dates at most `days` before the whole panel's last one."""
-        return self.on(self.calendar.trailing(days))
+        window = self.on(self.calendar.trailing(days))
+        return replace(window, observations=self.since(window.calendar.first)) if self.since else window
 
     def rebased(self, base: float = 100.0) -> Panel:
         """Every series scaled to `base` on the first calendar date."""
         opening = F.when(F.col("panel_date") <= date_literal(self.calendar.first), F.col("level"))
         level = F.try_divide("level", carry_forward(opening, in_order(SERIES, "panel_date"))) * base
-        return replace(self, observations=self.observations.withColumn("level", level))
+        return replace(self, observations=self.observations.withColumn("level", level), since=None)
 
     def levels(self, name: str = "level") -> DataFrame:
         """One row per series and calendar date."""
@@ -76,9 +81,20 @@ class Panel:
             level_on(self.calendar.first).alias("first_level"), level_on(self.calendar.last).alias("last_level")
         )
 
-    def wide(self, instruments: Sequence[str]) -> DataFrame:
-        """One row per date and one column per named instrument that exists. Series of one name are averaged."""
-        chosen = self.where(F.col("instrument").isin(*instruments))
-        known = chosen.observations.agg(F.collect_set("instrument")).first()[0]
-        names = [name for name in dict.fromkeys(instruments) if name in known]
-        return chosen.levels().groupBy("panel_date").pivot("instrument", names).agg(F.avg("level"))
+    def wide(self, series: Sequence[tuple[str, str]]) -> DataFrame:
+        """One row per date and one column for each of the `series`, a kind and an instrument, that exists.
+
+        A column has its instrument's name. Spark cannot store names that differ only in case, so a name that
+        is taken gets a number, as in ``Blue (2)``.
+        """
+        wanted = list(dict.fromkeys(series))
+        position = F.array_position(F.lit([":".join(one) for one in wanted]), F.concat_ws(":", *SERIES)) - 1
+        chosen = self.where(position >= 0)
+        known = sorted(chosen.observations.agg(F.collect_set(position)).first()[0])
+        names = {"panel_date": "panel_date"}
+        for _, instrument in map(wanted.__getitem__, known):
+            options = (instrument if number == 1 else f"{instrument} ({number})" for number in count(1))
+            name = next(option for option in options if option.lower() not in names)
+            names[name.lower()] = name
+        by_date = chosen.levels().withColumn("position", position).groupBy("panel_date")
+        return by_date.pivot("position", known).agg(F.max("level")).toDF(*names.values())

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from realyield.functions.rates import change_pct
-from realyield.operators.calendar import Calendar
+from realyield.operators.calendar import Calendar, date_literal
 from realyield.session import spread
 
 
@@ -51,6 +52,17 @@ def exact_mean(decimal_column: Column | str) -> Column:
     return F.when(count > 1, (total / count).cast("double")).otherwise(total.cast("double"))
 
 
+def from_last_before(rows: DataFrame, keys: Sequence[str], date_column: str, day: date | None) -> DataFrame:
+    """The rows after `day`, and for each key those of its last date until then, however old.
+
+    Spark applies a limit on a rank before the shuffle too, so the older history is never moved.
+    """
+    is_later = F.col(date_column) > date_literal(day)
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(date_column))
+    last = rows.where(~is_later).withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    return rows.where(is_later).union(last)
+
+
 def values_in_order(value: str, date_column: str) -> Column:
     """Aggregate one series to the array of its values by date."""
     return F.sort_array(F.collect_list(F.struct(date_column, value)))[value]

@@ -74,3 +74,16 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution settled on while running `frame`."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows are shuffled while running `frame`."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+
+    def below(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())

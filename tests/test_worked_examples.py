@@ -86,7 +86,7 @@ def test_a_dollar_can_be_the_best_instrument_unless_kinds_exclude_it(spark):
 
 def test_the_wide_panel_has_a_column_for_each_known_name_asked_for(spark):
     panel = market.asset_panel(prices(spark, {"S.A. 1": {0: 1, 2: 3}, "other": {1: 7}}), blue(spark, {0: 1000}))
-    wide = panel.wide(["Dólar Blue", "S.A. 1", "unknown", "S.A. 1"])
+    wide = panel.wide([("fx", "Dólar Blue"), ("fund", "S.A. 1"), ("fund", "unknown"), ("fund", "S.A. 1")])
     assert wide.columns == ["panel_date", "Dólar Blue", "S.A. 1"]
     assert rows(wide) == [(day("2025-01-02"), 1000, 1), (day("2025-01-03"), 1000, 3)]
 
