@@ -19,8 +19,6 @@ from realyield.session import materialize
 
 PERIOD_DAYS = 30
 RECENT_DAYS = 14
-TRAINING_PERIODS = 6
-MIN_EXAMPLES = 20
 
 # Changes are measured as a share of a fund's current yield, but of no less than this many points.
 SMALLEST_SCALE_PCT = 10.0
@@ -41,7 +39,6 @@ def _periods(fund_nav: DataFrame, cutoff: date | None) -> DataFrame:
     return (
         known_yields(fund_nav)
         .withColumn("period", F.ceil(days_after / PERIOD_DAYS))
-        .where(period >= -TRAINING_PERIODS - 2)
         .groupBy("fund", "period")
         .agg(
             _quantile(annual_pct, 0.5).alias("current"),
@@ -71,7 +68,7 @@ def _learn_change(examples: DataFrame) -> Column:
 
     A steady fund's latest days show where it is going. A noisy fund is better judged by its longer past.
     """
-    if examples.count() < MIN_EXAMPLES:
+    if examples.isEmpty():
         return F.lit(0.0)
     noise = clamp(F.col("iqr") / _scale(), 0.0, 1.0)
     features = [(1 - noise) * _change("recent"), noise * _change("earlier")]
@@ -83,8 +80,8 @@ def _learn_change(examples: DataFrame) -> Column:
 def yield_forecast(fund_nav: DataFrame) -> DataFrame:
     """Hold back the last period, forecast each fund's median yield in it, and show how that compares.
 
-    The model's examples all end by the cutoff, and with too few of them it forecasts no change. The baseline
-    is the current yield under the calculators' limits.
+    The model learns from all history up to the cutoff; without a single example it forecasts no change. The
+    baseline is the current yield under the calculators' limits.
     """
     last_date = fund_nav.agg(F.max("price_date")).first()[0]
     periods = materialize(_periods(fund_nav, last_date and last_date - timedelta(PERIOD_DAYS)), "yield-periods")

@@ -2,113 +2,163 @@
 
 Vectors are filed in cells around sampled pivots, and each one searches only the cells nearest to it (an
 inverted file; Jégou, Douze and Schmid 2011). Similarities are always exact; only the search is approximate.
+A cell that is still crowded is split on the executors by pivots of its own, as often as it takes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from realyield.session import materialize, spread
+from realyield.operators.joins import join_lookup
+from realyield.operators.ranking import top_rows
+from realyield.session import expose_library, materialize, spread
 
 # How many vectors a task compares with as many others at a time.
 BLOCK_SIZE = 1024
 
-# Limits on the number of cells. The upper one bounds the sample of pivots that is gathered and broadcast.
+# How many pivots are used at once. It bounds the first ones, which are gathered and broadcast.
+MAX_PIVOTS = 16_384
 MIN_CELLS = 32
-MAX_CELLS = 16_384
 MIN_CELL_SIZE = 8
+# A cell with more members than this many blocks is split, and a vector then searches so many of its parts.
+BLOCKS_PER_CELL = 4
+PROBES_PER_SPLIT = 4
 
 # The fewest cells that a vector searches, and the fewest vectors that the common direction is taken from.
 MIN_PROBES = 12
 MIN_SAMPLE = 256
 
 _MATCH = "peer string, similarity double"
+_FILED = "id string, vector array<double>, seeks boolean, cell long, size long"
 
 
-def _pivots(vectors: DataFrame) -> np.ndarray:
-    """At most `MAX_CELLS` sampled vectors, less the direction they have in common.
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+
+def _apart(pivots: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """The `pivots` less the direction that the `sample` has in common.
 
     Series from one market are nearly parallel. Only what sets them apart spreads them evenly over cells.
     """
-    n_vectors = vectors.count()
-    # A handful of vectors gets so few cells that every one of them is searched.
-    n_cells = min(MAX_CELLS, max(MIN_CELLS, 2 * n_vectors // BLOCK_SIZE), math.ceil(n_vectors / MIN_CELL_SIZE))
-    n_sampled = max(MIN_SAMPLE, n_cells)
-    # Without thinning first, every task would send in a full sample of its own.
-    drawn = vectors.sample(min(1.0, 4 * n_sampled / max(1, n_vectors)), seed=0)
-    rows = drawn.orderBy(F.xxhash64("id"), "id").select("vector").take(n_sampled)
-    if not rows:
-        return np.empty((0, 0))
-    sample = np.array([row.vector for row in rows])
     common = sample.mean(axis=0)
     common /= np.linalg.norm(common) or 1.0
-    pivots = sample[:n_cells] - np.outer(sample[:n_cells] @ common, common)
+    pivots = pivots - np.outer(pivots @ common, common)
     return pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-12)
 
 
-def _place(vectors: DataFrame, pivots: np.ndarray, probes: int, block_size: int) -> DataFrame:
-    """Add each vector's nearest ``cells``, and as a first ``peer`` the best of the block it was read with."""
-    shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
+def _nearest(matrix: np.ndarray, pivots: np.ndarray, count: int) -> pa.Array:
+    return pa.array(np.argsort(-(matrix @ pivots.T), axis=1, kind="stable")[:, :count].tolist())
+
+
+def _place(vectors: DataFrame, probes: int | None, block_size: int, max_pivots: int) -> DataFrame:
+    """Add each vector's nearest ``cells``, and a first ``peer``.
+
+    That is the best of the block it was read with and of two sampled vectors, so that none goes without.
+    """
+    n_vectors = vectors.count()
+    # A handful of vectors gets so few cells that every one of them is searched.
+    n_cells = min(max_pivots, max(MIN_CELLS, 2 * n_vectors // BLOCK_SIZE), math.ceil(n_vectors / MIN_CELL_SIZE))
+    n_sampled, probes = max(MIN_SAMPLE, n_cells), probes or max(MIN_PROBES, 2 * n_cells.bit_length())
+    # Without thinning first, every task would send in a full sample of its own.
+    drawn = vectors.sample(min(1.0, 4 * n_sampled / max(1, n_vectors)), seed=0)
+    sample = vectors.sparkSession.sparkContext.broadcast(drawn.orderBy(F.xxhash64("id")).limit(n_sampled).toArrow())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pivots = _apart(_matrix(sample.value[:n_cells]), _matrix(sample.value))
             for start in range(0, len(batch), block_size):
                 block = batch.slice(start, block_size)
-                matrix = block["vector"].flatten().to_numpy().reshape(len(block), -1)
-                cells = np.argsort(-(matrix @ shared_pivots.value.T), axis=1, kind="stable")[:, :probes]
-                similarity = matrix @ matrix.T
-                np.fill_diagonal(similarity, -np.inf)
-                found = [pa.array(cells.tolist()), block["id"].take(similarity.argmax(axis=1)), similarity.max(axis=1)]
+                rivals = pa.concat_batches([block, *sample.value[:2].cast(block.schema).to_batches()])
+                found = [_nearest(_matrix(block), pivots, probes), *_best_peers(rivals, block)]
                 yield pa.record_batch([*block.columns, *found], ["id", "vector", "cells", "peer", "similarity"])
 
     return vectors.mapInArrow(place, f"id string, vector array<double>, cells array<bigint>, {_MATCH}")
 
 
-def _search(members: DataFrame, seekers: DataFrame, block_size: int) -> DataFrame:
-    """Each seeker's best member in every block of its ``cell``.
+def _best_peers(members: pa.RecordBatch, seekers: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    similarity = _matrix(seekers) @ _matrix(members).T
+    codes = pa.concat_arrays([seekers["id"], members["id"]]).dictionary_encode().indices.to_numpy()
+    similarity[codes[: len(seekers), None] == codes[len(seekers) :]] = -np.inf
+    return members["id"].take(similarity.argmax(axis=1)), similarity.max(axis=1)
 
-    Both sides of a crowded cell are cut into blocks, so a task compares about `block_size` with as many.
-    """
 
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        matrix = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        ids, seeks = tile["id"].combine_chunks(), tile["seeks"].to_numpy()
-        codes = ids.dictionary_encode().indices.to_numpy()
-        similarity = np.where(codes[seeks, None] == codes[~seeks], -np.inf, matrix[seeks] @ matrix[~seeks].T)
-        if similarity.size == 0:
-            return pa.table({"id": ids[:0], "peer": ids[:0], "similarity": np.empty(0)})
-        peers = ids.filter(~seeks).take(similarity.argmax(axis=1))
-        return pa.table({"id": ids.filter(seeks), "peer": peers, "similarity": similarity.max(axis=1)})
-
-    seeks = F.col("seeks")
-    rows = members.withColumn("seeks", F.lit(False)).unionByName(seekers.withColumn("seeks", F.lit(True)))
-    blocks = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(~seeks) / block_size).alias("member_blocks"),
-        F.ceil(F.count_if(seeks) / block_size).alias("seeker_blocks"),
-    )
+def _in_tiles(
+    hosts: DataFrame, guests: DataFrame, block_size: int, meet: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """Let every guest `meet` every host of its ``cell``, about `block_size` with as many in one task."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def meet_in_tile(tile: pa.Table) -> pa.Table:
+        rows = tile.combine_chunks().to_batches()[0]
+        sides = rows.filter(rows["is_host"]), rows.filter(pc.invert(rows["is_host"]))
+        return meet(*sides) if all(sides) else layout.empty_table()
 
     def blocks_to_visit(is_own_side: Column, count: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("id"), count))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    # There are at most MAX_CELLS cells, which bounds the broadcast.
+    is_host = F.col("is_host")
+    rows = hosts.withColumn("is_host", F.lit(True)).unionByName(guests.withColumn("is_host", F.lit(False)))
+    blocks = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(is_host) / block_size).alias("host_blocks"),
+        F.ceil(F.count_if(~is_host) / block_size).alias("guest_blocks"),
+    )
     in_tiles = (
-        rows.join(F.broadcast(blocks.where("member_blocks > 0 AND seeker_blocks > 0")), "cell")
-        .withColumn("member_block", blocks_to_visit(~seeks, "member_blocks"))
-        .withColumn("seeker_block", blocks_to_visit(seeks, "seeker_blocks"))
+        join_lookup(rows, blocks.where("host_blocks > 0 AND guest_blocks > 0"), ["cell"])
+        .withColumn("host_block", blocks_to_visit(is_host, "host_blocks"))
+        .withColumn("guest_block", blocks_to_visit(~is_host, "guest_blocks"))
     )
-    tile = ("cell", "member_block", "seeker_block")
-    return spread(in_tiles, *tile).groupBy(*tile).applyInArrow(best_in_tile, f"id string, {_MATCH}")
+    tile = ("cell", "host_block", "guest_block")
+    return spread(in_tiles, *tile).groupBy(*tile).applyInArrow(meet_in_tile, schema)
+
+
+def split_crowded_cells(filed: DataFrame, block_size: int = BLOCK_SIZE, max_pivots: int = MAX_PIVOTS) -> DataFrame:
+    """Move the members of each large ``cell``, and the rows that ``seeks`` in it, on to parts of it.
+
+    That is repeated until every cell's ``size`` is small, or hardly shrinks because its members are copies.
+    """
+
+    def descend(pivots: pa.RecordBatch, rows: pa.RecordBatch) -> pa.Table:
+        matrix = _matrix(pivots.sort_by("id"))
+        parts = _nearest(_matrix(rows), _apart(matrix, matrix), PROBES_PER_SPLIT)
+        return pa.table(rows.select(["id", "vector", "seeks", "cell", "size"]).append_column("parts", parts))
+
+    seeks, size, settled = F.col("seeks"), F.col("size"), []
+    is_crowded = (size > BLOCKS_PER_CELL * block_size) & (size < 0.95 * F.col("size_before"))
+    filed = filed.withColumn("size_before", F.lit(math.inf))
+    while True:
+        sizes = filed.where(~seeks).groupBy("cell").agg(F.count("*").alias("size"))
+        filed = join_lookup(filed, materialize(sizes, "cell-sizes"), ["cell"])
+        settled.append(filed.where(~is_crowded).drop("size_before"))
+        crowded = filed.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        drawn = top_rows(crowded.where(~seeks), ["cell"], [F.xxhash64("cell", "id")], min(max_pivots, block_size))
+        pivots = drawn.where(F.col("place") <= 2 * size / block_size).drop("place")
+        moved = materialize(_in_tiles(pivots, crowded, block_size, descend, f"{_FILED}, parts array<long>"), "parts")
+        parts = F.slice("parts", 1, F.when(seeks, PROBES_PER_SPLIT).otherwise(1))
+        filed = moved.withColumn("part", F.explode(parts)).select(
+            "id", "vector", seeks, F.xxhash64("cell", "part").alias("cell"), size.alias("size_before")
+        )
 
 
 def nearest_neighbours(
-    vectors: DataFrame, tolerance: float = 0.02, probes: int | None = None, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    tolerance: float = 0.02,
+    probes: int | None = None,
+    block_size: int = BLOCK_SIZE,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """For each text ``id`` with a unit ``vector``: another ``peer`` close to it and their dot product, ``similarity``.
 
@@ -116,16 +166,19 @@ def nearest_neighbours(
     does not search further. This keeps a large group of near copies from being compared with itself.
     The others search `probes` cells each, by default a number that grows slowly with the number of cells.
     """
-    vectors = materialize(vectors.select("id", "vector"), "vectors")
-    pivots = _pivots(vectors)
-    probes = probes or max(MIN_PROBES, 2 * len(pivots).bit_length())
-    placed = materialize(_place(vectors, pivots, probes, block_size), "cells")
 
-    members = placed.select("id", "vector", F.col("cells")[0].alias("cell"))
-    seekers = placed.where(F.col("similarity") < 1 - tolerance).select("id", "vector", F.explode("cells").alias("cell"))
+    def search(members: pa.RecordBatch, seekers: pa.RecordBatch) -> pa.Table:
+        return pa.table([seekers["id"], *_best_peers(members, seekers)], ["id", "peer", "similarity"])
+
+    expose_library(vectors.sparkSession)
+    vectors = materialize(vectors.select("id", "vector"), "vectors")
+    placed = materialize(_place(vectors, probes, block_size, max_pivots), "cells")
+    members = placed.select("id", "vector", F.lit(False).alias("seeks"), F.col("cells")[0].alias("cell"))
+    seekers = placed.where(F.col("similarity") < 1 - tolerance).select("id", "vector", F.lit(True), F.explode("cells"))
+    filed = split_crowded_cells(members.union(seekers), block_size, max_pivots)
     return (
         placed.select("id", "peer", "similarity")
-        .union(_search(members, seekers, block_size))
+        .union(_in_tiles(filed.where("NOT seeks"), filed.where("seeks"), block_size, search, f"id string, {_MATCH}"))
         .where(F.col("similarity") > -math.inf)
         .groupBy("id")
         .agg(F.max(F.struct("similarity", "peer")).alias("best"))

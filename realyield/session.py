@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import lru_cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -41,6 +42,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import the library from where the application found it."""
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+
+
 @lru_cache(maxsize=8)
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     return TemporaryFolder(context, shared_folder).path

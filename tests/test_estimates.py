@@ -112,6 +112,19 @@ def test_the_forecast_reports_exact_medians_and_cannot_see_past_the_cutoff(spark
     assert_same_rows(rows(changed, "fund", "predicted_pct"), rows(forecast, "fund", "predicted_pct"))
 
 
+def test_the_forecast_learns_from_the_oldest_prices_and_from_a_single_fund(spark, datasets):
+    fund_nav = spark.read.parquet(f"{datasets('sf0.001')}/fund_nav.parquet")
+    oldest = F.col("price_date") < "2023-12-01"
+    other_past = fund_nav.withColumn("nav", F.when(oldest, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("nav")))
+    before, after = (dict(rows(yield_forecast(table), "fund", "predicted_pct")) for table in (fund_nav, other_past))
+    assert max(abs(before[fund] - after[fund]) for fund in before) > 0.01
+
+    rising = spark.range(90).selectExpr("'A'", "DATE'2025-01-01' + int(id)", "1e5 + id * id")
+    rising = rising.toDF("fund", "price_date", "nav")
+    ((baseline_pct, predicted_pct),) = rows(yield_forecast(rising), "baseline_pct", "predicted_pct")
+    assert 20 < baseline_pct < 60 and predicted_pct == pytest.approx(1.5 * baseline_pct)
+
+
 def test_the_wide_export_holds_the_levels_of_the_long_panel(spark, datasets):
     wide = dashboard.panel_wide_export(spark, datasets("sf0.01")).toPandas()
     assert len(wide.columns) == 1 + 3 + 7 + 1

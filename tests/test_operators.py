@@ -14,7 +14,7 @@ from realyield.operators import distributions
 from realyield.operators.calendar import Calendar
 from realyield.operators.components import connected_components
 from realyield.operators.correlation import correlation_matrices, unit_vectors
-from realyield.operators.neighbours import nearest_neighbours
+from realyield.operators.neighbours import BLOCKS_PER_CELL, nearest_neighbours, split_crowded_cells
 from realyield.operators.packing import pack_daily_means, unpack
 from realyield.operators.panel import Panel
 from realyield.operators.ranking import number_rows
@@ -201,3 +201,21 @@ def test_neighbours_are_nearly_the_best_even_with_a_third_of_copies(spark):
 @pytest.mark.parametrize("count, expected", [(0, []), (1, []), (2, [(0, 1, -1.0), (1, 0, -1.0)])])
 def test_neighbours_among_very_few(spark, count, expected):
     assert neighbours_of(spark, np.array([[1.0, 0.0], [-1.0, 0.0]])[:count]) == expected
+
+
+def test_a_vector_that_is_alone_in_its_block_and_cell_still_gets_a_peer(spark):
+    assert [one for one, _, _ in sorted(neighbours_of(spark, np.eye(17), probes=1, block_size=1))] == list(range(17))
+
+
+def test_cells_keep_splitting_under_a_tiny_pivot_limit_and_neighbours_stay_close(spark):
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(150, 12)).repeat(4, axis=0) + 0.15 * rng.normal(size=(600, 12))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    data = [(str(n), vector, False, 0) for n, vector in enumerate(matrix.tolist())]
+    one_cell = spark.createDataFrame(data, "id string, vector array<double>, seeks boolean, cell long")
+    sizes = [size for _, size in rows(split_crowded_cells(one_cell, 10, 6).groupBy("cell").count())]
+    assert sum(sizes) == 600 and max(sizes) <= 10 * BLOCKS_PER_CELL
+
+    best = (matrix @ matrix.T - 9 * np.eye(600)).max(axis=1)
+    found = neighbours_of(spark, matrix, block_size=10, max_pivots=6, probes=3)
+    assert np.mean([similarity >= best[one] - 0.02 for one, _, similarity in found]) >= 0.95
