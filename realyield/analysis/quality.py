@@ -51,23 +51,18 @@ def _keys(rows: DataFrame, feed: str, name: str, day: str, *more: str) -> DataFr
 
 def _offered_keys(payloads: DataFrame, wallet_rules: DataFrame) -> DataFrame:
     """The ``count`` of offers for each key and ``fetch_date``. Offers that cannot conflict have no ``name``."""
-    # Offers are counted, so copies go first. Sorted by feed, the rest can be read one feed at a time.
-    responses = materialize(payloads.distinct().sortWithinPartitions("feed"), "responses")
-
-    def records(feed: str) -> DataFrame:
-        return parse_records(responses, [feed])
-
-    fetch_date = "date(origin.fetched_at) AS fetch_date"
-    prices = offers.fund_prices(materialize(records(FUNDS), "records"), wallet_rules)
-    spot_quotes = offers.fx_spot(records(FX_SPOT)).selectExpr("origin.delivery_id", "fx_type", fetch_date).distinct()
+    records = materialize(parse_records(payloads).drop("content"), "records")
+    offer = ("date(origin.fetched_at) AS fetch_date", "origin.delivery_id", "origin.record_index", "origin.rule_order")
+    spot_quotes = offers.fx_spot(records).groupBy("origin.delivery_id", "fx_type").agg(F.min("origin").alias("origin"))
     offered = [
-        _keys(prices, FUNDS, "fund", "price_date", fetch_date),
-        _keys(offers.fx_history(records(FX_HISTORY)), FX_HISTORY, "fx_type", "quote_date", fetch_date),
-        _keys(offers.inflation(records(INFLATION)), INFLATION, "''", "figure_date", fetch_date),
-        _keys(offers.deposit_rates(records(DEPOSITS)), DEPOSITS, "bank", "rate_date", fetch_date),
-        _keys(spot_quotes, FX_SPOT, "NULL", "NULL", "fetch_date"),
+        _keys(offers.fund_prices(records, wallet_rules), FUNDS, "fund", "price_date", *offer),
+        _keys(offers.fx_history(records), FX_HISTORY, "fx_type", "quote_date", *offer),
+        _keys(offers.inflation(records), INFLATION, "''", "figure_date", *offer),
+        _keys(offers.deposit_rates(records), DEPOSITS, "bank", "rate_date", *offer),
+        _keys(spot_quotes, FX_SPOT, "NULL", "NULL", *offer),
     ]
-    return reduce(DataFrame.union, offered).groupBy("feed", "name", "day", "fetch_date").count()
+    # Copies of a response go only now, so that no body is shuffled.
+    return reduce(DataFrame.union, offered).distinct().groupBy("feed", "name", "day", "fetch_date").count()
 
 
 def load_metrics(tables: Tables) -> DataFrame:

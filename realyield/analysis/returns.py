@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from realyield.analysis.inflation import asof_index, compoundable
 from realyield.analysis.instruments import (
     FUND,
-    FX,
-    INFLATION,
     dollar_series,
     inflation_series,
     is_dollar,
@@ -24,11 +22,12 @@ from realyield.analysis.yields import wallet_prices
 from realyield.functions.quotes import BLUE, mid_price
 from realyield.operators import distributions
 from realyield.operators.calendar import Calendar, date_literal
-from realyield.operators.correlation import correlation_matrices, pearson, unit_vectors
+from realyield.operators.correlation import correlation_matrices, pearson, unit_correlation, unit_vectors
 from realyield.operators.joins import join_by_date, join_lookup
 from realyield.operators.packing import pack_daily_means, pack_singly, unpack
 from realyield.operators.panel import SERIES, Panel
 from realyield.operators.series import cumulative_product, forward_fill, in_order, pct_change, so_far
+from realyield.session import materialize
 
 SUMMARY_DECIMALS = 3
 
@@ -142,23 +141,32 @@ def benchmark_correlation(returns: DataFrame, fx_type: str = BLUE) -> DataFrame:
 
 
 def correlation_matrix(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """For each user, the correlations among the wallets they follow, the panel's dollar and inflation."""
-    benchmark_kinds = F.array(F.lit(FX), F.lit(INFLATION))
-    lists = watchlists.select("watchlist_id", followed_wallets().alias("wallets")).withColumn(
-        "n_slots", F.size("wallets") + F.size(benchmark_kinds)
-    )
-    vectors = unit_vectors(returns, SERIES, "panel_date", "return_pct")
-    is_wallet = F.col("kind") == FUND
+    """For each user, the correlations among the wallets they follow, the panel's dollar and inflation.
 
-    wallet_slots = lists.select("watchlist_id", "n_slots", F.posexplode("wallets").alias("slot", "instrument"))
-    benchmark_slots = lists.select("*", F.posexplode(benchmark_kinds).alias("slot", "kind")).select(
-        "watchlist_id", "n_slots", (F.size("wallets") + F.col("slot")).alias("slot"), "kind"
+    Every list includes the same two benchmarks. A series is correlated with them once, and lists get the numbers.
+    """
+    vectors = unit_vectors(returns, SERIES, "panel_date", "return_pct").withColumn("series", F.struct(*SERIES))
+    vectors, is_wallet = materialize(vectors, "vectors"), F.col("kind") == FUND
+    benchmarks = vectors.where(~is_wallet).agg(F.collect_list(F.struct("series", "vector"))).scalar()
+
+    def against(benchmark: Column) -> Column:
+        same = F.col("series") == benchmark["series"]
+        correlation = unit_correlation(F.col("vector"), benchmark["vector"], same).alias("correlation")
+        return F.struct(F.col("series").alias("a"), benchmark["series"].alias("b"), correlation)
+
+    vectors = vectors.withColumn("cells", benchmarks).withColumn("cells", F.transform("cells", against))
+    slots = watchlists.select("watchlist_id", followed_wallets().alias("wallets")).select(
+        "watchlist_id", F.size("wallets").alias("n_slots"), F.posexplode("wallets").alias("slot", "instrument")
     )
-    # Every list includes the same two benchmark vectors, so these are broadcast.
-    members = join_lookup(wallet_slots, vectors.where(is_wallet), ["instrument"]).unionByName(
-        benchmark_slots.join(F.broadcast(vectors.where(~is_wallet)), "kind")
+    members = join_lookup(slots, vectors.where(is_wallet), ["instrument"])
+    mirrored = F.expr("transform(cells, cell -> struct(cell.b AS a, cell.a AS b, cell.correlation AS correlation))")
+    among_benchmarks = vectors.where(~is_wallet).agg(F.flatten(F.collect_list("cells"))).scalar()
+    cells = (
+        correlation_matrices(members, "watchlist_id")
+        .union(members.select("watchlist_id", F.inline(F.concat("cells", mirrored))))
+        .union(watchlists.withColumn("cells", among_benchmarks).select("watchlist_id", F.inline("cells")))
     )
-    return correlation_matrices(members.withColumn("series", F.struct(*SERIES)), "watchlist_id").select(
+    return cells.select(
         "watchlist_id",
         *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in SERIES),
         "correlation",

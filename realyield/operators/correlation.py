@@ -42,6 +42,12 @@ def unit_vectors(rows: DataFrame, keys: Sequence[str], date_column: str, value:
     return series.select(*keys, vector.alias("vector"))
 
 
+def unit_correlation(left: Column, right: Column, is_same_series: Column) -> Column:
+    """The correlation of two `unit_vectors`: null if either is, and exactly 1 for a series with itself."""
+    product = F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+    return F.when(is_same_series & left.isNotNull(), 1.0).otherwise(clamp(product, -1.0, 1.0))
+
+
 def _dot_products(vectors: Column) -> Column:
     """The products of all vectors in an array with each other, as a square matrix laid out row by row."""
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from realyield.analysis import returns
 from realyield.operators.joins import join_lookup
 from realyield.plans import comparison, growth
 from realyield.queries import catalog
@@ -87,3 +89,33 @@ def test_calculators_split_a_hot_wallet_and_a_hot_watchlist(spark, crowded_plans
     assert "skew=true" in final_plan(growth.lump_sum_schedule(crowded_plans, rates))
     ranked = comparison.compare_followed(crowded_plans, watchlists, rates)
     assert re.search(r"skew=true.*watchlist_id", final_plan(ranked))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the intermediate results that get written during a test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_load_metrics_shuffle_no_response_body_by_key(plan_of, written_plans):
+    (reading_bodies,) = [plan for plan in (plan_of("load_metrics"), *written_plans) if "body#" in plan]
+    assert "hashpartitioning" not in reading_bodies
+
+
+def test_the_series_catalog_scans_each_table_once(plan_of, written_plans):
+    plans = "".join([plan_of("series_catalog"), *written_plans])
+    assert plans.count("fund_nav.parquet") == plans.count("fx_history.parquet") == 1
+
+
+def test_only_the_vectors_of_wallets_are_sent_to_the_tiles_of_a_correlation_matrix(spark, datasets, monkeypatch):
+    tiled, tile = [], returns.correlation_matrices
+    monkeypatch.setattr(returns, "correlation_matrices", lambda *args: tiled.append(args[0]) or tile(*args))
+    catalog()["correlation_matrix"](spark, datasets("sf0.001"))
+    assert {row.kind for row in tiled[0].select("kind").collect()} == {"fund"}
