@@ -12,14 +12,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realyield.analysis.instruments import ASSET_KINDS, FUND, FX, INFLATION, dollar_name, is_inflation
-from realyield.analysis.market import BY_PRICE, BY_RATE, DEFAULT_WINDOW_DAYS, best_return
+from realyield.analysis.inflation import same_month_index
+from realyield.analysis.instruments import ASSET_KINDS, FUND, FX, INFLATION, INFLATION_NAME, dollar_name, is_inflation
+from realyield.analysis.market import BY_PRICE, BY_RATE, DEFAULT_WINDOW_DAYS, METRICS, asset_levels, best_return
 from realyield.functions.rates import change_pct
 from realyield.functions.text import label_lookup, percent_text
-from realyield.operators.calendar import Calendar
+from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.joins import join_lookup
 from realyield.operators.panel import SERIES, Panel
-from realyield.session import spread
+from realyield.operators.series import by_series, in_order, values_in_order
+from realyield.session import materialize, spread
 
 # What a user is told when their best instrument did, or did not, beat inflation.
 STATUS_TEXTS = {True: "🟢 Ganando", False: "🔴 Perdiendo"}
@@ -35,18 +37,22 @@ def _by_metric(panels: Mapping[str, Panel], of_calendar: Callable[[Calendar], Co
     return F.coalesce(*(F.when(metric == name, of_calendar(panel.calendar)) for name, panel in panels.items()))
 
 
-def _with_window(watchlists: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
-    """Fill in default settings, and add the calendar position at which the window ``start``s."""
+def _with_defaults(watchlists: DataFrame) -> DataFrame:
     days = F.when(F.col("window_days") >= 1, F.col("window_days")).otherwise(DEFAULT_WINDOW_DAYS)
     metric = F.when(F.col("metric") == BY_RATE, BY_RATE).otherwise(BY_PRICE)
-    start = _by_metric(panels, lambda calendar: calendar.trailing_position(days))
-    return watchlists.withColumn("metric", metric).withColumn("start", start)
+    return watchlists.withColumns({"metric": metric, "window_days": days})
 
 
-def _followed_assets(windows: DataFrame) -> DataFrame:
+def _with_window(watchlists: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
+    """Fill in default settings, and add the calendar position at which the window ``start``s."""
+    start = _by_metric(panels, lambda calendar: calendar.trailing_position(F.col("window_days")))
+    return _with_defaults(watchlists).withColumn("start", start)
+
+
+def _followed_assets(watchlists: DataFrame) -> DataFrame:
     """One row per watchlist for its dollar type, even a null one, and one for each of its wallets."""
     names = F.concat(F.array(dollar_name("fx_type")), followed_wallets())
-    slots = windows.select("watchlist_id", "metric", "start", F.posexplode(names).alias("slot", "instrument"))
+    slots = watchlists.select("*", F.posexplode(names).alias("slot", "instrument")).drop("fx_type", "wallets")
     return slots.withColumn("kind", F.when(F.col("slot") == 0, FX).otherwise(FUND))
 
 
@@ -127,3 +133,80 @@ def watchlist_history(watchlists: DataFrame, panels: Mapping[str, Panel]) -> Dat
             F.when(~is_inflation(), base100 - inflation_base100).alias("gap"),
         )
     )
+
+
+def watchlist_alerts(watchlists: DataFrame, panels: Mapping[str, Panel]) -> DataFrame:
+    """The first date with a whole window behind it, and each one on which a user's headline changed sides."""
+    followed = _followed_assets(_with_defaults(watchlists))
+    assets = join_lookup(followed, _curves(panels, *ASSET_KINDS), ["metric", *SERIES])
+    # There is one inflation curve per metric.
+    inflation = F.broadcast(_curves(panels, INFLATION).select("metric", F.col("levels").alias("inflation")))
+    age = _by_metric(panels, lambda calendar: F.datediff("alert_date", date_literal(calendar.first)))
+    start = _by_metric(panels, lambda calendar: calendar.position(F.date_sub("alert_date", "window_days")))
+    winning = F.col("winning")
+    return (
+        spread(assets, "watchlist_id")
+        .select("*", F.posexplode("levels").alias("position", "level"))
+        .withColumn("alert_date", _by_metric(panels, lambda calendar: calendar.date_at(F.col("position"))))
+        .where(age >= F.col("window_days"))
+        .withColumn("start", start)
+        .withColumn("return_pct", change_pct("level", F.get("levels", "start")))
+        .groupBy("watchlist_id", "alert_date", "metric", "position", "start")
+        .agg(best_return(F.lit(True)).alias("best"))
+        .join(inflation, "metric")
+        .withColumn("inflation_pct", change_pct(F.get("inflation", "position"), F.get("inflation", "start")))
+        .withColumn("winning", F.col("best.return_pct") > F.col("inflation_pct"))
+        .withColumn("was_winning", F.lag(winning).over(in_order(["watchlist_id"], "alert_date")))
+        .where(~winning.eqNullSafe(F.col("was_winning")))
+        .select(
+            "watchlist_id",
+            "alert_date",
+            winning,
+            *(F.col("best")[name].alias(f"best_{name}") for name in SERIES),
+            F.col("best.return_pct").alias("best_pct"),
+            "inflation_pct",
+        )
+    )
+
+
+def _histories(levels: DataFrame) -> DataFrame:
+    """Per series, the ``days`` on which it was observed, and its ``levels`` on every day from the first to the last."""
+    steps = F.sort_array(F.collect_list(F.struct("panel_date", "level"))).alias("steps")
+    lasts = "coalesce(datediff(get(steps, i + 1).panel_date, step.panel_date), 1)"
+    daily = f"flatten(transform(steps, (step, i) -> array_repeat(step.level, {lasts}))) AS levels"
+    return by_series(levels, SERIES).agg(steps).selectExpr(*SERIES, "steps.panel_date AS days", daily)
+
+
+def watchlist_panel(
+    watchlists: DataFrame, fund_nav: DataFrame, fx_history: DataFrame, inflation: DataFrame
+) -> DataFrame:
+    """Each user's own panel: only the series they follow decide its dates, and inflation starts with it.
+
+    Lists that start on the same date share one inflation index, so there are no more of those than days.
+    """
+    by_metric = (
+        _histories(asset_levels(fund_nav, fx_history, metric)).withColumn("metric", F.lit(metric)) for metric in METRICS
+    )
+    histories = materialize(reduce(DataFrame.union, by_metric).withColumn("since", F.get("days", 0)), "histories")
+    series = join_lookup(_followed_assets(_with_defaults(watchlists)), histories, ["metric", *SERIES])
+    calendars = (
+        spread(series, "watchlist_id")
+        .withColumn("day", F.explode("days"))
+        .groupBy("watchlist_id")
+        .agg(F.max("since").alias("first_date"), F.collect_set("day").alias("dates"))
+        .withColumn("dates", F.filter("dates", lambda day: day >= F.col("first_date")))
+    )
+    calendars = materialize(calendars, "calendars")
+
+    spans = calendars.groupBy("first_date").agg(F.max(F.array_max("dates")).alias("last_date"))
+    index = same_month_index(spans, "first_date", inflation).groupBy("first_date")
+    prices = join_lookup(calendars, index.agg(values_in_order("level", "index_date").alias("levels")), ["first_date"])
+    columns = ("watchlist_id", *SERIES, "since", "levels", "dates")
+    named = {"kind": F.lit(INFLATION), "instrument": F.lit(INFLATION_NAME), "since": F.col("first_date")}
+    curves = series.join(calendars, "watchlist_id").select(*columns).union(prices.withColumns(named).select(*columns))
+    level = F.get("levels", F.least(F.datediff("panel_date", "since"), F.size("levels") - 1))
+    return (
+        spread(curves, "watchlist_id", "instrument")
+        .withColumn("panel_date", F.explode("dates"))
+        .select("watchlist_id", *SERIES, "panel_date", level.alias("level"))
+    )

@@ -13,6 +13,14 @@ def money_text(amount: Column | str, decimals: int = 2) -> Column:
     return F.concat(F.lit("$"), F.format_number(amount, decimals))
 
 
+def whole_money_text(amount: str) -> Column:
+    """For example ``$1,102`` or ``$-3``. A half goes to the even number, whatever floating-point residue it carries."""
+    size = F.abs(amount)
+    off_half = size % 1 - 0.5
+    rounded = F.rint(F.when(F.abs(off_half) <= 1e-4, size - size % 1 + 0.5).otherwise(size))
+    return F.concat(F.when(F.col(amount) < 0, "$-").otherwise("$"), F.format_number(rounded, 0))
+
+
 def percent_text(pct: Column | str, decimals: int = 2) -> Column:
     """For example ``1234.50%``. Ties round by the binary value, which ``format_string`` does not do."""
     return F.concat(F.replace(F.format_number(pct, decimals), F.lit(",")), F.lit("%"))

@@ -68,11 +68,15 @@ def goal_breakdown(plans: DataFrame, rates: DataFrame, max_payment: float = MAX_
 
 
 def goal_schedule(plans: DataFrame, rates: DataFrame, max_payment: float = MAX_PAYMENT) -> DataFrame:
-    """Each reachable plan's balance and shortfall month by month. Progress is time elapsed, not money saved."""
+    """Each reachable plan's balance and shortfall month by month. Progress is time elapsed, not money saved.
+
+    Even a payment of less than half a cent is made, so that the balance does end at the goal.
+    """
     missing = F.col("goal") - F.col("balance")
     return (
         each_month(_reachable(plans, rates, max_payment))
-        .withColumn("balance", balance("month_no", "required"))
+        .withColumn("payment", F.greatest("payment", F.lit(0.0)))
+        .withColumn("balance", balance("month_no", "payment"))
         .select(
             "plan_id",
             "month_no",

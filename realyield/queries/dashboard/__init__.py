@@ -8,81 +8,98 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from realyield.analysis import market, trailing, watchlists
-from realyield.analysis.instruments import DOLLAR_PREFIX, INFLATION_NAME
-from realyield.functions.quotes import STANDARD_TYPES
+from realyield.analysis.instruments import DOLLAR_PREFIX, FUND, FX, INFLATION, INFLATION_NAME
+from realyield.analysis.trailing import DEFAULT_POLICY, RatePolicy
+from realyield.functions.quotes import BLUE, STANDARD_TYPES
 from realyield.jobs import publish
 from realyield.operators.panel import Panel
 from realyield.session import run_together, scratch_path
-from realyield.sources.tables import TableFolder
+from realyield.sources.tables import TableFolder, market_tables
 
+DAYS = market.DEFAULT_WINDOW_DAYS
+
+# The wallets to line up, or all. One that is left out cannot shorten the panel.
+Wallets = Sequence[str] | None
+
+
+def _panel(spark: SparkSession, data_dir: str, wallets: Wallets, metric: str = market.BY_PRICE) -> Panel:
+    return market.market_panel(*market_tables(TableFolder(spark, data_dir), wallets), metric)
 
-def _panel(spark: SparkSession, data_dir: str, metric: str = market.BY_PRICE) -> Panel:
-    tables = TableFolder(spark, data_dir)
-    return market.market_panel(tables["fund_nav"], tables["fx_history"], tables["inflation"], metric)
+
+def _asset_panel(spark: SparkSession, data_dir: str, wallets: Wallets) -> Panel:
+    return market.asset_panel(*market_tables(TableFolder(spark, data_dir), wallets)[:2])
 
 
 def _panels(spark: SparkSession, data_dir: str) -> dict[str, Panel]:
-    panels = run_together(spark, [partial(_panel, spark, data_dir, metric) for metric in market.METRICS])
+    panels = run_together(spark, [partial(_panel, spark, data_dir, None, metric) for metric in market.METRICS])
     return dict(zip(market.METRICS, panels))
 
 
-def market_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_panel(spark: SparkSession, data_dir: str, wallets: Wallets = None) -> DataFrame:
     """Wallet prices, every dollar's ask and an inflation index, lined up on the dates that were observed."""
-    return _panel(spark, data_dir).levels()
+    return _panel(spark, data_dir, wallets).levels()
 
 
-def market_panel_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_panel_by_rate(spark: SparkSession, data_dir: str, wallets: Wallets = None) -> DataFrame:
     """The market panel with each wallet measured by its compounded yield instead of its price."""
-    return _panel(spark, data_dir, market.BY_RATE).levels()
+    return _panel(spark, data_dir, wallets, market.BY_RATE).levels()
 
 
-def panel_wide_export(spark: SparkSession, data_dir: str, instruments: Sequence[str] | None = None) -> DataFrame:
+def panel_wide_export(
+    spark: SparkSession,
+    data_dir: str,
+    wallets: Wallets = None,
+    fx_types: Sequence[str] = tuple(STANDARD_TYPES.values()),
+) -> DataFrame:
     """The market panel with one row per date and one column per instrument.
 
-    Without `instruments`, these are the three largest wallets, the standard dollar types and inflation.
+    The columns are the `wallets`, by default the three largest, then the dollars of `fx_types` and inflation.
     """
-    if instruments is None:
+    if wallets is None:
         wallets = market.largest_wallets(TableFolder(spark, data_dir)["fund_nav"], 3)
-        instruments = [*wallets, *(DOLLAR_PREFIX + name for name in STANDARD_TYPES.values()), INFLATION_NAME]
-    return _panel(spark, data_dir).wide(instruments)
+    series = [*((FUND, name) for name in wallets), *((FX, DOLLAR_PREFIX + name) for name in fx_types)]
+    return _panel(spark, data_dir, None).wide([*series, (INFLATION, INFLATION_NAME)])
 
 
-def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_catalog(spark: SparkSession, data_dir: str, wallets: Wallets = None) -> DataFrame:
     """Every wallet's and dollar's span, end points and range, and which of them shortens the panel."""
-    tables = TableFolder(spark, data_dir)
-    return market.series_catalog(tables["fund_nav"], tables["fx_history"])
+    return market.series_catalog(*market_tables(TableFolder(spark, data_dir), wallets)[:2])
 
 
-def base100_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How 100 put into each wallet and dollar grew over the last 90 days, beside inflation."""
-    return market.base100_race(_panel(spark, data_dir))
+def base100_race(spark: SparkSession, data_dir: str, wallets: Wallets = None, days: int = DAYS) -> DataFrame:
+    """How 100 put into each wallet and dollar grew over the last 90 days, or other `days`, beside inflation."""
+    return market.base100_race(_panel(spark, data_dir, wallets), days)
 
 
-def real_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many points each wallet and dollar stood above inflation on each of the last 90 days."""
-    return market.real_gap(base100_race(spark, data_dir))
+def real_gap(spark: SparkSession, data_dir: str, wallets: Wallets = None, days: int = DAYS) -> DataFrame:
+    """How many points each wallet and dollar stood above inflation on each of the last 90 days, or other `days`."""
+    return market.real_gap(base100_race(spark, data_dir, wallets, days))
 
 
-def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline: which instrument did best over the last 90 days, and whether it beat inflation."""
-    return market.period_kpis(_panel(spark, data_dir))
+def period_kpis(
+    spark: SparkSession, data_dir: str, wallets: Wallets = None, days: int = DAYS, fx_type: str = BLUE
+) -> DataFrame:
+    """The headline: which instrument did best over the last 90 days, or other `days`, and whether it beat inflation."""
+    return market.period_kpis(_panel(spark, data_dir, wallets), days, fx_type)
 
 
-def monthly_real_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every month, whether each wallet and dollar beat inflation and the blue dollar."""
-    return market.monthly_real_returns(_panel(spark, data_dir))
+def monthly_real_returns(spark: SparkSession, data_dir: str, wallets: Wallets = None, fx_type: str = BLUE) -> DataFrame:
+    """For every month, whether each wallet and dollar beat inflation and the blue dollar, or another `fx_type`."""
+    return market.monthly_real_returns(_panel(spark, data_dir, wallets), fx_type)
 
 
-def trailing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual rate that the calculators assume for each wallet, from its last 30 days."""
-    tables = TableFolder(spark, data_dir)
-    return trailing.trailing_rate(market.asset_panel(tables["fund_nav"], tables["fx_history"]))
+def trailing_rate(
+    spark: SparkSession, data_dir: str, wallets: Wallets = None, policy: RatePolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The annual rate that the calculators assume for each wallet, by default from its last 30 days."""
+    return trailing.trailing_rate(_asset_panel(spark, data_dir, wallets), policy)
 
 
-def trailing_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_rate_backtest(
+    spark: SparkSession, data_dir: str, wallets: Wallets = None, policy: RatePolicy = DEFAULT_POLICY
+) -> DataFrame:
     """For every past day, the month's gain that the calculators would have projected and the one that followed."""
-    tables = TableFolder(spark, data_dir)
-    return trailing.backtest(market.asset_panel(tables["fund_nav"], tables["fx_history"]))
+    return trailing.backtest(_asset_panel(spark, data_dir, wallets), policy)
 
 
 def watchlist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +117,17 @@ def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist_history(TableFolder(spark, data_dir)["watchlists"], _panels(spark, data_dir))
 
 
+def watchlist_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's wallets and dollar lined up with inflation, on dates that no other series can shorten."""
+    tables = TableFolder(spark, data_dir)
+    return watchlists.watchlist_panel(tables["watchlists"], *market_tables(tables))
+
+
+def watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each user's best instrument started or stopped beating inflation."""
+    return watchlists.watchlist_alerts(TableFolder(spark, data_dir)["watchlists"], _panels(spark, data_dir))
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and a control total of each of the sixteen dashboard data sets, as written in one run."""
     return publish.publish_dashboard(TableFolder(spark, data_dir), scratch_path(spark, "dashboard"))

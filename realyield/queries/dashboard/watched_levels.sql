@@ -1,16 +1,3 @@
--- uses: market_panel, market_panel_by_rate
+-- uses: followed_levels
 -- The levels of inflation and of every followed series within each watchlist's window.
-WITH panels AS (
-    SELECT *, max(panel_date) OVER (PARTITION BY by_rate) - panel_date AS age
-    FROM (SELECT *, false AS by_rate FROM market_panel UNION ALL SELECT *, true FROM market_panel_by_rate)
-),
-followed AS (
-    SELECT watchlist_id, 'fund' AS kind, unnest(wallets) AS instrument FROM watchlists
-    UNION SELECT watchlist_id, 'fx', 'Dólar ' || fx_type FROM watchlists
-    UNION SELECT watchlist_id, 'inflation', 'Inflación' FROM watchlists
-)
-SELECT watchlist_id, kind, instrument, panel_date, level
-FROM (SELECT *, metric IS NOT DISTINCT FROM 'rate' AS by_rate FROM watchlists)
-JOIN followed USING (watchlist_id)
-JOIN panels USING (by_rate, kind, instrument)
-WHERE age <= CASE WHEN window_days >= 1 THEN window_days ELSE 90 END
+SELECT watchlist_id, kind, instrument, panel_date, level FROM followed_levels WHERE age <= days

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,12 @@ AS_OF = date(2024, 12, 20)
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose tables start as those in `data_dir`."""
     return Warehouse(spark, scratch_path(spark, "warehouse"), TableFolder(spark, data_dir))
+
+
+def scratch_database_url(spark: SparkSession) -> str:
+    """A new in-process Derby database. Only its own process sees it, so only a local session can have one."""
+    folder = urlparse(scratch_path(spark, "database"))
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme not in ("", "file"):
+        raise RuntimeError("Give the JDBC URL of a database that all executors can reach.")
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}.log")
+    return f"jdbc:derby:{folder.path};create=true"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from realyield import schemas
 from realyield.analysis import market
 from realyield.jobs import loaders, refresh, upkeep
 from realyield.operators.calendar import date_literal
-from realyield.queries.defaults import AS_OF, scratch_warehouse
+from realyield.queries.defaults import AS_OF, scratch_database_url, scratch_warehouse
 from realyield.session import scratch_path
 from realyield.sinks.database import QuoteTable
-from realyield.sources.database import Database
+from realyield.sources.database import CONNECTIONS, Database
 from realyield.sources.tables import TableFolder
 
 JDBC_URL = "spark.realyield.jdbc.url"
@@ -88,24 +88,21 @@ def archive_prices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.archive_prices(prices, scratch_path(spark, "archive"))
 
 
-def _database_url(spark: SparkSession) -> str:
-    url = spark.conf.get(JDBC_URL, None)
-    if url:
-        return url
-    folder = urlparse(scratch_path(spark, "database"))
-    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme not in ("", "file"):
-        raise RuntimeError(f"Set {JDBC_URL} to a database that all executors can reach.")
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}.log")
-    return f"jdbc:derby:{folder.path};create=true"
-
-
-def sync_fx_to_database(spark: SparkSession, data_dir: str, url: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def sync_fx_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    as_of: date = AS_OF,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
     """The dollar history up to `as_of`, read back from a relational table to which it was offered twice.
 
     The second offer adds nothing, which shows that the copy is complete. The database is `url`, else the
     session's ``spark.realyield.jdbc.url``. A local session may do without and gets an in-process Derby.
     """
-    table = QuoteTable(Database(spark, url or _database_url(spark)))
+    url = url or spark.conf.get(JDBC_URL, None) or scratch_database_url(spark)
+    table = QuoteTable(Database(spark, url, properties or {}, connections))
     quotes = TableFolder(spark, data_dir)["fx_history"]
     table.create_if_absent()
     table.insert_absent(quotes)

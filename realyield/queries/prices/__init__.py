@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realyield.analysis import inflation, quality, yields
+from realyield import schemas
+from realyield.analysis import flows, inflation, quality, yields
 from realyield.models import clusters, forecast
 from realyield.operators.ranking import head_and_tail
 from realyield.operators.series import spans
@@ -55,6 +56,11 @@ def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.daily_yield_quartiles(_prices(spark, data_dir))
 
 
+def fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's monthly change in assets, split into what it earned and what savers paid in or took out."""
+    return flows.fund_flows(TableFolder(spark, data_dir).read("fund_nav", schemas.ARCHIVED_PRICES))
+
+
 def fund_yield_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four learned groups of funds with a similar level and steadiness of yield."""
     return clusters.yield_clusters(_prices(spark, data_dir))

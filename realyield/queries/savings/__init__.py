@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from realyield.analysis.market import market_panel
-from realyield.plans import comparison, goals, growth
+from realyield.plans import comparison, goals, growth, statements
 from realyield.queries.dashboard import trailing_rate
 from realyield.session import materialize
 from realyield.sources.tables import TableFolder
@@ -94,6 +94,11 @@ def term_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.term_sensitivity(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
+def plan_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's two month-by-month projections and its alternative terms, as texts ready to show."""
+    return statements.plan_statements(_plans(spark, data_dir), _rates(spark, data_dir))
+
+
 def goal_implied_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual rate that each plan would need to reach its goal with the payments it has."""
     return goals.implied_rate(_plans(spark, data_dir))

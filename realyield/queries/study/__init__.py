@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from realyield.analysis import returns
-from realyield.jobs import publish
+from realyield.jobs import database_report, publish
 from realyield.models import peers
 from realyield.operators.panel import Panel
-from realyield.queries.defaults import AS_OF
+from realyield.queries.defaults import AS_OF, scratch_database_url
 from realyield.session import scratch_path
+from realyield.sinks.database import copy_table
+from realyield.sources.database import CONNECTIONS, Database
 from realyield.sources.tables import TableFolder
 
 
@@ -92,3 +95,23 @@ def approx_closest_wallet(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def publish_returns_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One summary row per asset, from the ten tables of the study as written in one run."""
     return publish.publish_returns_report(TableFolder(spark, data_dir), scratch_path(spark, "report"), as_of)
+
+
+def report_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
+    wallets: Sequence[str] | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Which wallets and dollars kept their purchasing power, computed from the tables of a relational database.
+
+    Without a `url`, the tables in `data_dir` are first copied to a new in-process database.
+    """
+    database = Database(spark, url or scratch_database_url(spark), properties or {}, connections)
+    if url is None:
+        for name in database_report.SELECTS:
+            copy_table(spark.read.parquet(TableFolder(spark, data_dir).path(name)), database, name)
+    return database_report.savings_report(database, as_of, wallets)
