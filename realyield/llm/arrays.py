@@ -47,6 +47,14 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers from 0. Sorting them with their positions attached is several times faster."""
+    shift = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - shift:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << shift | np.arange(len(keys))) & (1 << shift) - 1
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -14,18 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from realyield.llm.arrays import chunks
+from realyield.session import expose_library
 
 BLOCK_BYTES = 4 << 20
 Columns = Mapping[str, Any]
 
 
-def _expose_library() -> None:
-    """Let the workers of a local session import the library from where the application found it."""
-    context = SparkSession.active().sparkContext
-    if context.master.startswith("local"):
-        context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
-
-
 def _slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes)
 
@@ -43,7 +36,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a `function` that yields its columns by name, as NumPy or Arrow arrays or lists."""
-    _expose_library()
+    expose_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def conform(values: Any, kind: pa.DataType) -> pa.Array:
@@ -68,7 +61,7 @@ def per_text(
     text: Column, function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """The column that `function` computes from blocks of texts. A row's other columns stay in the JVM."""
-    _expose_library()
+    expose_library(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[block]) for block in _slices(texts, block_bytes)])

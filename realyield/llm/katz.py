@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -24,12 +25,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realyield.llm import ngrams, parcels
-from realyield.llm.arrays import from_flat, offsets_of, owners, runs
+from realyield.llm import ngrams
+from realyield.llm.arrays import from_flat, offsets_of, owners, runs, sort_order
 from realyield.llm.batches import Columns, map_batches, map_blocks
 from realyield.llm.columns import id_and_text
-from realyield.llm.ngrams import Lexicon, as_series, keys, look_up
-from realyield.llm.parcels import PARCELS, Route, received
+from realyield.llm.ngrams import Lexicon, as_series, follower_keys, keys, look_up
+from realyield.llm.parcels import PARCELS, Route, pack, received, unpack
 from realyield.session import materialize, parallelism, scratch_scope, transient_shuffles
 
 # Counts up to this one are discounted; larger ones are trusted.
@@ -40,10 +41,9 @@ RESERVE = 0.01
 _MAX_CROWDED_PER_ORDER = 1 << 20
 _NO_ID = -(2**63)
 _COUNTS = "key long, count long"
-_TABLE = """ngrams binary, backoffs binary,
+_TABLE = """contexts binary, followers binary, backoffs binary,
     split array<struct<key: long, total: long, kept: double, covered: double>>,
-    crowded array<struct<key: long, count: long>>"""
-_OUTCOME = f"{PARCELS}, doc_ids array<long>, scores array<double>"
+    crowded array<struct<key: long, log_probability: double>>"""
 
 
 def good_turing(spectrum: np.ndarray) -> list[float]:
@@ -72,6 +72,9 @@ class Summary:
     def discounted(self, counts: np.ndarray, order: int) -> np.ndarray:
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
 
+    def log_probability(self, counts: np.ndarray, context_counts: np.ndarray, order: int) -> np.ndarray:
+        return np.log10(self.discounted(counts, order) / (context_counts + RESERVE))
+
 
 def _log_backoff(total: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> np.ndarray:
     """What a context leaves over, divided by what the shorter context gives to the words that never follow it."""
@@ -82,55 +85,74 @@ def _one_row(**fields: np.ndarray) -> pa.Array:
     return from_flat(pa.record_batch(fields).to_struct_array(), [len(fields["key"])])
 
 
+def _by_code(major: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A sort key that refines `major` by the codes of `words`, rare words last. Sorted codes compress far better."""
+    return major << 21 | np.minimum(words.view(np.uint64), 2**21 - 1).view(np.int64)
+
+
 def _build_shard(entries: np.ndarray, order: int, lexicon: Lexicon, summary: Summary) -> Columns:
-    """A table's row: its n-grams with their counts, and the back-off weight of each context.
+    """A table's row: its contexts with their back-off weights, and the words that follow them with their counts.
 
     A crowded context is split over the shards, so its weight is left to be worked out from their partial sums.
+    A crowded n-gram can come from several shards of the count, each time with its whole count.
     """
-    nearly_sorted = sum((word & 0x1FFFFF) << 21 * rank for rank, word in enumerate(np.roll(entries[:order][-3:], 1, 0)))
-    distinct = ngrams.group(entries[:order])[1]
-    entries = entries.take(distinct[np.argsort(nearly_sorted[distinct])], axis=1)
-    grams, count, shorter_count = entries[:order], entries[order], entries[order + 1]
-
-    context, firsts = ngrams.group(grams[:-1])
-    contexts, local = grams[:-1].take(firsts, axis=1), np.bincount(context, count)
-    total, kept = look_up(lexicon.crowded, keys(contexts), 0), np.bincount(context, summary.discounted(count, order))
+    crowded = np.flatnonzero(entries[order] >= summary.crowded_from)
+    repeats = np.delete(crowded, ngrams.group(entries[:order].take(crowded, axis=1))[1])
+    entries = entries.take(np.delete(np.arange(entries.shape[1]), repeats), axis=1) if len(repeats) else entries
+    (word, count, shorter_count), (context, firsts) = entries[order - 1 :], ngrams.group(entries[: order - 1])
+    contexts = entries[: order - 1].take(firsts, axis=1)
+
+    key, local = keys(contexts), np.bincount(context, count).astype(np.int64)
+    is_split, total = lexicon.crowded.index.get_indexer(key) >= 0, look_up(lexicon.crowded, key, local)
+    kept = np.bincount(context, summary.discounted(count, order))
     covered = np.bincount(context, summary.discounted(shorter_count, order - 1))
     covered /= lexicon.totals(contexts[1:], local)[0] + RESERVE
-    is_split, is_crowded = total > 0, count >= summary.crowded_from
-    backoffs = np.where(is_split, np.nan, _log_backoff(local, kept, covered))
+    backoffs = np.where(is_split, np.nan, _log_backoff(total, kept, covered))
+
+    listed, rank = sort_order(reduce(_by_code, contexts[::-1][:2], np.zeros_like(local))), np.empty_like(local)
+    rank[listed] = np.arange(len(listed))
+    crowded = np.flatnonzero(count >= summary.crowded_from)
     return {
-        "ngrams": [parcels.pack(entries[: order + 1])],
-        "backoffs": [zstandard.compress(backoffs.astype("<f8").tobytes())],
-        "split": _one_row(
-            key=keys(contexts[:, is_split]), total=total[is_split], kept=kept[is_split], covered=covered[is_split]
+        "contexts": [pack(np.vstack([contexts, np.bincount(context), total - local]).take(listed, axis=1))],
+        "followers": [pack(entries[order - 1 : order + 1].take(sort_order(_by_code(rank[context], word)), axis=1))],
+        "backoffs": [zstandard.compress(backoffs[listed].astype("<f8").tobytes())],
+        "split": _one_row(key=key[is_split], total=total[is_split], kept=kept[is_split], covered=covered[is_split]),
+        "crowded": _one_row(
+            key=follower_keys(key[context[crowded]], word[crowded]),
+            log_probability=summary.log_probability(count[crowded], total[context[crowded]], order),
         ),
-        "crowded": _one_row(key=keys(grams[:, is_crowded]), count=count[is_crowded]),
     }
 
 
 class _Shard:
-    """One shard of the table of an order, together with what is known of the crowded n-grams and contexts."""
-
-    def __init__(self, row: pa.RecordBatch, order: int, crowded: pd.Series, crowded_backoffs: pd.Series):
-        entries = parcels.unpack(row["ngrams"][0].as_py()) if row else np.empty((order + 1, 0), np.int64)
-        backoffs = np.frombuffer(zstandard.decompress(row["backoffs"][0].as_py()) if row else b"", "<f8")
-        context, context_keys = pd.factorize(keys(entries[: order - 1]))
-        self.counts = pd.Series(entries[order].copy(), keys(entries[:order]))
-        self.totals = pd.Series(np.bincount(context, entries[order]), context_keys)
-        self.backoffs = pd.Series(backoffs, self.totals.index)
-        self.crowded, self.crowded_backoffs = crowded, crowded_backoffs
-
-    def evaluate(self, grams: np.ndarray, summary: Summary) -> tuple[np.ndarray, np.ndarray]:
-        """Which n-grams were seen, and the log of their probability or else of their context's back-off weight."""
-        gram, context = keys(grams), keys(grams[:-1])
-        count = look_up(self.crowded, gram, look_up(self.counts, gram, 0))
-        seen, logs = count > 0, np.empty(len(count))
-        known, other = context[seen], context[~seen]
-        total = look_up(self.crowded, known, look_up(self.totals, known, 0))
-        logs[seen] = np.log10(summary.discounted(count[seen], len(grams)) / (total + RESERVE))
-        logs[~seen] = look_up(self.crowded_backoffs, other, look_up(self.backoffs, other, 0.0))
-        return seen, logs
+    """One shard of the table of an order, and the `crowded` log probabilities and log weights of all shards."""
+
+    def __init__(self, row: pa.RecordBatch, order: int, summary: Summary, crowded: pd.Series):
+        self.crowded, self.probabilities, self.backoffs = crowded, crowded.iloc[:0], crowded.iloc[:0]
+        if row:
+            contexts, (word, count) = (unpack(row[name][0].as_py()) for name in ("contexts", "followers"))
+            key, (n_followers, elsewhere) = keys(contexts[:-2]), contexts[-2:]
+            total = np.repeat(np.add.reduceat(count, offsets_of(n_followers)[:-1]) + elsewhere, n_followers)
+            grams = follower_keys(np.repeat(key, n_followers), word)
+            self.probabilities = pd.Series(summary.log_probability(count, total, order), grams)
+            self.backoffs = pd.Series(np.frombuffer(zstandard.decompress(row["backoffs"][0].as_py()), "<f8"), key)
+
+    def evaluate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each n-gram, or else its context's log weight, and which n-grams were not there."""
+        context = keys(grams[:-1])
+        gram = follower_keys(context, grams[-1])
+        logs = look_up(self.probabilities, gram, np.nan)
+        absent = np.flatnonzero(np.isnan(logs))
+        logs[absent] = look_up(self.crowded, gram[absent], np.nan)
+        unseen = absent[np.isnan(logs[absent])]
+        logs[unseen] = look_up(self.crowded, context[unseen], look_up(self.backoffs, context[unseen], 0.0))
+        return logs, unseen
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for doc, part in received(batches, 1 << 21):
+        sums = pd.Series(part.view(np.float64)).groupby(doc, sort=False).sum()
+        yield {"doc_id": sums.index.to_numpy(), "score": sums.to_numpy()}
 
 
 def _word_codes(words: DataFrame, coded_from: int) -> pd.Series:
@@ -163,33 +185,29 @@ class KatzModel:
 
         sums = (F.max("total").alias("total"), F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
         split = self._tables.select(F.inline("split")).groupBy("key").agg(*sums).toArrow().to_pandas().set_index("key")
-        counts = pd.concat([split["total"], as_series(self._tables.select(F.inline("crowded")))])
-        crowded = counts[~counts.index.duplicated()]
+        backoffs = _log_backoff(split["total"], split["kept"], split["covered"])
+        crowded = pd.concat([backoffs, as_series(self._tables.select(F.inline("crowded")))])
         self._lexicon = spark.sparkContext.broadcast(Lexicon(_word_codes(self.words, self.summary.coded_from), crowded))
-        self._backoffs = spark.sparkContext.broadcast(_log_backoff(split["total"], split["kept"], split["covered"]))
 
     def _evaluate(self, requests: DataFrame, order: int) -> DataFrame:
-        """Partial sums per document of the log probabilities of `requests`: parcels of an n-gram and its document."""
-        lexicon, backoffs, summary, route = self._lexicon, self._backoffs, self.summary, self._route
+        """From parcels of an n-gram and its document, parcels of a document and a part of its log probability."""
+        lexicon, summary, route = self._lexicon, self.summary, self._route
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for first in batches:
-                shard = _Shard(first.filter(first["ngrams"].is_valid()), order, lexicon.value.crowded, backoffs.value)
+                shard = _Shard(first.filter(first["parcel"].is_null()), order, summary, lexicon.value.crowded)
                 for records in received(chain([first.filter(first["parcel"].is_valid())], batches)):
-                    seen, logs = shard.evaluate(records[:-1], summary)
-                    starts = runs(records[-1])[0]
-                    sums = {"doc_ids": [records[-1][starts]], "scores": [np.add.reduceat(logs, starts)]}
-                    yield {**sums, "shard": [None], "parcel": [None]}
+                    (logs, unseen), starts = shard.evaluate(records[:-1]), runs(records[-1])[0]
+                    parts = np.add.reduceat(logs, starts).view(np.int64)
+                    yield {"shard": [None], "parcel": [pack(np.stack([records[-1][starts], parts]))]}
                     if order > 1:
-                        rest = records[1:].compress(~seen, axis=1)
-                        dealt = route.deal(lexicon.value.place_by_context(rest[:-1]), rest)
-                        yield {**dealt, **dict.fromkeys(sums, [None] * len(dealt["shard"]))}
+                        rest = records[1:].take(unseen, axis=1)
+                        yield route.deal(lexicon.value.place_by_context(rest[:-1], rest[-1]), rest)
 
-        table = self._tables.where(F.col("order") == order).select("shard", "ngrams", "backoffs")
+        table = self._tables.where(F.col("order") == order).select("shard", "contexts", "followers", "backoffs")
         with transient_shuffles(self.spark):
-            outcome = materialize(map_batches(route.deliver(requests, table), answer, _OUTCOME), "lookups")
-        sums = outcome.select(F.inline(F.arrays_zip("doc_ids", "scores"))).toDF("doc_id", "score")
-        unseen = outcome.where(F.col("shard").isNotNull()).select("shard", "parcel")
+            outcome = materialize(map_batches(route.deliver(requests, table), answer, PARCELS), "lookups")
+        sums, unseen = outcome.where(F.col("shard").isNull()), outcome.where(F.col("shard").isNotNull())
         return sums.union(self._evaluate(unseen, order - 1)) if order > 1 else sums
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -198,10 +216,11 @@ class KatzModel:
 
         def ask(block: pa.RecordBatch) -> Columns:
             grams, sizes = lexicon.value.ngrams(block["text"], order)
-            records = np.vstack([grams, np.repeat(block["doc_id"].to_numpy(), sizes)])
-            return route.deal(lexicon.value.place_by_context(grams), records)
+            doc = np.repeat(block["doc_id"].to_numpy(), sizes)
+            return route.deal(lexicon.value.place_by_context(grams, doc), np.vstack([grams, doc]))
 
-        return _sum_by_document(self._evaluate(map_blocks(_owned_texts(docs), ask, PARCELS), order), "score")
+        parts = self._evaluate(map_blocks(_owned_texts(docs), ask, PARCELS), order)
+        return _sum_by_document(map_batches(parts, _add_up, "doc_id long, score double"), "score")
 
     def baseline(self, docs: DataFrame, pseudo_count: float = 0.5) -> DataFrame:
         """``doc_id``, ``n_tokens``, the ``n_known`` of them, and ``base_score`` under additive unigram smoothing.

@@ -20,14 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realyield.llm.arrays import mix, offsets_of, ranges
+from realyield.llm.arrays import offsets_of, ranges
 from realyield.llm.batches import Columns, map_batches, map_blocks
 from realyield.llm.parcels import PARCELS, Route, received
-from realyield.llm.word_hashes import folding_table, hash_sequences, hash_words
+from realyield.llm.word_hashes import extend, folding_table, hash_sequences, hash_words
 
 START, END = 0, -1
 _FOLDING = folding_table(b" \t\n\v\f\r")
 _SIGN = np.int64(-(2**63))
+# Sets a word that follows a context apart from the same word before that context.
+_FOLLOWS = 1 << 62
+_RECORDS_PER_MERGE = 1 << 20
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +44,11 @@ def keys(grams: np.ndarray) -> np.ndarray:
     return hash_sequences(grams[::-1], grams.shape[1]).view(np.int64)
 
 
+def follower_keys(context_keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Another hash of n-grams, which builds on the `keys` of their contexts."""
+    return extend(context_keys, words ^ _FOLLOWS).view(np.int64)
+
+
 def group(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram the number of its kind, in order of appearance, and where each kind first appears."""
     kind = pd.factorize(keys(grams))[0]
@@ -54,7 +62,10 @@ def look_up(table: pd.Series, wanted: np.ndarray, otherwise: np.ndarray | float)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows: the codes of the frequent words, and the counts of the crowded n-grams by key."""
+    """What every task knows: the codes of the frequent words, and a figure for each crowded n-gram by key.
+
+    While a model is learned the figure is the n-gram's count.
+    """
 
     codes: pd.Series
     crowded: pd.Series
@@ -65,20 +76,23 @@ class Lexicon:
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, with `START` before a text, and each text's number of tokens."""
         words, sizes = tokens(texts)
-        codes, place = self.encode(words), ranges(0, sizes)
-        return np.stack([np.where(place < back, START, np.roll(codes, back)) for back in range(order)][::-1]), sizes
+        codes, starts = self.encode(words), offsets_of(sizes)[:-1]
+        grams = np.stack([np.roll(codes, back) for back in reversed(range(order))])
+        for back in range(1, order):
+            grams[-1 - back, ranges(starts, np.minimum(sizes, back))] = START
+        return grams, sizes
 
     def place(self, words: Sequence[np.ndarray]) -> np.ndarray:
         """A hash of the first of the `words`, and of the next ones for as long as that names a crowded n-gram."""
         hashes, unplaced = hash_sequences(words[:1], len(words[0])), np.arange(len(words[0]))
         for word in words[1:]:
             unplaced = unplaced[self.crowded.index.get_indexer(hashes[unplaced].view(np.int64)) >= 0]
-            hashes[unplaced] = mix(hashes[unplaced] + word[unplaced].view(np.uint64))
+            hashes[unplaced] = extend(hashes[unplaced], word[unplaced])
         return hashes
 
-    def place_by_context(self, grams: np.ndarray) -> np.ndarray:
-        """Brings together all that follows one context, unless the context is crowded."""
-        return self.place([*grams[:-1][::-1], grams[-1]])
+    def place_by_context(self, grams: np.ndarray, *salt: np.ndarray) -> np.ndarray:
+        """Brings together all that follows one context, unless it is crowded. A `salt` spreads a crowded follower."""
+        return self.place([*grams[:-1][::-1], grams[-1] ^ _FOLLOWS, *salt])
 
     def totals(self, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The corpus count of each of a shard's `endings`, and where each distinct one first appears."""
@@ -140,13 +154,17 @@ def count_ngrams(texts: DataFrame, lexicon: Broadcast, route: Route, order: int,
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         records = np.empty((order + 1, 0), np.int64)
-        for more in received(batches):
+        for more in received(batches, _RECORDS_PER_MERGE):
             records = _merged(np.hstack([records, more]))
         shorter = np.zeros_like(records[-1])
         for length in range(1, order + 1):
-            counts, firsts = lexicon.value.totals(records[-1 - length : -1], records[-1])
-            entries = np.vstack([records[-1 - length : -1].take(firsts, axis=1), counts[firsts], shorter[firsts]])
-            dealt, shorter = route.deal(lexicon.value.place_by_context(entries[:length]), entries), counts
+            if length < order:
+                endings = records[-1 - length : -1]
+                counts, firsts = lexicon.value.totals(endings, records[-1])
+                entries, shorter = np.vstack([endings.take(firsts, axis=1), counts[firsts], shorter[firsts]]), counts
+            else:
+                entries = np.vstack([records, shorter])
+            dealt = route.deal(lexicon.value.place_by_context(entries[:length]), entries)
             yield {**dealt, "order": [length] * len(dealt["shard"]), "spectrum": [None] * len(dealt["shard"])}
             spectrum = np.bincount(np.minimum(entries[length], rare + 1), minlength=rare + 2)[:-1]
             yield {"shard": [None], "parcel": [None], "order": [length], "spectrum": [spectrum]}

@@ -21,39 +21,52 @@ from realyield.llm.batches import Columns, map_batches
 PARCELS = "shard int, parcel binary"
 RECORDS_PER_STEP = 400_000
 FAN_OUT = 2048
-_LOW_BYTES = 3
+_PLANES = 3
+_LARGE = (1 << 8 * _PLANES) - 1
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Most values are small, so their low bytes are stored plane by plane and the few large ones apart."""
-    values = records.ravel()
-    large = values.view(np.uint64) >= (1 << 8 * _LOW_BYTES) - 1
-    planes = np.where(large, -1, values).astype("<i4").view(np.uint8).reshape(-1, 4).T[:_LOW_BYTES]
-    shape = np.array(records.shape, "<i8")
-    return zstandard.compress(shape.tobytes() + planes.tobytes() + values[large].astype("<i8").tobytes(), 1)
+    """Most values are small, so their bytes are compressed plane by plane and the few large ones apart.
 
-
-def unpack(parcel: bytes) -> np.ndarray:
-    raw = zstandard.decompress(parcel)
-    shape = np.frombuffer(raw, "<i8", 2)
-    planes = np.frombuffer(raw, np.uint8, _LOW_BYTES * shape.prod(), shape.nbytes).reshape(_LOW_BYTES, -1)
-    values = sum(plane.astype(np.int32) << 8 * place for place, plane in enumerate(planes)).astype(np.int64)
-    values[values == (1 << 8 * _LOW_BYTES) - 1] = np.frombuffer(raw, "<i8", offset=shape.nbytes + planes.nbytes)
-    return values.reshape(shape)
+    A field that starts out nearly ascending is stored as its steps.
+    """
+    large = records.view(np.uint64) >= _LARGE
+    small = np.minimum(records.view(np.uint64), _LARGE).astype(np.int32, order="C")
+    ascending = (np.diff(small[:, :256]) < 0).sum(axis=1) < 64
+    small[ascending] = np.diff(small[ascending], prepend=np.int32(0))
+    header = np.array([*records.shape, *ascending], "<i8")
+    planes = [(small >> 8 * place).astype(np.uint8) for place in range(_PLANES)]
+    parts, stream = [header, *planes, records[large].astype("<i8")], zstandard.ZstdCompressor(1).compressobj()
+    blocks = (stream.compress(part.ravel()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts)
+    return b"".join(blocks) + stream.flush()
 
 
-def received(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The records of the column ``parcel``, about `RECORDS_PER_STEP` at a time."""
+def unpack(parcel: bytes) -> np.ndarray:
+    with zstandard.ZstdDecompressor().stream_reader(parcel) as stream:
+        width, count = np.frombuffer(stream.read(16), "<i8").tolist()
+        ascending, small = np.frombuffer(stream.read(8 * width), "<i8") == 1, np.zeros((width, count), np.int32)
+        for place in range(_PLANES):
+            plane = np.frombuffer(stream.read(small.size), np.uint8).reshape(small.shape)
+            small |= plane.astype(np.int32) << 8 * place
+        small[ascending] = np.cumsum(small[ascending], axis=1, dtype=np.int32) & _LARGE
+        records, large = small.astype(np.int64), np.flatnonzero(small == _LARGE)
+        records.ravel()[large] = np.frombuffer(stream.read(8 * len(large)), "<i8")
+    return records
+
+
+def received(batches: Iterable[pa.RecordBatch], per_step: int = RECORDS_PER_STEP) -> Iterator[np.ndarray]:
+    """The records of the column ``parcel``, about `per_step` at a time."""
     held, count = [], 0
     for batch in batches:
         for parcel in batch["parcel"]:
             held.append(unpack(parcel.as_py()))
             count += held[-1].shape[1]
-            if count >= RECORDS_PER_STEP:
+            if count >= per_step:
                 records, held, count = np.hstack(held), [], 0
                 yield records
     if count:
-        yield np.hstack(held)
+        records, held = np.hstack(held), []
+        yield records
 
 
 def _by_address(addresses: np.ndarray, records: np.ndarray) -> Columns:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,14 @@ def hash_words(texts: pa.Array, folding: bytes) -> tuple[np.ndarray, np.ndarray]
     return hash_slices(data, starts, lasts + 1 - starts), np.diff(np.searchsorted(starts, offsets))
 
 
+def extend(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The hashes of sequences after each is extended by a 64-bit integer."""
+    extended = hashes.view(np.uint64) ^ column.view(np.uint64)
+    extended *= _ODD_CONSTANT
+    extended ^= extended >> 32
+    return extended
+
+
 def hash_sequences(columns: Iterable[np.ndarray], count: int) -> np.ndarray:
-    """A 64-bit hash of each of `count` sequences, given as one column of 64-bit integers per position."""
-    hashes = np.full(count, _ODD_CONSTANT)
-    for column in columns:
-        hashes = mix(hashes + column.view(np.uint64))
-    return hashes
+    """A 64-bit hash of each of `count` sequences, given as one column per position."""
+    return reduce(extend, columns, np.full(count, _ODD_CONSTANT))
