@@ -23,10 +23,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realyield.llm.arrays import chunks, from_bytes, from_flat, lanes, mix, offsets_of, owners, ranges, runs, to_bytes
+from realyield.llm.arrays import (
+    chunks,
+    from_bytes,
+    from_flat,
+    lanes,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    sort_order,
+    to_bytes,
+)
 from realyield.llm.batches import Columns, blocks, by_name, map_batches, map_blocks
 from realyield.llm.columns import id_and_text
 from realyield.llm.parcels import PARCELS, Route, received
@@ -39,6 +51,7 @@ _PASSAGE_BLOCK_BYTES = 2 << 20
 _WINDOWS_PER_STEP = 1 << 15
 _STRETCH_BYTES = 12
 _SAMPLE_ONE_IN = 32
+_MIN_ADDRESS_BYTES = 1 << 15
 _MAX_CROWDED_ANCHORS = 1 << 19
 _BY_WINDOW = -1
 _NEVER = np.iinfo(np.int64).max
@@ -102,8 +115,8 @@ def _stretches(texts: pa.Array, min_bytes: int) -> np.ndarray:
     return np.hstack(found)
 
 
-def _crowded_anchors(texts: DataFrame, settings: Repeats) -> pd.Index:
-    """The anchors with more text than fits a shard. They only steer text to shards, so an estimate will do."""
+def _crowded_anchors(texts: DataFrame, settings: Repeats, address_bytes: int) -> pd.Index:
+    """The anchors with too much text for one address. They only steer text to shards, so an estimate will do."""
 
     def weigh(block: pa.RecordBatch) -> Columns:
         anchor, _, _, length = _stretches(block["text"], settings.min_bytes)
@@ -111,7 +124,7 @@ def _crowded_anchors(texts: DataFrame, settings: Repeats) -> pd.Index:
 
     weights = map_blocks(texts.sample(1 / _SAMPLE_ONE_IN, seed=0), weigh, "anchor long, n_bytes long")
     totals = weights.groupBy("anchor").agg(F.sum("n_bytes").alias("n_bytes"))
-    crowded = totals.where(F.col("n_bytes") > settings.shard_bytes).orderBy(F.desc("n_bytes"))
+    crowded = totals.where(F.col("n_bytes") > address_bytes).orderBy(F.desc("n_bytes"))
     return pd.Index(crowded.limit(_MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy())
 
 
@@ -123,8 +136,8 @@ def _deal_stretches(block: pa.RecordBatch, crowded: Broadcast, route: Route, set
     return route.deal(np.where(is_crowded, _short(mix(doc)), anchor), records)
 
 
-def _address_stretches(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[Columns]:
-    """Per document, the start, length and address of those of its stretches whose anchor another one has too."""
+def _address_stretches(batches: Iterator[pa.RecordBatch], route: Route, address_bytes: int) -> Iterator[Columns]:
+    """The stretches whose anchor another document has too, with their addresses, dealt by document."""
     bits, doc, start, length = np.hstack([np.empty((4, 0), np.int64), *received(batches)])
     anchor, distinct = pd.factorize(bits)
     first_doc = _least(anchor, doc)
@@ -132,16 +145,20 @@ def _address_stretches(batches: Iterator[pa.RecordBatch], settings: Repeats) ->
     later = np.bincount(anchor[doc > first_doc], minlength=len(distinct))[anchor]
 
     wanted = np.flatnonzero((later > 0) | (bits == _BY_WINDOW))
-    wanted = wanted[np.lexsort([start[wanted], doc[wanted]])]
     # The reach of an address falls in powers of 16, so that the anchors of one passage mostly agree on it.
-    reach = np.maximum(settings.shard_bytes // 32 >> np.log2(later[wanted] + 1).astype(np.int64) // 4 * 4, 1)
+    reach = np.maximum(address_bytes // 32 >> np.log2(later[wanted] + 1).astype(np.int64) // 4 * 4, 1)
     address = _short(hash_sequences([first_doc[wanted], reach, first_start[wanted] // reach], len(wanted)))
     address[bits[wanted] == _BY_WINDOW] = _BY_WINDOW
-    stretches = np.column_stack([start[wanted], length[wanted], address]).astype("<i4")
-    once = runs(doc[wanted], *stretches.T)[0]
-    firsts, counts = runs(doc[wanted[once]])
-    packed = from_bytes(stretches[once].ravel().view(np.uint8), _STRETCH_BYTES * offsets_of(counts))
-    yield {"doc_id": doc[wanted[once[firsts]]], "stretches": packed}
+    yield route.deal(mix(doc[wanted]), np.stack([doc[wanted], start[wanted], length[wanted], address]))
+
+
+def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row per document with the start, length and address of each of its distinct stretches."""
+    records = np.hstack([np.empty((4, 0), np.int64), *received(batches)])
+    records = records.take(sort_order(pd.factorize(records[0])[0] << 31 | records[1]), axis=1)
+    doc, *stretches = records.take(runs(*records)[0], axis=1)
+    (firsts, counts), packed = runs(doc), np.column_stack(stretches).astype("<i4").ravel().view(np.uint8)
+    yield {"doc_id": doc[firsts], "stretches": from_bytes(packed, _STRETCH_BYTES * offsets_of(counts))}
 
 
 def _merged(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,9 +190,9 @@ def _merge_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBa
 
 def _cut_passages(block: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The passages of a block of documents, and spans without text in place of the copies among them."""
-    (data, offsets), (packed, bounds) = to_bytes(block["text"]), to_bytes(block["stretches"].flatten())
+    (data, offsets), (packed, bounds) = to_bytes(block["text"]), to_bytes(block["stretches"])
     start, length, address = packed.view("<i4").reshape(-1, 3).T.astype(np.int64)
-    row = np.repeat(owners(block["stretches"].value_lengths().to_numpy()), np.diff(bounds) // _STRETCH_BYTES)
+    row = owners(np.diff(bounds) // _STRETCH_BYTES)
     # Rows that share an id get each other's stretches too, which does no harm within their own length.
     end = np.minimum(start + length + min_bytes - 1, np.diff(offsets)[row])
     row, start, end, address = (column[end - start >= min_bytes] for column in (row, start, end, address))
@@ -265,19 +282,20 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     ranked = texts.where(F.col("doc_id").isNotNull())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     route = Route(max(parallelism(spark), text_bytes // _TEXT_BYTES_PER_TASK))
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(ranked, settings))
+    address_bytes = min(settings.shard_bytes, max(text_bytes // route.n_shards // 4, _MIN_ADDRESS_BYTES))
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(ranked, settings, address_bytes))
 
-    def texts_with(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    def texts_with(per_doc: DataFrame) -> DataFrame:
         """Both uses of this join read the same shuffle of the texts."""
-        per_doc = rows.groupBy("doc_id").agg(F.collect_list(value).alias(name))
         return texts.join(per_doc, "doc_id", "left").withColumn("variant", F.xxhash64("text"))
 
     deal = partial(_deal_stretches, crowded=crowded, route=route, settings=settings)
     anchors = route.deliver(map_blocks(ranked, deal, PARCELS))
-    shared = map_batches(anchors, partial(_address_stretches, settings=settings), "doc_id long, stretches binary")
-    wanted = texts_with(shared, F.col("stretches"), "stretches")
+    addressed = map_batches(anchors, partial(_address_stretches, route=route, address_bytes=address_bytes), PARCELS)
+    wanted = texts_with(map_batches(route.deliver(addressed), _list_stretches, "doc_id long, stretches binary"))
     passages = map_batches(wanted, partial(_send_passages, settings=settings), _PASSAGES)
     shards = passages.repartition(route.n_shards, "address").sortWithinPartitions("address")
-    found = map_batches(shards, partial(_search_shards, settings=settings), _SPANS)
+    spans = map_batches(shards, partial(_search_shards, settings=settings), _SPANS)
+    found = spans.groupBy("doc_id").agg(F.collect_set(F.struct("variant", "start", "end")).alias("found"))
     result = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return map_blocks(texts_with(found, F.struct("variant", "start", "end"), "found"), _cut_out, result)
+    return map_blocks(texts_with(found), _cut_out, result)
