@@ -94,14 +94,14 @@ def transient_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute `rows` once into shared scratch space.
+def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
+    """Compute `rows` once into shared scratch space, with any `options` of the Parquet writer.
 
     That cuts lineage, outlives executors and gives the planner a true size to choose a join by.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
