@@ -19,13 +19,14 @@ BLOCK_BYTES = 4 << 20
 Columns = Mapping[str, Any]
 
 
-def _slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+def slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    """Consecutive ranges of the texts with at most `block_bytes` each. A longer text is a range of its own."""
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in blocks with at most `block_bytes` of ``text``. A longer text is a block of its own."""
-    return (batch[rows] for batch in batches for rows in _slices(batch["text"], block_bytes))
+    """The rows in blocks with at most `block_bytes` of ``text``, as far as whole rows allow."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes))
 
 
 def by_name(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -64,6 +65,6 @@ def per_text(
     expose_library(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[block]) for block in _slices(texts, block_bytes)])
+        return pa.concat_arrays([function(texts[block]) for block in slices(texts, block_bytes)])
 
     return F.arrow_udf(apply, result_type)(text)

@@ -12,9 +12,10 @@ in the longest table, and only passed on to the next shorter one if it is not th
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -26,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realyield.llm import ngrams
-from realyield.llm.arrays import from_flat, offsets_of, owners, runs, sort_order
+from realyield.llm.arrays import from_flat, mix, offsets_of, owners, runs, sort_order
 from realyield.llm.batches import Columns, map_batches, map_blocks
 from realyield.llm.columns import id_and_text
 from realyield.llm.ngrams import Lexicon, as_series, follower_keys, keys, look_up
-from realyield.llm.parcels import PARCELS, Route, pack, received, unpack
+from realyield.llm.parcels import PARCELS, STORED_AS_IS, Route, by_shard, pack, received, unpack
 from realyield.session import materialize, parallelism, scratch_scope, transient_shuffles
 
 # Counts up to this one are discounted; larger ones are trusted.
@@ -39,9 +40,11 @@ LAST_DISCOUNTED = 5
 RESERVE = 0.01
 
 _MAX_CROWDED_PER_ORDER = 1 << 20
+_SHARDS_PER_TASK = 4
+_PARTS_PER_STEP = 1 << 20
 _NO_ID = -(2**63)
 _COUNTS = "key long, count long"
-_TABLE = """contexts binary, followers binary, backoffs binary,
+_TABLE = """shard int, contexts binary, followers binary, backoffs binary,
     split array<struct<key: long, total: long, kept: double, covered: double>>,
     crowded array<struct<key: long, log_probability: double>>"""
 
@@ -65,10 +68,15 @@ class Summary:
     n_tokens: int
     n_words: int
     n_shards: int
+    shards_per_task: int
     coded_from: int
     crowded_from: int
     discounts: list[list[float]]
 
+    @property
+    def route(self) -> Route:
+        return Route(self.n_shards, per_task=self.shards_per_task)
+
     def discounted(self, counts: np.ndarray, order: int) -> np.ndarray:
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
 
@@ -149,15 +157,46 @@ class _Shard:
         return logs, unseen
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for doc, part in received(batches, 1 << 21):
-        sums = pd.Series(part.view(np.float64)).groupby(doc, sort=False).sum()
-        yield {"doc_id": sums.index.to_numpy(), "score": sums.to_numpy()}
+def _add_up(parts: np.ndarray) -> np.ndarray:
+    """Records of a document and the bits of a double, with each document once and its doubles added."""
+    doc, distinct = pd.factorize(parts[0], sort=True)
+    return np.stack([distinct, np.bincount(doc, parts[1].view(np.float64)).view(np.int64)])
+
+
+def _as_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for doc, score in map(_add_up, received(batches, _PARTS_PER_STEP)):
+        yield {"doc_id": doc, "score": score.view(np.float64)}
+
+
+def _answer(batches: Iterator[pa.RecordBatch], order: int, lexicon: Broadcast, summary: Summary) -> Iterator[Columns]:
+    """Parcels of the shortened n-grams that were not there, and parcels of what ``is_scored`` of each document."""
+
+    def marked(dealt: Columns, is_scored: bool) -> Columns:
+        return {**dealt, "is_scored": [is_scored] * len(dealt["shard"])}
 
+    def send_parts() -> Columns:
+        sums = _add_up(np.hstack([np.empty((2, 0), np.int64), *parts]))
+        parts.clear()
+        return marked(Route(summary.route.n_tasks).deal(mix(sums[0]), sums), True)
 
-def _word_codes(words: DataFrame, coded_from: int) -> pd.Series:
-    by_count = as_series(words.where(F.col("count") >= coded_from)).sort_values(ascending=False, kind="stable")
-    return pd.Series(np.arange(len(by_count)) + ngrams.START + 1, by_count.index)
+    parts = []
+    for _, rows in by_shard(batches):
+        first = next(rows)
+        shard = _Shard(first[: first["parcel"].null_count], order, summary, lexicon.value.crowded)
+        for records in received(chain([first[first["parcel"].null_count :]], rows)):
+            (logs, unseen), starts = shard.evaluate(records[:-1]), runs(records[-1])[0]
+            parts.append(np.stack([records[-1][starts], np.add.reduceat(logs, starts).view(np.int64)]))
+            if sum(part.shape[1] for part in parts) >= _PARTS_PER_STEP:
+                yield send_parts()
+            if order > 1:
+                rest = records[1:].take(unseen, axis=1)
+                yield marked(summary.route.deal(lexicon.value.place_by_context(rest[:-1], rest[-1]), rest), False)
+        del shard
+    yield send_parts()
+
+
+def _frequent_words(words: DataFrame, at_least: int) -> pd.Series:
+    return as_series(words.where(F.col("count") >= at_least)).sort_values(ascending=False, kind="stable")
 
 
 def _owned_texts(docs: DataFrame) -> DataFrame:
@@ -179,48 +218,38 @@ class KatzModel:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self.summary = Summary(**json.loads(spark.read.text(f"{path}/summary").first()[0]))
-        self.order, self._route = len(self.summary.discounts), Route(self.summary.n_shards)
+        self.order = len(self.summary.discounts)
         self.words = spark.read.schema(_COUNTS).parquet(f"{path}/words")
-        self._tables = spark.read.schema(f"{_TABLE}, shard int, order int").parquet(f"{path}/ngrams")
+        self._tables = spark.read.schema(f"{_TABLE}, order int").parquet(f"{path}/ngrams")
 
         sums = (F.max("total").alias("total"), F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
         split = self._tables.select(F.inline("split")).groupBy("key").agg(*sums).toArrow().to_pandas().set_index("key")
         backoffs = _log_backoff(split["total"], split["kept"], split["covered"])
         crowded = pd.concat([backoffs, as_series(self._tables.select(F.inline("crowded")))])
-        self._lexicon = spark.sparkContext.broadcast(Lexicon(_word_codes(self.words, self.summary.coded_from), crowded))
+        frequent = _frequent_words(self.words, self.summary.coded_from)
+        self._lexicon = spark.sparkContext.broadcast(Lexicon(frequent, crowded))
 
     def _evaluate(self, requests: DataFrame, order: int) -> DataFrame:
         """From parcels of an n-gram and its document, parcels of a document and a part of its log probability."""
-        lexicon, summary, route = self._lexicon, self.summary, self._route
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for first in batches:
-                shard = _Shard(first.filter(first["parcel"].is_null()), order, summary, lexicon.value.crowded)
-                for records in received(chain([first.filter(first["parcel"].is_valid())], batches)):
-                    (logs, unseen), starts = shard.evaluate(records[:-1]), runs(records[-1])[0]
-                    parts = np.add.reduceat(logs, starts).view(np.int64)
-                    yield {"shard": [None], "parcel": [pack(np.stack([records[-1][starts], parts]))]}
-                    if order > 1:
-                        rest = records[1:].take(unseen, axis=1)
-                        yield route.deal(lexicon.value.place_by_context(rest[:-1], rest[-1]), rest)
-
         table = self._tables.where(F.col("order") == order).select("shard", "contexts", "followers", "backoffs")
+        answer = partial(_answer, order=order, lexicon=self._lexicon, summary=self.summary)
+        answers = map_batches(self.summary.route.deliver(requests, table), answer, f"{PARCELS}, is_scored boolean")
         with transient_shuffles(self.spark):
-            outcome = materialize(map_batches(route.deliver(requests, table), answer, PARCELS), "lookups")
-        sums, unseen = outcome.where(F.col("shard").isNull()), outcome.where(F.col("shard").isNotNull())
-        return sums.union(self._evaluate(unseen, order - 1)) if order > 1 else sums
+            answers = materialize(answers, "lookups", **STORED_AS_IS)
+        scored, unseen = (answers.where(condition).drop("is_scored") for condition in ("is_scored", "NOT is_scored"))
+        return scored.union(self._evaluate(unseen, order - 1)) if order > 1 else scored
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the log10 probability of the text's words and its end."""
-        lexicon, route, order = self._lexicon, self._route, self.order
+        lexicon, route, order = self._lexicon, self.summary.route, self.order
 
         def ask(block: pa.RecordBatch) -> Columns:
             grams, sizes = lexicon.value.ngrams(block["text"], order)
             doc = np.repeat(block["doc_id"].to_numpy(), sizes)
             return route.deal(lexicon.value.place_by_context(grams, doc), np.vstack([grams, doc]))
 
-        parts = self._evaluate(map_blocks(_owned_texts(docs), ask, PARCELS), order)
-        return _sum_by_document(map_batches(parts, _add_up, "doc_id long, score double"), "score")
+        parts = Route(route.n_tasks).deliver(self._evaluate(map_blocks(_owned_texts(docs), ask, PARCELS), order))
+        return _sum_by_document(map_batches(parts, _as_scores, "doc_id long, score double"), "score")
 
     def baseline(self, docs: DataFrame, pseudo_count: float = 0.5) -> DataFrame:
         """``doc_id``, ``n_tokens``, the ``n_known`` of them, and ``base_score`` under additive unigram smoothing.
@@ -228,12 +257,11 @@ class KatzModel:
         Set against `score`, it shows how much the order of the words explains. Frequent words are looked up in
         place, and only the others are joined with the vocabulary.
         """
-        frequent = self.words.where(F.col("count") >= self.summary.coded_from)
-        shared = self.spark.sparkContext.broadcast(as_series(frequent))
+        lexicon = self._lexicon
 
         def weigh(block: pa.RecordBatch) -> Columns:
             words, sizes = ngrams.tokens(block["text"])
-            count = look_up(shared.value, words, 0)
+            count = look_up(lexicon.value.frequent, words, 0)
             n_rare = np.bincount(owners(sizes)[count == 0], minlength=len(sizes))
             return {
                 "doc_id": block["doc_id"],
@@ -253,34 +281,29 @@ class KatzModel:
 
 
 def _write_tables(counted: DataFrame, path: str, lexicon: Broadcast, summary: Summary) -> None:
-    for order in range(1, len(summary.discounts) + 1):
-
-        def build(batches: Iterator[pa.RecordBatch], order: int = order) -> Iterator[Columns]:
-            entries = np.hstack([np.empty((order + 2, 0), np.int64), *received(batches)])
-            if entries.size:
-                yield _build_shard(entries, order, lexicon.value, summary)
+    def build(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
+        for shard, rows in by_shard(batches):
+            for entries in received(rows, sys.maxsize):
+                yield {"shard": [shard], **_build_shard(entries, order, lexicon.value, summary)}
 
+    for order in range(1, len(summary.discounts) + 1):
         dealt = counted.where((F.col("order") == order) & F.col("shard").isNotNull()).select("shard", "parcel")
-        shards = map_batches(Route(summary.n_shards).deliver(dealt), build, _TABLE)
-        shards.withColumn("shard", F.spark_partition_id()).write.parquet(f"{path}/ngrams/order={order}")
+        shards = map_batches(summary.route.deliver(dealt), partial(build, order=order), _TABLE)
+        shards.write.options(**STORED_AS_IS).parquet(f"{path}/ngrams/order={order}")
 
 
-def _lexicon(texts: DataFrame, words: DataFrame, order: int, summary: Summary) -> Broadcast:
-    """Codes for the frequent words, and the counts of all crowded n-grams that are shorter than `order`."""
-    share, codes = texts.sparkSession.sparkContext.broadcast, _word_codes(words, summary.coded_from)
-    single = as_series(words.where(F.col("count") >= summary.crowded_from))
-    hashes = single.index.to_numpy()
+def _lexicon(texts: DataFrame, words: DataFrame, order: int, summary: Summary) -> Lexicon:
+    """The frequent words, and the counts of all crowded n-grams that are shorter than `order`."""
+    frequent, single = (_frequent_words(words, count) for count in (summary.coded_from, summary.crowded_from))
     # The empty context comes before every token, and one of start marks before every text.
     n_texts = words.where(F.col("key") == ngrams.END).agg(F.sum("count")).first()[0] or 0
     openings = np.concatenate([keys(np.full((length, 1), ngrams.START)) for length in range(order)])
-    crowded = [
-        pd.Series([summary.n_tokens] + [n_texts] * (order - 1), openings),
-        single.set_axis(keys(look_up(codes, hashes, hashes)[None])),
-    ]
+    known = Lexicon(frequent.iloc[: len(single)], pd.Series([summary.n_tokens] + [n_texts] * (order - 1), openings))
+    found = single.set_axis(keys(known.encode(single.index.to_numpy())[None]))
     for length in range(2, order):
-        known = share(Lexicon(codes, pd.concat(crowded)))
-        crowded.append(ngrams.count_crowded(texts, known, length, summary.crowded_from))
-    return share(Lexicon(codes, pd.concat(crowded)))
+        known = replace(known, crowded=pd.concat([known.crowded, found]))
+        found = ngrams.count_crowded(texts, known, length, summary.crowded_from)
+    return Lexicon(frequent, pd.concat([known.crowded, found]))
 
 
 def _outline(words: DataFrame, shard_tokens: int, coded_words: int) -> Summary:
@@ -289,9 +312,10 @@ def _outline(words: DataFrame, shard_tokens: int, coded_words: int) -> Summary:
     counts, n_words = spectrum.index.to_numpy(), spectrum.to_numpy()
     n_tokens = int(counts @ n_words)
     n_shards = max(parallelism(words.sparkSession), n_tokens // shard_tokens)
+    per_task = min(_SHARDS_PER_TASK, n_shards // words.sparkSession.sparkContext.defaultParallelism)
     coded_from = int(counts[n_words.cumsum() > coded_words].max(initial=0)) + 1
     crowded_from = max(n_tokens // min(8 * n_shards, _MAX_CROWDED_PER_ORDER), LAST_DISCOUNTED + 2)
-    return Summary(n_tokens, int(n_words.sum()), n_shards, coded_from, crowded_from, discounts=[])
+    return Summary(n_tokens, int(n_words.sum()), n_shards, per_task, coded_from, crowded_from, discounts=[])
 
 
 def _discounts(counted: DataFrame, order: int) -> list[list[float]]:
@@ -303,7 +327,7 @@ def _discounts(counted: DataFrame, order: int) -> list[list[float]]:
 
 
 def fit(
-    docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 1 << 20, coded_words: int = 1 << 20
+    docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 750_000, coded_words: int = 1 << 20
 ) -> KatzModel:
     """Learn a model from every row of `docs` and store it in the folder `path`, which must not hold one yet.
 
@@ -317,9 +341,11 @@ def fit(
         ngrams.count_words(texts).write.parquet(f"{path}/words")
         words = spark.read.schema(_COUNTS).parquet(f"{path}/words")
         summary = _outline(words, shard_tokens, coded_words)
-        lexicon, route = _lexicon(texts, words, order, summary), Route(summary.n_shards)
-        counted = materialize(ngrams.count_ngrams(texts, lexicon, route, order, LAST_DISCOUNTED + 1), "ngrams")
+        lexicon = spark.sparkContext.broadcast(_lexicon(texts, words, order, summary))
+        counted = ngrams.count_ngrams(texts, lexicon, summary.route, order, LAST_DISCOUNTED + 1)
+        counted = materialize(counted, "ngrams", **STORED_AS_IS)
         summary = replace(summary, discounts=_discounts(counted, order))
         _write_tables(counted, path, lexicon, summary)
+        lexicon.destroy()
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary)))).write.text(f"{path}/summary")
     return KatzModel(spark, path)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realyield.llm.arrays import offsets_of, ranges
-from realyield.llm.batches import Columns, map_batches, map_blocks
-from realyield.llm.parcels import PARCELS, Route, received
+from realyield.llm.batches import Columns, map_batches, map_blocks, slices
+from realyield.llm.parcels import PARCELS, Route, by_shard, received
 from realyield.llm.word_hashes import extend, folding_table, hash_sequences, hash_words
 
 START, END = 0, -1
@@ -31,11 +31,13 @@ _SIGN = np.int64(-(2**63))
 # Sets a word that follows a context apart from the same word before that context.
 _FOLLOWS = 1 << 62
 _RECORDS_PER_MERGE = 1 << 20
+_BYTES_IN_CACHE = 1 << 18
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text as negative hashes, followed by `END`, and the number of tokens of each text."""
-    hashes, n_words = hash_words(texts, _FOLDING)
+    hashed = (hash_words(texts[part], _FOLDING) for part in slices(texts, _BYTES_IN_CACHE))
+    hashes, n_words = map(np.concatenate, zip(*hashed))
     return np.insert(hashes.view(np.int64) | _SIGN, offsets_of(n_words)[1:], END), n_words + 1
 
 
@@ -62,16 +64,17 @@ def look_up(table: pd.Series, wanted: np.ndarray, otherwise: np.ndarray | float)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task knows: the codes of the frequent words, and a figure for each crowded n-gram by key.
+    """What every task knows: the `frequent` words with their counts, and a figure for each `crowded` n-gram.
 
-    While a model is learned the figure is the n-gram's count.
+    Words are in the order of their codes. While a model is learned, an n-gram's figure is its count.
     """
 
-    codes: pd.Series
+    frequent: pd.Series
     crowded: pd.Series
 
     def encode(self, words: np.ndarray) -> np.ndarray:
-        return look_up(self.codes, words, words)
+        places = self.frequent.index.get_indexer(words)
+        return np.where(places >= 0, places + START + 1, words)
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, with `START` before a text, and each text's number of tokens."""
@@ -120,13 +123,13 @@ def as_series(counts: DataFrame) -> pd.Series:
     return pd.Series(value, key).sort_index()
 
 
-def count_crowded(texts: DataFrame, lexicon: Broadcast, order: int, threshold: int) -> pd.Series:
+def count_crowded(texts: DataFrame, lexicon: Lexicon, order: int, threshold: int) -> pd.Series:
     """The n-grams that occur `threshold` times or more. `lexicon` must know all shorter ones that do."""
 
     def tally(block: pa.RecordBatch) -> Columns:
-        grams = lexicon.value.ngrams(block["text"], order)[0]
+        grams = lexicon.ngrams(block["text"], order)[0]
         for part in (slice(1, None), slice(-1)):
-            grams = grams[:, lexicon.value.crowded.index.get_indexer(keys(grams[part])) >= 0]
+            grams = grams.compress(lexicon.crowded.index.get_indexer(keys(grams[part])) >= 0, axis=1)
         return _tally(keys(grams))
 
     return as_series(_summed(map_blocks(texts, tally, "key long, count long")).where(F.col("count") >= threshold))
@@ -169,5 +172,8 @@ def count_ngrams(texts: DataFrame, lexicon: Broadcast, route: Route, order: int,
             spectrum = np.bincount(np.minimum(entries[length], rare + 1), minlength=rare + 2)[:-1]
             yield {"shard": [None], "parcel": [None], "order": [length], "spectrum": [spectrum]}
 
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (columns for _, rows in by_shard(batches) for columns in merge(rows))
+
     by_ending = route.deliver(map_blocks(texts, deal, PARCELS))
-    return map_batches(by_ending, merge, f"{PARCELS}, order int, spectrum array<long>")
+    return map_batches(by_ending, merge_all, f"{PARCELS}, order int, spectrum array<long>")

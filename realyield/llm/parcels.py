@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from realyield.llm.batches import Columns, map_batches
 PARCELS = "shard int, parcel binary"
 RECORDS_PER_STEP = 400_000
 FAN_OUT = 2048
+# Parquet options for parcels, which are compressed already and all differ.
+STORED_AS_IS = {"compression": "none", "parquet.enable.dictionary": "false"}
 _PLANES = 3
 _LARGE = (1 << 8 * _PLANES) - 1
 
@@ -69,6 +72,12 @@ def received(batches: Iterable[pa.RecordBatch], per_step: int = RECORDS_PER_STEP
         yield records
 
 
+def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard of a delivered partition, with its rows."""
+    pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy())))
+    return groupby(pieces, lambda piece: piece["shard"][0].as_py())
+
+
 def _by_address(addresses: np.ndarray, records: np.ndarray) -> Columns:
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
@@ -79,7 +88,7 @@ def _by_address(addresses: np.ndarray, records: np.ndarray) -> Columns:
 
 @dataclass(frozen=True)
 class Route:
-    """The way of records to `n_shards` partitions.
+    """The way of records to `n_shards` shards, `per_task` of them in a partition.
 
     Parcels would get tiny if a block had more than `fan_out` destinations. Beyond that, they go to a range
     of shards first, where those of many blocks are put together and dealt again.
@@ -87,20 +96,25 @@ class Route:
 
     n_shards: int
     fan_out: int = FAN_OUT
+    per_task: int = 1
+
+    @property
+    def n_tasks(self) -> int:
+        return -(-self.n_shards // self.per_task)
 
     @property
     def _stride(self) -> int:
         return -(-self.n_shards // self.fan_out)
 
     def deal(self, hashes: np.ndarray, records: np.ndarray) -> Columns:
-        """`PARCELS` of the `records`. Those with equal `hashes` will reach the same partition."""
+        """`PARCELS` of the `records`. Those with equal `hashes` will reach the same shard."""
         shards = (hashes % self.n_shards).astype(np.int64)
         if self._stride == 1:
             return _by_address(shards, records)
         return _by_address(shards - shards % self._stride, np.vstack([shards, records]))
 
     def deliver(self, parcels: DataFrame, tables: DataFrame | None = None) -> DataFrame:
-        """One partition per shard with what was dealt to it, after the shard's row of `tables` if there are any."""
+        """What was dealt, shard after shard, each led by its row of `tables` if there are any."""
 
         def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return (_by_address(records[0], records[1:]) for records in received(batches))
@@ -108,7 +122,5 @@ class Route:
         if self._stride > 1:
             stop = F.col("shard") + F.pmod(F.hash("parcel"), self._stride)
             parcels = map_batches(parcels.repartitionById(self.n_shards, stop), relay, PARCELS)
-        if tables is None:
-            return parcels.repartitionById(self.n_shards, "shard")
-        both = tables.withColumn("is_table", F.lit(True)).unionByName(parcels, allowMissingColumns=True)
-        return both.repartitionById(self.n_shards, "shard").sortWithinPartitions(F.desc("is_table"))
+        rows = parcels if tables is None else parcels.unionByName(tables, allowMissingColumns=True)
+        return rows.repartitionById(self.n_tasks, "shard").sortWithinPartitions("shard", F.isnotnull("parcel"))
