@@ -188,6 +188,14 @@ def _merge_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBa
     return passages.filter(~is_copy), _spans(passages, is_copy, start[is_copy], end[is_copy])
 
 
+def _merge_periods(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Equal windows of one text that overlap share their fate, so the first stands for all and ends with the last."""
+    row, start, end = _numbers(windows, "row", "start", "end")
+    group = pd.factorize(row << 32 | windows["passage"].dictionary_encode().indices.to_numpy())[0]
+    first, start, end = _merged(_least(group, np.arange(len(group))), start, end)
+    return pa.record_batch(by_name(windows.take(first)) | {"start": start, "end": end})
+
+
 def _cut_passages(block: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The passages of a block of documents, and spans without text in place of the copies among them."""
     (data, offsets), (packed, bounds) = to_bytes(block["text"]), to_bytes(block["stretches"])
@@ -212,7 +220,7 @@ def _cut_passages(block: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBa
     for step in chunks(n_windows, _WINDOWS_PER_STEP):
         rows, starts = np.repeat(row[step], n_windows[step]), ranges(start[step], n_windows[step])
         hashes = hash_slices(data, offsets[rows] + starts, np.full(len(rows), min_bytes))
-        yield from _merge_copies(cut(rows, starts, starts + min_bytes, _short(hashes)))
+        yield from _merge_copies(_merge_periods(cut(rows, starts, starts + min_bytes, _short(hashes))))
 
 
 def _send_passages(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[Columns]:
@@ -224,8 +232,8 @@ def _send_passages(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iter
 
 def _repeated_spans(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """What the windows cover that a passage with a smaller id has too, by a suffix array of all the passages."""
-    (data, offsets), (doc, origin) = to_bytes(passages["passage"]), _numbers(passages, "doc_id", "start")
-    passage = owners(np.diff(offsets))
+    (data, offsets), (doc, origin, end) = to_bytes(passages["passage"]), _numbers(passages, "doc_id", "start", "end")
+    passage, further_periods = owners(np.diff(offsets)), end - origin - np.diff(offsets)
     is_window = np.arange(min_bytes, len(data) + min_bytes) <= offsets[1:][passage]
     order = suffix_array(data)
     equal_windows = np.cumsum(permuted_lcp(data, order)[order] < min_bytes)[is_window[order]] - 1
@@ -235,7 +243,7 @@ def _repeated_spans(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     firsts, counts = runs(repeated - np.arange(len(repeated)))
     which = passage[repeated[firsts]]
     start = origin[which] + repeated[firsts] - offsets[which]
-    return _spans(passages, which, start, start + counts - 1 + min_bytes)
+    return _spans(passages, which, start, start + counts - 1 + min_bytes + further_periods[which])
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[Columns]:
