@@ -14,14 +14,16 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +32,20 @@ from realyield.llm import ngrams
 from realyield.llm.arrays import from_flat, mix, offsets_of, owners, runs, sort_order
 from realyield.llm.batches import Columns, map_batches, map_blocks
 from realyield.llm.columns import id_and_text
-from realyield.llm.ngrams import Lexicon, as_series, follower_keys, keys, look_up
+from realyield.llm.ngrams import Lexicon, as_one_row, as_series, follower_keys, keys, look_up
 from realyield.llm.parcels import PARCELS, STORED_AS_IS, Route, by_shard, pack, received, unpack
-from realyield.session import materialize, parallelism, scratch_scope, transient_shuffles
+from realyield.session import materialize, scratch_scope, transient_shuffles
 
 # Counts up to this one are discounted; larger ones are trusted.
 LAST_DISCOUNTED = 5
 # Added to the count of every context, so that one with only trusted n-grams still has something left for others.
 RESERVE = 0.01
 
-_MAX_CROWDED_PER_ORDER = 1 << 20
-_SHARDS_PER_TASK = 4
 _PARTS_PER_STEP = 1 << 20
 _NO_ID = -(2**63)
-_COUNTS = "key long, count long"
+_WORDS = f"{ngrams.COUNTS}, code long"
+_CONTENT = ["contexts", "followers", "backoffs"]
+_ROW_GROUP_PER_SHARD = {"parquet.block.row.count.limit": "1"}
 _TABLE = """shard int, contexts binary, followers binary, backoffs binary,
     split array<struct<key: long, total: long, kept: double, covered: double>>,
     crowded array<struct<key: long, log_probability: double>>"""
@@ -66,11 +68,8 @@ class Summary:
     """The few numbers that describe a stored model. ``discounts[n - 1]`` are those of the n-grams."""
 
     n_tokens: int
-    n_words: int
     n_shards: int
     shards_per_task: int
-    coded_from: int
-    crowded_from: int
     discounts: list[list[float]]
 
     @property
@@ -89,43 +88,49 @@ def _log_backoff(total: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> np
     return np.log10((total - kept + RESERVE) / (total + RESERVE) / (1 - covered))
 
 
-def _one_row(**fields: np.ndarray) -> pa.Array:
-    return from_flat(pa.record_batch(fields).to_struct_array(), [len(fields["key"])])
-
-
 def _by_code(major: np.ndarray, words: np.ndarray) -> np.ndarray:
     """A sort key that refines `major` by the codes of `words`, rare words last. Sorted codes compress far better."""
     return major << 21 | np.minimum(words.view(np.uint64), 2**21 - 1).view(np.int64)
 
 
-def _build_shard(entries: np.ndarray, order: int, lexicon: Lexicon, summary: Summary) -> Columns:
+def _with_crowded_counts(entries: np.ndarray, counts: pd.Series) -> np.ndarray:
+    """Fill in the `counts` of crowded n-grams, each of which can have come from several shards of the count."""
+    crowded = np.flatnonzero(entries[-2] == ngrams.SUMMED_APART)
+    _, key, firsts = ngrams.group(entries[:-2].take(crowded, axis=1))
+    entries[-2, crowded[firsts]] = look_up(counts, key, 0)
+    if len(endings := entries[1:-2]):
+        ends_crowded = np.flatnonzero(entries[-1] == ngrams.SUMMED_APART)
+        entries[-1, ends_crowded] = look_up(counts, keys(endings.take(ends_crowded, axis=1)), 0)
+    return np.stack([np.delete(field, np.delete(crowded, firsts)) for field in entries])
+
+
+def _build_shard(entries: np.ndarray, order: int, counts: pd.Series, summary: Summary) -> Columns:
     """A table's row: its contexts with their back-off weights, and the words that follow them with their counts.
 
-    A crowded context is split over the shards, so its weight is left to be worked out from their partial sums.
-    A crowded n-gram can come from several shards of the count, each time with its whole count.
+    A context among the crowded `counts` is split over the shards, so its weight is left to be worked out from
+    their partial sums.
     """
-    crowded = np.flatnonzero(entries[order] >= summary.crowded_from)
-    repeats = np.delete(crowded, ngrams.group(entries[:order].take(crowded, axis=1))[1])
-    entries = entries.take(np.delete(np.arange(entries.shape[1]), repeats), axis=1) if len(repeats) else entries
-    (word, count, shorter_count), (context, firsts) = entries[order - 1 :], ngrams.group(entries[: order - 1])
-    contexts = entries[: order - 1].take(firsts, axis=1)
-
-    key, local = keys(contexts), np.bincount(context, count).astype(np.int64)
-    is_split, total = lexicon.crowded.index.get_indexer(key) >= 0, look_up(lexicon.crowded, key, local)
+    (word, count, shorter_count), (context, key, firsts) = entries[order - 1 :], ngrams.group(entries[: order - 1])
+    contexts, local = entries[: order - 1].take(firsts, axis=1), np.bincount(context, count).astype(np.int64)
+    shorter, shorter_key, _ = ngrams.group(contexts[1:])
+
+    is_split, total = counts.index.get_indexer(key) >= 0, look_up(counts, key, local)
     kept = np.bincount(context, summary.discounted(count, order))
     covered = np.bincount(context, summary.discounted(shorter_count, order - 1))
-    covered /= lexicon.totals(contexts[1:], local)[0] + RESERVE
+    covered /= look_up(counts, shorter_key, np.bincount(shorter, local))[shorter] + RESERVE
     backoffs = np.where(is_split, np.nan, _log_backoff(total, kept, covered))
 
-    listed, rank = sort_order(reduce(_by_code, contexts[::-1][:2], np.zeros_like(local))), np.empty_like(local)
+    # Contexts that end alike and have the same single follower also have the same weight.
+    listed = sort_order(reduce(_by_code, [*contexts[-1:], word[firsts]], np.zeros_like(local)))
+    rank = np.empty_like(listed)
     rank[listed] = np.arange(len(listed))
-    crowded = np.flatnonzero(count >= summary.crowded_from)
+    crowded = np.flatnonzero(count >= ngrams.crowded_from(summary.n_tokens, summary.n_shards))
     return {
         "contexts": [pack(np.vstack([contexts, np.bincount(context), total - local]).take(listed, axis=1))],
         "followers": [pack(entries[order - 1 : order + 1].take(sort_order(_by_code(rank[context], word)), axis=1))],
         "backoffs": [zstandard.compress(backoffs[listed].astype("<f8").tobytes())],
-        "split": _one_row(key=key[is_split], total=total[is_split], kept=kept[is_split], covered=covered[is_split]),
-        "crowded": _one_row(
+        "split": as_one_row(key=key[is_split], total=total[is_split], kept=kept[is_split], covered=covered[is_split]),
+        "crowded": as_one_row(
             key=follower_keys(key[context[crowded]], word[crowded]),
             log_probability=summary.log_probability(count[crowded], total[context[crowded]], order),
         ),
@@ -137,6 +142,9 @@ class _Shard:
 
     def __init__(self, row: pa.RecordBatch, order: int, summary: Summary, crowded: pd.Series):
         self.crowded, self.probabilities, self.backoffs = crowded, crowded.iloc[:0], crowded.iloc[:0]
+        if row and "file_path" in row.column_names:
+            wanted = [("shard", "=", row["shard"][0].as_py())]
+            row = pq.read_table(row["file_path"][0].as_py(), columns=_CONTENT, filters=wanted, use_threads=False)
         if row:
             contexts, (word, count) = (unpack(row[name][0].as_py()) for name in ("contexts", "followers"))
             key, (n_followers, elsewhere) = keys(contexts[:-2]), contexts[-2:]
@@ -195,8 +203,12 @@ def _answer(batches: Iterator[pa.RecordBatch], order: int, lexicon: Broadcast, s
     yield send_parts()
 
 
-def _frequent_words(words: DataFrame, at_least: int) -> pd.Series:
-    return as_series(words.where(F.col("count") >= at_least)).sort_values(ascending=False, kind="stable")
+def _arrow_can_open(path: str) -> bool:
+    try:
+        FileSystem.from_uri(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
 
 
 def _owned_texts(docs: DataFrame) -> DataFrame:
@@ -219,19 +231,22 @@ class KatzModel:
         self.spark, self.path = spark, path
         self.summary = Summary(**json.loads(spark.read.text(f"{path}/summary").first()[0]))
         self.order = len(self.summary.discounts)
-        self.words = spark.read.schema(_COUNTS).parquet(f"{path}/words")
+        self.words = spark.read.schema(_WORDS).parquet(f"{path}/words")
         self._tables = spark.read.schema(f"{_TABLE}, order int").parquet(f"{path}/ngrams")
 
         sums = (F.max("total").alias("total"), F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
         split = self._tables.select(F.inline("split")).groupBy("key").agg(*sums).toArrow().to_pandas().set_index("key")
         backoffs = _log_backoff(split["total"], split["kept"], split["covered"])
         crowded = pd.concat([backoffs, as_series(self._tables.select(F.inline("crowded")))])
-        frequent = _frequent_words(self.words, self.summary.coded_from)
+        coded = self.words.where(F.col("code") > ngrams.START).toArrow().sort_by("code")
+        frequent = pd.Series(coded["count"].to_numpy(), coded["key"].to_numpy())
         self._lexicon = spark.sparkContext.broadcast(Lexicon(frequent, crowded))
 
     def _evaluate(self, requests: DataFrame, order: int) -> DataFrame:
         """From parcels of an n-gram and its document, parcels of a document and a part of its log probability."""
-        table = self._tables.where(F.col("order") == order).select("shard", "contexts", "followers", "backoffs")
+        # Tasks open their shards themselves. Only where Arrow cannot do so are the shards shuffled to them.
+        content = ["_metadata.file_path"] if all(map(_arrow_can_open, self.words.inputFiles()[:1])) else _CONTENT
+        table = self._tables.where(F.col("order") == order).select("shard", *content)
         answer = partial(_answer, order=order, lexicon=self._lexicon, summary=self.summary)
         answers = map_batches(self.summary.route.deliver(requests, table), answer, f"{PARCELS}, is_scored boolean")
         with transient_shuffles(self.spark):
@@ -276,54 +291,44 @@ class KatzModel:
         rare = weighed.select("doc_id", F.explode("rare").alias("key")).join(self.words, "key")
         gains = rare.select("doc_id", F.lit(0), F.lit(1), F.log10(1 + F.col("count") / pseudo_count))
         totals = _sum_by_document(weighed.drop("rare").union(gains), "n_tokens", "n_known", "gain")
-        unknown = np.log10(pseudo_count / (self.summary.n_tokens + pseudo_count * (self.summary.n_words + 1))).item()
+        unknown = np.log10(pseudo_count / (self.summary.n_tokens + pseudo_count * (self.words.count() + 1))).item()
         return totals.withColumn("base_score", F.col("gain") + F.col("n_tokens") * unknown).drop("gain")
 
 
-def _write_tables(counted: DataFrame, path: str, lexicon: Broadcast, summary: Summary) -> None:
+def _write_tables(counted: DataFrame, path: str, crowded: Broadcast, summary: Summary) -> None:
     def build(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
         for shard, rows in by_shard(batches):
-            for entries in received(rows, sys.maxsize):
-                yield {"shard": [shard], **_build_shard(entries, order, lexicon.value, summary)}
+            entries = _with_crowded_counts(next(received(rows, sys.maxsize)), crowded.value)
+            yield {"shard": [shard], **_build_shard(entries, order, crowded.value, summary)}
 
     for order in range(1, len(summary.discounts) + 1):
         dealt = counted.where((F.col("order") == order) & F.col("shard").isNotNull()).select("shard", "parcel")
         shards = map_batches(summary.route.deliver(dealt), partial(build, order=order), _TABLE)
-        shards.write.options(**STORED_AS_IS).parquet(f"{path}/ngrams/order={order}")
-
-
-def _lexicon(texts: DataFrame, words: DataFrame, order: int, summary: Summary) -> Lexicon:
-    """The frequent words, and the counts of all crowded n-grams that are shorter than `order`."""
-    frequent, single = (_frequent_words(words, count) for count in (summary.coded_from, summary.crowded_from))
-    # The empty context comes before every token, and one of start marks before every text.
-    n_texts = words.where(F.col("key") == ngrams.END).agg(F.sum("count")).first()[0] or 0
-    openings = np.concatenate([keys(np.full((length, 1), ngrams.START)) for length in range(order)])
-    known = Lexicon(frequent.iloc[: len(single)], pd.Series([summary.n_tokens] + [n_texts] * (order - 1), openings))
-    found = single.set_axis(keys(known.encode(single.index.to_numpy())[None]))
-    for length in range(2, order):
-        known = replace(known, crowded=pd.concat([known.crowded, found]))
-        found = ngrams.count_crowded(texts, known, length, summary.crowded_from)
-    return Lexicon(frequent, pd.concat([known.crowded, found]))
-
-
-def _outline(words: DataFrame, shard_tokens: int, coded_words: int) -> Summary:
-    """All of a summary but the discounts. N tokens have fewer than ``sqrt(2 * N)`` different counts to collect."""
-    spectrum = as_series(words.groupBy("count").agg(F.count("*"))).iloc[::-1]
-    counts, n_words = spectrum.index.to_numpy(), spectrum.to_numpy()
-    n_tokens = int(counts @ n_words)
-    n_shards = max(parallelism(words.sparkSession), n_tokens // shard_tokens)
-    per_task = min(_SHARDS_PER_TASK, n_shards // words.sparkSession.sparkContext.defaultParallelism)
-    coded_from = int(counts[n_words.cumsum() > coded_words].max(initial=0)) + 1
-    crowded_from = max(n_tokens // min(8 * n_shards, _MAX_CROWDED_PER_ORDER), LAST_DISCOUNTED + 2)
-    return Summary(n_tokens, int(n_words.sum()), n_shards, per_task, coded_from, crowded_from, discounts=[])
-
-
-def _discounts(counted: DataFrame, order: int) -> list[list[float]]:
-    spectra = np.zeros((order, LAST_DISCOUNTED + 2))
+        shards.write.options(**STORED_AS_IS, **_ROW_GROUP_PER_SHARD).parquet(f"{path}/ngrams/order={order}")
+
+
+def _write_words(spark: SparkSession, path: str, lexicon: Broadcast) -> None:
+    """The vocabulary as plain rows: each word's hash as ``key``, its ``count`` and its ``code``."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"key": lexicon.value.decode(code), "count": count, "code": code} for code, count in received(batches))
+
+    unigrams = spark.read.schema(_TABLE).parquet(f"{path}/ngrams/order=1").select(F.col("followers").alias("parcel"))
+    map_batches(unigrams, list_words, _WORDS).write.parquet(f"{path}/words")
+
+
+def _totals(counted: DataFrame, order: int, n_texts: int) -> tuple[pd.Series, list[list[float]]]:
+    """The counts of the crowded contexts, led by that of the empty one, and the discounts of each order."""
+    spectra = np.zeros((order, LAST_DISCOUNTED + 3))
     cells = counted.select("order", F.posexplode("spectrum")).groupBy("order", "pos").sum("col")
     for length, count, n_grams in cells.collect():
         spectra[length - 1, count] = n_grams
-    return list(map(good_turing, spectra))
+    sums = counted.select("order", F.inline("crowded")).groupBy("order", "key").sum("count")
+    length, key, count = (column.to_numpy() for column in sums.toArrow().columns)
+    shorter = length < order
+    np.add.at(spectra, (length[shorter] - 1, np.minimum(count[shorter], LAST_DISCOUNTED + 2)), 1)
+    openings = pd.Series([count[~shorter].sum()] + [n_texts] * (order - 1), ngrams.opening_keys(order))
+    return pd.concat([openings, pd.Series(count[shorter], key[shorter])]), list(map(good_turing, spectra))
 
 
 def fit(
@@ -338,14 +343,14 @@ def fit(
     """
     spark, texts = docs.sparkSession, id_and_text(docs).select("text")
     with transient_shuffles(spark), scratch_scope(spark):
-        ngrams.count_words(texts).write.parquet(f"{path}/words")
-        words = spark.read.schema(_COUNTS).parquet(f"{path}/words")
-        summary = _outline(words, shard_tokens, coded_words)
-        lexicon = spark.sparkContext.broadcast(_lexicon(texts, words, order, summary))
-        counted = ngrams.count_ngrams(texts, lexicon, summary.route, order, LAST_DISCOUNTED + 1)
+        lexicon, route = ngrams.plan(texts, order, shard_tokens, coded_words)
+        lexicon = spark.sparkContext.broadcast(lexicon)
+        counted = ngrams.count_ngrams(texts, lexicon, route, order, LAST_DISCOUNTED + 1)
         counted = materialize(counted, "ngrams", **STORED_AS_IS)
-        summary = replace(summary, discounts=_discounts(counted, order))
-        _write_tables(counted, path, lexicon, summary)
+        crowded, discounts = _totals(counted, order, texts.count())
+        summary = Summary(int(crowded.iloc[0]), route.n_shards, route.per_task, discounts)
+        _write_tables(counted, path, spark.sparkContext.broadcast(crowded), summary)
+        _write_words(spark, path, lexicon)
         lexicon.destroy()
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary)))).write.text(f"{path}/summary")
     return KatzModel(spark, path)

@@ -5,13 +5,17 @@ well; every other word is coded by its 63-bit hash, so the vocabulary has no lim
 
 An n-gram is *crowded* if it alone would fill a good part of a shard. A sequence of words is placed by the shortest
 of its endings that is not crowded. So all that share an ending meet, unless there are too many of them, and then
-the ending's own count is known everywhere.
+the ending's own count is made known everywhere.
+
+Which words are frequent and which n-grams are crowded is judged from a sample. That only decides how records
+are stored and where they go: every count covers the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,18 +24,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realyield.llm.arrays import offsets_of, ranges
+from realyield.llm.arrays import from_flat, offsets_of, ranges
 from realyield.llm.batches import Columns, map_batches, map_blocks, slices
 from realyield.llm.parcels import PARCELS, Route, by_shard, received
 from realyield.llm.word_hashes import extend, folding_table, hash_sequences, hash_words
+from realyield.session import materialize, parallelism
 
 START, END = 0, -1
+# Stands for the count of a crowded n-gram, which no single shard knows.
+SUMMED_APART = 0
+COUNTS = "key long, count long"
+
 _FOLDING = folding_table(b" \t\n\v\f\r")
 _SIGN = np.int64(-(2**63))
 # Sets a word that follows a context apart from the same word before that context.
 _FOLLOWS = 1 << 62
 _RECORDS_PER_MERGE = 1 << 20
 _BYTES_IN_CACHE = 1 << 18
+_SAMPLE_ONE_IN = 12
+_SHARDS_PER_TASK = 4
+_MAX_CROWDED_PER_ORDER = 1 << 20
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +63,15 @@ def follower_keys(context_keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return extend(context_keys, words ^ _FOLLOWS).view(np.int64)
 
 
-def group(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram the number of its kind, in order of appearance, and where each kind first appears."""
-    kind = pd.factorize(keys(grams))[0]
-    return kind, np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1))
+def opening_keys(order: int) -> np.ndarray:
+    """The keys of the empty context and of those made of start marks, which always count as crowded."""
+    return np.concatenate([keys(np.full((length, 1), START)) for length in range(order)])
+
+
+def group(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each n-gram the number of its kind, and for each kind its key and where it first appears."""
+    kind, distinct = pd.factorize(keys(grams))
+    return kind, distinct, np.flatnonzero(np.diff(np.maximum.accumulate(kind), prepend=-1))
 
 
 def look_up(table: pd.Series, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
@@ -62,6 +79,17 @@ def look_up(table: pd.Series, wanted: np.ndarray, otherwise: np.ndarray | float)
     return np.where(places >= 0, table.to_numpy().take(places) if len(table) else 0, otherwise)
 
 
+def as_series(table: DataFrame) -> pd.Series:
+    """A bounded table of a key and a value, sorted by key."""
+    key, value = (column.to_numpy() for column in table.toArrow().columns)
+    return pd.Series(value, key).sort_index()
+
+
+def as_one_row(**fields: np.ndarray) -> pa.Array:
+    """A single array of structs, one for each ``key``."""
+    return from_flat(pa.record_batch(fields).to_struct_array(), [len(fields["key"])])
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """What every task knows: the `frequent` words with their counts, and a figure for each `crowded` n-gram.
@@ -76,11 +104,19 @@ class Lexicon:
         places = self.frequent.index.get_indexer(words)
         return np.where(places >= 0, places + START + 1, words)
 
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        words = codes.copy()
+        words[codes > START] = self.frequent.index.to_numpy()[codes[codes > START] - START - 1]
+        return words
+
+    def is_crowded(self, hashes: np.ndarray) -> np.ndarray:
+        return self.crowded.index.get_indexer(hashes.view(np.int64)) >= 0
+
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, with `START` before a text, and each text's number of tokens."""
         words, sizes = tokens(texts)
-        codes, starts = self.encode(words), offsets_of(sizes)[:-1]
-        grams = np.stack([np.roll(codes, back) for back in reversed(range(order))])
+        padded, starts = np.append(np.full(order - 1, START), self.encode(words)), offsets_of(sizes)[:-1]
+        grams = np.lib.stride_tricks.sliding_window_view(padded, len(words)).copy()
         for back in range(1, order):
             grams[-1 - back, ranges(starts, np.minimum(sizes, back))] = START
         return grams, sizes
@@ -88,92 +124,101 @@ class Lexicon:
     def place(self, words: Sequence[np.ndarray]) -> np.ndarray:
         """A hash of the first of the `words`, and of the next ones for as long as that names a crowded n-gram."""
         hashes, unplaced = hash_sequences(words[:1], len(words[0])), np.arange(len(words[0]))
+        latest = hashes
         for word in words[1:]:
-            unplaced = unplaced[self.crowded.index.get_indexer(hashes[unplaced].view(np.int64)) >= 0]
-            hashes[unplaced] = extend(hashes[unplaced], word[unplaced])
+            crowded = np.flatnonzero(self.is_crowded(latest))
+            unplaced = unplaced[crowded]
+            hashes[unplaced] = latest = extend(latest[crowded], word[unplaced])
         return hashes
 
     def place_by_context(self, grams: np.ndarray, *salt: np.ndarray) -> np.ndarray:
         """Brings together all that follows one context, unless it is crowded. A `salt` spreads a crowded follower."""
         return self.place([*grams[:-1][::-1], grams[-1] ^ _FOLLOWS, *salt])
 
-    def totals(self, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The corpus count of each of a shard's `endings`, and where each distinct one first appears."""
-        kind, firsts = group(endings)
-        local = np.bincount(kind, counts).astype(np.int64)
-        return look_up(self.crowded, keys(endings[:, firsts]), local)[kind], firsts
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """Each token's hash as ``key``, with its ``count``."""
-    return _summed(map_blocks(texts, lambda block: _tally(tokens(block["text"])[0]), "key long, count long"))
-
 
-def _tally(hashes: np.ndarray) -> Columns:
-    return dict(zip(("key", "count"), np.unique(hashes, return_counts=True)))
+def _count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    def tally(block: pa.RecordBatch) -> Columns:
+        return dict(zip(("key", "count"), np.unique(hashes_of(block["text"]), return_counts=True)))
 
+    return map_blocks(texts, tally, COUNTS).groupBy("key").agg(F.sum("count").alias("count"))
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
+def _between_crowded(texts: pa.Array, lexicon: Lexicon, order: int) -> np.ndarray:
+    """The keys of the n-grams that start and end with a crowded shorter one. Only those can be crowded."""
+    grams = lexicon.ngrams(texts, order)[0]
+    return keys(grams.compress(lexicon.is_crowded(keys(grams[1:])) & lexicon.is_crowded(keys(grams[:-1])), axis=1))
 
-def as_series(counts: DataFrame) -> pd.Series:
-    """A bounded table of a key and a value, sorted by key."""
-    key, value = (column.to_numpy() for column in counts.toArrow().columns)
-    return pd.Series(value, key).sort_index()
 
+def plan(texts: DataFrame, order: int, shard_tokens: int, coded_words: int) -> tuple[Lexicon, Route]:
+    """A lexicon with the counts of a sample, and the shards for the whole of `texts`."""
+    spark, sample = texts.sparkSession, materialize(texts.sample(1 / _SAMPLE_ONE_IN, seed=0), "sample")
+    words = materialize(_count(sample, lambda block: tokens(block)[0]), "sampled-words")
+    # N tokens have fewer than sqrt(2 * N) different counts.
+    spectrum = as_series(words.groupBy("count").agg(F.count("*"))).iloc[::-1]
+    counts, n_words = spectrum.index.to_numpy(), spectrum.to_numpy()
+    n_shards = max(parallelism(spark), int(counts @ n_words) * _SAMPLE_ONE_IN // shard_tokens)
+    route = Route(n_shards, per_task=min(_SHARDS_PER_TASK, n_shards // spark.sparkContext.defaultParallelism))
+    is_crowded = F.col("count") >= crowded_from(int(counts @ n_words), n_shards)
 
-def count_crowded(texts: DataFrame, lexicon: Lexicon, order: int, threshold: int) -> pd.Series:
-    """The n-grams that occur `threshold` times or more. `lexicon` must know all shorter ones that do."""
+    coded = words.where(F.col("count") > int(counts[n_words.cumsum() > coded_words].max(initial=0)))
+    frequent, single = as_series(coded).sort_values(ascending=False, kind="stable"), as_series(words.where(is_crowded))
+    known = Lexicon(frequent.iloc[: len(single)], pd.Series(0, opening_keys(order)))
+    for length in range(1, order):
+        if length == 1:
+            found = single.set_axis(keys(known.encode(single.index.to_numpy())[None]))
+        else:
+            found = as_series(_count(sample, partial(_between_crowded, lexicon=known, order=length)).where(is_crowded))
+        known = replace(known, crowded=pd.concat([known.crowded, found]))
+    return replace(known, frequent=frequent), route
 
-    def tally(block: pa.RecordBatch) -> Columns:
-        grams = lexicon.ngrams(block["text"], order)[0]
-        for part in (slice(1, None), slice(-1)):
-            grams = grams.compress(lexicon.crowded.index.get_indexer(keys(grams[part])) >= 0, axis=1)
-        return _tally(keys(grams))
 
-    return as_series(_summed(map_blocks(texts, tally, "key long, count long")).where(F.col("count") >= threshold))
+def crowded_from(n_tokens: int, n_shards: int) -> int:
+    """The count that makes an n-gram crowded. It leaves a bounded number of them."""
+    return 2 + n_tokens // min(8 * n_shards, _MAX_CROWDED_PER_ORDER)
 
 
-def _merged(records: np.ndarray) -> np.ndarray:
-    """N-grams with a count below them, each distinct one once."""
-    kind, firsts = group(records[:-1])
-    merged = records.take(firsts, axis=1)
-    merged[-1] = np.bincount(kind, records[-1])
-    return merged
+def _merged(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """Each distinct n-gram once, with its count below it."""
+    kind, _, firsts = group(grams)
+    return np.stack([*(word[firsts] for word in grams), np.bincount(kind, counts).astype(np.int64)])
 
 
 def count_ngrams(texts: DataFrame, lexicon: Broadcast, route: Route, order: int, rare: int) -> DataFrame:
     """Parcels of every n-gram of each ``order`` up to the given one, dealt by context.
 
     A record is the n-gram, its count, and the count of the n-gram without its first word. Rows without a parcel
-    have a ``spectrum`` instead: how many n-grams of some shard occur 0, 1, ... `rare` times.
+    have what remains to be summed over shards: the ``crowded`` counts, and the ``spectrum`` of how many other
+    n-grams occur 0, 1, ... `rare` times.
     """
 
     def deal(block: pa.RecordBatch) -> Columns:
-        grams = lexicon.value.ngrams(block["text"], order)[0]
-        records = _merged(np.vstack([grams, np.ones(grams.shape[1], np.int64)]))
+        records = _merged(lexicon.value.ngrams(block["text"], order)[0])
         return route.deal(lexicon.value.place(records[-2::-1]), records)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        records = np.empty((order + 1, 0), np.int64)
-        for more in received(batches, _RECORDS_PER_MERGE):
-            records = _merged(np.hstack([records, more]))
+    def merge(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        records = None
+        for more in received(rows, _RECORDS_PER_MERGE):
+            more = more if records is None else np.hstack([records, more])
+            records = _merged(more[:-1], more[-1])
         shorter = np.zeros_like(records[-1])
-        for length in range(1, order + 1):
-            if length < order:
-                endings = records[-1 - length : -1]
-                counts, firsts = lexicon.value.totals(endings, records[-1])
-                entries, shorter = np.vstack([endings.take(firsts, axis=1), counts[firsts], shorter[firsts]]), counts
-            else:
-                entries = np.vstack([records, shorter])
-            dealt = route.deal(lexicon.value.place_by_context(entries[:length]), entries)
-            yield {**dealt, "order": [length] * len(dealt["shard"]), "spectrum": [None] * len(dealt["shard"])}
-            spectrum = np.bincount(np.minimum(entries[length], rare + 1), minlength=rare + 2)[:-1]
-            yield {"shard": [None], "parcel": [None], "order": [length], "spectrum": [spectrum]}
-
-    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (columns for _, rows in by_shard(batches) for columns in merge(rows))
-
-    by_ending = route.deliver(map_blocks(texts, deal, PARCELS))
-    return map_batches(by_ending, merge_all, f"{PARCELS}, order int, spectrum array<long>")
+        for length in range(1, order):
+            kind, key, firsts = group(records[-1 - length : -1])
+            counts, is_crowded = np.bincount(kind, records[-1]).astype(np.int64), lexicon.value.is_crowded(key)
+            crowded = as_one_row(key=key[is_crowded], count=counts[is_crowded])
+            counts[is_crowded] = SUMMED_APART
+            endings = (word[firsts] for word in records[-1 - length : -1])
+            yield from send(np.stack([*endings, counts, shorter[firsts]]), crowded)
+            shorter = counts[kind]
+        yield from send(np.vstack([records, shorter]), as_one_row(key=opening_keys(1), count=records[-1:].sum(axis=1)))
+
+    def send(entries: np.ndarray, crowded: pa.Array) -> Iterator[Columns]:
+        length, dealt = len(entries) - 2, route.deal(lexicon.value.place_by_context(entries[:-2]), entries)
+        spectrum, nothing = np.bincount(np.minimum(entries[-2], rare + 1))[: rare + 1], [None] * len(dealt["shard"])
+        yield {**dealt, "order": [length] * len(nothing), "spectrum": nothing, "crowded": nothing}
+        yield {"shard": [None], "parcel": [None], "order": [length], "spectrum": [spectrum], "crowded": crowded}
+
+    return map_batches(
+        route.deliver(map_blocks(texts, deal, PARCELS)),
+        lambda batches: (columns for _, rows in by_shard(batches) for columns in merge(rows)),
+        f"{PARCELS}, order int, spectrum array<long>, crowded array<struct<{COUNTS}>>",
+    )

@@ -80,9 +80,14 @@ def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
 
 def _by_address(addresses: np.ndarray, records: np.ndarray) -> Columns:
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    (starts, lengths), records = runs(narrow[order]), records.take(order, axis=1)
-    parcels = [pack(records[:, start : start + length]) for start, length in zip(starts, lengths)]
+    order, place = np.argsort(narrow, kind="stable"), np.empty(len(narrow), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    # Putting each value in its place reads memory in order, which is far faster than fetching for each place.
+    dealt = np.empty(records.shape, np.int64)
+    for field, target in zip(records, dealt):
+        target[place] = field
+    starts, lengths = runs(narrow[order])
+    parcels = [pack(dealt[:, start : start + length]) for start, length in zip(starts, lengths)]
     return {"shard": addresses[order[starts]], "parcel": parcels}
 
 

@@ -72,7 +72,7 @@ def test_scores_equal_those_of_the_recursive_definition(spark, tmp_path, order,
     docs = documents(spark, SCORED)
     assert_same_rows(rows(model.score(docs)), [(doc_id, sums[0]) for doc_id, sums in expected.items()])
     assert_same_rows(rows(model.baseline(docs)), [(doc_id, *sums[1:]) for doc_id, sums in expected.items()])
-    assert (model.summary.n_tokens, model.summary.n_words) == (counts.total(), len(counts))
+    assert (model.summary.n_tokens, model.words.count()) == (counts.total(), len(counts))
 
 
 def test_the_words_after_any_context_have_probability_one_in_all(spark, tmp_path):
@@ -97,6 +97,14 @@ def test_discounts_free_the_share_of_the_ngrams_seen_once():
     assert katz.good_turing(np.zeros(7))[1:3] == [0.5, 0.75]
 
 
+def test_a_store_that_only_spark_can_read_gives_the_same_scores(spark, tmp_path, monkeypatch):
+    docs = documents(spark, TRAINING)
+    model = katz.fit(docs, str(tmp_path / "a model"), order=2)
+    opened_by_tasks = rows(model.score(docs))
+    monkeypatch.setattr(katz, "_arrow_can_open", lambda path: False)
+    assert_same_rows(rows(model.score(docs)), opened_by_tasks)
+
+
 def test_a_model_of_nothing_knows_no_word(spark, tmp_path):
     model = katz.fit(documents(spark, []), str(tmp_path))
     assert rows(model.score(documents(spark, [(1, "some words")]))) == [(1, 0.0)]
