@@ -2,7 +2,7 @@
 
 The packing is planned on the histogram of piece lengths, which has at most one entry per token of a sequence
 (see `cutting_stock`). The plan has a numbered slot for every piece of each length, and the executors put the
-k-th piece of a length into its k-th slot. So the packing is one of the whole corpus, yet no piece meets the driver.
+k-th piece of a length into its k-th slot. So the whole corpus is packed at once, yet only counts are collected.
 """
 
 from __future__ import annotations

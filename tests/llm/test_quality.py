@@ -59,7 +59,7 @@ def test_texts_unlike_their_language_go_and_all_others_stay_unchanged(spark):
     assert_same_rows(rows(kept, "doc_id", "text", "lang"), clean)
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, datasets):
+def test_decisions_agree_with_labels_that_were_never_seen(spark, datasets):
     docs, labels = (spark.read.parquet(f"{datasets('sf0.01')}/{name}.parquet") for name in ("documents", "labels"))
     judged = quality.assess(docs)
     assert not re.search("Python|Arrow|Pandas", final_plan(judged))
