@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
@@ -94,14 +94,14 @@ def transient_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute `rows` once into shared scratch space, with any `options` of the Parquet writer.
 
     That cuts lineage, outlives executors and gives the planner a true size to choose a join by.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
