@@ -137,14 +137,22 @@ def _build_shard(entries: np.ndarray, order: int, counts: pd.Series, summary: Su
     }
 
 
+def _read_shard(uri: str, shard: int) -> pa.Table:
+    file_system, path = FileSystem.from_uri(uri)
+    with pq.ParquetFile(path, filesystem=file_system) as file:
+        place = file.read(["shard"], use_threads=False)["shard"].to_pylist().index(shard)
+        starts = offsets_of([file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)])
+        group = int(np.searchsorted(starts, place, "right")) - 1
+        return file.read_row_group(group, _CONTENT, use_threads=False).slice(place - starts[group], 1)
+
+
 class _Shard:
     """One shard of the table of an order, and the `crowded` log probabilities and log weights of all shards."""
 
     def __init__(self, row: pa.RecordBatch, order: int, summary: Summary, crowded: pd.Series):
         self.crowded, self.probabilities, self.backoffs = crowded, crowded.iloc[:0], crowded.iloc[:0]
         if row and "file_path" in row.column_names:
-            wanted = [("shard", "=", row["shard"][0].as_py())]
-            row = pq.read_table(row["file_path"][0].as_py(), columns=_CONTENT, filters=wanted, use_threads=False)
+            row = _read_shard(row["file_path"][0].as_py(), row["shard"][0].as_py())
         if row:
             contexts, (word, count) = (unpack(row[name][0].as_py()) for name in ("contexts", "followers"))
             key, (n_followers, elsewhere) = keys(contexts[:-2]), contexts[-2:]
@@ -301,10 +309,14 @@ def _write_tables(counted: DataFrame, path: str, crowded: Broadcast, summary: Su
             entries = _with_crowded_counts(next(received(rows, sys.maxsize)), crowded.value)
             yield {"shard": [shard], **_build_shard(entries, order, crowded.value, summary)}
 
+    # Longer n-grams take more space. Building order n in n waves keeps only a part of them in a shuffle at once.
     for order in range(1, len(summary.discounts) + 1):
-        dealt = counted.where((F.col("order") == order) & F.col("shard").isNotNull()).select("shard", "parcel")
-        shards = map_batches(summary.route.deliver(dealt), partial(build, order=order), _TABLE)
-        shards.write.options(**STORED_AS_IS, **_ROW_GROUP_PER_SHARD).parquet(f"{path}/ngrams/order={order}")
+        route = Route(summary.n_shards, per_task=summary.shards_per_task * order)
+        for wave in range(order):
+            in_wave = (F.col("order") == order) & (F.floor(F.col("shard") * order / summary.n_shards) == wave)
+            dealt = route.deliver(counted.where(in_wave).select("shard", "parcel"))
+            writer = map_batches(dealt, partial(build, order=order), _TABLE).write.mode("append" if wave else "error")
+            writer.options(**STORED_AS_IS, **_ROW_GROUP_PER_SHARD).parquet(f"{path}/ngrams/order={order}")
 
 
 def _write_words(spark: SparkSession, path: str, lexicon: Broadcast) -> None:
@@ -343,10 +355,11 @@ def fit(
     """
     spark, texts = docs.sparkSession, id_and_text(docs).select("text")
     with transient_shuffles(spark), scratch_scope(spark):
-        lexicon, route = ngrams.plan(texts, order, shard_tokens, coded_words)
+        with scratch_scope(spark):
+            lexicon, route = ngrams.plan(texts, order, shard_tokens, coded_words)
         lexicon = spark.sparkContext.broadcast(lexicon)
         counted = ngrams.count_ngrams(texts, lexicon, route, order, LAST_DISCOUNTED + 1)
-        counted = materialize(counted, "ngrams", **STORED_AS_IS)
+        counted = materialize(counted, "ngrams", ["order"], **STORED_AS_IS)
         crowded, discounts = _totals(counted, order, texts.count())
         summary = Summary(int(crowded.iloc[0]), route.n_shards, route.per_task, discounts)
         _write_tables(counted, path, spark.sparkContext.broadcast(crowded), summary)
