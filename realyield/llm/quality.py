@@ -188,7 +188,7 @@ def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
 
 
 def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per row of `docs` with its counts, its two distances and the verdict ``kept``.
+    """One row per row of `docs` with its counts, its two distances and whether it is ``kept``.
 
     ``base_failed`` marks a text that is too short or too repetitive; a null or empty text is too short.
     A document whose ``lang`` is null, absent or too rare is held to the character reference of all languages
