@@ -17,16 +17,19 @@ from realyield.operators.panel import SERIES
 DAYS_PER_PACK = 8
 
 
-def _exact_mean(millionths: str) -> str:
-    """Adds the high and the low 30 bits apart, so that no sum overflows.
+def _sums(slot: int) -> list[str]:
+    """The high and the low 30 bits of a day's millionths are added apart, so that no sum overflows."""
+    value = f"IF(slot = {slot}, millionths, NULL)"
+    totals = {"high": f"sum(shiftright({value}, 30))", "low": f"sum({value} & {2**30 - 1})", "n": f"count({value})"}
+    return [f"{total} AS {name}{slot}" for name, total in totals.items()]
 
-    A mean of whole millionths is found as such, so it is the same however many prices it stems from.
-    """
-    high, low = f"sum(shiftright({millionths}, 30))", f"sum({millionths} & {2**30 - 1})"
-    count = f"nullif(count({millionths}), 0)"
-    rest = f"(pmod({high}, {count}) * {2**30} + {low})"
-    quotient = f"(({high} - pmod({high}, {count})) div {count}) * {2**30} + {rest} div {count}"
-    return f"IF({rest} % {count} = 0, ({quotient}) / 1e6, (double({high}) * {2**30} + {low}) / ({count} * 1e6))"
+
+def _mean(slot: int) -> str:
+    """A mean of whole millionths is found as such, so it is the same however many prices it stems from."""
+    high, low, n = f"high{slot}", f"low{slot}", f"n{slot}"
+    rest = f"({high} % {n} * {2**30} + {low})"
+    whole = f"({high} div {n} * {2**30} + {rest} div {n}) / 1e6"
+    return f"IF({n} = 0, NULL, IF({rest} % {n} = 0, {whole}, (double({high}) * {2**30} + {low}) / ({n} * 1e6)))"
 
 
 def pack_daily_means(prices: DataFrame) -> DataFrame:
@@ -42,9 +45,9 @@ def pack_daily_means(prices: DataFrame) -> DataFrame:
         f"pmod(unix_date(panel_date), {DAYS_PER_PACK}) AS slot",
         f"bigint({'level * 1000000' if is_decimal else 'rint(level * 1e6)'}) AS millionths",
     )
-    means = ", ".join(_exact_mean(f"IF(slot = {slot}, millionths, NULL)") for slot in range(DAYS_PER_PACK))
-    first_day = F.date_sub("panel_date", "slot").alias("panel_date")
-    return slotted.groupBy(*SERIES, first_day).agg(F.expr(f"array({means}) AS levels"))
+    slots, first_day = range(DAYS_PER_PACK), F.date_sub("panel_date", "slot").alias("panel_date")
+    sums = slotted.groupBy(*SERIES, first_day).agg(*(F.expr(total) for slot in slots for total in _sums(slot)))
+    return sums.selectExpr(*SERIES, "panel_date", f"array({', '.join(map(_mean, slots))}) AS levels")
 
 
 def pack_singly(observations: DataFrame) -> DataFrame:
