@@ -77,7 +77,7 @@ def combine(lists: Sequence[Column], kinds: Sequence[str]) -> Column:
     """Several arrays of spans as one, ordered by start and then by kind as listed.
 
     Spans found by rule all stay. A scored span goes if it lies within another span; of equal ones the
-    highest score stays.
+    highest score stays, and then the kind that is listed first.
     """
 
     def outermost(ordered: Column) -> Column:
@@ -86,12 +86,12 @@ def combine(lists: Sequence[Column], kinds: Sequence[str]) -> Column:
             lambda reach: F.filter(ordered, lambda one, i: one["by_rule"] | (i == 0) | (one["end"] > reach[i - 1])),
         )
 
-    def widest_first(one: Column) -> list[Column]:
-        return [one["start"], -one["end"], -one["score"]]
-
     def as_listed(one: Column) -> list[Column]:
         return [one["start"], F.array_position(F.lit(list(kinds)), one["kind"])]
 
+    def widest_first(one: Column) -> list[Column]:
+        return [one["start"], -one["end"], -one["score"], *as_listed(one)]
+
     return _sorted_by(let(_sorted_by(F.concat(*lists), widest_first), outermost), as_listed)
 
 
