@@ -72,13 +72,14 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements whose `key`, which leads their sort order, another element has too."""
+def _twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both elements of each pair of neighbours in sort order that are `alike`, so an element can come twice."""
 
-    def keep(ordered: Column, keys: Column) -> Column:
-        return F.filter(ordered, lambda _, i: (keys[i] == F.get(keys, i - 1)) | (keys[i] == F.get(keys, i + 1)))
+    def pairs(ordered: Column) -> Column:
+        successors = F.slice(ordered, 2, F.size(ordered))
+        return F.zip_with(ordered, successors, lambda a, b: F.when(alike(a, b), F.array(a, b)))
 
-    return let(F.sort_array(values), lambda ordered: let(F.transform(ordered, key), lambda keys: keep(ordered, keys)))
+    return F.flatten(F.array_compact(let(F.sort_array(values), pairs)))
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -97,16 +98,21 @@ def _repeated_words(tokens: Column) -> Column:
 
     firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
     numbers = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
-    suspects = F.transform(_with_twin(numbers, lambda number: F.shiftright(number, 32)), spelled_out)
-    starts = _with_twin(suspects, lambda suspect: suspect["window"])["at"]
+    suspects = F.array_distinct(_twins(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    starts = _twins(F.transform(suspects, spelled_out), lambda a, b: a["window"] == b["window"])["at"]
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
-    """Per ``lang``, its most frequent short words in lower case, as an array ``common``."""
-    short = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
-    short = short.where(F.col("lang").isNotNull() & (F.length("word") <= FUNCTION_WORD_CHARS))
-    counted = short.where(F.col("word").rlike(r"\A\p{L}+\z")).groupBy("lang", F.lower("word").alias("word")).count()
+    """Per ``lang``, its most frequent short words in lower case, as an array ``common``.
+
+    Spellings are counted as they stand, so that each is checked and lower-cased once, not once per occurrence.
+    """
+    word = F.col("word")
+    every = texts.where(F.isnotnull("lang")).select("lang", F.explode(words(F.col("text"))).alias("word"))
+    spellings = every.where(F.length(word) <= FUNCTION_WORD_CHARS).groupBy("lang", "word").count()
+    if_letters = F.sum(F.when(word.rlike(r"\A\p{L}+\z"), F.col("count"))).alias("count")
+    counted = spellings.groupBy("lang", F.lower(word).alias("word")).agg(if_letters).where(F.isnotnull("count"))
     leaders = top_rows(counted, ["lang"], [F.desc("count"), "word"], how_many)
     return leaders.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
 
