@@ -6,6 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIGITS = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?"
+_EXPONENT = "[eE][+-]?[0-9]+"
+
+_EXACT_CHARS = 38
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_NUMBER = f"[-+.0-9eE]{{1,{_EXACT_CHARS}}}+(?![-+.0-9eE])"
+_UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|{_SHORT_NUMBER})*+)({_DIGITS}(?:{_EXPONENT})?)(?=\s*+[,\]}}])'
+_SHIELDED = rf'\["long number","([-+.0-9eE]{{{_EXACT_CHARS + 1},}})"\]'
+
+
+def _shield_long_numbers(body: Column) -> Column:
+    """The body with each long number as ``["long number", "<its text>"]``, which is neither a text nor a record.
+
+    Spark rounds a number of over 38 digits to a double, and refuses a whole body for one of over 1,000.
+    """
+    return F.regexp_replace(body, _UP_TO_LONG_NUMBER, '$1["long number","$2"]')
 
 
 def enclose(body: Column) -> Column:
@@ -15,7 +30,7 @@ def enclose(body: Column) -> Column:
     second element only if the body is exactly one complete value. The letter serves `undamaged_elements`.
     """
     checksum = F.xxhash64(body).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit(',"ñ"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _shield_long_numbers(body), F.lit(","), checksum, F.lit(',"ñ"]')))
 
 
 def array_elements(enclosed: Column, body: Column, element_type: str) -> Column:
@@ -29,7 +44,8 @@ def array_elements(enclosed: Column, body: Column, element_type: str) -> Column:
 
 def element_json(enclosed: Column, index: Column) -> Column:
     """The JSON text of one element of the array behind `enclosed`."""
-    return F.to_json(F.try_variant_get(enclosed, F.concat(F.lit("$[0]["), index.cast("string"), F.lit("]")), "variant"))
+    element = F.try_variant_get(enclosed, F.concat(F.lit("$[0]["), index.cast("string"), F.lit("]")), "variant")
+    return F.regexp_replace(F.to_json(element), _SHIELDED, "$1")
 
 
 def undamaged_elements(enclosed: Column, body: Column) -> Column:
@@ -38,7 +54,8 @@ def undamaged_elements(enclosed: Column, body: Column) -> Column:
     Spark decodes a variant's strings with the JVM's default charset. On an executor without a UTF-8 locale
     that silently destroys accents, so there the body is read a second time.
     """
-    return F.when(F.try_variant_get(enclosed, "$[2]", "string") != "ñ", F.from_json(body, "array<string>"))
+    is_damaged = F.try_variant_get(enclosed, "$[2]", "string") != "ñ"
+    return F.when(is_damaged, F.from_json(_shield_long_numbers(body), "array<string>"))
 
 
 def text_value(value: Column, name: str, undamaged_record: Column) -> Column:
@@ -52,11 +69,12 @@ def number_text(json: Column) -> Column:
 
     A quoted exponent passes through a double first, as a decimal cast would expand ``1e-999999999`` in full.
     """
-    unquoted = F.btrim(json, F.lit('"'))
+    quoted = F.regexp_replace(json, _SHIELDED, '"$1"')
+    unquoted = F.btrim(quoted, F.lit('"'))
     return (
         F.when(F.ascii(json).between(ord("-"), ord("9")), json)
-        .when(json.rlike(rf'\A"{_DIGITS}"\z'), unquoted)
-        .when(json.rlike(rf'\A"{_DIGITS}[eE][+-]?[0-9]+"\z'), unquoted.try_cast("double").cast("string"))
+        .when(quoted.rlike(rf'\A"{_DIGITS}"\z'), unquoted)
+        .when(quoted.rlike(rf'\A"{_DIGITS}{_EXPONENT}"\z'), unquoted.try_cast("double").cast("string"))
     )
 
 
