@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from realyield.functions.rates import change_pct
 from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.joins import join_by_date
 from realyield.operators.packing import pack_daily_means, pack_singly, unpack
-from realyield.operators.panel import SERIES, Panel
-from realyield.operators.series import from_last_before, in_order, pct_change
+from realyield.operators.panel import SERIES, History, Panel
+from realyield.operators.series import at_ends, exact_mean, from_last_before, in_order, pct_change
+from realyield.schemas import NAV
 from realyield.session import materialize
 
 # A wallet is measured by its funds' price, or by their compounded yield.
@@ -73,11 +75,29 @@ def _calendar(fund_nav: DataFrame, fx_history: DataFrame, metric: str) -> Calend
     return Calendar.shared(wallet_series(counted, "nav").unionByName(_asks(fx_history)), SERIES, "panel_date")
 
 
+def _end_levels(
+    fund_nav: DataFrame, fx_history: DataFrame, metric: str, first: date | None, last: date | None
+) -> DataFrame:
+    """Just enough levels to know all wallets and dollar types on two days. A fund lends its last price for each."""
+    prices = _asks(at_ends(fx_history.where(F.col("ask") > 0), ["fx_type"], "quote_date", first, last))
+    if metric == BY_PRICE:
+        navs = at_ends(wallet_prices(fund_nav), ["fund", "wallet"], "price_date", first, last)
+        prices = wallet_series(navs, "nav").unionByName(prices)
+    means = prices.groupBy(*SERIES, "panel_date").agg(exact_mean(F.col("level").cast(NAV)).alias("level"))
+    if metric == BY_PRICE:
+        return means
+    return means.unionByName(wallet_series(rate_index(fund_nav), "level"))
+
+
 def _panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str, calendar: Calendar, *more: DataFrame) -> Panel:
     def since(day: date | None) -> DataFrame:
-        return unpack(_packs(fund_nav, fx_history, metric, day), *more)
+        return unpack(_packs(fund_nav, fx_history, metric, day), *map(pack_singly, more))
+
+    def ends(first: date | None, last: date | None) -> DataFrame:
+        levels = reduce(DataFrame.unionByName, more, _end_levels(fund_nav, fx_history, metric, first, last))
+        return levels.where(F.isnotnull("level"))
 
-    return Panel(since(None), calendar, since=since)
+    return Panel(History(since, ends), calendar)
 
 
 def asset_panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> Panel:
@@ -92,7 +112,7 @@ def market_panel(fund_nav: DataFrame, fx_history: DataFrame, inflation: DataFram
     """The `asset_panel` plus an inflation index over its dates."""
     calendar = _calendar(fund_nav, fx_history, metric)
     index = same_month_index(calendar.span(inflation.sparkSession), "id", inflation)
-    return _panel(fund_nav, fx_history, metric, calendar, pack_singly(inflation_series(index)))
+    return _panel(fund_nav, fx_history, metric, calendar, inflation_series(index))
 
 
 def base100_race(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:

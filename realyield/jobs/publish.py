@@ -121,7 +121,7 @@ def publish_returns_report(
     publication = Publication(tables.spark, path)
     watchlists = tables["watchlists"]
     panel = returns.calendar_panel(*market_tables(tables, wallets), as_of, fx_type)
-    panel = replace(panel, observations=materialize(panel.observations, "observations"))
+    panel = replace(panel, source=materialize(panel.observations, "observations"))
     written = publication.publish(
         {
             "daily_returns": partial(returns.daily_returns, panel),

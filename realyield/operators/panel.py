@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,26 +17,42 @@ from realyield.operators.series import by_series, carry_forward, forward_fill, i
 SERIES = ("kind", "instrument")
 
 
+@dataclass(frozen=True)
+class History:
+    """Observations that are worked out only as far as they are needed, which is cheaper than having them all.
+
+    Those of `since` are right from a day on, or always if it is None. Those of `ends` are right on just two days.
+    """
+
+    since: Callable[[date | None], DataFrame]
+    ends: Callable[[date | None, date | None], DataFrame]
+
+    def where(self, condition: Column) -> History:
+        return History(lambda day: self.since(day).where(condition), lambda *days: self.ends(*days).where(condition))
+
+
 @dataclass(frozen=True)
 class Panel:
     """Series that take, on each calendar date, their latest value on or before it.
 
-    `observations` has ``kind``, ``instrument``, ``panel_date`` and ``level``, with one row per series and day
-    on which it was observed, and every series has begun by the first calendar date. Gaps are filled last and
-    only on the dates asked for, so narrowing the calendar saves work without losing the older value that a
-    series starts from. In a `filled` panel, such as one read back from `levels`, there are no gaps left.
-    `since` gives observations that are only right from a given day on, where that is cheaper than having all.
+    The `source` has or gives observations: ``kind``, ``instrument``, ``panel_date`` and ``level``, with one row
+    per series and day on which it was observed. Every series has begun by the first calendar date. Gaps are filled
+    last and only on the dates asked for, so narrowing the calendar saves work without losing the older value that
+    a series starts from. In a `filled` panel, such as one read back from `levels`, there are no gaps left.
     """
 
-    observations: DataFrame
+    source: DataFrame | History
     calendar: Calendar
     filled: bool = False
-    since: Callable[[date | None], DataFrame] | None = None
+    needed_since: date | None = None
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        return self.source.since(self.needed_since) if isinstance(self.source, History) else self.source
 
     def where(self, condition: Column) -> Panel:
         """The series that meet a condition on ``kind`` and ``instrument``, on the same calendar."""
-        since = self.since and (lambda day: self.since(day).where(condition))
-        return replace(self, observations=self.observations.where(condition), since=since)
+        return replace(self, source=self.source.where(condition))
 
     def of_kind(self, *kinds: str) -> Panel:
         return self.where(F.col("kind").isin(*kinds))
@@ -48,13 +65,13 @@ class Panel:
     def trailing(self, days: int) -> Panel:
         """The dates at most `days` before the whole panel's last one."""
         window = self.on(self.calendar.trailing(days))
-        return replace(window, observations=self.since(window.calendar.first)) if self.since else window
+        return replace(window, needed_since=window.calendar.first)
 
     def rebased(self, base: float = 100.0) -> Panel:
         """Every series scaled to `base` on the first calendar date."""
         opening = F.when(F.col("panel_date") <= date_literal(self.calendar.first), F.col("level"))
         level = F.try_divide("level", carry_forward(opening, in_order(SERIES, "panel_date"))) * base
-        return replace(self, observations=self.observations.withColumn("level", level), since=None)
+        return replace(self, source=self.observations.withColumn("level", level))
 
     def levels(self, name: str = "level") -> DataFrame:
         """One row per series and calendar date."""
@@ -76,10 +93,10 @@ class Panel:
             observed = F.col("panel_date")
             return F.max_by("level", F.when(observed <= date_literal(day), observed))
 
-        observations = self.observations if self.calendar else self.observations.limit(0)
-        return observations.groupBy(*SERIES).agg(
-            level_on(self.calendar.first).alias("first_level"), level_on(self.calendar.last).alias("last_level")
-        )
+        first, last = self.calendar.first, self.calendar.last
+        ends = self.source.ends(first, last) if isinstance(self.source, History) else self.source
+        series = (ends if self.calendar else ends.limit(0)).groupBy(*SERIES)
+        return series.agg(level_on(first).alias("first_level"), level_on(last).alias("last_level"))
 
     def wide(self, series: Sequence[tuple[str, str]]) -> DataFrame:
         """One row per date and one column for each of the `series`, a kind and an instrument, that exists.

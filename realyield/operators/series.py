@@ -52,15 +52,22 @@ def exact_mean(decimal_column: Column | str) -> Column:
     return F.when(count > 1, (total / count).cast("double")).otherwise(total.cast("double"))
 
 
-def from_last_before(rows: DataFrame, keys: Sequence[str], date_column: str, day: date | None) -> DataFrame:
-    """The rows after `day`, and for each key those of its last date until then, however old.
+def _of_last_date(rows: DataFrame, keys: Sequence[Column | str], date_column: str) -> DataFrame:
+    """Spark applies a limit on a rank before the shuffle too, so each key's older history is never moved."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(date_column))
+    return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
 
-    Spark applies a limit on a rank before the shuffle too, so the older history is never moved.
-    """
+
+def from_last_before(rows: DataFrame, keys: Sequence[str], date_column: str, day: date | None) -> DataFrame:
+    """The rows after `day`, and for each key those of its last date until then, however old."""
     is_later = F.col(date_column) > date_literal(day)
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(date_column))
-    last = rows.where(~is_later).withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
-    return rows.where(is_later).union(last)
+    return rows.where(is_later).union(_of_last_date(rows.where(~is_later), keys, date_column))
+
+
+def at_ends(rows: DataFrame, keys: Sequence[str], date_column: str, first: date | None, last: date | None) -> DataFrame:
+    """For each key the rows of its last date until `first` and of its last date until `last`, however old."""
+    day = F.col(date_column)
+    return _of_last_date(rows.where(day <= date_literal(last)), [*keys, day > date_literal(first)], date_column)
 
 
 def values_in_order(value: str, date_column: str) -> Column:

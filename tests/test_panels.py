@@ -5,11 +5,16 @@ import uuid
 from datetime import timedelta
 from decimal import Decimal
 
-from realyield.operators.series import from_last_before
+import pytest
+
+from realyield.analysis.market import METRICS, market_panel
+from realyield.operators.calendar import Calendar
+from realyield.operators.series import at_ends, from_last_before
 from realyield.queries import dashboard, study
 from realyield.queries.defaults import AS_OF
 from realyield.sinks.database import copy_table
 from realyield.sources.database import Database
+from realyield.sources.tables import TableFolder, market_tables
 from tests import sample_data
 from tests.support import assert_same_rows, rows, shuffled_rows
 
@@ -55,6 +60,22 @@ def test_the_history_before_a_window_is_not_shuffled(spark):
     assert moved(100) == moved(1000) <= 4 * 50
 
 
+def test_end_points_shuffle_only_each_tasks_last_rows_however_long_the_period(spark):
+    history = spark.range(0, 50_000, numPartitions=2).selectExpr("id % 50", f"DATE'{AS_OF}' - int(id / 50)")
+    # Per fund, the task with the newer days sends a row for each end, and the other task one for the first end.
+    assert shuffled_rows(at_ends(history.toDF("fund", "day"), ["fund"], "day", DAYS[0], DAYS[-2])) == 3 * 50
+
+
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("dataset", ["awkward", "repeated_keys"])
+def test_end_points_are_the_levels_of_the_filled_panel(spark, datasets, dataset, metric):
+    panel = market_panel(*market_tables(TableFolder(spark, datasets(dataset))), metric)
+    levels, period = {row[:3]: row[3] for row in rows(panel.levels())}, Calendar(panel.calendar.dates[1:-1])
+    series = {key[:2] for key in levels}
+    expected = [(*name, levels[*name, period.first], levels[*name, period.last]) for name in series]
+    assert_same_rows(rows(panel.on(period).endpoints()), expected)
+
+
 def test_the_wide_export_keeps_like_named_series_apart_and_can_be_written(spark, datasets, tmp_path):
     wide = dashboard.panel_wide_export(spark, datasets("awkward"), ["quieto", "Quieto", "Dólar Blue"], ["Blue"])
     wide.write.parquet(str(tmp_path / "wide"))
