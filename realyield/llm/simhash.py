@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,6 +25,7 @@ from realyield.llm.batches import Columns, by_name, map_batches, per_text
 from realyield.llm.columns import whole_text
 from realyield.operators.components import connected_components
 from realyield.operators.joins import join_lookup
+from realyield.operators.ranking import top_rows
 from realyield.session import materialize
 
 SEED = 42
@@ -151,12 +152,19 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     It is the one with the smallest id. Rows without an id come last, rows with the same id are ranked by a
     hash of their text, and rows that are equal in both are ranked by their other columns.
+
+    Texts only meet the list of rows that go or are tied. They are not shuffled if Spark finds that list small,
+    and once otherwise; ties, if there are any, take a pass of their own.
     """
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
     prints = docs.select(rank.alias("rank"), fingerprint(whole_text(), settings.shingle_words).alias("fingerprint"))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("rank").alias("rank")), "fingerprints")
-    leaders = _with_leaders(classes, F.col("rank"), settings).where(F.col("rank") == F.col("leader")).select("rank")
-    ranked = docs.select(rank.alias("rank"), F.struct("*").alias("doc"))
-    place = F.row_number().over(Window.partitionBy("rank").orderBy(F.xxhash64(F.col("doc").cast("string"))))
-    distinct = ranked.withColumn("place", place).where(F.col("place") == 1)
-    return distinct.join(leaders, "rank", "left_semi").select("doc.*")
+    ranks = materialize(prints.groupBy("fingerprint", "rank").count(), "fingerprints")
+    led = _with_leaders(ranks, F.col("rank"), settings).withColumn("leads", F.col("rank") == F.col("leader"))
+    contested = materialize(led.where(~F.col("leads") | (F.col("count") > 1)).select("rank", "leads"), "contested")
+
+    ranked, tied = docs.select(rank.alias("rank"), F.struct("*").alias("doc")), contested.where("leads")
+    kept = ranked.join(contested, "rank", "left_anti").select("doc.*")
+    if tied.isEmpty():
+        return kept
+    firsts = top_rows(ranked.join(tied, "rank", "left_semi"), ["rank"], [F.xxhash64(F.col("doc").cast("string"))], 1)
+    return kept.union(firsts.select("doc.*"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from realyield.llm import bk_tree, simhash
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, final_plan, rows
 
 
 def plain_fingerprint(text):
@@ -64,6 +64,13 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark, corpus):
     assert_same_rows(rows(kept, "doc_id", "text"), list(leaders.values()))
 
 
+def test_texts_are_not_shuffled_when_few_rows_go(spark):
+    docs = spark.createDataFrame([(number, prose(number % 7, 60)) for number in range(10)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert_same_rows(rows(kept, "doc_id"), [(number,) for number in range(7)])
+    assert "hashpartitioning" not in final_plan(kept)
+
+
 @pytest.mark.parametrize("settings", [simhash.SimHash(), simhash.SimHash(tree_size=40, broadcast_nodes=0)])
 def test_no_link_is_lost_when_crowded_shards_are_split(spark, settings):
     chance, centre = random.Random(3), 0xF00DFACECAFEBEEF
