@@ -60,10 +60,11 @@ def test_the_history_before_a_window_is_not_shuffled(spark):
     assert moved(100) == moved(1000) <= 4 * 50
 
 
-def test_end_points_shuffle_only_each_tasks_last_rows_however_long_the_period(spark):
-    history = spark.range(0, 50_000, numPartitions=2).selectExpr("id % 50", f"DATE'{AS_OF}' - int(id / 50)")
-    # Per fund, the task with the newer days sends a row for each end, and the other task one for the first end.
-    assert shuffled_rows(at_ends(history.toDF("fund", "day"), ["fund"], "day", DAYS[0], DAYS[-2])) == 3 * 50
+@pytest.mark.parametrize("n_days, first", [(100, DAYS[-9]), (1000, DAYS[0])])
+def test_end_points_shuffle_as_much_for_any_history_and_period(spark, n_days, first):
+    history = spark.range(0, 50 * n_days, numPartitions=2).selectExpr("id % 50", f"DATE'{AS_OF}' - int(id / 50)")
+    # Per fund, one task sees both ends and the other only the first. A rank limit also passes the row that exceeds it.
+    assert shuffled_rows(at_ends(history.toDF("fund", "day"), ["fund"], "day", first, DAYS[-2])) == 50 * 3 * 2
 
 
 @pytest.mark.parametrize("metric", METRICS)
