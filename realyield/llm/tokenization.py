@@ -93,11 +93,15 @@ class Encoder:
         self._forget()
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where words start: at the white space just before one, and at a stop or comma after a letter."""
+        """Where words start: at the white space just before one, and at a stop or comma after a letter.
+
+        White space that ends a text stands before no word, whatever the next text starts with.
+        """
         is_cut = np.zeros(len(data) + 1, bool)
         if self._word_by_word:
             spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
             is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+            is_cut[offsets - 1] = False
             before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
             is_cut[before_stops[(data[before_stops] >= ord("a")) & (data[before_stops] <= ord("z"))] + 1] = True
         is_cut[offsets] = True

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,8 @@ def assert_same_ids(encoder, tokenizer, texts):
 @pytest.mark.parametrize("name", NAMES)
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=6))
+@example(texts=["\n\n", "0"])
+@example(texts=["One.\n\n", None, "", "Two.  ", "Three"])
 def test_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert_same_ids(*both(name), texts)
 
