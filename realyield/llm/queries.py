@@ -6,8 +6,9 @@ They report bulky outputs as counts and checksums. Tokenizers are taken from the
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +17,18 @@ from pyspark.sql import functions as F
 from realyield.llm import decontamination, katz, packing, personal_data, quality, repeats, secret_scan, simhash, spans
 from realyield.llm.arrays import offsets_of, to_flat
 from realyield.llm.batches import Columns, map_batches
+from realyield.llm.clustering import cluster_embeddings
 from realyield.llm.token_files import TokenFiles
 from realyield.llm.tokenization import tokenizer_file
+from realyield.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from realyield.session import scratch_path
 
 OUTPUT_TOKENIZER, OUTPUT_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+URL_VERDICTS_SQL = Path(__file__).with_name("url_verdicts.sql")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -109,3 +115,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of the spans that the rules find, and all spans of secrets."""
     return _span_report(secret_scan.find_secrets(read_table(spark, data_dir, "documents")), secret_scan.RULES)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and squared distance, the sums of those, and the digest of its centroid."""
+    found = cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.members.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # There is one row per centroid.
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
+    """Each page's host and path, the longest of the `rules` that fits them, and whether the page is allowed."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, rules))

@@ -4,6 +4,7 @@ import zlib
 from hashlib import sha256
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from realyield.llm import queries
 from realyield.llm.tokenization import tokenizer_file
 from tests.llm import test_packing, test_personal_data, test_repeats, test_secret_scan, test_simhash
+from tests.llm.test_clustering import plain_clusters
 from tests.llm.test_decontamination import plain_matches
 from tests.llm.test_katz import PlainKatz, tokens
 from tests.llm.test_quality import plain_counts
@@ -95,3 +97,20 @@ def test_packed_pieces(run, corpus):
 def test_benchmark_contamination(run, corpus):
     expected = plain_matches(corpus, rows(run(queries.read_table, "benchmark")))
     assert rows(run(queries.benchmark_contamination).drop("containment")) == sorted(expected) != []
+
+
+def test_embedding_clusters(run):
+    members, centroids = plain_clusters(rows(run(queries.read_table, "embeddings"), "vec_id", "embedding"))
+    inertias = [sum(distance for _, own, distance in members if own == cluster) for cluster in range(16)]
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    assert rows(run(queries.embedding_clusters)) == [
+        (*member, inertias[member[1]], sum(inertias), digests[member[1]]) for member in members
+    ]
+
+
+def test_url_verdicts(run, datasets):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{datasets('sf0.01')}/pages.parquet").create_view("pages")
+    expected = connection.execute(queries.URL_VERDICTS_SQL.read_text(encoding="utf-8")).fetchall()
+    assert {row[3] for row in expected} == {None, *queries.URL_RULES}
+    assert_same_rows(rows(run(queries.url_verdicts)), expected)
