@@ -5,7 +5,7 @@ A bad record is reported with its first failing field and does not cost its resp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +35,8 @@ class Text:
     if_absent: str | None = None
     read_as = "variant"
 
-    def value(self, raw: Column) -> Column:
-        text = text_value(raw, self.name, F.col("undamaged"))
+    def value(self, raw: Column, undamaged: Column) -> Column:
+        text = text_value(raw, self.name, undamaged)
         return text if self.if_absent is None else F.when(raw.isNull(), self.if_absent).otherwise(text)
 
     def is_valid(self, raw: Column, value: Column) -> Column:
@@ -55,7 +55,7 @@ class Number:
     positive: bool = False
     read_as = "variant"
 
-    def value(self, raw: Column) -> Column:
+    def value(self, raw: Column, undamaged: Column) -> Column:
         return number_text(F.to_json(raw))
 
     def is_valid(self, raw: Column, value: Column) -> Column:
@@ -74,7 +74,7 @@ class Day:
     column: str
     read_as = "string"
 
-    def value(self, raw: Column) -> Column:
+    def value(self, raw: Column, undamaged: Column) -> Column:
         return parse_day(raw)
 
     def is_valid(self, raw: Column, value: Column) -> Column:
@@ -107,13 +107,19 @@ FIELDS = {
 _RESPONSE = ("payload_id", "source_id", "feed", "request_key", "fetched_at")
 
 
-def _first_bad_field(feed: str) -> Column:
-    checks = {field.name: field.is_valid(F.col(f"raw.{field.name}"), F.col(field.column)) for field in FIELDS[feed]}
+def _first_bad_field(feed: str, raw: Column, value_of: Callable[[str], Column]) -> Column:
+    checks = {field.name: field.is_valid(raw[field.name], value_of(field.column)) for field in FIELDS[feed]}
     if feed == FX_HISTORY:
         checks = {"request_key": F.length("request_key") <= schemas.MAX_LENGTH["fx_type"], **checks}
     return F.coalesce(*(F.when(valid, None).otherwise(name) for name, valid in checks.items()))
 
 
+def _with_elements(payloads: DataFrame, feeds: Sequence[str], fields: Sequence[Text | Number | Day]) -> DataFrame:
+    record_type = f"struct<{', '.join(f'{field.name}: {field.read_as}' for field in fields)}>"
+    responses = with_outcome(payloads.where(F.col("feed").isin(*feeds)), record_type)
+    return responses.withColumn("undamaged", undamaged_elements(F.col("parsed"), F.col("body")))
+
+
 def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """One row per array element of the responses of `feeds`, and one per response that has none.
 
@@ -122,24 +128,22 @@ def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) ->
     removed here: every consumer groups by a key anyway, and does so on far smaller rows.
     """
     fields = list(dict.fromkeys(field for feed in feeds for field in FIELDS[feed]))
-    values = [field.column for field in fields]
-    record_type = f"struct<{', '.join(f'{field.name}: {field.read_as}' for field in fields)}>"
+    values = {field.column: field.value(F.col(f"raw.{field.name}"), F.col("undamaged")) for field in fields}
     feed, outcome, parsed, index = map(F.col, ("feed", "outcome", "parsed", "record_index"))
     failed = outcome.isin(*FAILED_OUTCOMES)
 
     problem = F.when(outcome != "ok", F.when(failed, outcome)).when(F.isnull("raw"), "record")
     for name in feeds:
-        problem = problem.when(feed == name, _first_bad_field(name))
+        problem = problem.when(feed == name, _first_bad_field(name, F.col("raw"), F.col))
     record_json = F.coalesce("undamaged", element_json(parsed, index))
     content = F.when(failed, F.col("body")).when(F.isnotnull("problem"), record_json)
 
     response = (*_RESPONSE, outcome, "body", parsed, "undamaged")
     return (
-        with_outcome(payloads.where(feed.isin(*feeds)), record_type)
-        .withColumn("undamaged", undamaged_elements(parsed, F.col("body")))
+        _with_elements(payloads, feeds, fields)
         .select(*response, F.posexplode_outer("elements").alias("record_index", "raw"))
         .withColumn("undamaged", F.get("undamaged", index))
-        .withColumns({field.column: field.value(F.col(f"raw.{field.name}")) for field in fields})
+        .withColumns(values)
         # Spark moves a later filter below a projection and repeats the parsing there, but not below a generator.
         .select(*response, index, F.inline(F.array(F.struct(*values, problem.alias("problem")))))
         .select(*_RESPONSE, index, *values, "problem", content.alias("content"))
@@ -151,6 +155,21 @@ def valid_records(records: DataFrame, feed: str) -> DataFrame:
     return records.where((F.col("feed") == feed) & F.isnotnull("record_index") & F.isnull("problem"))
 
 
+def records_by_response(payloads: DataFrame, feed: str) -> DataFrame:
+    """Each response of `feed` with its `valid_records` as one array ``records``.
+
+    A stream can compare the records of a response in this form without keeping any state for them.
+    """
+
+    def checked(raw: Column, index: Column) -> Column:
+        values = {field.column: field.value(raw[field.name], F.get("undamaged", index)) for field in FIELDS[feed]}
+        record = F.struct(index.alias("record_index"), *(value.alias(name) for name, value in values.items()))
+        return F.when(raw.isNotNull() & _first_bad_field(feed, raw, values.get).isNull(), record)
+
+    records = F.array_compact(F.transform("elements", checked)).alias("records")
+    return _with_elements(payloads, [feed], FIELDS[feed]).select(*_RESPONSE, records)
+
+
 def problems(records: DataFrame) -> DataFrame:
     """The failed responses and invalid records, in the form of the quarantine."""
     return records.where(F.isnotnull("problem")).selectExpr(

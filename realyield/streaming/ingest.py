@@ -28,7 +28,7 @@ def stream_feed(landing: Landing, warehouse: Warehouse, loader: Loader) -> Strea
     return landing.start(
         lambda payloads: loader.load(warehouse, payloads, provisional=True),
         warehouse.checkpoint(loader.feed),
-        only=F.col("feed") == loader.feed,
+        through=lambda payloads: payloads.where(F.col("feed") == loader.feed),
     )
 
 

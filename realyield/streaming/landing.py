@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from realyield.session import scratch_path, scratch_scope
+from realyield.session import configured, scratch_path, scratch_scope
 from realyield.sources.tables import TableFolder
 
 REPLAY_BATCHES = 3
 
+# Unless the session says otherwise, a stream's state lies outside the heap and a batch saves only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -31,11 +39,15 @@ class Landing:
     file_format: str = "parquet"
 
     def start(
-        self, apply_batch: Callable[[DataFrame], None], checkpoint: str, only: Column | None = None
+        self,
+        apply_batch: Callable[[DataFrame], object],
+        checkpoint: str,
+        through: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Hand the rows, or `only` some, to `apply_batch`, resuming from `checkpoint`.
+        """Hand the rows, or what they become `through` a transformation, to `apply_batch`, resuming from `checkpoint`.
 
-        A batch that was interrupted is handed over again, so `apply_batch` has to be repeatable.
+        Of an aggregation, a batch has the groups that changed. A batch that was interrupted is handed over again,
+        so `apply_batch` has to be repeatable.
         """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -45,13 +57,10 @@ class Landing:
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
         rows = reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            (rows if only is None else rows.where(only))
-            .writeStream.foreachBatch(run_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = (through(rows) if through else rows).writeStream.outputMode("update").foreachBatch(run_batch)
+        unchosen = {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
+        with configured(self.spark, unchosen):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def replay(tables: TableFolder, name: str, only: Column | None = None, batches: int = REPLAY_BATCHES) -> Landing:

@@ -1,62 +1,56 @@
 """Streams that keep running figures about the feeds.
 
-A response must count once however late a copy of it comes, so no watermark could ever clear a state store.
-The facts of each response are entered in a ledger instead, and the days that a batch touches are summed
-again from there.
+The figures are mergeable aggregates in Spark's keyed state, so a batch adds its own responses to them and never
+looks at earlier ones. A response must count once however late a copy of it comes, so there is no watermark: the
+state also keeps the id of every response. Bodies are reduced to a few facts before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from realyield.jobs.warehouse import Warehouse
-from realyield.operators.merge import keep_last
-from realyield.schemas import DATE, INT, LONG, QUOTE, TEXT, TIME, struct
-from realyield.sinks.ledger import Ledger, fetch_days
+from realyield.schemas import DATE, LONG, QUOTE, TEXT, TIME, struct
 from realyield.sinks.table import Table
-from realyield.sources import offers
-from realyield.sources.records import parse_records
+from realyield.sources.records import records_by_response
 from realyield.sources.responses import FX_SPOT, OUTCOMES, with_outcome
 from realyield.streaming.landing import Landing
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """How to get `facts` out of responses and `summarize` them into figures dated by `date_column`."""
+    """How to get one row of `facts` out of each response, and `summarize` those by `keys`, the last being a date."""
 
     name: str
     facts: Callable[[DataFrame], DataFrame]
-    facts_schema: StructType
     summarize: Callable[[DataFrame], DataFrame]
     schema: StructType
-    date_column: str
+    keys: tuple[str, ...]
 
     def table(self, warehouse: Warehouse) -> Table:
-        return Table(warehouse.spark, f"{warehouse.path}/{self.name}", self.schema, self.date_column)
+        path = f"{warehouse.path}/{self.name}"
+        return Table(warehouse.spark, path, self.schema, self.keys[-1], self.keys)
 
-    def update(self, warehouse: Warehouse, payloads: DataFrame) -> None:
-        """Take in one batch of responses. Doing so again changes nothing."""
-        days = fetch_days(payloads)
-        if not days:
-            return
-        ledger = Ledger(warehouse.spark, f"{warehouse.path}/ledgers/{self.name}", self.facts_schema)
-        ledger.enter(self.facts(payloads), days)
-        self.table(warehouse).replace_days(self.summarize(ledger.read_days(days.dates)))
+    def figures(self, payloads: DataFrame) -> DataFrame:
+        """The figures of a stream or a table of responses."""
+        return self.summarize(self.facts(payloads).dropDuplicates(["payload_id"]))
 
     def start(self, landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-        """Keep the figures current as responses land."""
-        return landing.start(lambda payloads: self.update(warehouse, payloads), warehouse.checkpoint(self.name))
+        """Keep the table current. A batch writes the new totals of the keys it changed, so a replay does no harm."""
+        write = partial(self.table(warehouse).upsert, keys=self.keys)
+        return landing.start(write, warehouse.checkpoint(f"{self.name}_totals"), self.figures)
 
 
 def _outcomes(payloads: DataFrame) -> DataFrame:
     return with_outcome(payloads).selectExpr(
-        "payload_id AS delivery_id", "fetched_at", "feed", "outcome", "coalesce(array_size(elements), 0) AS n_records"
+        "payload_id", "fetched_at", "feed", "outcome", "coalesce(array_size(elements), 0) AS n_records"
     )
 
 
@@ -68,19 +62,28 @@ def _hourly_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _asks(payloads: DataFrame) -> DataFrame:
-    quotes = offers.fx_spot(parse_records(payloads, [FX_SPOT])).select("origin.*", "fx_type", "ask")
-    latest = keep_last(quotes, ["delivery_id", "fx_type"], ["record_index"])
-    return latest.where(F.col("ask") > 0).select("delivery_id", "fetched_at", "fx_type", "ask")
+def _polls(payloads: DataFrame) -> DataFrame:
+    """Each response's ``quotes``: the last valid record of every name, if its ask is above 0."""
 
+    def quote(record: Column) -> Column:
+        ask = record["ask"].try_cast(QUOTE).alias("ask")
+        return F.struct(record["fx_type"].alias("fx_type"), record["record_index"].alias("record_index"), ask)
 
-def _daily_ranges(asks: DataFrame) -> DataFrame:
-    order = F.struct("fetched_at", "delivery_id")
-    return asks.groupBy("fx_type", F.to_date("fetched_at").alias("quote_date")).agg(
-        F.min_by("ask", order).alias("open_ask"),
+    def counts(one: Column, place: Column) -> Column:
+        return ~one["fx_type"].eqNullSafe(F.get("by_name", place + 1)["fx_type"]) & (one["ask"] > 0)
+
+    responses = records_by_response(payloads, FX_SPOT)
+    ordered = responses.withColumn("by_name", F.sort_array(F.transform("records", quote)))
+    return ordered.select("payload_id", "fetched_at", F.filter("by_name", counts).alias("quotes"))
+
+
+def _daily_ranges(polls: DataFrame) -> DataFrame:
+    asks = polls.select(F.struct("fetched_at", "payload_id").alias("poll"), F.inline("quotes"))
+    return asks.groupBy("fx_type", F.to_date("poll.fetched_at").alias("quote_date")).agg(
+        F.min_by("ask", "poll").alias("open_ask"),
         F.max("ask").alias("high_ask"),
         F.min("ask").alias("low_ask"),
-        F.max_by("ask", order).alias("close_ask"),
+        F.max_by("ask", "poll").alias("close_ask"),
         F.count("*").alias("n_quotes"),
     )
 
@@ -89,24 +92,22 @@ def _daily_ranges(asks: DataFrame) -> DataFrame:
 FEED_HEALTH = Monitor(
     name="feed_health",
     facts=_outcomes,
-    facts_schema=struct(delivery_id=LONG, fetched_at=TIME, feed=TEXT, outcome=TEXT, n_records=INT),
     summarize=_hourly_counts,
     schema=struct(
         feed=TEXT, hour_start=TIME, **{f"n_{outcome}": LONG for outcome in OUTCOMES}, n_records=LONG, fetch_date=DATE
     ),
-    date_column="fetch_date",
+    keys=("feed", "hour_start", "fetch_date"),
 )
 
 # Each dollar type's opening, highest, lowest and closing ask of the day, which snapshots alone would lose.
 SPOT_DAILY_RANGE = Monitor(
     name="spot_daily_range",
-    facts=_asks,
-    facts_schema=struct(delivery_id=LONG, fetched_at=TIME, fx_type=TEXT, ask=QUOTE),
+    facts=_polls,
     summarize=_daily_ranges,
     schema=struct(
         fx_type=TEXT, quote_date=DATE, open_ask=QUOTE, high_ask=QUOTE, low_ask=QUOTE, close_ask=QUOTE, n_quotes=LONG
     ),
-    date_column="quote_date",
+    keys=("fx_type", "quote_date"),
 )
 
 MONITORS = {monitor.name: monitor for monitor in (FEED_HEALTH, SPOT_DAILY_RANGE)}

@@ -1,10 +1,12 @@
 """Streams give the batch result after out-of-order deliveries, a crash and a replay."""
 
-from dataclasses import dataclass
-from datetime import datetime
+import json
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.jobs import loaders
@@ -19,12 +21,12 @@ from tests.support import assert_same_rows, by_definition, day, rows
 class CrashingLanding(Landing):
     """Fails after a batch is written and before its progress is saved, so that the batch is replayed."""
 
-    def start(self, apply_batch, checkpoint, only=None):
+    def start(self, apply_batch, checkpoint, through=None):
         def apply_and_crash(batch):
             apply_batch(batch)
             raise ConnectionError("made-up crash")
 
-        return super().start(apply_and_crash, checkpoint, only)
+        return super().start(apply_and_crash, checkpoint, through)
 
 
 def feed_stream(loader):
@@ -74,6 +76,35 @@ def test_newest_deliveries_first_then_a_crash_then_all_of_them(spark, tmp_path,
     assert_same_rows(rows(read(warehouse), *(column[0] for column in expected.description)), expected.fetchall())
 
 
+def test_a_monitor_aggregates_only_the_new_responses_of_each_batch(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    landing = Landing(spark, str(tmp_path / "landing"), schemas.INPUT["payloads"])
+    ranges = monitors.SPOT_DAILY_RANGE
+    monitor = replace(ranges, summarize=lambda facts: ranges.summarize(facts.observe("facts", F.count("*"))))
+
+    def poll(number, minute, *asks):
+        body = json.dumps([{"nombre": name, "compra": 1, "venta": ask} for name, ask in asks])
+        return number, 1, "fx_spot", None, datetime(2025, 1, 6) + timedelta(minutes=minute), 200, body
+
+    def deliver(polls):
+        spark.createDataFrame(polls, landing.schema).coalesce(1).write.mode("append").parquet(landing.path)
+        stream = monitor.start(landing, warehouse)
+        stream.awaitTermination()
+        (progress,) = stream.recentProgress
+        assert all("rocksdbPutCount" in state.customMetrics for state in progress.stateOperators)
+        return progress.observedMetrics["facts"][0], progress.stateOperators[0].numRowsUpdated
+
+    morning = [poll(n, 100 + n, ("Blue", 1000 + n), (f"Casa {n}", 5)) for n in range(300)]
+    assert deliver(morning) == (300, 301)
+    # The late poll opens the day. Its last valid quote of a name counts, and a copy of an old poll does not.
+    late = poll(900, 0, ("Blue", 7), ("Casa 1", 9), ("Blue", 990), ("Blue", "s/d"), ("Casa 1", 0))
+    assert deliver([late, morning[5]]) == (1, 1)
+    assert rows(monitor.table(warehouse).read().where("fx_type IN ('Blue', 'Casa 1')").drop("quote_date")) == [
+        ("Blue", 990, 1299, 990, 1299, 301),
+        ("Casa 1", 5, 5, 5, 5, 1),
+    ]
+
+
 def test_a_late_price_corrects_the_next_yield_across_a_month_end(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     landing = Landing(spark, str(tmp_path / "landing"), schemas.INPUT["nav_arrivals"])
