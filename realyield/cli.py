@@ -20,6 +20,7 @@ from realyield.jobs.warehouse import Warehouse
 from realyield.queries import catalog
 from realyield.session import build_session
 from realyield.sinks.database import QuoteTable
+from realyield.sinks.layout import Layout
 from realyield.sources.database import Database
 from realyield.sources.tables import TableFolder, Tables
 from realyield.streaming import ingest
@@ -38,7 +39,7 @@ STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, TableFolder(spark, args.data))
+    return Warehouse(spark, args.warehouse, TableFolder(spark, args.data), Layout(min_buckets=args.buckets))
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -58,6 +59,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.daily_refresh(warehouse, payloads, args.run_id, args.strict)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the five maintained tables their names in the catalog, and run an SQL statement."""
+    _warehouse(spark, args).register(args.database)
+    return spark.sql(args.statement)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the arriving prices that the price table lacks, or fill mid and spread in the dollar history."""
     warehouse = _warehouse(spark, args)
@@ -111,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", required=True, help="folder of input tables, which is only read")
         if warehouse:
             options.add_argument("--warehouse", required=warehouse == "required", help="folder of maintained tables")
+            options.add_argument("--buckets", type=int, default=Layout.min_buckets, help="least number to write")
         return options
 
     options = command("query", _query)
@@ -122,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--payloads", help="folder of just this run's responses, instead of the input table")
     options.add_argument("--strict", action="store_true", help="fail on an invalid record")
 
+    options = command("sql", _sql, warehouse="required")
+    options.add_argument("statement")
+    options.add_argument("--database", help="where to create the names, instead of the current database")
+
     options = command("backfill", _backfill, warehouse="required")
     options.add_argument("table", choices=("fund_nav", "fx_history"))
 

@@ -28,6 +28,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below `folder`."""
+    file_system, location = _open(spark.sparkContext, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and in full, so that it means the same to every process."""
+    file_system, location = _open(spark.sparkContext, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _open(spark.sparkContext, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a path that nothing has yet."""
     (file_system, old), (_, new) = (_open(spark.sparkContext, path) for path in (source, target))

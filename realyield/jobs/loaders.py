@@ -10,38 +10,53 @@ Feed            Table          Write mode
 ``funds``       fund_nav       First write wins; yields are recomputed
 ==============  =============  =======================================================
 
-Applying the same responses again changes nothing.
+A load reads only the stored rows around its batch's keys, writes only the buckets that change, and returns a
+`Receipt`. Applying the same responses again writes nothing.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.functions.quotes import mid_price
-from realyield.jobs.prices import PRICE_KEY, write_prices
+from realyield.jobs.prices import PRICE_KEY, offer_prices
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators import merge
 from realyield.operators.merge import FirstWriteWins
 from realyield.session import materialize, scratch_scope
-from realyield.sinks.ledger import fetch_days
-from realyield.sinks.table import Table
+from realyield.sinks.ledger import deliveries
+from realyield.sinks.table import Table, Written
 from realyield.sources import offers, responses
 from realyield.sources.records import parse_records, problems, require_valid
 
+logger = logging.getLogger(__name__)
+
 QUOTE_KEY = schemas.KEYS["fx_history"]
 RATE_KEY = schemas.KEYS["deposit_rates"]
 
 
-def look_back_start(first_day: date | None, days: int = responses.LOOK_BACK_DAYS) -> date | None:
-    """The earliest price day that a poll on `first_day` can deliver."""
-    return first_day and first_day - timedelta(days - 1)
+class Receipt(NamedTuple):
+    """What one load did. Its writes count these figures as the rows pass, so they take no further scan.
+
+    `n_responses` were new, usable or not. `n_updated` stored keys were overwritten, and `n_removed` stored rows went
+    besides; a new snapshot counts as inserted and the old one as removed. `n_written` rows went into new files.
+    """
+
+    table_name: str
+    n_responses: int
+    n_inserted: int
+    n_updated: int
+    n_removed: int
+    n_quarantined: int
+    n_written: int
 
 
 @contextmanager
@@ -53,50 +68,54 @@ def parsed_once(payloads: DataFrame, feeds: Sequence[str]) -> Iterator[DataFrame
 
 @dataclass(frozen=True)
 class Batch:
-    """Parsed `records` on their way into `table`. `first_day` bounds the stored months that they can meet."""
+    """Parsed `records` on their way into `table`."""
 
     warehouse: Warehouse
     table: Table
     records: DataFrame
-    first_day: date | None
     provisional: bool
     label: str
 
+    def stored_around(self, offered: DataFrame) -> DataFrame:
+        return self.table.read_around(self.table.footprint(offered))
+
 
-def _with_mid(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("mid", F.coalesce("mid", mid_price(F.col("bid"), F.col("ask"))))
+def _write_quotes(batch: Batch, changes: DataFrame, keys: Sequence[str]) -> Written:
+    """The first load also gives the inherited quotes their mid prices."""
+    if not batch.table.is_as_given():
+        return batch.table.upsert(changes, keys, batch.label)
+    quotes = merge.upsert(batch.table.read(), materialize(changes, "changes"), keys)
+    mid = F.coalesce("mid", mid_price(F.col("bid"), F.col("ask")))
+    return batch.table.write(quotes.withColumn("mid", mid), batch.label)
 
 
-def _write_funds(batch: Batch) -> None:
-    mode = FirstWriteWins(PRICE_KEY, batch.provisional)
+def _write_funds(batch: Batch) -> Written:
     offered = offers.fund_prices(batch.records, batch.warehouse["wallet_rules"])
-    changes = mode.changes(batch.table.read(since=look_back_start(batch.first_day)), offered)
-    write_prices(batch.table, changes, mode, batch.label)
+    return offer_prices(batch.table, offered, FirstWriteWins(PRICE_KEY, batch.provisional), batch.label)
 
 
-def _write_fx_history(batch: Batch) -> None:
-    mode = FirstWriteWins(QUOTE_KEY, batch.provisional)
-    new_year = batch.first_day and batch.first_day.replace(month=1, day=1)
-    changes = mode.changes(batch.table.read(since=new_year), offers.fx_history(batch.records))
-    if batch.table.versions():
-        batch.table.upsert(changes if batch.provisional else changes.drop("origin"), QUOTE_KEY, batch.label)
-    else:
-        batch.table.write(_with_mid(mode.merged(batch.table.read(), changes)), batch.label)
+def _write_fx_history(batch: Batch) -> Written:
+    offered = offers.fx_history(batch.records)
+    changes = FirstWriteWins(QUOTE_KEY, batch.provisional).changes(batch.stored_around(offered), offered)
+    if batch.provisional:
+        return _write_quotes(batch, changes, QUOTE_KEY)
+    return _write_quotes(batch, changes.drop("origin"), ())
 
 
-def _write_fx_spot(batch: Batch) -> None:
-    snapshots = merge.replace_snapshots(batch.table.read(), offers.fx_spot(batch.records), "source_id", ["fx_type"])
-    batch.table.write(_with_mid(snapshots), batch.label)
+def _write_fx_spot(batch: Batch) -> Written:
+    offered = offers.fx_spot(batch.records)
+    snapshots = merge.later_snapshots(batch.stored_around(offered), offered, "source_id", ["fx_type"])
+    return _write_quotes(batch, snapshots, ["source_id"])
 
 
-def _write_inflation(batch: Batch) -> None:
-    figures = merge.upsert_audited(batch.table.read(), offers.inflation(batch.records), ["figure_date"])
-    batch.table.write(figures, batch.label)
+def _write_inflation(batch: Batch) -> Written:
+    figures = merge.audited_changes(batch.table.read(), offers.inflation(batch.records), ["figure_date"])
+    return batch.table.upsert(figures, ["figure_date"], batch.label)
 
 
-def _write_deposits(batch: Batch) -> None:
-    changes = merge.later_rows(batch.table.read(since=batch.first_day), offers.deposit_rates(batch.records), RATE_KEY)
-    batch.table.upsert(changes, RATE_KEY, batch.label)
+def _write_deposits(batch: Batch) -> Written:
+    offered = offers.deposit_rates(batch.records)
+    return batch.table.upsert(merge.later_rows(batch.stored_around(offered), offered, RATE_KEY), RATE_KEY, batch.label)
 
 
 @dataclass(frozen=True)
@@ -106,27 +125,34 @@ class Loader:
     feed: str
     table_name: str
     derived_columns: tuple[str, ...]
-    write: Callable[[Batch], None]
+    write: Callable[[Batch], Written]
 
-    def load(self, warehouse: Warehouse, payloads: DataFrame, strict: bool = False, provisional: bool = False) -> None:
-        """Quarantine what is unusable in this feed's `payloads`, then merge the rest into the table.
+    def load(
+        self, warehouse: Warehouse, payloads: DataFrame, strict: bool = False, provisional: bool = False
+    ) -> Receipt:
+        """Quarantine what is unusable in this feed's `payloads`, merge the rest into the table and note all as loaded.
 
         With `strict`, an invalid record fails the load before anything is written. `provisional` is for
-        streams; see `FirstWriteWins`.
+        streams; see `FirstWriteWins`. A load that fails raises and gives no receipt.
         """
         with parsed_once(payloads, [self.feed]) as records:
-            self.load_records(warehouse, records, strict, provisional)
+            return self.load_records(warehouse, records, strict, provisional)
 
     def load_records(
         self, warehouse: Warehouse, records: DataFrame, strict: bool = False, provisional: bool = False, label: str = ""
-    ) -> None:
-        """Like `load`, for records from `parsed_once`. The version that is written carries `label`."""
+    ) -> Receipt:
+        """Like `load`, for records from `parsed_once`. The versions that are written carry `label`."""
         records = records.where(F.col("feed") == self.feed)
         if strict:
             require_valid(records)
-        days = fetch_days(records)
-        warehouse.quarantine(self.feed).enter(problems(records), days)
-        self.write(Batch(warehouse, warehouse.table(self.table_name), records, days.first, provisional, label))
+        received = deliveries(records, "payload_id")
+        n_quarantined = warehouse.quarantine(self.feed).enter(problems(records), received)
+        rows = self.write(Batch(warehouse, warehouse.table(self.table_name), records, provisional, label))
+        n_new = warehouse.loaded_responses(self.feed).enter(received.rows, received, label)
+        changed = rows.inserted, rows.updated, rows.removed
+        receipt = Receipt(self.table_name, n_new, *changed, n_quarantined, rows.in_files)
+        logger.info("%s", receipt)
+        return receipt
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as written, without the loader's bookkeeping."""

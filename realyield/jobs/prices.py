@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, timedelta
 from itertools import takewhile
 
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 from realyield import schemas
 from realyield.analysis.yields import has_price, with_refreshed_yields, with_yields
 from realyield.operators.calendar import date_literal
-from realyield.operators.merge import FirstWriteWins
+from realyield.operators.merge import FATE, RECOMPUTED, REPLACED, FirstWriteWins, keep_first
 from realyield.session import materialize
-from realyield.sinks.table import Table
+from realyield.sinks.footprint import Footprint
+from realyield.sinks.table import Table, Written
 from realyield.sinks.versions import Versions, label_of
 from realyield.sources.responses import LOOK_BACK_DAYS
 
@@ -25,13 +25,15 @@ _LAST_PRICES = schemas.struct(fund=schemas.TEXT, price_date=schemas.DATE, nav=sc
 _YIELDS_DUE = "yields-due-"
 
 
-def closing_prices(table: Table, month: date) -> DataFrame:
-    """Each fund's last usable price before the `month` that starts on the given day.
+def closing_prices(table: Table, month: date, funds: Footprint | None = None) -> DataFrame:
+    """The last usable price before the `month` that starts on the given day, of all funds or at least of some.
 
-    The answer is kept beside the table, labelled with the newest write among the rows that it sums up. So it is
-    never used once those have changed, and the next month's answer needs only one more month of prices.
+    The answer for all is kept beside the table, labelled with the newest write among the rows that it sums up. So it
+    is never used once those have changed, and the next month's answer needs only one more month of prices. For a
+    few `funds` nothing is written, and only their row groups are read.
     """
     kept, parts = Versions(table.spark, f"{table.path}/closing_prices"), table.parts()
+    few = funds if funds and funds.key_filter is not None else None
 
     def label(day: date) -> str:
         return f"{day}.{max((part.version for part in parts if part.first_day < day), default='')}"
@@ -40,60 +42,78 @@ def closing_prices(table: Table, month: date) -> DataFrame:
     valid = {day: name for name, day in days.items() if label_of(name) == label(day)}
     start = max((day for day in valid if day <= month), default=None)
     known = kept.read([valid[start]] if start else [], _LAST_PRICES)
+    known = few.narrow(known) if few else known
     if start == month:
         return known
-    prices = table.read(start, month).where(has_price()).select(*_LAST_PRICES.names).union(known)
+    prices = table.read(start, month, few).where(has_price()).select(*_LAST_PRICES.names).union(known)
     latest = prices.groupBy("fund").agg(F.max(F.struct("price_date", "nav")).alias("last")).select("fund", "last.*")
-    name = kept.add(latest.write, label(month))
+    if few:
+        return latest
+    writer = latest.sortWithinPartitions("fund").write.options(**table.layout.writer_options("fund"))
+    name = kept.add(writer, label(month))
     kept.retire(set(days).difference(valid.values()))
     return kept.read([name], _LAST_PRICES)
 
 
-def append_without_yields(table: Table, prices: DataFrame) -> None:
+def append_without_yields(table: Table, prices: DataFrame) -> Written:
     """Add `prices` and leave every stored row untouched. The next `write_prices` makes up for their yields."""
-    first_day = min(table.days_of(prices), default=date.min) if table.versions() else date.min
-    table.append(prices, f"{_YIELDS_DUE}{first_day}")
+    first_day = date.min if table.is_as_given() else min(table.footprint(prices).days, default=date.min)
+    return table.append(prices, f"{_YIELDS_DUE}{first_day}")
 
 
 def _yields_due_since(table: Table) -> date | None:
-    labels = list(map(label_of, table.versions())) or [f"{_YIELDS_DUE}{date.min}"]
-    due = takewhile(lambda label: label.startswith(_YIELDS_DUE), reversed(labels))
+    if table.is_as_given():
+        return date.min
+    due = takewhile(lambda label: label.startswith(_YIELDS_DUE), map(label_of, reversed(table.versions())))
     return min((date.fromisoformat(label.removeprefix(_YIELDS_DUE)) for label in due), default=None)
 
 
-def _affected_rows(
-    table: Table, changes: DataFrame, since: date, mode: FirstWriteWins, recompute: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The `changes`, none dated before `since`, with their yields, and the stored rows whose yields they alter."""
-    month, funds = since.replace(day=1), changes.select("fund").distinct()
-    stored = table.read(month).unionByName(closing_prices(table, month), allowMissingColumns=True)
-    figures = F.struct("gap_days", "annual_pct")
-    prices = recompute(mode.merged(stored.join(funds, "fund", "left_semi").withColumn("before", figures), changes))
+def _since(table: Table, month: date, funds: Footprint | None = None) -> DataFrame:
+    """The prices from `month` on, led by the `closing_prices` that their first yields need."""
+    return table.read(month, keys_of=funds).unionByName(closing_prices(table, month, funds), allowMissingColumns=True)
+
+
+def _merged_with_yields(stored: DataFrame, changes: DataFrame, mode: FirstWriteWins) -> DataFrame:
+    """A provisional yield may stem from a price that has since been replaced, so it is never kept."""
+    merged = mode.merged(stored, changes)
+    if not mode.provisional:
+        return with_refreshed_yields(merged)
+    return with_yields(merged.withColumn("nav", F.when(~F.col(FATE).eqNullSafe(REPLACED), F.col("nav"))))
+
+
+def _affected_rows(table: Table, changes: Footprint, mode: FirstWriteWins) -> DataFrame:
+    """The `changes` with their yields, and the stored rows whose yields they alter."""
+    since, figures, fate = changes.days[0], F.struct("gap_days", "annual_pct"), F.coalesce(FATE, F.lit(RECOMPUTED))
+    stored = _since(table, since.replace(day=1), changes).join(changes.rows, "fund", "left_semi")
+    prices = _merged_with_yields(stored.withColumn("before", figures), changes.rows, mode).withColumn(FATE, fate)
+    staying = prices.where((F.col("price_date") >= date_literal(since)) & (F.col(FATE) != REPLACED))
     # Rows that share a key are replaced together, so they are all affected if one is.
     affected = F.max(~F.col("before").eqNullSafe(figures)).over(Window.partitionBy(*PRICE_KEY))
-    return prices.where(F.col("price_date") >= date_literal(since)).withColumn("affected", affected).where("affected")
+    return staying.withColumn("affected", affected).where("affected")
 
 
-def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label: str = "") -> None:
+def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label: str = "") -> Written:
     """Put `changes` into the price table and bring every yield up to date.
 
-    A price decides its own yield and that of the fund's next price. So only the funds of the batch are worked
-    on, earlier months are not read, and only the days with a new price or another yield are written. Where an
+    A price decides its own yield and that of the fund's next price. So only the funds of the batch are read, from
+    the month of its first price on, and only the buckets with a new price or another yield are written. Where an
     earlier write left yields out, the months from there on are recomputed, even for an empty batch.
     """
-    # A provisional yield may stem from a price that has since been replaced, so it is never kept.
-    recompute = with_yields if mode.provisional else with_refreshed_yields
     due = _yields_due_since(table)
     if due == date.min:
-        table.write(recompute(mode.merged(table.read(), changes)), label)
+        written = table.write(_merged_with_yields(table.read(), changes, mode), label)
         if last_month := max((part.first_day for part in table.parts()), default=None):
             closing_prices(table, (last_month - timedelta(LOOK_BACK_DAYS)).replace(day=1))
-        return
-    changes = materialize(changes, "changes")
-    days = table.days_of(changes)
+        return written
+    batch = table.footprint(materialize(changes, "changes"))
     if due:
-        month = min((due, *days)).replace(day=1)
-        stored = table.read(month).unionByName(closing_prices(table, month), allowMissingColumns=True)
-        table.write(recompute(mode.merged(stored, changes)).where(F.col("price_date") >= date_literal(month)), label)
-    elif days:
-        table.upsert(_affected_rows(table, changes, days[0], mode, recompute), PRICE_KEY, label)
+        month = min((due, *batch.days)).replace(day=1)
+        prices = _merged_with_yields(_since(table, month), batch.rows, mode)
+        return table.write(prices.where(F.col("price_date") >= date_literal(month)), label)
+    return table.upsert(_affected_rows(table, batch, mode) if batch.days else batch.rows, PRICE_KEY, label)
+
+
+def offer_prices(table: Table, offered: DataFrame, mode: FirstWriteWins, label: str = "") -> Written:
+    """Write those of the `offered` prices that win their key."""
+    offered = materialize(keep_first(offered, PRICE_KEY), "offered-prices")
+    return write_prices(table, mode.changes(table.read_around(table.footprint(offered)), offered), mode, label)

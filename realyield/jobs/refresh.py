@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from realyield.functions.text import label_lookup
-from realyield.jobs.loaders import FUNDS, FX_HISTORY, INFLATION, LOADERS, parsed_once
+from realyield.jobs.loaders import FUNDS, FX_HISTORY, INFLATION, LOADERS, Receipt, parsed_once
 from realyield.jobs.warehouse import Warehouse
 from realyield.session import run_together
 
@@ -18,21 +18,25 @@ logger = logging.getLogger(__name__)
 MEASURES = ("n_responses", "n_failed", "n_rejected", "rows_before", "rows_after")
 
 
-def daily_refresh(warehouse: Warehouse, payloads: DataFrame, run_id: str, strict: bool = False) -> DataFrame:
-    """Load `payloads` into all five tables, one after the other, and report one row per step.
+def load_all(warehouse: Warehouse, payloads: DataFrame, run_id: str, strict: bool = False) -> list[Receipt]:
+    """Load `payloads` into all five tables, one after the other, and return the receipt of each load.
 
     `run_id` stands for this batch of responses, such as its day. A step that fails leaves its table as it
-    was and stops the run. Starting again under the same id skips the tables that were already written
-    and gives the same report.
+    was and stops the run. Starting again under the same id skips the loads that took in responses.
     """
     if not run_id:
         raise ValueError("A refresh needs a run id")
-    pending = [loader for loader in LOADERS.values() if not warehouse.table(loader.table_name).has_label(run_id)]
-    if pending:
-        with parsed_once(payloads, [loader.feed for loader in pending]) as records:
-            for loader in pending:
-                logger.info("Run %s: loading %s into %s", run_id, loader.feed, loader.table_name)
-                loader.load_records(warehouse, records, strict, label=run_id)
+    pending = [feed for feed in LOADERS if not warehouse.loaded_responses(feed).table.has_label(run_id)]
+    if not pending:
+        return []
+    logger.info("Run %s: loading %s", run_id, ", ".join(pending))
+    with parsed_once(payloads, pending) as records:
+        return [LOADERS[feed].load_records(warehouse, records, strict, label=run_id) for feed in pending]
+
+
+def daily_refresh(warehouse: Warehouse, payloads: DataFrame, run_id: str, strict: bool = False) -> DataFrame:
+    """`load_all`, with a report of one row per step that is the same whether or not the run was restarted."""
+    load_all(warehouse, payloads, run_id, strict)
     return _report(warehouse, payloads, run_id)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from realyield.sinks.ledger import Ledger, fetch_days
+from realyield.sinks.ledger import Ledger, deliveries
 from realyield.sources.records import parse_records, problems, require_valid
 
 
@@ -16,4 +16,4 @@ def screen_responses(payloads: DataFrame, quarantine: Ledger, strict: bool = Fal
     records = parse_records(payloads)
     if strict:
         require_valid(records)
-    quarantine.enter(problems(records), fetch_days(payloads))
+    quarantine.enter(problems(records), deliveries(payloads, "payload_id"))

@@ -10,28 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realyield import schemas
-from realyield.analysis.yields import with_refreshed_yields
+from realyield.analysis.yields import has_price, with_refreshed_yields
 from realyield.functions.quotes import quote_measures
-from realyield.jobs.prices import PRICE_KEY, append_without_yields
+from realyield.jobs.prices import PRICE_KEY, append_without_yields, offer_prices
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators.calendar import date_literal
-from realyield.operators.merge import absent_rows, backfill
+from realyield.operators.merge import FirstWriteWins, absent_rows, backfill
 from realyield.session import materialize
 from realyield.sinks.editions import Editions
-from realyield.sinks.ledger import fetch_days
+from realyield.sinks.ledger import deliveries
 from realyield.sources.arrivals import ARRIVALS, invalid_arrivals, valid_arrivals
+from realyield.sources.responses import LOOK_BACK_DAYS
 
 
 def append_new_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     """Add every valid arriving price that the table lacks, however late it is, and return the added rows."""
     table = warehouse.table("fund_nav")
-    warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals), fetch_days(arrivals))
-    first_price = arrivals.agg(F.min("price_date")).first()[0]
-    added = materialize(absent_rows(table.read(since=first_price), valid_arrivals(arrivals), PRICE_KEY), "added-prices")
+    warehouse.quarantine(ARRIVALS).enter(invalid_arrivals(arrivals), deliveries(arrivals, "arrival_id"))
+    offered = valid_arrivals(arrivals)
+    added = materialize(absent_rows(table.read_around(table.footprint(offered)), offered, PRICE_KEY), "added-prices")
     append_without_yields(table, added.drop("origin"))
     return added.select(F.col("origin.delivery_id").alias("arrival_id"), *schemas.INPUT["fund_nav"].names)
 
 
+def insert_late_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+    """Insert the valid prices that came too late for a poll's look-back, and correct the yields that they affect.
+
+    The result has each inserted price and each stored one whose yield moved, with its ``old_annual_pct``. Only the
+    rows of these prices' funds are read.
+    """
+    table, figures = warehouse.table("fund_nav"), ["gap_days", "annual_pct"]
+    if table.is_as_given():
+        refresh_yields(warehouse)
+    late = valid_arrivals(arrivals.where(F.datediff(F.to_date("fetched_at"), "price_date") >= LOOK_BACK_DAYS))
+    batch = table.footprint(materialize(late, "late-prices"))
+
+    def prices() -> DataFrame:
+        around = table.read(min(batch.days, default=None), keys_of=batch).join(batch.rows, "fund", "left_semi")
+        return around.where(has_price()).select(*PRICE_KEY, "nav", *figures).distinct()
+
+    before = prices().select(*PRICE_KEY, "nav", F.struct(*figures).alias("old"))
+    offer_prices(table, batch.rows, FirstWriteWins(PRICE_KEY))
+    compared = prices().join(before, [*PRICE_KEY, "nav"], "left").where(~F.col("old").eqNullSafe(F.struct(*figures)))
+    return compared.withColumns({"is_new": F.isnull("old"), "old_annual_pct": F.col("old.annual_pct")}).drop("old")
+
+
 def refresh_yields(warehouse: Warehouse) -> DataFrame:
     """Recompute the yield of every stored price. After `append_new_prices`, the next load does so too."""
     table = warehouse.table("fund_nav")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from realyield import schemas
+from realyield.session import run_together
+from realyield.sinks.layout import Layout
 from realyield.sinks.ledger import Ledger
 from realyield.sinks.table import Table
 from realyield.sources.tables import Inputs
@@ -26,6 +29,7 @@ class Warehouse:
     spark: SparkSession
     path: str
     inputs: Inputs | None = None
+    layout: Layout = Layout()
     _given: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def _inherited(self, name: str) -> DataFrame | None:
@@ -43,11 +47,26 @@ class Warehouse:
             date_column=DATE_COLUMNS.get(name),
             sort_by=schemas.KEYS[name],
             inherited=self._inherited(name),
+            layout=self.layout,
         )
 
+    def register(self, database: str | None = None) -> None:
+        """Make the stored tables readable by their names in plain SQL, in `database` or else the current one.
+
+        Tables and names that are missing are created, and no row is lost by doing this again. From then on every
+        write updates the names; see `realyield.sinks.catalog`.
+        """
+        database = database or self.spark.catalog.currentDatabase()
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        run_together(self.spark, [partial(self.table(name).name_as, f"{database}.{name}") for name in schemas.STORED])
+
     def quarantine(self, feed: str) -> Ledger:
         """What was set aside from `feed`. Each feed has its own, so that feeds can be loaded at the same time."""
-        return Ledger(self.spark, f"{self.path}/quarantine/{feed}", schemas.QUARANTINE)
+        return Ledger(self.spark, f"{self.path}/quarantine/{feed}", schemas.QUARANTINE, self.layout)
+
+    def loaded_responses(self, feed: str) -> Ledger:
+        """The responses of `feed` whose load is complete."""
+        return Ledger(self.spark, f"{self.path}/loaded/{feed}", schemas.DELIVERIES, self.layout)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It lies with the tables, as one is of no use without the other."""

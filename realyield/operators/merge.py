@@ -16,6 +16,16 @@ from pyspark.sql.types import StructType
 from realyield.operators.constraints import all_present
 from realyield.operators.joins import join_lookup
 
+# The column in which a merge says what becomes of a row, so that the write can count it. Null means unchanged.
+FATE = "_fate"
+INSERTED = "inserted"
+# A delivered row in the place of a stored one.
+UPDATED = "updated"
+# A stored row with other derived values.
+RECOMPUTED = "recomputed"
+# A stored row that gives way. It is counted, but not written.
+REPLACED = "replaced"
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with exactly the columns of `schema`. Those it lacks read null."""
@@ -77,11 +87,24 @@ def later_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return _unless_stored(winners, rivals, full_key, "stored.origin >= offer.origin").drop("_own_origin")
 
 
+def _fate_or(rows: DataFrame, otherwise: Column) -> Column:
+    return F.coalesce(FATE, otherwise) if FATE in rows.columns else otherwise
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Make each change the only row of its key. Rows with a null in their key bypass the join and all stay."""
-    keyed = all_present(keys)
-    untouched = stored.where(keyed).join(changes.where(keyed).select(*keys), list(keys), "left_anti")
-    return stored.where(~keyed).unionByName(untouched).unionByName(changes, allowMissingColumns=True)
+    """All stored rows and all `changes`, each with its `FATE` once the changes have taken over their keys.
+
+    A change that has a fate keeps it. A row with a null in its key, or any if there are no `keys`, meets no other.
+    """
+    if not keys:
+        inserted = changes.withColumn(FATE, _fate_or(changes, F.lit(INSERTED)))
+        return stored.unionByName(inserted, allowMissingColumns=True)
+    is_change, is_contested = F.col("_is_change"), F.col("_is_contested")
+    contested = stored.select(*keys).join(changes, list(keys), "left_semi").distinct()
+    rows = stored.unionByName(changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True)
+    fate = F.when(is_change & is_contested, UPDATED).when(is_change, INSERTED).when(is_contested, REPLACED)
+    marked = join_lookup(rows, contested.withColumn("_is_contested", F.lit(True)), keys, "left")
+    return marked.withColumn(FATE, _fate_or(rows, fate)).drop("_is_change", "_is_contested")
 
 
 @dataclass(frozen=True)
@@ -102,40 +125,43 @@ class FirstWriteWins:
         return absent_rows(stored, batch, self.keys)
 
     def merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored rows with the `changes` made."""
-        if self.provisional:
-            return upsert(stored, changes, self.keys)
-        return stored.unionByName(changes.drop("origin"), allowMissingColumns=True)
+        """The `upsert` of the `changes`. Final ones meet no stored row."""
+        return upsert(stored, changes, self.keys) if self.provisional else upsert(stored, changes.drop("origin"), ())
 
 
-def upsert_audited(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let the last row of each key win, and maintain ``created_at`` and ``updated_at`` from fetch times.
+def audited_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What "last write wins" writes if it also maintains ``created_at`` and ``updated_at`` from fetch times.
 
-    ``updated_at`` moves even if the values stay the same. An inherited row keeps its ``created_at``,
-    even a null one; a row that a feed created takes the earliest fetch time seen so far.
+    ``updated_at`` moves even if the values stay the same. An inherited row keeps its ``created_at``, even a null
+    one; a row that a feed created takes the earliest fetch time seen so far. A key that is stored more than once
+    becomes one row.
     """
-    fetched_at = F.col("origin.fetched_at")
-    offers = batch.withColumns({"created_at": fetched_at, "updated_at": fetched_at, "created_by_feed": F.lit(True)})
+    fetched_at, is_stored = F.col("origin.fetched_at"), F.isnull("_is_offered")
+    offers = batch.withColumns({"created_at": fetched_at, "updated_at": fetched_at})
+    offers = offers.withColumns({"created_by_feed": F.lit(True), "_is_offered": F.lit(True)})
     values = [name for name in batch.columns if name not in (*keys, "origin")]
+    latest, creation = F.struct("origin", "updated_at", *values), F.struct("created_by_feed", "created_at")
+    fate = (
+        F.when(F.count_if(is_stored) == 0, INSERTED)
+        .when(F.max(latest) != F.max(F.when(is_stored, latest)), UPDATED)
+        .when((F.count_if(is_stored) > 1) | (F.min(creation) != F.min(F.when(is_stored, creation))), RECOMPUTED)
+    )
     return (
-        stored.unionByName(offers)
+        stored.unionByName(offers, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(
-            F.max(F.struct("origin", "updated_at", *values)).alias("latest"),
-            F.min(F.struct("created_by_feed", "created_at")).alias("creation"),
-        )
-        .select(*keys, "latest.*", "creation.*")
+        .agg(F.max(latest).alias("latest"), F.min(creation).alias("creation"), fate.alias(FATE))
+        .where(F.isnotnull(FATE))
+        .select(*keys, "latest.*", "creation.*", FATE)
     )
 
 
-def replace_snapshots(stored: DataFrame, batch: DataFrame, owner: str, keys: Sequence[str]) -> DataFrame:
-    """Replace all rows of each `owner` by those of its latest delivery. An owner without one keeps its rows."""
-    delivery = F.struct("origin.fetched_at", "origin.delivery_id")
-    offers = stored.where(F.isnotnull("origin")).unionByName(batch)
-    latest = offers.groupBy(owner).agg(F.max(delivery).alias("_latest"))
-    candidates = stored.where(F.isnull("origin")).unionByName(keep_last(offers, [owner, *keys]))
-    return (
-        join_lookup(candidates, latest, [owner], "left")
-        .where(F.isnull("_latest") | (delivery == F.col("_latest")))
-        .drop("_latest")
-    )
+def later_snapshots(stored: DataFrame, batch: DataFrame, owner: str, keys: Sequence[str]) -> DataFrame:
+    """The rows of each `owner`'s latest delivery, unless it or a later one is stored. They replace all its rows."""
+
+    def delivery(is_stored: bool) -> Column:
+        return F.struct("origin.fetched_at", "origin.delivery_id", F.lit(is_stored).alias("is_stored"))
+
+    known = stored.where(F.isnotnull("origin")).select(owner, delivery(True).alias("_delivery"))
+    latest = known.union(batch.select(owner, delivery(False))).groupBy(owner).agg(F.max("_delivery").alias("_latest"))
+    winners = join_lookup(keep_last(batch, [owner, *keys]), latest, [owner]).where(F.col("_latest") == delivery(False))
+    return winners.drop("_latest").withColumn(FATE, F.lit(INSERTED))

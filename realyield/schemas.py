@@ -104,5 +104,7 @@ STORED = {
 # An archive is a faithful copy, so it keeps the surrogate id.
 ARCHIVED_PRICES = StructType(struct(price_id=LONG).fields + INPUT["fund_nav"].fields)
 
+DELIVERIES = struct(delivery_id=LONG, fetched_at=TIME)
+
 # `record_index` is null where a whole delivery was set aside.
 QUARANTINE = struct(feed=TEXT, delivery_id=LONG, fetched_at=TIME, record_index=INT, reason=TEXT, content=TEXT)

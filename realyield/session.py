@@ -21,6 +21,8 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark puts a source of unknown size at the largest long, less what a choice of columns takes off.
+_NO_ESTIMATE_FROM = 1 << 55
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -112,6 +114,12 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = (), **
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The planner's estimate from the sizes of the files, which takes no job. None if a source has no size."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate if estimate < _NO_ESTIMATE_FROM else None
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

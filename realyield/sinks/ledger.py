@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,42 +10,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from realyield import schemas
-from realyield.operators.calendar import Calendar
+from realyield.sinks.footprint import Footprint
+from realyield.sinks.layout import Layout, Placement
 from realyield.sinks.table import Table
 
+_BY_DELIVERY = Placement("fetch_date", "delivery_id")
+
 
 def _with_fetch_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fetch_date", F.to_date("fetched_at"))
 
 
-def fetch_days(batch: DataFrame) -> Calendar:
-    """The days on which the rows of a batch were fetched."""
-    return Calendar.observed(_with_fetch_date(batch), "fetch_date")
+def deliveries(batch: DataFrame, id_column: str = "delivery_id") -> Footprint:
+    """Where the deliveries of a batch lie in any ledger."""
+    return Footprint(_with_fetch_date(batch.select(F.col(id_column).alias("delivery_id"), "fetched_at")), _BY_DELIVERY)
 
 
 @dataclass(frozen=True)
 class Ledger:
     """Rows that belong to deliveries, identified by ``delivery_id`` and timed by ``fetched_at``.
 
-    They are kept by day, so looking at recent deliveries never opens old files.
+    They are kept by day and sorted by id, so looking for a batch's deliveries reads few others.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    layout: Layout = Layout()
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, self.path, schemas.extend(self.schema, fetch_date=schemas.DATE), "fetch_date")
+        schema = schemas.extend(self.schema, fetch_date=schemas.DATE)
+        return Table(self.spark, self.path, schema, _BY_DELIVERY.date_column, [_BY_DELIVERY.key], layout=self.layout)
 
     def read(self, since: date | None = None) -> DataFrame:
         """All entries, or those fetched from `since` onward."""
         return self.table.read(since).drop("fetch_date")
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        return self.table.read_days(days).drop("fetch_date")
-
-    def enter(self, rows: DataFrame, days: Calendar) -> None:
-        """Add the rows, fetched on `days`, of all deliveries that are not entered yet. A replay writes nothing."""
-        entered = self.read_days(days.dates).select("delivery_id")
-        self.table.append(_with_fetch_date(rows.distinct().join(entered, "delivery_id", "left_anti")))
+    def enter(self, rows: DataFrame, batch: Footprint, label: str = "") -> int:
+        """Add the rows of those `deliveries` of a `batch` that are not entered yet, and return how many there were."""
+        entered = self.table.read_around(batch).select("delivery_id")
+        new = rows.distinct().join(entered, "delivery_id", "left_anti")
+        return self.table.append(_with_fetch_date(new), label).inserted

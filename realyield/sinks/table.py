@@ -1,7 +1,8 @@
 """Parquet tables that can be changed safely without a table format.
 
 Plain Parquet has no update and no rollback. Here every write goes to a new version folder and takes effect
-when Spark marks it complete. Readers keep the state they started with, and a failed write is never seen.
+when Spark marks it complete. Readers keep the state they started with, and a failed write is never seen. There is
+no log: the names of the folders say all that a reader needs (see `layout`).
 """
 
 from __future__ import annotations
@@ -10,59 +11,61 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 from itertools import takewhile
+from statistics import median
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from realyield import filesystem
+from realyield import filesystem, schemas
+from realyield.functions.rates import DAYS_PER_MONTH, DAYS_PER_YEAR
 from realyield.operators import merge
-from realyield.operators.calendar import Calendar, date_literal
-from realyield.operators.merge import conform
-from realyield.session import materialize
+from realyield.operators.calendar import date_literal
+from realyield.operators.merge import FATE, conform
+from realyield.session import estimated_bytes, materialize
+from realyield.sinks.catalog import Scan, View
+from realyield.sinks.footprint import Footprint
+from realyield.sinks.layout import ADDED, DAY, MONTH, WHOLE, Cell, Layout, Part, Placement, current_parts
 from realyield.sinks.versions import Versions, label_of
 
-MONTH = "month"
-DAY = "rows_of"
-ADDED = "_added"
-
-# A day that has this many folders is rewritten as one when it changes again.
+# A bucket of a day that has this many folders is rewritten as one when it changes again.
 FOLDERS_PER_DAY = 6
 # What a write replaces outlasts this many further writes, for the sake of readers that are still at work.
 GRACE_WRITES = 3
+# The label of a version that only copies the inherited rows.
+AS_GIVEN = "as-given"
+
+_NAMES = "_names"
 
 
-class Part(NamedTuple):
-    """A folder of a version: all rows of a month, all rows of a day, or rows that were added to a day."""
+class Written(NamedTuple):
+    """How many rows of each `realyield.operators.merge.FATE` a write counted on their way to the files.
 
-    folder: str
-    version: str
-    kind: str
-    first_day: date
+    The `kept` ones were stored already, and written again only because they share a folder with a change.
+    """
 
-    @classmethod
-    def at(cls, folder: str) -> Part:
-        version, name = folder.split("/")
-        kind, first_day = name.removesuffix(ADDED).split("=")
-        return cls(folder, version, ADDED if name.endswith(ADDED) else kind, date.fromisoformat(first_day))
+    inserted: int = 0
+    updated: int = 0
+    recomputed: int = 0
+    replaced: int = 0
+    kept: int = 0
 
+    @property
+    def removed(self) -> int:
+        """The stored rows that went without another taking their place."""
+        return self.replaced - self.updated - self.recomputed
 
-def _current(parts: list[Part], versions: Collection[str]) -> list[Part]:
-    """The parts of `versions` that no later one has replaced."""
-    current, replaced, versions = [], set(), set(versions)
-    for part in reversed(parts):
-        covering = {(MONTH, part.first_day.replace(day=1)), (part.kind if part.kind == MONTH else DAY, part.first_day)}
-        if part.version in versions and not covering & replaced:
-            current.append(part)
-            replaced.add((part.kind, part.first_day))
-    return current
+    @property
+    def in_files(self) -> int:
+        return self.inserted + self.updated + self.recomputed + self.kept
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that each write replaces whole, or by months and days if it has a `date_column`.
+    """A table in folders by its `date_column`, if it has one, and by buckets of its key, the first of `sort_by`.
 
     Until its first write the table consists of the `inherited` rows. Columns that older files lack read null,
     so adding a column is a change to `schema` alone.
@@ -74,12 +77,17 @@ class Table:
     date_column: str | None = None
     sort_by: Sequence[str] = ()
     inherited: DataFrame | None = None
+    layout: Layout = Layout()
     hidden_from: str | None = None
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
+    @property
+    def _placement(self) -> Placement:
+        return Placement(self.date_column, self.sort_by[0] if self.sort_by else None)
+
     def versions(self) -> list[str]:
         """The completed writes, oldest first."""
         return list(takewhile(lambda version: label_of(version) != self.hidden_from, self._versions.complete()))
@@ -87,113 +95,194 @@ class Table:
     def has_label(self, label: str) -> bool:
         return label in map(label_of, self.versions())
 
+    def is_as_given(self) -> bool:
+        """Whether the table still has just the inherited rows, whose derived columns no job has filled."""
+        return all(label_of(version) == AS_GIVEN for version in self.versions())
+
     def before(self, label: str) -> Table:
         """The table as it was before the first write with `label`."""
         return replace(self, hidden_from=label)
 
     def _all_parts(self) -> list[Part]:
-        return list(map(Part.at, filesystem.find(self.spark, self.path, "v[0-9]*/*=*")))
+        folders = set(filesystem.find(self.spark, self.path, "v[0-9]*/*=*"))
+        if self.date_column is None:
+            folders.update(file.split("/")[0] for file in filesystem.find(self.spark, self.path, "v[0-9]*/*.parquet"))
+        return list(map(Part.at, sorted(folders)))
 
     def parts(self) -> list[Part]:
-        """The folders that hold the current rows."""
-        return _current(self._all_parts(), self.versions())
-
-    def _is_on(self, days: Collection[date]) -> Column:
-        return Calendar(tuple(sorted(days))).contains(self.date_column)
-
-    def _scan(self, wanted: Callable[[Part], bool]) -> DataFrame:
-        versions = self.versions()
-        if not versions and self.inherited is not None:
+        """The folders that hold the current rows, newest first."""
+        return current_parts(self._all_parts(), self.versions())
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """Where `rows` would lie in this table."""
+        return Footprint(rows, self._placement)
+
+    def _scans(self, parts: list[Part], wanted: Callable[[Part], bool]) -> list[Scan]:
+        """The `wanted` parts. A month leaves out the cells that have been rewritten since."""
+        months = [part for part in parts if part.kind == MONTH and wanted(part)]
+        starts = {part.first_day for part in months}
+        rewritten = [part.cell for part in parts if part.kind == DAY and part.first_day.replace(day=1) in starts]
+        return [
+            Scan([part.folder for part in months], f"NOT {self._placement.is_in(rewritten)}"),
+            Scan([part.folder for part in parts if part.kind != MONTH and wanted(part)]),
+        ]
+
+    def _read(self, wanted: Callable[[Part], bool], keys_of: Footprint | None = None) -> DataFrame:
+        parts = self.parts()
+        if not parts and self.inherited is not None and not self.versions():
             return conform(self.inherited, self.schema)
-        if self.date_column is None:
-            return self._versions.read(versions[-1:], self.schema)
-        parts = list(filter(wanted, _current(self._all_parts(), versions)))
-        months = self._versions.read([part.folder for part in parts if part.kind == MONTH], self.schema)
-        if rewritten := [part.first_day for part in parts if part.kind == DAY]:
-            months = months.where(~self._is_on(rewritten))
-        days = [part.folder for part in parts if part.kind != MONTH]
-        return months.union(self._versions.read(days, self.schema)) if days else months
-
-    def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
-        """The current rows, or those dated from `since` and before `until`. Other folders are not opened."""
+        slots = keys_of.slots if keys_of and parts else None
+        scans = self._scans(parts, lambda part: wanted(part) and (slots is None or slots.intersection(part.cell.slots)))
+        opened = [self._versions.read(folders, self.schema).where(test) for folders, test in scans if folders]
+        if not opened:
+            return self._versions.read([], self.schema)
+        rows = reduce(DataFrame.union, opened)
+        return keys_of.narrow(rows) if keys_of else rows
+
+    def read(self, since: date | None = None, until: date | None = None, keys_of: Footprint | None = None) -> DataFrame:
+        """The current rows, or those dated from `since` and before `until`. Other folders are not opened.
+
+        For the `keys_of` a batch, the buckets and row groups that have only other keys are skipped too.
+        """
         first, stop = since or date.min, until or date.max
-        rows = self._scan(lambda part: (first.replace(day=1) if part.kind == MONTH else first) <= part.first_day < stop)
+
+        def is_in_span(part: Part) -> bool:
+            return (first.replace(day=1) if part.kind == MONTH else first) <= part.first_day < stop
+
+        rows = self._read(is_in_span, keys_of)
         if since:
             rows = rows.where(F.col(self.date_column) >= date_literal(since))
         if until:
             rows = rows.where(F.col(self.date_column) < date_literal(until))
         return rows
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The current rows of some days. Other folders are not opened."""
-        months = {day.replace(day=1) for day in days}
-        rows = self._scan(lambda part: part.first_day in (months if part.kind == MONTH else days))
-        return rows.where(self._is_on(days))
-
-    def days_of(self, rows: DataFrame) -> tuple[date, ...]:
-        return Calendar.observed(rows, self.date_column).dates
-
-    def _write_parts(self, rows: DataFrame, kind: str, name: Column, label: str) -> None:
-        named = conform(rows, self.schema).withColumn(
-            kind, F.coalesce(name, F.raise_error(f"{self.date_column} must not be null"))
+    def _read_cells(self, cells: Collection[Cell], keys_of: Footprint | None = None) -> DataFrame:
+        of_days = {(cell.day, slot) for cell in cells for slot in cell.slots}
+        of_months = {(day.replace(day=1), slot) for day, slot in of_days}
+
+        def overlaps(part: Part) -> bool:
+            wanted = of_months if part.kind == MONTH else of_days
+            return any((part.first_day, slot) in wanted for slot in part.cell.slots)
+
+        return self._read(overlaps, keys_of).where(self._placement.is_in(cells))
+
+    def read_days(self, days: Collection[date], keys_of: Footprint | None = None) -> DataFrame:
+        """Like `read`, for the rows of some days."""
+        return self._read_cells(list(map(Cell, days)), keys_of)
+
+    def read_around(self, batch: Footprint) -> DataFrame:
+        """At least the current rows that share their day and key with a row of the `batch`."""
+        if self.inherited is None and not self.versions():
+            return self.read()
+        return self.read_days(batch.days, batch)
+
+    def _buckets(self, parts: list[Part]) -> int:
+        """How many buckets a day needs by the size of the newest folders, or else of the inherited files."""
+        if self._placement.key is None:
+            return 1
+        if not parts:
+            given = (self.inherited is not None and estimated_bytes(self.inherited)) or 0
+            return self.layout.buckets(given / DAYS_PER_YEAR if self.date_column else given)
+
+        def day_bytes(part: Part) -> float:
+            n_bytes = filesystem.size(self.spark, f"{self.path}/{part.folder}") * part.cell.buckets
+            return n_bytes / DAYS_PER_MONTH if part.kind == MONTH else n_bytes
+
+        return max(self.layout.buckets(median(map(day_bytes, parts[:3]))), *(part.cell.buckets for part in parts))
+
+    def _with_fate(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, schemas.extend(self.schema, **{FATE: schemas.TEXT}))
+
+    def _write_parts(self, rows: DataFrame, kind: str, name: str, label: str) -> Written:
+        fate, counted = F.coalesce(FATE, F.lit("kept")), Observation()
+        # A rebalance splits large parts over many tasks and keeps small ones in one file. Rows are counted after
+        # it, in the writing tasks, because Spark counts a repeated task of an earlier stage twice.
+        ordered = (
+            self._with_fate(rows)
+            .withColumn(kind, F.expr(name))
+            .hint("rebalance", kind)
+            .observe(counted, *(F.count_if(fate == each).alias(each) for each in Written._fields))
+            .where(fate != merge.REPLACED)
+            .drop(FATE)
+            .sortWithinPartitions(kind, *self.sort_by)
         )
-        # A rebalance splits large parts over many tasks and keeps small ones in one file.
-        ordered = named.hint("rebalance", kind).sortWithinPartitions(kind, *self.sort_by)
-        self._versions.add(ordered.write.partitionBy(kind), label)
+        options = self.layout.writer_options(self._placement.key)
+        self._versions.add(ordered.write.options(**options).partitionBy(kind), label)
+        self._update_names()
         self._tidy()
+        return Written(**counted.get)
 
-    def write(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the table by `rows`, or only the months that occur in them."""
-        if self.date_column is None:
-            self._versions.add(conform(rows, self.schema).write, label)
-            self._tidy()
-        else:
-            self._write_parts(rows, MONTH, F.trunc(self.date_column, "month"), label)
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, in a table that inherits nothing."""
-        self._write_parts(rows, DAY, F.col(self.date_column), "")
+    def write(self, rows: DataFrame, label: str = "") -> Written:
+        """Replace the months that occur in `rows`, or an undated table if there are any rows."""
+        kind = MONTH if self.date_column else WHOLE
+        return self._write_parts(rows, kind, self._placement.folder_name(kind, self._buckets(self.parts())), label)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "") -> Written:
         """Add `rows` and leave the stored ones as they are."""
-        self.upsert(rows, (), label)
+        return self.upsert(rows, (), label)
+
+    def _cells_to_rewrite(self, changes: Footprint, keys: Sequence[str], parts: list[Part], buckets: int) -> set[Cell]:
+        """Those in which a stored row gives way, those with too many folders, and the days with too few buckets."""
+        days, slots, placement = set(changes.days), changes.slots, self._placement
+        folders = Counter(part.cell for part in parts if part.kind != MONTH and part.first_day in days)
+        outgrown = {cell.day for cell in folders if cell.buckets != buckets}
+        crowded = (cell for cell, count in folders.items() if count >= FOLDERS_PER_DAY and cell.day not in outgrown)
+        cells = {Cell(day, bucket, buckets) for day in outgrown for bucket in range(buckets)}
+        cells.update(cell for cell in crowded if slots.intersection(cell.slots))
+        if keys:
+            giving_way = self.read_around(changes).join(changes.rows, list(keys), "left_semi")
+            places = giving_way.selectExpr(f"collect_set(struct({placement.day}, {placement.bucket(buckets)}))")
+            cells.update(Cell(day, bucket, buckets) for day, bucket in places.first()[0])
+        return cells
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], label: str = "") -> None:
-        """Add `changes` in place of the stored rows with the same `keys`, which include the date.
+    def upsert(self, changes: DataFrame, keys: Sequence[str], label: str = "") -> Written:
+        """Add `changes` in place of the stored rows with the same `keys`, which include the table's date and key.
 
-        Only a day on which a stored row gives way is rewritten; to other days the changes are added. The first
-        write takes in all rows, because the inherited ones are not in the table's folders yet.
+        Only a bucket of a day in which a stored row gives way is rewritten; to others the changes are added, and
+        without changes nothing is written. The first write takes in all rows, because the inherited ones are not
+        in the table's folders yet.
         """
+        changes, is_new = materialize(self._with_fate(changes), "changes"), not self.versions()
+        if is_new and (self.inherited is not None or not changes.isEmpty()):
+            return self.write(merge.upsert(self.read(), changes, keys), label)
+        footprint = self.footprint(changes)
+        if is_new or not footprint.slots:
+            self._update_names()
+            return Written()
+
+        parts = self.parts()
+        buckets = self._buckets(parts)
+        cells, placement = self._cells_to_rewrite(footprint, keys, parts, buckets), self._placement
+        name = f"concat({placement.folder_name(DAY, buckets)}, IF({placement.is_in(cells)}, '', '{ADDED}'))"
+        rows = merge.upsert(self._read_cells(cells), changes, keys if cells else ())
+        return self._write_parts(rows, DAY, name, label)
+
+    def name_as(self, name: str) -> None:
+        """Let plain SQL read the table as ``database.table``, copying the inherited rows first if it is new.
+
+        The name is noted in the table's folder, so every later write keeps it current in the writer's catalog.
+        """
+        view = View(self.spark, name, self.path, self.schema)
+        if not self.versions():
+            self.write(self.read(), AS_GIVEN)
+        self._show(view)
+        filesystem.make_folder(self.spark, f"{self.path}/{_NAMES}/{name}")
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return merge.upsert(stored, changes, keys) if keys else stored.union(changes)
-
-        changes, is_new = conform(changes, self.schema), not self.versions()
-        if is_new and self.inherited is not None:
-            return self.write(merged(self.read()), label)
-        changes = materialize(changes, "changes")
-        if changes.isEmpty():
-            return None
-        if is_new:
-            return self.write(changes, label)
+    def _show(self, view: View) -> None:
+        view.show(self._scans(self.parts(), bool), [part.folder for part in self._all_parts()])
 
-        days, folders = self.days_of(changes), Counter(part.first_day for part in self.parts() if part.kind != MONTH)
-        rewritten = {day for day in days if folders[day] >= FOLDERS_PER_DAY}
-        if keys:
-            rewritten.update(self.days_of(self.read_days(days).join(changes, list(keys), "left_semi")))
-        name = F.concat(self.date_column, F.when(self._is_on(rewritten), "").otherwise(ADDED))
-        return self._write_parts(merged(self.read_days(rewritten)) if rewritten else changes, DAY, name, label)
+    def _update_names(self) -> None:
+        for noted in filesystem.find(self.spark, f"{self.path}/{_NAMES}", "*"):
+            if (view := View(self.spark, noted, self.path, self.schema)).exists():
+                self._show(view)
 
     def _unused_folders(self, states: list[list[str]]) -> list[str]:
         """The folders that none of the `states`, lists of versions, reads. A labelled version stays as a mark."""
-        older, marks = self._versions.before_latest(), set(filter(label_of, states[-1]))
-        if self.date_column is None:
-            return sorted(set(older).difference(marks, (state[-1] for state in states if state)))
-        parts = self._all_parts()
-        used = {part for state in states for part in _current(parts, state)}
+        older, marks, parts = self._versions.before_latest(), set(filter(label_of, states[-1])), self._all_parts()
+        used = {part for state in states for part in current_parts(parts, state)}
         kept = marks | {part.version for part in used}
         replaced = [part.folder for part in parts if part.version in kept and part not in used]
-        return sorted([version for version in older if version not in kept] + replaced)
+        return sorted({*older, *replaced} - kept)
 
     def _tidy(self) -> None:
         """Remove what this run wrote and has since replaced, so that a stream does not pile up folders."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -10,46 +11,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from realyield import schemas
-from realyield.jobs.loaders import Loader, look_back_start
-from realyield.jobs.prices import PRICE_KEY, write_prices
+from realyield.jobs.loaders import Loader, Receipt
+from realyield.jobs.prices import PRICE_KEY, offer_prices
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators.merge import FirstWriteWins
-from realyield.sinks.ledger import fetch_days
-from realyield.sinks.table import Table
+from realyield.sinks.ledger import deliveries
+from realyield.sinks.table import Table, Written
 from realyield.sources.arrivals import invalid_arrivals, valid_arrivals
 from realyield.sources.responses import LOOK_BACK_DAYS
 from realyield.streaming.landing import Landing
 
+logger = logging.getLogger(__name__)
+
 _EARLIEST_PRICE = FirstWriteWins(PRICE_KEY, provisional=True)
 
 
-def stream_feed(landing: Landing, warehouse: Warehouse, loader: Loader) -> StreamingQuery:
-    """Keep the table of one feed current."""
-    return landing.start(
-        lambda payloads: loader.load(warehouse, payloads, provisional=True),
-        warehouse.checkpoint(loader.feed),
-        through=lambda payloads: payloads.where(F.col("feed") == loader.feed),
-    )
+def stream_feed(
+    landing: Landing, warehouse: Warehouse, loader: Loader, report: Callable[[Receipt], object] | None = None
+) -> StreamingQuery:
+    """Keep the table of one feed current. The receipt of each batch is logged, and handed to `report`."""
+
+    def apply_batch(payloads: DataFrame) -> None:
+        receipt = loader.load(warehouse, payloads, provisional=True)
+        if report:
+            report(receipt)
+
+    checkpoint = warehouse.checkpoint(loader.feed)
+    return landing.start(apply_batch, checkpoint, lambda payloads: payloads.where(F.col("feed") == loader.feed))
 
 
 def _stream_arrivals(
-    landing: Landing, warehouse: Warehouse, name: str, table: Table, write: Callable[[DataFrame], None], days: int
+    landing: Landing, warehouse: Warehouse, name: str, write: Callable[[DataFrame], Written], days: int
 ) -> StreamingQuery:
     """Each stream has a quarantine of its own `name`, so that several can run at the same time."""
 
     def apply_batch(arrivals: DataFrame) -> None:
-        fetched = fetch_days(arrivals)
-        warehouse.quarantine(name).enter(invalid_arrivals(arrivals, days), fetched)
-        stored = table.read(since=look_back_start(fetched.first, days))
-        write(_EARLIEST_PRICE.changes(stored, valid_arrivals(arrivals, days)))
+        received = deliveries(arrivals, "arrival_id")
+        set_aside = warehouse.quarantine(name).enter(invalid_arrivals(arrivals, days), received)
+        written = write(valid_arrivals(arrivals, days))
+        logger.info("%s: %s, %d set aside", name, written, set_aside)
 
     return landing.start(apply_batch, warehouse.checkpoint(name))
 
 
 def first_deliveries(warehouse: Warehouse) -> Table:
     """The table that `stream_first_deliveries` keeps."""
+    path = f"{warehouse.path}/first_deliveries"
     schema = schemas.extend(schemas.INPUT["fund_nav"], origin=schemas.ORIGIN)
-    return Table(warehouse.spark, f"{warehouse.path}/first_deliveries", schema, "price_date", PRICE_KEY)
+    return Table(warehouse.spark, path, schema, "price_date", PRICE_KEY, layout=warehouse.layout)
 
 
 def stream_first_deliveries(landing: Landing, warehouse: Warehouse, days: int = LOOK_BACK_DAYS) -> StreamingQuery:
@@ -58,12 +67,14 @@ def stream_first_deliveries(landing: Landing, warehouse: Warehouse, days: int =
     A watermark would keep whichever repeat is read first, so keys are settled against the table instead.
     """
     table = first_deliveries(warehouse)
-    write = partial(table.upsert, keys=PRICE_KEY)
-    return _stream_arrivals(landing, warehouse, "first_deliveries", table, write, days)
+
+    def write(offered: DataFrame) -> Written:
+        return table.upsert(_EARLIEST_PRICE.changes(table.read_around(table.footprint(offered)), offered), PRICE_KEY)
+
+    return _stream_arrivals(landing, warehouse, "first_deliveries", write, days)
 
 
 def stream_prices(landing: Landing, warehouse: Warehouse, days: int = LOOK_BACK_DAYS) -> StreamingQuery:
     """Add arriving prices to the price table. One that fills a gap also corrects the yield of the next."""
-    table = warehouse.table("fund_nav")
-    write = partial(write_prices, table, mode=_EARLIEST_PRICE)
-    return _stream_arrivals(landing, warehouse, "arriving_prices", table, write, days)
+    write = partial(offer_prices, warehouse.table("fund_nav"), mode=_EARLIEST_PRICE)
+    return _stream_arrivals(landing, warehouse, "arriving_prices", write, days)

@@ -36,7 +36,7 @@ class Monitor:
 
     def table(self, warehouse: Warehouse) -> Table:
         path = f"{warehouse.path}/{self.name}"
-        return Table(warehouse.spark, path, self.schema, self.keys[-1], self.keys)
+        return Table(warehouse.spark, path, self.schema, self.keys[-1], self.keys, layout=warehouse.layout)
 
     def figures(self, payloads: DataFrame) -> DataFrame:
         """The figures of a stream or a table of responses."""

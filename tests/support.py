@@ -76,14 +76,24 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
-def shuffled_rows(frame: DataFrame) -> int:
-    """How many rows are shuffled while running `frame`."""
+def _plan_total(frame: DataFrame, step: str, name: str) -> int:
+    """The sum of a metric over the steps of one kind while running `frame`."""
     with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         frame.collect()
 
     def below(node) -> int:
-        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = metric.get().value() if metric.isDefined() else 0
+        metric, children = node.metrics().get(name), node.children()
+        own = metric.get().value() if metric.isDefined() and node.nodeName().startswith(step) else 0
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows are shuffled while running `frame`."""
+    return _plan_total(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def decoded_rows(frame: DataFrame) -> int:
+    """How many rows are read from files while running `frame`. Those of skipped row groups and pages are not."""
+    return _plan_total(frame, "Scan parquet", "numOutputRows")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from realyield import schemas
 from realyield.jobs.warehouse import Warehouse
 from realyield.sinks.database import QuoteTable
-from realyield.sinks.ledger import Ledger, fetch_days
-from realyield.sinks.table import DAY, FOLDERS_PER_DAY, GRACE_WRITES, Table
+from realyield.sinks.layout import DAY
+from realyield.sinks.ledger import Ledger, deliveries
+from realyield.sinks.table import FOLDERS_PER_DAY, GRACE_WRITES, Table
 from realyield.sources.database import Database, DatabaseTables
 from tests.support import day, rows
 
@@ -132,9 +133,9 @@ def test_a_ledger_enters_each_delivery_once(spark, tmp_path):
     schema = schemas.struct(delivery_id=schemas.LONG, fetched_at=schemas.TIME, n=schemas.INT)
     ledger = Ledger(spark, str(tmp_path), schema)
     first, second = [(1, datetime(2024, 1, 31), n) for n in (1, 2)], [(2, datetime(2024, 2, 1), 1)]
-    for data in (first + first, first + second, second, []):
+    for data, n_new in ((first + first, 2), (first + second, 1), (second, 0), ([], 0)):
         batch = spark.createDataFrame(data, schema)
-        ledger.enter(batch, fetch_days(batch))
+        assert ledger.enter(batch, deliveries(batch)) == n_new
     assert rows(ledger.read()) == first + second
     assert rows(ledger.read(since=day("2024-02-01"))) == second
     assert len(ledger.table.versions()) == 2
