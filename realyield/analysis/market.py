@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,12 @@ def asset_prices(fund_nav: DataFrame, fx_history: DataFrame) -> DataFrame:
     return wallet_series(wallet_prices(fund_nav), "nav").unionByName(_asks(fx_history))
 
 
-def _packs(fund_nav: DataFrame, fx_history: DataFrame, metric: str, since: date | None = None) -> DataFrame:
+def _rate_levels(fund_nav: DataFrame, metric: str, restart: date | None = None) -> DataFrame | None:
+    """The wallets' levels if they are measured by rate."""
+    return wallet_series(rate_index(fund_nav, restart), "level") if metric == BY_RATE else None
+
+
+def _packs(fund_nav: DataFrame, fx_history: DataFrame, by_rate: DataFrame | None, since: date | None) -> DataFrame:
     """The packed levels of all wallets and dollar types, or just enough to know them from the day `since`.
 
     Of the older rows each fund then lends its last. A wallet's latest day among those is complete.
@@ -58,14 +63,14 @@ def _packs(fund_nav: DataFrame, fx_history: DataFrame, metric: str, since: date
     if since:
         prices = from_last_before(prices, ["fund", "wallet"], "price_date", since)
         quotes = from_last_before(quotes, ["fx_type"], "quote_date", since)
-    if metric == BY_PRICE:
+    if by_rate is None:
         return pack_daily_means(asset_prices(prices, quotes))
-    return pack_singly(wallet_series(rate_index(fund_nav), "level")).unionByName(pack_daily_means(_asks(quotes)))
+    return pack_singly(by_rate).unionByName(pack_daily_means(_asks(quotes)))
 
 
 def asset_levels(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> DataFrame:
     """The level of each wallet and dollar type on each day on which it was observed, not lined up with any other."""
-    return unpack(_packs(fund_nav, fx_history, metric))
+    return unpack(_packs(fund_nav, fx_history, _rate_levels(fund_nav, metric), None))
 
 
 def _calendar(fund_nav: DataFrame, fx_history: DataFrame, metric: str) -> Calendar:
@@ -76,28 +81,30 @@ def _calendar(fund_nav: DataFrame, fx_history: DataFrame, metric: str) -> Calend
 
 
 def _end_levels(
-    fund_nav: DataFrame, fx_history: DataFrame, metric: str, first: date | None, last: date | None
+    fund_nav: DataFrame, fx_history: DataFrame, by_rate: DataFrame | None, first: date | None, last: date | None
 ) -> DataFrame:
     """Just enough levels to know all wallets and dollar types on two days. A fund lends its last price for each."""
     prices = _asks(at_ends(fx_history.where(F.col("ask") > 0), ["fx_type"], "quote_date", first, last))
-    if metric == BY_PRICE:
+    if by_rate is None:
         navs = at_ends(wallet_prices(fund_nav), ["fund", "wallet"], "price_date", first, last)
         prices = wallet_series(navs, "nav").unionByName(prices)
     means = prices.groupBy(*SERIES, "panel_date").agg(exact_mean(F.col("level").cast(NAV)).alias("level"))
-    if metric == BY_PRICE:
-        return means
-    return means.unionByName(wallet_series(rate_index(fund_nav), "level"))
+    return means if by_rate is None else means.unionByName(by_rate)
 
 
 def _panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str, calendar: Calendar, *more: DataFrame) -> Panel:
-    def since(day: date | None) -> DataFrame:
-        return unpack(_packs(fund_nav, fx_history, metric, day), *map(pack_singly, more))
+    def since(restart: date | None, day: date | None) -> DataFrame:
+        packs = _packs(fund_nav, fx_history, _rate_levels(fund_nav, metric, restart), day)
+        return unpack(packs, *map(pack_singly, more))
+
+    def ends(restart: date | None, first: date | None, last: date | None) -> DataFrame:
+        assets = _end_levels(fund_nav, fx_history, _rate_levels(fund_nav, metric, restart), first, last)
+        return reduce(DataFrame.unionByName, more, assets).where(F.isnotnull("level"))
 
-    def ends(first: date | None, last: date | None) -> DataFrame:
-        levels = reduce(DataFrame.unionByName, more, _end_levels(fund_nav, fx_history, metric, first, last))
-        return levels.where(F.isnotnull("level"))
+    def history(restart: date | None) -> History:
+        return History(partial(since, restart), partial(ends, restart), history if metric == BY_RATE else None)
 
-    return Panel(History(since, ends), calendar)
+    return Panel(history(None), calendar)
 
 
 def asset_panel(fund_nav: DataFrame, fx_history: DataFrame, metric: str = BY_PRICE) -> Panel:
@@ -134,7 +141,7 @@ def _period(window: Panel) -> list[Column]:
 
 
 def _period_returns(window: Panel) -> DataFrame:
-    return window.endpoints().select(*SERIES, change_pct("last_level", "first_level").alias("return_pct"))
+    return window.relative().endpoints().select(*SERIES, change_pct("last_level", "first_level").alias("return_pct"))
 
 
 def real_returns(panel: Panel, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:

@@ -40,7 +40,8 @@ def trailing_rate(panel: Panel, policy: RatePolicy = DEFAULT_POLICY) -> DataFram
     """Each wallet's rate over the panel's last days: ``raw_pct`` as measured and ``annual_pct`` as limited."""
     window = panel.of_kind(FUND).trailing(policy.days)
     return (
-        window.endpoints()
+        window.relative()
+        .endpoints()
         .withColumn("n_rows", F.lit(len(window.calendar)).cast("bigint"))
         .select(F.col("instrument").alias("wallet"), "n_rows", _raw_pct("first_level", "last_level").alias("raw_pct"))
         .withColumn("annual_pct", policy.limit(F.col("raw_pct")))

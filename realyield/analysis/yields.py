@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.analysis.instruments import wallet_series
 from realyield.functions.numbers import round_double
 from realyield.functions.rates import daily_factor_of_annual, effective_annual_pct
+from realyield.operators.calendar import date_literal
 from realyield.operators.packing import pack_daily_means, unpack
-from realyield.operators.series import exact_mean, in_order, so_far
+from realyield.operators.ranking import ROWS_PER_TASK
+from realyield.operators.series import exact_mean, in_order, so_far, with_previous
 
 # A yield is stored with six decimals and twelve digits before the point.
 YIELD_DECIMALS = 6
@@ -26,25 +30,22 @@ def wallet_prices(fund_nav: DataFrame) -> DataFrame:
     return fund_nav.where(F.isnotnull("wallet") & has_price())
 
 
-def with_yields(fund_nav: DataFrame) -> DataFrame:
+def with_yields(fund_nav: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Set ``gap_days`` and ``annual_pct`` from each price and the same fund's previous usable one.
 
     The yield compounds over the calendar days that really passed, so a Monday's gain is spread over
-    the weekend. It is null without two usable prices, and where it is too large to store.
+    the weekend. It is null without two usable prices, and where it is too large to store. A fund with more
+    than `rows_per_task` rows is spread over many tasks, with the same result.
     """
     price = F.when(has_price(), F.col("nav").cast("double"))
-    earlier_days = Window.partitionBy("fund").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
-    usable = F.isnotnull("_price")
-    previous = F.max(F.when(usable, F.struct("_day", "_price"))).over(earlier_days)
-    unrounded = effective_annual_pct(F.col("_price") / F.col("_previous._price"), F.col("gap_days"))
+    unrounded = effective_annual_pct(price / F.col("_previous.value"), F.col("gap_days"))
     annual_pct = F.col("annual_pct")
     return (
-        fund_nav.withColumns({"_day": F.unix_date("price_date"), "_price": price})
-        .withColumn("_previous", previous)
-        .withColumn("gap_days", F.when(usable, F.col("_day") - F.col("_previous._day")))
+        with_previous(fund_nav, "fund", "price_date", price, rows_per_task)
+        .withColumn("gap_days", F.when(has_price(), F.unix_date("price_date") - F.col("_previous.day")))
         .withColumn("annual_pct", round_double(unrounded, YIELD_DECIMALS))
         .withColumn("annual_pct", F.when(annual_pct < YIELD_LIMIT, annual_pct))
-        .drop("_day", "_price", "_previous")
+        .drop("_previous")
     )
 
 
@@ -68,13 +69,32 @@ def wallet_daily_mean(fund_nav: DataFrame) -> DataFrame:
     )
 
 
-def rate_index(fund_nav: DataFrame) -> DataFrame:
+def _history_folded(fund_nav: DataFrame, day: date) -> DataFrame:
+    """The rows after `day`, with all older ones folded before the shuffle into two seeds per fund and wallet.
+
+    One is the last usable price, which the next yield needs. The other starts the wallet's index on `day`.
+    """
+    prices, is_later = fund_nav.select("fund", "wallet", "price_date", "nav"), F.col("price_date") > date_literal(day)
+
+    def seed(wallet: Column, dated: Column, nav: Column) -> Column:
+        return F.struct(wallet.alias("wallet"), dated.alias("price_date"), nav.alias("nav"))
+
+    last, nothing = F.max(F.when(has_price(), F.struct("price_date", "nav"))), F.lit(None)
+    seeds = F.array(seed(nothing, last["price_date"], last["nav"]), seed(F.col("wallet"), date_literal(day), nothing))
+    folded = prices.where(~is_later).groupBy("fund", "wallet").agg(seeds.alias("seeds"))
+    return prices.where(is_later).union(folded.select("fund", F.inline("seeds")))
+
+
+def rate_index(fund_nav: DataFrame, restart: date | None = None) -> DataFrame:
     """Each wallet's mean daily yield compounded from 100.
 
     The yield is treated as a nominal rate and earns only on days with a row, so this index is a second
     view of a wallet and does not track its price.
+
+    With a `restart`, the index begins on that day. The product of a wallet's older factors cancels in any ratio of
+    its later levels, so returns stay the same, and the older rows need no shuffle.
     """
-    sold = with_yields(fund_nav).where(F.isnotnull("wallet"))
+    sold = with_yields(_history_folded(fund_nav, restart) if restart else fund_nav).where(F.isnotnull("wallet"))
     mean_yields = unpack(pack_daily_means(wallet_series(sold, F.coalesce("annual_pct", F.lit(0.0)))))
     series = in_order(["instrument"], "panel_date")
     factor = F.when(F.row_number().over(series) == 1, 100.0).otherwise(daily_factor_of_annual(F.col("level")))

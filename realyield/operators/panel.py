@@ -22,13 +22,19 @@ class History:
     """Observations that are worked out only as far as they are needed, which is cheaper than having them all.
 
     Those of `since` are right from a day on, or always if it is None. Those of `ends` are right on just two days.
+    Levels that compound can also be `restarted` on a day: from there on, they are right but for a factor per series.
     """
 
     since: Callable[[date | None], DataFrame]
     ends: Callable[[date | None, date | None], DataFrame]
+    restarted: Callable[[date], History] | None = None
 
     def where(self, condition: Column) -> History:
-        return History(lambda day: self.since(day).where(condition), lambda *days: self.ends(*days).where(condition))
+        return History(
+            lambda day: self.since(day).where(condition),
+            lambda *days: self.ends(*days).where(condition),
+            self.restarted and (lambda day: self.restarted(day).where(condition)),
+        )
 
 
 @dataclass(frozen=True)
@@ -67,11 +73,17 @@ class Panel:
         window = self.on(self.calendar.trailing(days))
         return replace(window, needed_since=window.calendar.first)
 
+    def relative(self) -> Panel:
+        """The panel for comparing each series only with itself. Its scale may differ if that spares older history."""
+        if self.calendar and isinstance(self.source, History) and self.source.restarted:
+            return replace(self, source=self.source.restarted(self.calendar.first))
+        return self
+
     def rebased(self, base: float = 100.0) -> Panel:
         """Every series scaled to `base` on the first calendar date."""
         opening = F.when(F.col("panel_date") <= date_literal(self.calendar.first), F.col("level"))
         level = F.try_divide("level", carry_forward(opening, in_order(SERIES, "panel_date"))) * base
-        return replace(self, source=self.observations.withColumn("level", level))
+        return replace(self, source=self.relative().observations.withColumn("level", level))
 
     def levels(self, name: str = "level") -> DataFrame:
         """One row per series and calendar date."""

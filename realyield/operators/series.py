@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from realyield.functions.rates import change_pct
 from realyield.operators.calendar import Calendar, date_literal
-from realyield.session import spread
+from realyield.operators.joins import join_lookup
+from realyield.session import estimated_bytes, materialize, spread
+
+_STORED_BYTES_PER_ROW = 16
 
 
 def in_order(keys: Sequence[str], date_column: str) -> WindowSpec:
@@ -42,6 +45,35 @@ def pct_change(value: str, series: WindowSpec) -> Column:
     return change_pct(value, F.lag(value).over(series))
 
 
+def _crowded_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame | None:
+    """The keys with more than `rows_per_task` rows, if any. Input that one task could take whole is not counted."""
+    size = estimated_bytes(rows)
+    if size is not None and size <= _STORED_BYTES_PER_ROW * rows_per_task:
+        return None
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > rows_per_task).select(key), "crowded")
+    return None if crowded.isEmpty() else crowded
+
+
+def with_previous(rows: DataFrame, key: str, date_column: str, value: Column, rows_per_task: int) -> DataFrame:
+    """Add ``_previous``: the last earlier ``day``, as a number, on which the key had a `value`, and its greatest one.
+
+    A key can only have more than `rows_per_task` rows by repeating days. Its window is then split into days, each
+    of which hands one boundary row on to the next. The key's own rows just look that up, in any number of tasks.
+    """
+    earlier_days = Window.partitionBy(key).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.isnotnull("_value"), F.struct(F.col("_day").alias("day"), F.col("_value").alias("value")))
+    previous = F.max(known).over(earlier_days).alias("_previous")
+    dated = rows.withColumns({"_day": F.unix_date(date_column), "_value": value})
+    crowded = _crowded_keys(rows, key, rows_per_task)
+    if crowded is None:
+        return dated.select(*rows.columns, previous)
+
+    split, whole = (dated.join(crowded, key, how) for how in ("left_semi", "left_anti"))
+    boundaries = split.groupBy(key, "_day").agg(F.max("_value").alias("_value")).select(key, "_day", previous)
+    looked_up = join_lookup(split, materialize(boundaries, "boundaries"), [key, "_day"], "left")
+    return whole.select(*rows.columns, previous).union(looked_up.select(*rows.columns, "_previous"))
+
+
 def exact_mean(decimal_column: Column | str) -> Column:
     """Aggregate decimals to their mean as a double.
 
