@@ -17,12 +17,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realyield.llm.arrays import chunks, from_bytes, from_flat, offsets_of, owners, ranges, to_bytes
 from realyield.llm.batches import BLOCK_BYTES, Columns, map_batches
 from realyield.llm.columns import whole_text
+from realyield.operators.series import so_far
 
 TURNS_PER_PART = 512
 _TEXT_SEGMENT = 4
@@ -106,7 +107,7 @@ def _render(parts: pa.RecordBatch, template: Template) -> Columns:
     turns, n_turns = parts["turns"].flatten(), parts["turns"].value_lengths().to_numpy()
     roles, first_turn = turns.field("role"), offsets_of(n_turns)
     begins = np.zeros(len(turns), bool)
-    begins[first_turn[:-1]] = True
+    begins[first_turn[:-1]] = parts["opens"].to_numpy(zero_copy_only=False)
     segments = template.segments(roles, turns.field("text"), begins)
     buffer, turn_offsets = _interleave(segments)
 
@@ -132,7 +133,8 @@ def format_conversations(
     The columns are ``conv_id``, ``section``, ``part``, ``n_turns``, ``text``, and ``loss``, the spans of the
     trained role's texts in code points. A conversation is usually one row. So that none is too large for a task,
     each `turns_per_part` turn numbers make a section, and a section with more rows than that has several parts.
-    Each row starts with the begin marker; order them by ``section`` and ``part``.
+    Parts are only a transport: in order of ``section`` and ``part`` they join to the same text and mask for any
+    numbering and part size, with the begin marker on the first alone. See `join_parts`.
 
     A null role or text is empty. Rows without a turn number come first, rows with the same number are ordered
     by role and text, and repeated rows are repeated turns. Rows without an id make one conversation.
@@ -144,13 +146,18 @@ def format_conversations(
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
     )
-    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")) - 1
+    # An extra row without a role leads the section that opens each conversation.
+    openings = rows.groupBy("conv_id").agg(F.min("section").alias("section"))
+    in_section = so_far(Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text"))
+    is_turn = F.isnotnull("role")
     parts = (
-        rows.withColumn("place", place)
+        rows.unionByName(openings, allowMissingColumns=True)
+        .withColumn("place", F.greatest(F.count("role").over(in_section) - 1, F.lit(0)))
         .groupBy("conv_id", "section", F.floor(F.col("place") / turns_per_part).alias("part"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
+            F.sort_array(F.collect_list(F.when(is_turn, F.struct("place", "role", "text")))).alias("turns"),
             F.sum(F.octet_length("text")).alias("n_bytes"),
+            F.bool_or(~is_turn).alias("opens"),
         )
     )
 
@@ -162,6 +169,23 @@ def format_conversations(
     return map_batches(parts, render, _FORMATTED)
 
 
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """One row per conversation with its whole ``text`` and ``loss``, for a consumer that takes each in one piece."""
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.col("before")).alias(edge) for edge in ("start", "end")))
+
+    in_order = Window.partitionBy("conv_id").orderBy("section", "part")
+    part = F.struct("section", "part", "text", F.transform("loss", shifted).alias("loss"))
+    return (
+        formatted.withColumn("before", F.sum(F.length("text")).over(in_order) - F.length("text"))
+        .groupBy("conv_id")
+        .agg(F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list(part)).alias("parts"))
+        .withColumns({"text": F.array_join("parts.text", ""), "loss": F.flatten("parts.loss")})
+        .drop("parts")
+    )
+
+
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Per row of `format_conversations`: its keys, its ``n_chars``, and unescaped its ``turns`` and ``loss_text``."""
 

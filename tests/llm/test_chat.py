@@ -45,6 +45,16 @@ def test_turns_and_loss_are_read_back_whatever_the_texts_and_roles_hold(spark, t
     assert loss == {key: "".join(said for role, said in value if role == "assistant") for key, value in found.items()}
 
 
+@pytest.mark.parametrize("turns_per_part", [512, 2, 1])
+def test_text_and_mask_depend_on_neither_the_numbering_nor_the_part_size(spark, turns_per_part):
+    said = [("user", "¿Q?"), ("assistant", "A"), ("user", "R"), ("assistant", "B😀")]
+    numberings = {None: [0, 1, 2, 3], 1: [511, 512, 513, 2**40], 2: [None, -7, 5000, 5001], 3: [700, 701, 702, 1024]}
+    turns = [(conv_id, n, *turn) for conv_id, numbers in numberings.items() for n, turn in zip(numbers, said)]
+    formatted = chat.format_conversations(documents(spark, turns, SCHEMA), turns_per_part=turns_per_part)
+    whole = "<s>[INST]¿Q?[/INST][ASST]A</s>[INST]R[/INST][ASST]B😀</s>"
+    assert rows(chat.join_parts(formatted)) == [(conv_id, 4, whole, [(25, 26), (50, 52)]) for conv_id in numberings]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert chat.read_back(chat.format_conversations(documents(spark, [], SCHEMA))).isEmpty()
 
