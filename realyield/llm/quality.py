@@ -23,8 +23,6 @@ from realyield.session import materialize
 # A character belongs to the first class that has it; all other characters make up a last class.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}", SPACE, r"\p{L}", r""".,;:'"()\-""", "!?", "#*$%&|<>")
 _SYMBOL_CLASS = len(CHARACTER_CLASSES) - 1
-# Common words are sought among words of up to this many characters, which keeps topic words out of them.
-FUNCTION_WORD_CHARS = 5
 
 
 @dataclass(frozen=True)
@@ -104,13 +102,13 @@ def _repeated_words(tokens: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
-    """Per ``lang``, its most frequent short words in lower case, as an array ``common``.
+    """Per ``lang``, its most frequent words in lower case, as an array ``common``.
 
     Spellings are counted as they stand, so that each is checked and lower-cased once, not once per occurrence.
     """
     word = F.col("word")
     every = texts.where(F.isnotnull("lang")).select("lang", F.explode(words(F.col("text"))).alias("word"))
-    spellings = every.where(F.length(word) <= FUNCTION_WORD_CHARS).groupBy("lang", "word").count()
+    spellings = every.groupBy("lang", "word").count()
     if_letters = F.sum(F.when(word.rlike(r"\A\p{L}+\z"), F.col("count"))).alias("count")
     counted = spellings.groupBy("lang", F.lower(word).alias("word")).agg(if_letters).where(F.isnotnull("count"))
     leaders = top_rows(counted, ["lang"], [F.desc("count"), "word"], how_many)
@@ -124,8 +122,11 @@ def _word_counts(tokens: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, (i + 1).cast("long"))))
         return F.concat(each, F.array(F.size(tokens) - F.size(hits)))
 
-    short = F.filter(tokens, lambda word: F.length(word) <= FUNCTION_WORD_CHARS)
-    return let(F.array_remove(F.transform(short, lambda word: F.array_position(common, F.lower(word))), 0), histogram)
+    def places(longest: Column) -> Column:
+        possible = F.filter(tokens, lambda word: F.length(word) <= longest)
+        return F.array_remove(F.transform(possible, lambda word: F.array_position(common, F.lower(word))), 0)
+
+    return let(let(F.array_max(F.transform(common, lambda word: F.length(word))), places), histogram)
 
 
 def _measure(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:

@@ -2,7 +2,9 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from realyield.llm import quality
@@ -23,6 +25,52 @@ def plain_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def _distance(counts, reference):
+    p, q = (np.array(histogram) / sum(histogram) for histogram in (counts, reference))
+    return math.sqrt(abs(sum(a * math.log2(2 * a / (a + b)) for a, b in [*zip(p, q), *zip(q, p)] if a)) / 2)
+
+
+def plain_verdicts(corpus):
+    """Per text and language: whether it is kept and its two distances, from histograms counted in plain loops."""
+    classes = regex.compile("|".join(f"([{members}])" for members in quality.CHARACTER_CLASSES) + "|(.)", regex.DOTALL)
+    spoken = [[word.lower() for word in re.findall(r"[^\x20\x09-\x0D]+", text)] for text, _ in corpus]
+    chars = np.zeros((len(corpus), 7))
+    for row, (text, _) in enumerate(corpus):
+        for character, count in Counter(text).items():
+            chars[row, classes.match(character).lastindex - 1] += count
+    sound, verdicts = [row for row, (text, _) in enumerate(corpus) if not plain_counts(text)[-1]], {}
+
+    for lang in {lang for _, lang in corpus}:
+        own = [row for row in range(len(corpus)) if corpus[row][1] == lang]
+        usage = Counter(word for row in own for word in spoken[row] if word.isalpha())
+        common = sorted(usage, key=lambda word: (-usage[word], word))[:20]
+        words = {row: [*map(spoken[row].count, common), sum(word not in common for word in spoken[row])] for row in own}
+        trusted = sorted(set(own) & set(sound))
+        is_known = lang is not None and sum(len(spoken[row]) for row in trusted) >= 2000
+        shares = [chars[row] / chars[row].sum() for row in (trusted if is_known else sound)]
+        usual_chars = np.quantile(shares, 0.5, axis=0, method="lower")
+        usual_words = np.sum([words[row] for row in trusted], axis=0)
+        for row in own:
+            by_chars = _distance(chars[row], usual_chars)
+            by_words = _distance(words[row], usual_words) if is_known else None
+            chance = 1 / (8 * math.log(2) * len(spoken[row]))
+            is_usual = by_chars**2 <= 0.15**2 + 6 * chance and (by_words or 0) ** 2 <= 0.25**2 + len(common) * chance
+            verdicts[row] = row in trusted and is_usual, by_chars, by_words
+    return [verdicts[row] for row in range(len(corpus))]
+
+
+def test_verdicts_equal_those_of_plain_histograms_and_a_long_word_can_be_common(spark):
+    def wordy(seed):
+        return re.sub(r"\b\w{1,4}\b", "notwithstanding", prose(seed, 300))
+
+    corpus = [*((wordy(seed), "xx") for seed in range(15)), *((prose(seed, 200), "en") for seed in range(20, 35))]
+    corpus += [(wordy(40).replace("notwithstanding ", ""), "xx"), (prose(41, 90).upper(), None), (prose(42, 80), "yy")]
+    judged = quality.assess(documents(spark, [(number, *row) for number, row in enumerate(corpus)], SCHEMA))
+    expected = [(number, *verdict) for number, verdict in enumerate(plain_verdicts(corpus))]
+    assert [number for number, kept, *_ in expected if not kept] == [30, 31]
+    assert_same_rows(rows(judged, "doc_id", "kept", "char_distance", "word_distance"), expected)
+
+
 def test_counts_equal_those_of_plain_loops(spark):
     numbers = [str(number) for number in range(100)]
     half_repeated = " ".join(numbers[:75] + numbers[:25])

@@ -15,7 +15,7 @@ from tests.llm import test_packing, test_personal_data, test_repeats, test_secre
 from tests.llm.test_clustering import plain_clusters
 from tests.llm.test_decontamination import plain_matches
 from tests.llm.test_katz import PlainKatz, tokens
-from tests.llm.test_quality import plain_counts
+from tests.llm.test_quality import plain_counts, plain_verdicts
 from tests.support import assert_same_rows, rows
 
 
@@ -85,7 +85,9 @@ def test_span_reports(run, corpus, query, plain_spans, kinds):
 
 
 def test_document_quality(run, corpus):
-    assert [row[:7] for row in rows(run(queries.document_quality))] == [(n, *plain_counts(text)) for n, text in corpus]
+    verdicts = plain_verdicts([row[1:] for row in rows(run(queries.read_table, "documents"), "doc_id", "text", "lang")])
+    expected = [(doc_id, *plain_counts(text), *verdict) for (doc_id, text), verdict in zip(corpus, verdicts)]
+    assert_same_rows(rows(run(queries.document_quality)), expected)
 
 
 def test_packed_pieces(run, corpus):
@@ -94,6 +96,15 @@ def test_packed_pieces(run, corpus):
     assert len({row[5] for row in result}) <= sum(row[3] for row in result) / 2048 + 2
 
 
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_texts_that_end_in_white_space_get_their_own_ids_in_any_partitioning(spark, tmp_path, n_files):
+    corpus = list(enumerate(f"Line {n}." + ("\n\n", "  ", " \n", "")[n % 4] for n in range(60)))
+    docs = spark.createDataFrame(corpus, "doc_id long, text string").repartition(n_files)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for check in (test_token_file_checksums, test_packed_pieces):
+        check(lambda query: query(spark, str(tmp_path)), corpus)
+
+
 def test_benchmark_contamination(run, corpus):
     expected = plain_matches(corpus, rows(run(queries.read_table, "benchmark")))
     assert rows(run(queries.benchmark_contamination).drop("containment")) == sorted(expected) != []
