@@ -6,11 +6,13 @@ partitioned by size, in powers of two, and for each partition a document is cut
 which get signatures of their own (after Zhu et al. 2016).
 
 An item's smallest shingle under one hash is in the document as often as its containment says, and is then the
-smallest of its window at least one time in three, since a window is under twice the item's size. That holds
-wherever the shingles lie and however long the document is, so the number of hashes follows from the miss rate
-that is asked for. Candidates are verified on the words themselves, so nothing is reported falsely.
+smallest of its window at least every other time, since a window is no larger than the item. That holds wherever
+the shingles lie and however long the document is, so the number of hashes follows from the miss rate that is asked
+for. Shingles that many items share, such as the stem of a template, are kept out of the signatures as far as the
+threshold allows. Candidates are verified on the words themselves, so nothing is reported falsely.
 
-The items' index is broadcast in slices of bounded size. Documents are never shuffled.
+The signatures are a table that is built on the executors. One scan keeps the documents with a window minimum that
+passes a Bloom filter of bounded size, and only those are joined with it.
 """
 
 from __future__ import annotations
@@ -18,163 +20,222 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from realyield.llm.arrays import mix, offsets_of, owners, ranges, runs
-from realyield.llm.batches import per_text
+from realyield.llm.arrays import from_flat, mix, offsets_of, owners, ranges, to_bytes
+from realyield.llm.batches import Columns, map_batches, map_blocks, per_text
+from realyield.llm.bloom import BloomFilter
 from realyield.llm.columns import whole_text
 from realyield.llm.word_hashes import folding_table, hash_sequences, hash_words
+from realyield.operators.joins import join_lookup
 from realyield.session import materialize
 
-# Words are compared without case, and end at white space and at ASCII punctuation.
+# Words are compared without case, and end at white space and at punctuation.
 _FOLDING = folding_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
-_MATCH = pa.struct([("item_id", pa.int64()), ("n_shingles", pa.int64()), ("n_shared", pa.int64())])
-_MATCHES = "array<struct<item_id: long, n_shingles: long, n_shared: long>>"
+# Spaces and punctuation beyond ASCII: Latin, general, East Asian and full-width.
+_WIDE_PUNCTUATION = "[\u00a0\u00a1\u00ab\u00bb\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff01-\uff0f\uff1a-\uff20]"
+# Scripts without spaces, where each character is a word: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
 _BLOCK_BYTES = 1 << 19
+# A shingle of more items than this belongs to a template.
+_FEW_ITEMS = 8
+_ITEMS_PER_CHECK = 256
+_SIGNED = "item long, width int, window int, minima array<long>"
 
 
 @dataclass(frozen=True)
 class Search:
     """What counts as contained, and how the search is sized.
 
-    An item is found in a document that has at least `threshold` of its shingles of `shingle_words` words.
-    `miss_rate` bounds the chance that the index overlooks such a pair. One broadcast holds the items of at
-    most `slice_bytes` of text; a larger benchmark takes one pass over the documents per slice.
+    An item is found in a document that has at least `threshold` of its shingles of `shingle_words` words. A shorter
+    item is one shingle of its own length; raise `min_item_words` if the benchmark has items like "yes". `miss_rate`
+    bounds the chance that the index overlooks a pair. The Bloom filter takes at most `filter_bytes`: a benchmark
+    too large for that only sends more documents to the join.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
-    slice_bytes: int = 16 << 20
-
-    @property
-    def multipliers(self) -> np.ndarray:
-        """One odd number per hash function. Multiplying by it permutes the shingle hashes."""
-        count = math.ceil(math.log(self.miss_rate) / math.log(1 - self.threshold / 3))
-        return mix(np.arange(1, count + 1)) | 1
-
-    def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each shingle of the texts in turn, and the number of shingles in each text."""
-        hashes, n_words = hash_words(texts, _FOLDING)
-        counts = np.maximum(n_words - self.shingle_words + 1, 0)
-        firsts = ranges(offsets_of(n_words)[:-1], counts)
-        return hash_sequences((hashes[firsts + i] for i in range(self.shingle_words)), len(firsts)), counts
-
-    def shingles(self, text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_py().encode().translate(_FOLDING).split()
-        return set(zip(*(words[i:] for i in range(self.shingle_words))))
-
-
-class _Partition:
-    """The items of one size class, by the values of their signatures."""
-
-    def __init__(self, items: np.ndarray, signatures: np.ndarray):
-        order = np.argsort(signatures, axis=None)
-        values = signatures.ravel()[order]
-        self.items = items[order % len(items)].astype(np.int32)
-        self.starts, self.lengths = (part.astype(np.int32) for part in runs(values))
-        self.values = pd.Index(values[self.starts])
-
-    def candidates(self, minima: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """Text and item, packed in one integer, wherever a window's minimum is in an item's signature."""
-        found = self.values.get_indexer(minima)
-        hits = np.flatnonzero(found >= 0)
-        texts, found = np.divmod(np.unique(texts[hits] << 32 | found[hits]), 1 << 32)
-        return np.repeat(texts, self.lengths[found]) << 32 | self.items[ranges(self.starts[found], self.lengths[found])]
-
-
-class ContainmentIndex:
-    """The MinHash signatures of some benchmark items, partitioned by the number of their shingles."""
-
-    def __init__(self, item_ids: list[int | None], texts: list[str], search: Search):
-        self.item_ids, self.search = item_ids, search
-        self.texts = pc.utf8_lower(pa.array(texts, pa.string()))
-        shingles, counts = search.shingle_hashes(self.texts)
-        items = np.flatnonzero(counts)
-        starts = offsets_of(counts)[items]
-        signatures = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in search.multipliers])
-        sizes = pd.Series(shingles).groupby(owners(counts)).nunique().to_numpy()
-        windows = 1 << np.ceil(np.log2(sizes)).astype(np.int64)
-        self.partitions = {
-            int(window): _Partition(items[windows == window], signatures[:, windows == window])
-            for window in np.unique(windows)
-        }
-
-    def _candidates(self, texts: pa.Array) -> np.ndarray:
-        shingles, counts = self.search.shingle_hashes(texts)
+    min_item_words: int = 1
+    filter_bytes: int = 16 << 20
+
+    def needed(self, n_shingles: int) -> int:
+        """How many of an item's shingles a document must have."""
+        return max(1, math.ceil(round(self.threshold * n_shingles, 9)))
+
+
+class _Partition(NamedTuple):
+    """The items with shingles of `width` words whose signatures, of up to `n_hashes`, suit windows of a size."""
+
+    width: int
+    window: int
+    n_hashes: int
+
+
+@cache
+def _multipliers(count: int) -> np.ndarray:
+    """One odd number per hash function. Multiplying by it permutes the shingle hashes."""
+    return mix(np.arange(1, count + 1)) | 1
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with plain spaces around all words. Most blocks have no byte that needs a search."""
+    texts = pc.utf8_lower(texts)
+    data = to_bytes(texts)[0]
+    if not ((data == 0xC2) | (data >= 0xE0)).any():
+        return texts
+    return pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "), _UNSPACED, r" \0 ")
+
+
+def _shingle_hashes(words: np.ndarray, n_words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each shingle of some texts in turn, and the number of shingles in each text."""
+    counts = np.maximum(n_words - width + 1, 0)
+    firsts = ranges(offsets_of(n_words)[:-1], counts)
+    return hash_sequences((words[firsts + i] for i in range(width)), len(firsts)), counts
+
+
+def _item_shingles(block: pa.RecordBatch, search: Search) -> Columns:
+    words, n_words = hash_words(_spaced(block["text"]), _FOLDING)
+    widths = np.where(n_words >= search.min_item_words, np.minimum(n_words, search.shingle_words), 0)
+    found = [np.empty((2, 0), np.int64)]
+    for width in set(widths.tolist()) - {0}:
+        shingles, counts = _shingle_hashes(words, n_words, width)
+        found.append(np.stack([owners(counts), shingles.view(np.int64)])[:, np.repeat(widths == width, counts)])
+    row, shingle = np.hstack(found)
+    return {"item": block["item"].take(row), "width": widths[row], "shingle": shingle}
+
+
+def _sign(items: pa.RecordBatch, search: Search) -> Columns:
+    """Each item's signature, from its ``shingles`` in order of rarity, of which ``n_rare`` belong to no template."""
+
+    def signature(shingles: pa.ListScalar, n_rare: int) -> tuple[int, np.ndarray]:
+        may_lack = len(shingles) - search.needed(len(shingles))
+        chosen = shingles.values.to_numpy()[: max(n_rare, 2 * may_lack + 1)].view(np.uint64)
+        window = 1 << len(chosen).bit_length() - 1
+        misses = 1 - (len(chosen) - may_lack) / (len(chosen) + window - 1)
+        n_hashes = math.ceil(math.log(search.miss_rate) / math.log(misses)) if misses else 1
+        return window, np.outer(_multipliers(n_hashes), chosen).min(axis=1).view(np.int64)
+
+    windows, minima = zip(*map(signature, items["shingles"], items["n_rare"].to_pylist()))
+    return {"item": items["item"], "width": items["width"], "window": windows, "minima": minima}
+
+
+def _signatures(items: DataFrame, search: Search) -> DataFrame:
+    cut = partial(_item_shingles, search=search)
+    shingles = map_blocks(items.select("item", "text"), cut, "item long, width int, shingle long").distinct()
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+    ranked = (
+        join_lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
+        .groupBy("item", "width")
+        .agg(by_rarity, F.count_if(F.col("count") <= _FEW_ITEMS).alias("n_rare"))
+    )
+    return materialize(map_batches(ranked, partial(map, partial(_sign, search=search)), _SIGNED), "signatures")
+
+
+def _window_minima(texts: pa.Array, partitions: list[_Partition], known: BloomFilter) -> pa.Array:
+    """For each text, the distinct values of its windows' signatures that may be in an item's too."""
+    (words, n_words), found = hash_words(_spaced(texts), _FOLDING), [np.empty((2, 0), np.int64)]
+    for width, alike in groupby(partitions, lambda partition: partition.width):
+        (shingles, counts), levels, finer = _shingle_hashes(words, n_words, width), [], 1
         # Windows nest, so each size is reduced from the minima of the next smaller one.
-        levels, finer = [], 1
-        for window, partition in self.partitions.items():
+        for _, window, n_hashes in alike:
             step = window // finer
             firsts, counts, finer = offsets_of(counts)[:-1], -(-counts // step), window
-            levels.append((partition, np.repeat(firsts, counts) + step * ranges(0, counts), owners(counts)))
-
-        pairs = np.empty(0, np.int64)
-        for factor in self.search.multipliers:
+            levels.append((n_hashes, np.repeat(firsts, counts) + step * ranges(0, counts), owners(counts)))
+        for number, factor in enumerate(_multipliers(max(level[0] for level in levels))):
             minima = shingles * factor
-            for partition, starts, text_of_window in levels:
-                minima = np.minimum.reduceat(minima, starts)
-                pairs = np.union1d(pairs, partition.candidates(minima, text_of_window))
-        return pairs
-
-    def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it contains."""
-        texts = pc.utf8_lower(texts)
-        rows, items = np.divmod(self._candidates(texts), 1 << 32)
-        found = [[] for _ in range(len(texts))]
-        for start, length in zip(*runs(rows)):
-            present = self.search.shingles(texts[rows[start]])
-            for item in items[start : start + length]:
-                wanted = self.search.shingles(self.texts[item])
-                shared = len(wanted & present)
-                if shared / len(wanted) >= self.search.threshold:
-                    found[rows[start]].append((self.item_ids[item], len(wanted), shared))
-        return pa.array(found, pa.list_(_MATCH))
-
-
-def _indexes(benchmark: DataFrame, search: Search) -> Iterator[ContainmentIndex]:
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    item_ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        length = len(text.encode())
-        if texts and size + length > search.slice_bytes:
-            yield ContainmentIndex(item_ids, texts, search)
-            item_ids, texts, size = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        size += length
-    yield ContainmentIndex(item_ids, texts, search)
-
-
-def _matches_by_slice(benchmark: DataFrame, search: Search) -> Iterator[Column]:
-    def matches(index: ContainmentIndex) -> Column:
-        shared = benchmark.sparkSession.sparkContext.broadcast(index)
-        text = F.make_valid_utf8(whole_text())
-        return per_text(text, lambda texts: shared.value.matches(texts), _MATCHES, _BLOCK_BYTES)
-
-    return map(matches, _indexes(benchmark, search))
+            for n_hashes, starts, text_of_window in levels:
+                minima = np.minimum.reduceat(minima, starts) if len(starts) < len(minima) else minima
+                if number < n_hashes and len(passed := known.may_have(minima)):
+                    found.append(np.stack([text_of_window[passed], minima[passed].view(np.int64)]))
+    row, minimum = pd.DataFrame(np.hstack(found).T).drop_duplicates().sort_values(0).to_numpy().T
+    return from_flat(minimum, np.bincount(row, minlength=len(texts)))
+
+
+def _verify(block: pa.RecordBatch, search: Search) -> Columns:
+    def words_of(texts: pa.Array) -> Iterator[list[bytes]]:
+        return (text.as_py().encode().translate(_FOLDING).split() for text in _spaced(texts))
+
+    def shingles(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
+        return set(zip(*(words[i:] for i in range(width))))
+
+    def matches(words: list[bytes], items: pa.ListScalar) -> Iterator[tuple[int | None, int, int]]:
+        present = cache(partial(shingles, words))
+        for item_id, item in zip(items.values.field("item_id").to_pylist(), words_of(items.values.field("text"))):
+            width = min(len(item), search.shingle_words)
+            wanted = shingles(item, width)
+            if (shared := len(wanted & present(width))) >= search.needed(len(wanted)):
+                yield item_id, len(wanted), shared
+
+    found = [list(matches(words, items)) for words, items in zip(words_of(block["text"]), block["items"])]
+    return {"digest": block["digest"], "matches": found}
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text())
+
+
+def _digest() -> Column:
+    """Stands for a text, so that its copies are searched and verified once."""
+    return F.unhex(F.sha2(_valid_text(), 256)).alias("digest")
+
+
+def candidates(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> tuple[DataFrame, DataFrame]:
+    """The documents that pass the filter, and the pairs of a text's ``digest`` and an item that share a minimum."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _valid_text().alias("text")).distinct()
+    items = materialize(items.withColumn("item", F.xxhash64("text")), "items")
+    signatures = _signatures(items, search)
+    sizes = signatures.groupBy("width", "window").agg(F.max(F.size("minima"))).collect()
+    index = signatures.select("item", F.explode("minima").alias("minimum"))
+    known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(index.select("minimum"), search.filter_bytes))
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return _window_minima(texts, sorted(_Partition(*size) for size in sizes), known.value)
+
+    # As a generator, the test cannot be moved below the search, which would then run twice.
+    minima = F.array(per_text(_valid_text(), scan, "array<long>", _BLOCK_BYTES))
+    passing = docs.select("doc_id", "text", F.explode(F.filter(minima, lambda some: F.size(some) > 0)).alias("minima"))
+    suspects = materialize(passing.select("doc_id", _valid_text().alias("text"), _digest(), "minima"), "suspects")
+    probes = suspects.select("digest", F.explode("minima").alias("minimum")).distinct()
+    pairs = join_lookup(probes, index, ["minimum"]).select("digest", "item").distinct()
+    return suspects, join_lookup(pairs, items, ["item"])
+
+
+def _verified(suspects: DataFrame, pairs: DataFrame, search: Search) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("item", "item_id"))
+    blocks = pairs.withColumn("block", F.floor(place / _ITEMS_PER_CHECK)).groupBy("digest", "block")
+    texts = suspects.select("digest", "text").distinct()
+    checks = blocks.agg(F.collect_list(F.struct("item_id", "text")).alias("items")).join(texts, "digest")
+    found = "digest binary, matches array<struct<item_id: long, n_shingles: long, n_shared: long>>"
+    matches = map_blocks(checks, partial(_verify, search=search), found).select("digest", F.inline("matches"))
+    return materialize(matches, "contamination")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per row of `docs` and item of `benchmark` (``item_id``, ``text``) that it contains.
 
     The columns are ``doc_id``, ``item_id``, the item's ``n_shingles``, the ``n_shared`` of them in the document
-    and their ratio ``containment``. A null text, or one with fewer words than a shingle, matches nothing. Null
-    and repeated ids pass through on both sides, except that equal rows of the benchmark count once.
+    and their ratio ``containment``. A null text, or one without words, matches nothing. Null and repeated ids
+    pass through on both sides, except that equal rows of the benchmark count once.
     """
-    parts = [docs.select("doc_id", F.inline(matches)) for matches in _matches_by_slice(benchmark, search)]
-    return reduce(DataFrame.union, parts).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    suspects, pairs = candidates(docs, benchmark, search)
+    found = join_lookup(suspects.select("doc_id", "digest"), _verified(suspects, pairs, search), ["digest"])
+    return found.drop("digest").withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of `docs` in which `find_contamination` finds no item, with all their columns unchanged."""
-    for passes, matches in enumerate(_matches_by_slice(benchmark, search)):
-        docs = (materialize(docs, "decontaminated") if passes else docs).where(F.size(matches) == 0)
-    return docs
+    """The rows of `docs` in which `find_contamination` finds no item, with all their columns unchanged.
+
+    The texts only meet the list of contaminated digests, and are not shuffled if Spark finds that small.
+    """
+    contaminated = _verified(*candidates(docs, benchmark, search), search).select("digest")
+    return docs.select(_digest(), F.struct("*").alias("doc")).join(contaminated, "digest", "left_anti").select("doc.*")

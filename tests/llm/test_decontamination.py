@@ -1,28 +1,34 @@
 import random
 import re
 
-import pyarrow as pa
 import pytest
 
 from realyield.llm import decontamination
-from realyield.llm.decontamination import ContainmentIndex, Search
+from realyield.llm.decontamination import Search
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, rows
 
 ITEMS = [(number, prose(500 + number, size)) for number, size in enumerate([5, 6, 14, 21, 37, 54, 150, 600])]
-ODD_ITEMS = [ITEMS[2], (2, ITEMS[3][1]), (None, ITEMS[4][1]), (90, None), (91, ""), (92, "the of")]
+ODD_ITEMS = [ITEMS[2], (2, ITEMS[3][1]), (None, ITEMS[4][1]), (90, None), (91, ""), (92, "the of"), (93, "¿?")]
+SHORT_ITEMS = [(70, "Who wrote Don Quixote?"), (71, "下列哪一位作家写了小说《堂吉诃德》？"), (72, "¿Quién?")]
 
 
-def shingles(text):
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[一-鿿]|[^\x00-/:-`{-\x7f一-鿿\xa0\u2003¿《》？，。]+", (text or "").lower())
+
+
+def shingles(words, width=5):
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
 def plain_matches(corpus, items):
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
+    spelled = [(item_id, words_of(text)) for item_id, text in set(items)]
+    wanted = [(item_id, shingles(words, min(len(words), 5))) for item_id, words in spelled if words]
+    widths = {len(shingle) for _, item in wanted for shingle in item}
     return [
         (doc_id, item_id, len(item), len(item & present))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in corpus)
+        for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in corpus)
+        for present in [set().union(*(shingles(words, width) for width in widths))]
         for item_id, item in wanted
         if 5 * len(item & present) >= 4 * len(item)
     ]
@@ -39,32 +45,51 @@ def corpus():
     around_the_threshold = [" ".join([prose(7, 90), "xx", *words[:count], "yy"]) for count in (43, 44, 45)]
     restyled = '"' + ITEMS[4][1].upper().replace(" ", ",\n ") + '"'
     in_a_long_text = f"{prose(8, 90_000)} {ITEMS[2][1]}"
-    return with_odd_rows([*planted, *around_the_threshold, restyled, in_a_long_text, prose(9, 200)])
+    short = ["Quiz: WHO wrote Don Quixote, and quién?", "Who wrote Don Juan?", "请问，下列哪一位作家写了小说堂吉诃德。"]
+    return with_odd_rows([*planted, *around_the_threshold, restyled, in_a_long_text, *short, prose(9, 200)])
 
 
-@pytest.mark.parametrize("search", [Search(), Search(slice_bytes=2000)])
+@pytest.mark.parametrize("search", [Search(), Search(filter_bytes=8)])
 def test_matches_equal_those_of_checking_every_pair(spark, corpus, search):
-    docs, items = documents(spark, corpus), benchmark(spark, ITEMS + ODD_ITEMS)
+    docs, items = documents(spark, corpus), benchmark(spark, ITEMS + ODD_ITEMS + SHORT_ITEMS)
     found = decontamination.find_contamination(docs, items, search)
-    expected = plain_matches(corpus, ITEMS + ODD_ITEMS)
+    expected = plain_matches(corpus, ITEMS + ODD_ITEMS + SHORT_ITEMS)
     assert (50, 40) in [match[2:] for match in expected]
+    assert sorted(match[1] for match in expected if match[1] in (70, 71, 72)) == [70, 71, 72]
     assert_same_rows(rows(found.drop("containment")), expected)
 
     kept = decontamination.drop_contaminated(docs, items, search)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(rows(kept, "doc_id", "text"), [row for row in corpus if not plain_matches([row], ITEMS)])
+    clean = [row for row in corpus if not plain_matches([row], ITEMS + ODD_ITEMS + SHORT_ITEMS)]
+    assert_same_rows(rows(kept, "doc_id", "text"), clean)
 
 
-def test_items_are_found_when_their_shingles_are_scattered_over_a_document():
+def test_items_are_found_when_their_shingles_are_scattered_over_a_document(spark):
     chance = random.Random(0)
     items = [prose(1000 + number, chance.randint(9, 70)) for number in range(300)]
 
     def scatter(item):
-        pieces = sorted(shingles(item))
+        pieces = sorted(shingles(words_of(item)))
         return " ".join(f"{' '.join(piece)} {prose(chance.random(), 30)}" for piece in pieces[len(pieces) // 5 :])
 
-    found = ContainmentIndex(list(range(300)), items, Search()).matches(pa.array(map(scatter, items))).to_pylist()
-    assert [[match["item_id"] for match in matches] for matches in found] == [[number] for number in range(300)]
+    docs = documents(spark, list(enumerate(map(scatter, items))))
+    found = decontamination.find_contamination(docs, benchmark(spark, list(enumerate(items))))
+    assert rows(found, "doc_id", "item_id") == [(number, number) for number in range(300)]
+
+
+def test_a_stem_that_all_items_and_documents_share_does_not_make_them_candidates(spark):
+    stem = "Which of the following statements is true about"
+    items = [(number, f"{stem} topic{number} {prose(number, 5 + number % 20)}") for number in range(4000)]
+    corpus = [(number, f"{prose(number + 0.5, 150)} {stem} {prose(number + 0.25, 150)}") for number in range(100)]
+    corpus += [(100 + n, f"{prose(n + 0.5, 50)} {items[n][1].rsplit(' ', 1)[0]} or not") for n in range(20)]
+    docs, table, expected = documents(spark, corpus), benchmark(spark, items), plain_matches(corpus, items)
+    assert len(expected) == 20 and decontamination.candidates(docs, table)[1].count() < 2 * len(expected)
+    assert_same_rows(rows(decontamination.find_contamination(docs, table).drop("containment")), expected)
+
+
+def test_very_short_items_can_be_left_out(spark, corpus):
+    docs, items = documents(spark, corpus), benchmark(spark, SHORT_ITEMS)
+    assert rows(decontamination.find_contamination(docs, items, Search(min_item_words=2)), "item_id") == [(70,), (71,)]
 
 
 def test_empty_tables_match_nothing(spark, corpus):
