@@ -22,6 +22,8 @@ from realyield.llm.batches import Columns, map_batches
 PARCELS = "shard int, parcel binary"
 RECORDS_PER_STEP = 400_000
 FAN_OUT = 2048
+# Spark tracks every partition of a shuffle on the driver. Beyond this many, a task takes several shards in turn.
+MAX_TASKS = 1 << 15
 # Parquet options for parcels, which are compressed already and all differ.
 STORED_AS_IS = {"compression": "none", "parquet.enable.dictionary": "false"}
 _PLANES = 3
@@ -103,6 +105,11 @@ class Route:
     fan_out: int = FAN_OUT
     per_task: int = 1
 
+    @classmethod
+    def to(cls, n_shards: int, per_task: int = 1) -> Route:
+        """A route with at least `per_task` shards in a partition, and as many more as `MAX_TASKS` asks for."""
+        return cls(n_shards, FAN_OUT, max(per_task, -(-n_shards // MAX_TASKS)))
+
     @property
     def n_tasks(self) -> int:
         return -(-self.n_shards // self.per_task)
@@ -125,7 +132,7 @@ class Route:
             return (_by_address(records[0], records[1:]) for records in received(batches))
 
         if self._stride > 1:
-            stop = F.col("shard") + F.pmod(F.hash("parcel"), self._stride)
-            parcels = map_batches(parcels.repartitionById(self.n_shards, stop), relay, PARCELS)
+            stop = ((F.col("shard") + F.pmod(F.hash("parcel"), self._stride)) / self.per_task).cast("int")
+            parcels = map_batches(parcels.repartitionById(self.n_tasks, stop), relay, PARCELS)
         rows = parcels if tables is None else parcels.unionByName(tables, allowMissingColumns=True)
         return rows.repartitionById(self.n_tasks, "shard").sortWithinPartitions("shard", F.isnotnull("parcel"))

@@ -10,12 +10,13 @@ shards such that equal windows always share one:
 3. Passages go to their addresses. Each shard builds a suffix array of them, in which equal windows are neighbours.
 
 The more often an anchor occurs, the less text shares its address. An anchor with too much text for one shard is
-found beforehand; its windows are spread by their own hashes, and equal ones are merged before the shuffle.
+*crowded*: its windows are spread by their own hashes, and equal ones are merged before the shuffle. The most crowded
+are listed beforehand, and every other is noticed while its stretches stream into their task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,18 +42,17 @@ from realyield.llm.arrays import (
 )
 from realyield.llm.batches import Columns, blocks, by_name, map_batches, map_blocks
 from realyield.llm.columns import id_and_text
-from realyield.llm.parcels import PARCELS, Route, received
+from realyield.llm.parcels import PARCELS, Route, by_shard, received
 from realyield.llm.suffix_array import permuted_lcp, suffix_array
 from realyield.llm.word_hashes import hash_sequences, hash_slices
 from realyield.session import parallelism
 
-_TEXT_BYTES_PER_TASK = 8 << 20
+_TEXT_BYTES_PER_STEP = 8 << 20
 _PASSAGE_BLOCK_BYTES = 2 << 20
 _WINDOWS_PER_STEP = 1 << 15
 _STRETCH_BYTES = 12
 _SAMPLE_ONE_IN = 32
 _MIN_ADDRESS_BYTES = 1 << 15
-_MAX_CROWDED_ANCHORS = 1 << 19
 _BY_WINDOW = -1
 _NEVER = np.iinfo(np.int64).max
 # Rows that share an id are told apart by the `variant`, a hash of their text.
@@ -62,10 +62,14 @@ _PASSAGES = f"{_SPANS}, address long, passage binary"
 
 @dataclass(frozen=True)
 class Repeats:
-    """Strings of `min_bytes` or more count as repeats. One suffix array indexes about `shard_bytes`."""
+    """Strings of `min_bytes` or more count as repeats. One suffix array indexes about `shard_bytes`.
+
+    At most `listed_anchors` crowded anchors are broadcast. Neither size affects the result.
+    """
 
     min_bytes: int = 50
     shard_bytes: int = 1 << 20
+    listed_anchors: int = 1 << 19
 
     def __post_init__(self):
         if self.min_bytes < 8:
@@ -116,7 +120,7 @@ def _stretches(texts: pa.Array, min_bytes: int) -> np.ndarray:
 
 
 def _crowded_anchors(texts: DataFrame, settings: Repeats, address_bytes: int) -> pd.Index:
-    """The anchors with too much text for one address. They only steer text to shards, so an estimate will do."""
+    """The anchors whose stretches alone would hold up a task. They only steer records, so an estimate will do."""
 
     def weigh(block: pa.RecordBatch) -> Columns:
         anchor, _, _, length = _stretches(block["text"], settings.min_bytes)
@@ -125,7 +129,7 @@ def _crowded_anchors(texts: DataFrame, settings: Repeats, address_bytes: int) ->
     weights = map_blocks(texts.sample(1 / _SAMPLE_ONE_IN, seed=0), weigh, "anchor long, n_bytes long")
     totals = weights.groupBy("anchor").agg(F.sum("n_bytes").alias("n_bytes"))
     crowded = totals.where(F.col("n_bytes") > address_bytes).orderBy(F.desc("n_bytes"))
-    return pd.Index(crowded.limit(_MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy())
+    return pd.Index(crowded.limit(settings.listed_anchors).toArrow()["anchor"].to_numpy())
 
 
 def _deal_stretches(block: pa.RecordBatch, crowded: Broadcast, route: Route, settings: Repeats) -> Columns:
@@ -136,29 +140,50 @@ def _deal_stretches(block: pa.RecordBatch, crowded: Broadcast, route: Route, set
     return route.deal(np.where(is_crowded, _short(mix(doc)), anchor), records)
 
 
-def _address_stretches(batches: Iterator[pa.RecordBatch], route: Route, address_bytes: int) -> Iterator[Columns]:
-    """The stretches whose anchor another document has too, with their addresses, dealt by document."""
-    bits, doc, start, length = np.hstack([np.empty((4, 0), np.int64), *received(batches)])
+def _addressed(records: np.ndarray, address_bytes: int) -> np.ndarray:
+    """Document, start, length and address of the stretches whose anchor another document has too."""
+    bits, doc, start, length = records
     anchor, distinct = pd.factorize(bits)
     first_doc = _least(anchor, doc)
     first_start = _least(anchor, np.where(doc == first_doc, start, _NEVER))
     later = np.bincount(anchor[doc > first_doc], minlength=len(distinct))[anchor]
 
-    wanted = np.flatnonzero((later > 0) | (bits == _BY_WINDOW))
+    wanted = np.flatnonzero(later > 0)
     # The reach of an address falls in powers of 16, so that the anchors of one passage mostly agree on it.
     reach = np.maximum(address_bytes // 32 >> np.log2(later[wanted] + 1).astype(np.int64) // 4 * 4, 1)
     address = _short(hash_sequences([first_doc[wanted], reach, first_start[wanted] // reach], len(wanted)))
-    address[bits[wanted] == _BY_WINDOW] = _BY_WINDOW
-    yield route.deal(mix(doc[wanted]), np.stack([doc[wanted], start[wanted], length[wanted], address]))
+    return np.stack([doc[wanted], start[wanted], length[wanted], address])
+
+
+def address_shard(steps: Iterable[np.ndarray], min_bytes: int, address_bytes: int) -> Iterator[np.ndarray]:
+    """The stretches of a shard that may be repeats, with their addresses.
+
+    An anchor is crowded once it has twice the text of an address. Its stretches are passed on from then, not held.
+    """
+    held, crowded = np.empty((4, 0), np.int64), np.array([_BY_WINDOW])
+    for more in steps:
+        held = np.hstack([held, more])
+        anchor, distinct = pd.factorize(held[0])
+        crowded = np.union1d(crowded, distinct[np.bincount(anchor, held[3] + min_bytes - 1) > 2 * address_bytes])
+        is_crowded = np.isin(distinct, crowded)[anchor]
+        yield np.vstack([held[1:].compress(is_crowded, axis=1), np.full(is_crowded.sum(), _BY_WINDOW)])
+        held = held.compress(~is_crowded, axis=1)
+    yield _addressed(held, address_bytes)
+
+
+def _address_stretches(batches: Iterator[pa.RecordBatch], route: Route, sizes: tuple[int, int]) -> Iterator[Columns]:
+    for _, rows in by_shard(batches):
+        yield from (route.deal(mix(records[0]), records) for records in address_shard(received(rows), *sizes))
 
 
 def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One row per document with the start, length and address of each of its distinct stretches."""
-    records = np.hstack([np.empty((4, 0), np.int64), *received(batches)])
-    records = records.take(sort_order(pd.factorize(records[0])[0] << 31 | records[1]), axis=1)
-    doc, *stretches = records.take(runs(*records)[0], axis=1)
-    (firsts, counts), packed = runs(doc), np.column_stack(stretches).astype("<i4").ravel().view(np.uint8)
-    yield {"doc_id": doc[firsts], "stretches": from_bytes(packed, _STRETCH_BYTES * offsets_of(counts))}
+    for _, rows in by_shard(batches):
+        records = np.hstack(list(received(rows)))
+        records = records.take(sort_order(pd.factorize(records[0])[0] << 31 | records[1]), axis=1)
+        doc, *stretches = records.take(runs(*records)[0], axis=1)
+        (firsts, counts), packed = runs(doc), np.column_stack(stretches).astype("<i4").ravel().view(np.uint8)
+        yield {"doc_id": doc[firsts], "stretches": from_bytes(packed, _STRETCH_BYTES * offsets_of(counts))}
 
 
 def _merged(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -289,7 +314,7 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     spark, texts = docs.sparkSession, id_and_text(docs)
     ranked = texts.where(F.col("doc_id").isNotNull())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    route = Route(max(parallelism(spark), text_bytes // _TEXT_BYTES_PER_TASK))
+    route = Route.to(max(parallelism(spark), text_bytes // _TEXT_BYTES_PER_STEP))
     address_bytes = min(settings.shard_bytes, max(text_bytes // route.n_shards // 4, _MIN_ADDRESS_BYTES))
     crowded = spark.sparkContext.broadcast(_crowded_anchors(ranked, settings, address_bytes))
 
@@ -299,10 +324,11 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
 
     deal = partial(_deal_stretches, crowded=crowded, route=route, settings=settings)
     anchors = route.deliver(map_blocks(ranked, deal, PARCELS))
-    addressed = map_batches(anchors, partial(_address_stretches, route=route, address_bytes=address_bytes), PARCELS)
+    address = partial(_address_stretches, route=route, sizes=(settings.min_bytes, address_bytes))
+    addressed = map_batches(anchors, address, PARCELS)
     wanted = texts_with(map_batches(route.deliver(addressed), _list_stretches, "doc_id long, stretches binary"))
     passages = map_batches(wanted, partial(_send_passages, settings=settings), _PASSAGES)
-    shards = passages.repartition(route.n_shards, "address").sortWithinPartitions("address")
+    shards = passages.repartition(route.n_tasks, "address").sortWithinPartitions("address")
     spans = map_batches(shards, partial(_search_shards, settings=settings), _SPANS)
     found = spans.groupBy("doc_id").agg(F.collect_set(F.struct("variant", "start", "end")).alias("found"))
     result = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"

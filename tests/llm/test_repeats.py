@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from realyield.llm.repeats import Repeats, remove_repeats
+from realyield.llm import parcels
+from realyield.llm.repeats import Repeats, address_shard, remove_repeats
 from realyield.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, rows
@@ -69,6 +70,24 @@ def test_removal_equals_that_of_looking_up_every_window(spark, repeats):
     assert_same_rows(rows(result), list(plain_removal(corpus, repeats.min_bytes)))
 
 
+def test_many_shards_to_a_task_by_relay_and_no_listed_anchor_give_the_same_removal(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(parcels, "MAX_TASKS", 2)
+    corpus = mixed_corpus()
+    result = remove_repeats(documents(spark, corpus), Repeats(shard_bytes=4000, listed_anchors=0))
+    assert_same_rows(rows(result), list(plain_removal(corpus, 50)))
+
+
+def test_unlisted_crowded_anchors_are_spread_as_they_stream_in():
+    def step(number):
+        anchors = np.r_[np.arange(6000) % 30, 999]
+        return np.stack([anchors, number * 10_000 + np.arange(6001), np.zeros(6001, int), np.ones(6001, int)])
+
+    *passed_on, held = address_shard(map(step, range(5)), min_bytes=50, address_bytes=4000)
+    assert [(records.shape[1], set(records[3])) for records in passed_on] == [(6000, {-1})] * 5
+    assert held[0].tolist() == [6000, 16_000, 26_000, 36_000, 46_000] and len(set(held[3]) - {-1}) == 1
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None), (2, "short")], [(2**63 - 1, "z" * 60), (-(2**63), "z" * 50)]])
 def test_tables_with_next_to_nothing(spark, corpus):
     assert_same_rows(rows(remove_repeats(documents(spark, corpus))), list(plain_removal(corpus, 50)))
