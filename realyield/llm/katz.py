@@ -33,7 +33,7 @@ from realyield.llm.arrays import from_flat, mix, offsets_of, owners, runs, sort_
 from realyield.llm.batches import Columns, map_batches, map_blocks
 from realyield.llm.columns import id_and_text
 from realyield.llm.ngrams import Lexicon, as_one_row, as_series, follower_keys, keys, look_up
-from realyield.llm.parcels import PARCELS, STORED_AS_IS, Route, by_shard, pack, received, unpack
+from realyield.llm.parcels import FAN_OUT, PARCELS, STORED_AS_IS, Route, by_shard, pack, received, unpack
 from realyield.session import materialize, scratch_scope, transient_shuffles
 
 # Counts up to this one are discounted; larger ones are trusted.
@@ -51,16 +51,27 @@ _TABLE = """shard int, contexts binary, followers binary, backoffs binary,
     crowded array<struct<key: long, log_probability: double>>"""
 
 
+def _smoothed(spectrum: np.ndarray) -> np.ndarray:
+    """The counts of counts on their best-fitting power law (Gale and Sampson 1995)."""
+    seen = np.flatnonzero(spectrum[1 : LAST_DISCOUNTED + 2]) + 1
+    slope = np.polyfit(np.log(seen), np.log(spectrum[seen]), 1, w=np.sqrt(spectrum[seen]))[0] if len(seen) > 1 else 0.0
+    return np.r_[0, np.arange(1, LAST_DISCOUNTED + 2) ** slope]
+
+
 def good_turing(spectrum: np.ndarray) -> list[float]:
     """The discount of each count from 0, given how many n-grams have it. The last, 1, holds for all larger ones.
 
-    Where a corpus is too small or too repetitive for Katz's formula to give a discount, half a count is taken off.
+    Copies make some counts too common for Katz's formula, and the counts of counts are then smoothed. Only where
+    even those hardly fall, as in a corpus of a few words, is half a count taken off instead.
     """
     count = np.arange(1, LAST_DISCOUNTED + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        trusted = (LAST_DISCOUNTED + 1) * spectrum[LAST_DISCOUNTED + 1] / spectrum[1]
-        discount = ((count + 1) * spectrum[count + 1] / (count * spectrum[count]) - trusted) / (1 - trusted)
-    return [1.0, *np.where((discount > 0) & (discount < 1) & (trusted < 1), discount, 1 - 0.5 / count).tolist(), 1.0]
+    for having in (spectrum, _smoothed(spectrum)):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            trusted = (LAST_DISCOUNTED + 1) * having[LAST_DISCOUNTED + 1] / having[1]
+            discount = ((count + 1) * having[count + 1] / (count * having[count]) - trusted) / (1 - trusted)
+        if trusted < 1 and ((discount > 0) & (discount < 1)).all():
+            return [1.0, *discount.tolist(), 1.0]
+    return [1.0, *(1 - 0.5 / count).tolist(), 1.0]
 
 
 @dataclass(frozen=True)
@@ -71,10 +82,11 @@ class Summary:
     n_shards: int
     shards_per_task: int
     discounts: list[list[float]]
+    fan_out: int = FAN_OUT
 
     @property
     def route(self) -> Route:
-        return Route(self.n_shards, per_task=self.shards_per_task)
+        return Route(self.n_shards, self.fan_out, self.shards_per_task)
 
     def discounted(self, counts: np.ndarray, order: int) -> np.ndarray:
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
@@ -311,7 +323,7 @@ def _write_tables(counted: DataFrame, path: str, crowded: Broadcast, summary: Su
 
     # Longer n-grams take more space. Building order n in n waves keeps only a part of them in a shuffle at once.
     for order in range(1, len(summary.discounts) + 1):
-        route = Route(summary.n_shards, per_task=summary.shards_per_task * order)
+        route = Route(summary.n_shards, summary.fan_out, summary.shards_per_task * order)
         for wave in range(order):
             in_wave = (F.col("order") == order) & (F.floor(F.col("shard") * order / summary.n_shards) == wave)
             dealt = route.deliver(counted.where(in_wave).select("shard", "parcel"))
@@ -361,7 +373,7 @@ def fit(
         counted = ngrams.count_ngrams(texts, lexicon, route, order, LAST_DISCOUNTED + 1)
         counted = materialize(counted, "ngrams", ["order"], **STORED_AS_IS)
         crowded, discounts = _totals(counted, order, texts.count())
-        summary = Summary(int(crowded.iloc[0]), route.n_shards, route.per_task, discounts)
+        summary = Summary(int(crowded.iloc[0]), route.n_shards, route.per_task, discounts, route.fan_out)
         _write_tables(counted, path, spark.sparkContext.broadcast(crowded), summary)
         _write_words(spark, path, lexicon)
         lexicon.destroy()

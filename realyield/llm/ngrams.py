@@ -157,7 +157,7 @@ def plan(texts: DataFrame, order: int, shard_tokens: int, coded_words: int) -> t
     spectrum = as_series(words.groupBy("count").agg(F.count("*"))).iloc[::-1]
     counts, n_words = spectrum.index.to_numpy(), spectrum.to_numpy()
     n_shards = max(parallelism(spark), int(counts @ n_words) * _SAMPLE_ONE_IN // shard_tokens)
-    route = Route(n_shards, per_task=min(_SHARDS_PER_TASK, n_shards // spark.sparkContext.defaultParallelism))
+    route = Route.to(n_shards, per_task=min(_SHARDS_PER_TASK, n_shards // spark.sparkContext.defaultParallelism))
     is_crowded = F.col("count") >= crowded_from(int(counts @ n_words), n_shards)
 
     coded = words.where(F.col("count") > int(counts[n_words.cumsum() > coded_words].max(initial=0)))

@@ -5,7 +5,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from realyield.llm import katz
+from realyield.llm import katz, parcels
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, rows
 
@@ -97,6 +97,23 @@ def test_discounts_free_the_share_of_the_ngrams_seen_once():
     assert katz.good_turing(np.zeros(7))[1:3] == [0.5, 0.75]
 
 
+def test_a_count_that_copies_make_too_common_still_gets_a_good_turing_discount():
+    smooth = np.r_[0, 100_000 / np.arange(1, 7) ** 3]
+    bumpy = smooth * [1, 1, 1, 1, 1, 2, 1]
+    assert 5 * bumpy[5] > 4 * bumpy[4]
+    assert katz.good_turing(bumpy) == pytest.approx(katz.good_turing(smooth), abs=0.03)
+
+
+def test_many_shards_to_a_task_by_relay_give_the_same_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    monkeypatch.setattr(parcels, "MAX_TASKS", 3)
+    corpus = list(enumerate(text for _, text in TRAINING))
+    model = katz.fit(documents(spark, corpus[::2]), str(tmp_path), shard_tokens=200)
+    plain = PlainKatz([text for _, text in corpus[::2]], 3)
+    assert model.summary.route.n_tasks == 3 and model.summary.n_shards > 4
+    assert_same_rows(rows(model.score(documents(spark, corpus))), [(n, plain.score(text)) for n, text in corpus])
+
+
 def test_a_store_that_only_spark_can_read_gives_the_same_scores(spark, tmp_path, monkeypatch):
     docs = documents(spark, TRAINING)
     model = katz.fit(docs, str(tmp_path / "a model"), order=2)
