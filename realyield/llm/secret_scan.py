@@ -2,7 +2,7 @@
 
 A candidate is a long run of one character class. A window slides over it, and the candidate is a secret if the
 Shannon entropy of some window reaches the class's threshold, so padding or a prefix cannot hide a key. An
-allow-list suppresses what is varied but harmless. Everything is built-in Spark functions, and nothing is shuffled.
+allow-list first takes out what is varied but harmless. Everything is built-in Spark functions, with no shuffle.
 """
 
 from __future__ import annotations
@@ -39,13 +39,20 @@ CHARACTER_CLASSES = (
 
 _NAME_PART = "[A-Z]?[a-z]{2,}+|[A-Z][aeoy]|[AIOU][a-z]|[A-Z]{2,}+(?![a-z])|(?<![A-Za-z])[a-z]?[0-9]++(?![A-Za-z])"
 
-# A candidate in which one of these patterns is found is no secret.
+
+def _start_of(sequence: str, at_least: int = 8) -> str:
+    """A pattern for as much of the beginning of a `sequence` as there is."""
+    rest = sequence[at_least:]
+    return sequence[:at_least] + "".join(f"(?:{character}" for character in rest) + ")?" * len(rest)
+
+
+# What these patterns match is taken out of a candidate, and the rest is judged.
 ALLOW_LIST = (
     rf"^(?:{_NAME_PART}|[/_-])++[0-9]{{0,4}}$",  # words and numbers, alone or as a name or path
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # a UUID
     r"(?i)example|placeholder|changeme|redacted|your_",  # a stand-in
-    r"(?i)01234567|abcdefgh|qwertyui",  # an alphabet or a keyboard row
-    r"^sha(?:256|384|512)-",  # a published checksum
+    "(?i)" + "|".join(map(_start_of, (string.digits, string.ascii_lowercase, "qwertyuiop"))),  # a familiar sequence
+    r"^sha(?:256|384|512)-.*",  # a published checksum
 )
 
 _ASSIGNED = "[A-Za-z0-9+/_.=-]+"
@@ -93,14 +100,18 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
 
 def _random_strings(text: Column, chars: CharacterClass, allow_list: Sequence[str]) -> Column:
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+
+    def bits(rest: Column) -> Column:
+        return F.when(F.length(rest) >= chars.window, F.round(peak_entropy(rest, chars.alphabet, chars.window), 6))
+
     def scored(match: Column) -> Column:
-        return spans.span(match, chars.kind, F.round(peak_entropy(match["value"], chars.alphabet, chars.window), 6))
+        # Without a stand-in word, what is left may be harmless as a whole. Hence the second pass.
+        rest = F.regexp_replace(F.regexp_replace(match["value"], allowed, ""), allowed, "")
+        return spans.span(match, chars.kind, let(rest, bits))
 
     members = re.escape(chars.alphabet)
     candidates = spans.find(text, f"(?<![{members}])[{members}]{{{chars.window},}}+")
-    if allow_list:
-        allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        candidates = F.filter(candidates, lambda match: ~match["value"].rlike(allowed))
     return F.filter(F.transform(candidates, scored), lambda found: found["score"] >= chars.min_bits)
 
 

@@ -64,6 +64,12 @@ def test_padding_does_not_hide_a_key(spark):
     assert redacted(spark, ["A" * 200 + "q7Zp2Xw9Lk4Vb8Rt1Ms6" + "A" * 200]) == ["[ENTROPY_MIXED]"]
 
 
+def test_an_allowed_word_does_not_hide_the_key_beside_it(spark):
+    key = "q7Zp2Xw9Lk4Vb8Rt1Ms6Hn3D"
+    texts = [f"https://h.io/examples/{key}", f"your_{key}", f"{key[:12]}changeme{key[12:]}", f"abcdefghij{key}"]
+    assert redacted(spark, texts) == ["https://h.[ENTROPY_MIXED]", *["[ENTROPY_MIXED]"] * 3]
+
+
 def test_harmless_strings_are_left_alone(spark):
     harmless = [
         "getDefaultQuickJobWatcherByName2 src/main/java/org/quickfox/v2/Lazy_jump MAX_QUEUE_WORKER_LIFESPAN",
