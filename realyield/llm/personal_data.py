@@ -9,7 +9,7 @@ Detecting and redacting are built-in Spark functions within each row, and nothin
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -99,7 +99,14 @@ def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> Dat
     return docs.select("doc_id", detector.spans(whole_text()).alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
-    """All rows and columns of `docs`, with each span replaced by its kind. A null text stays null."""
-    detector = detector or default_detector(docs.sparkSession)
-    return with_text(docs, spans.redact(F.col("text"), detector.spans(whole_text())))
+def redact_personal_data(
+    docs: DataFrame, detector: Detector | None = None, also: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """All rows and columns of `docs`, with each span replaced by its kind. A null text stays null.
+
+    `also` finds further spans, such as secrets. All are found in the given text, so none can break up another.
+    """
+    found = (detector or default_detector(docs.sparkSession)).spans(whole_text())
+    if also:
+        found = F.sort_array(F.concat(found, also(whole_text())))
+    return with_text(docs, spans.redact(F.col("text"), found))

@@ -11,10 +11,19 @@ from collections.abc import Iterator
 from random import Random
 from string import ascii_uppercase, digits
 
-from realyield.llm.personal_data_patterns import CUES, OTHER_CUES, UNITS
+from realyield.llm.personal_data_patterns import (
+    CUES,
+    GIVEN_NAMES,
+    NO_PERSON_WORDS,
+    OTHER_CUES,
+    TITLES,
+    UNITS,
+    WORDS_BEFORE_AT,
+)
 
 # In a template, # is a digit, N a digit from 2 to 8, O an octet, X a capital, H a hex digit, D a day or month,
-# Y a year, ~ a word and ^ a capitalised word. Text in braces is taken as it is.
+# Y a year, ~ a word, ^ a capitalised word, G a given name, R a role or place and P a word like "us". Text in
+# braces is taken as it is.
 _RECOGNISABLE = {
     "email": ["~ [at] ~ [dot] com", "~.~(at)~.de", "~ at ~ dot org", "~## @ ~.net", "~ {AT} ~ {DOT} fr", "~[at]~.~"],
     "ip": ["O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2001:db8::HHHH:HHH", "2001:HHH:HHHH:H:HHHH:HH:HHHH:HHHH"],
@@ -22,22 +31,26 @@ _RECOGNISABLE = {
     "phone": ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N#/#######", "+N# ### ####"],
     "identity": ["N#N-N#-N###"],
     "account": ["{DE}## #### #### #### #### ##", "{ES}######################", "{GB}## XXXX #### #### #### ##"],
-    "address": ["N## ^ {Street}", "N# ^ ^ {Avenue}", "N ^ {Road}", "N# rue ^", "{Calle} ^ N#", "^straße N#"],
+    "address": ["N## ^ {Street}", "N# ^ ^ {Avenue}", "N ^ {Road}", "N# rue ^", "{Calle} ^ N#", "^straße N#"]
+    + ["N##X ^ {St}", "N# rue de la ^", "{Avenida} ^ N###", "^ {Straße} N"],
+    "name": ["G ^", "G ^ ^", "G X. ^", "G ^-^", "G de ^"],
 }
 _ONLY_WHEN_ANNOUNCED = {
     "email": ["~ at ~.com"],
     "phone": ["N#########", "N##-####", "N## ### ###", "N## ### ####"],
     "identity": ["N########", "N## ## ####", "X########", "########X"],
-    "birthday": ["D/D/Y", "D.D.Y", "Y-D-D"],
-    "name": ["^ ^", "^ ^ ^"],
+    "birthday": ["D/D/Y", "D.D.Y", "Y-D-D", "D/D/##", "^ D, Y", "^. Nth Y", "D ^ Y", "N. ^ Y", "D de ~ de Y"],
+    "name": ["^ ^", "^ ^ ^", "^ X. ^", "^ van ^", "^ ^-^"],
 }
+# What is nothing personal even after a word that announces the kind.
+_NOT_EVEN_WHEN_ANNOUNCED = {"email": ["P at ~.com", "P at ~.~.org"], "name": ["R", "^ R", "R ^", "R R", "G ^ R"]}
 _LOOK_ALIKES = [
     *(template for templates in _ONLY_WHEN_ANNOUNCED.values() for template in templates),
     *["~ at ~.~", "N.#.##.9##", "N.#.#.#.#", "D:D:D", "add::~", "N#####", "N######", "Y-Y", "Y Y Y", "N##.####"],
     *["N###############", "N###-####-####-####", "978-#-###-#####-#", "N############", "N#.###.###", "## ## ## ##"],
     *["XX##XXXX########", "^ N#", "N## ^", "Y ^ ^", "^ Y", "N#.######", "N###-N###", "^ ^ ^ ^"],
 ]
-_LINKS = ["", "", "", ":", ".", " is", " number", " me on", " no."]
+_LINKS = ["", "", "", ":", ".", " is", " number", " on", " me on", " no."]
 
 
 def _word(chance: Random) -> str:
@@ -54,10 +67,13 @@ def _fill(template: str, chance: Random) -> str:
         "H": lambda: chance.choice(digits + "abcdef"),
         "D": lambda: f"{chance.randint(1, 12):02}",
         "Y": lambda: str(chance.randint(1930, 2029)),
+        "G": lambda: chance.choice(GIVEN_NAMES),
+        "R": lambda: chance.choice(NO_PERSON_WORDS),
+        "P": lambda: chance.choice(WORDS_BEFORE_AT),
         "~": lambda: _word(chance),
         "^": lambda: _word(chance).capitalize(),
     }
-    return re.sub(r"\{(.*?)\}|[#NOXHDY~^]", lambda field: field[1] or fields[field[0]](), template)
+    return re.sub(r"\{(.*?)\}|[#NOXHDYGRP~^]", lambda field: field[1] or fields[field[0]](), template)
 
 
 def _with_checksum(kind: str | None, value: str) -> str:
@@ -80,10 +96,15 @@ def _case(chance: Random) -> tuple[str | None, str, str, str]:
         kind = chance.choice(list(formats))
         cue = chance.choice(CUES[kind]) + chance.choice(_LINKS) if draw >= 0.15 else ""
         return kind, chance.choice(formats[kind]), cue, ""
-    if draw < 0.45:
+    if draw < 0.42:
+        return "name", "^", chance.choice(TITLES) + chance.choice(["", "."]), ""
+    if draw < 0.47:
         kind = chance.choice(["ip", "phone", "identity"])
         return None, _RECOGNISABLE[kind][kind == "phone"], chance.choice(OTHER_CUES), ""
-    cue = chance.choice(OTHER_CUES) + chance.choice(_LINKS[:-2]) if draw < 0.6 else ""
+    if draw < 0.53:
+        kind = chance.choice(list(_NOT_EVEN_WHEN_ANNOUNCED))
+        return None, chance.choice(_NOT_EVEN_WHEN_ANNOUNCED[kind]), chance.choice([*CUES[kind], *[""] * 5]), ""
+    cue = chance.choice(OTHER_CUES) + chance.choice(_LINKS[:-2]) if draw < 0.65 else ""
     return None, chance.choice(_LOOK_ALIKES), cue, f" {chance.choice(UNITS)}" if draw > 0.92 else ""
 
 

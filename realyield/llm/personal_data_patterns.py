@@ -41,6 +41,10 @@ def _looks_like(pattern: str) -> Callable[[Column], Column]:
     return lambda value: value.rlike(pattern)
 
 
+def _is_named(value: Column) -> Column:
+    return value.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)})[ -]")
+
+
 RULES = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_four_octets),
@@ -48,18 +52,21 @@ RULES = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: _count(value, "0-9").between(10, 15)),
 )
 
-# Words that announce each kind of personal data, and words that announce look-alikes or follow an amount,
-# in English, German, French and Spanish.
+# Words after which a single capitalised word is a name, in English, German, French and Spanish.
+TITLES = """
+    mr mrs ms miss dr prof professor dear hi hello herr frau liebe lieber monsieur madame mme señor señora sr sra
+""".split()
+# Words that announce each kind of personal data, and words that announce look-alikes or follow an amount.
 CUES = {
     "email": "email mail contact write reach kontakt courriel correo".split(),
     "ip": "ip host server client from address adresse servidor".split(),
     "card": "card visa mastercard amex credit kreditkarte carte tarjeta".split(),
-    "phone": "phone tel call mobile cell fax telefon handy téléphone portable teléfono móvil".split(),
-    "identity": "ssn security passport taxpayer ausweis reisepass passeport dni pasaporte".split(),
+    "phone": "phone tel call text mobile cell fax telefon handy téléphone portable teléfono móvil".split(),
+    "identity": "ssn security passport taxpayer license licence ausweis reisepass passeport dni pasaporte".split(),
     "account": "iban account transfer konto compte cuenta".split(),
-    "birthday": "born birth birthday dob geboren geburtsdatum naissance nacimiento".split(),
-    "address": "lives address resides deliver wohnt adresse habite vive dirección".split(),
-    "name": "mr mrs dr prof dear name signed herr frau monsieur madame señor señora".split(),
+    "birthday": "born birth birthday dob geboren geburtsdatum naissance né née nacimiento nació".split(),
+    "address": "lives live address resides deliver wohnt adresse habite vive dirección".split(),
+    "name": [*TITLES, *"name named signed patient applicant employee tenant regards sincerely nom nombre".split()],
 }
 OTHER_CUES = """
     version release build section chapter order invoice ticket serial isbn sku tracking total price timestamp
@@ -67,6 +74,26 @@ OTHER_CUES = """
 """.split()
 UNITS = "usd eur dollars euros people units items bytes kg km miles views".split()
 
+# Common given names from several regions.
+GIVEN_NAMES = """
+    Ahmed Aisha Alejandro Alex Ali Alice Amanda Amy Ana Andrea Andreas Andrew Anna Anne Anthony Antonio Barbara Ben
+    Brian Camille Carlos Carmen Catherine Charles Charlotte Chris Christian Claire Claudia Daniel David Diego Elena
+    Elizabeth Emily Emma Eric Fatima Francisco Frank George Giovanni Hannah Hans Helen Hiroshi Isabel Ivan Jack James
+    Jane Jason Javier Jean Jennifer Jessica John Jorge Jose José Joseph Juan Julia Julie Karen Kevin Klaus Laura Linda
+    Lisa Lucas Lucía Luis Manuel Marco Margaret Maria María Marie Mark Martin Mary Matthew Michael Michelle Miguel
+    Mohammed Nancy Natalia Nicolas Nicole Olga Oliver Olivia Omar Pablo Patricia Paul Pedro Peter Pierre Priya Rachel
+    Rahul Rebecca Richard Robert Ryan Sabine Samuel Sandra Sara Sarah Sofia Sophie Stefan Stephen Steven Susan Thomas
+    Tom Wei William Wolfgang Yuki
+""".split()
+# Words that make a capitalised phrase a role, a body or a place, and words that often stand before a plain "at".
+NO_PERSON_WORDS = """
+    All Avenue Bank Care Center Colleague Colleagues College Committee Company Customer Customers Department Director
+    Editor Everyone Foundation Friend Friends Group Hospital Institute Madam Manager Member Members Office Officer
+    Park Portal Reader Readers Road School Service Services Sir Sirs Staff Street Support Team There University User
+    World
+""".split()
+WORDS_BEFORE_AT = "available found her here him it look me more now online out them today up us".split()
+
 
 @dataclass(frozen=True)
 class Generator:
@@ -79,11 +106,20 @@ class Generator:
 
 _AT = r"(?: ?@ ?| ?[\[(](?i:at)[\])] ?| (?:at|AT) )"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?| (?:dot|DOT) )"
+# Letters of the Latin, Greek and Cyrillic alphabets, digits and the underscore.
+_LETTERS = r"\w\x{C0}-\x{4FF}"
 _PROPER = r"\p{Lu}\p{Ll}{1,30}+"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_SURNAMES = rf"(?: \p{{Lu}}\.)?(?: (?:(?:van|von|der|de|del|la|di) ){{0,2}}{_NAME}){{1,2}}"
+_WORD_START = r"(?=\p{Lu})(?<!\p{L})"
+_DAY = r"\d{1,2}(?:st|nd|rd|th|er|\.)?"
+_STREET_FIRST = "Calle|Avenida|Plaza|Via"
+_STREET_LAST = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Way|Court|Place|Terrace"
 GENERATORS = (
     Generator(
         "email",
-        rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
+        rf"(?<![{_LETTERS}.+-])[{_LETTERS}.+-]{{1,64}}+"
+        rf"{_AT}[{_LETTERS}-]{{1,63}}+(?:{_DOT}[{_LETTERS}-]{{1,63}}+){{1,4}}",
         _looks_like(r"(?i)\W(?:com|org|net|edu|gov|info|de|fr|es|uk|io)$"),
     ),
     Generator("ip", r"(?<![\d.])\d{1,3}(?:\[?\.\]?\d{1,3}){3}(?!\d)", _has_four_octets),
@@ -104,16 +140,23 @@ GENERATORS = (
     Generator("account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)", _passes_mod_97),
     Generator(
         "birthday",
-        r"(?<!\d)(?:\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{4}-\d{2}-\d{2})(?!\d)",
+        r"(?=[\dA-Z])(?<!\w)(?:\d{1,2}[./-]\d{1,2}[./-](?:\d\d){1,2}|\d{4}-\d{2}-\d{2}"
+        rf"|(?:{_PROPER}\.? {_DAY}|{_DAY} (?:of |de )?\p{{L}}{{3,10}}+\.?(?: de)?),? \d{{4}})(?!\d)",
         _looks_like(r"(?:19|20)\d\d"),
     ),
     Generator(
         "address",
-        rf"(?<![\p{{L}}\d])(?:\d{{1,5}} (?:rue |avenue )?{_PROPER}(?: {_PROPER}){{0,2}}"
-        rf"|(?:Calle )?{_PROPER} \d{{1,4}}(?!\w))",
-        _looks_like(r" (?:Street|Avenue|Road|Lane|Drive)$| (?:rue|avenue) |^Calle |(?:straße|weg|platz) "),
+        rf"(?=[\p{{Lu}}\d])(?<![\p{{L}}\d])(?:\d{{1,5}}[A-Z]? (?:(?:rue|avenue) (?:\p{{Ll}}{{2,3}} ){{0,2}})?"
+        rf"{_PROPER}(?: {_PROPER}){{0,2}}|(?:(?:{_STREET_FIRST}) )?{_PROPER}(?: Straße)? \d{{1,4}}(?!\w))",
+        _looks_like(rf" (?:{_STREET_LAST})$| (?:rue|avenue) |^(?:{_STREET_FIRST}) |(?:[Ss]traße|weg|platz|allee) "),
+    ),
+    Generator("name", rf"{_WORD_START}(?={_NAME} )(?!(?i:{'|'.join(CUES['name'])}) ){_NAME}{_SURNAMES}", _is_named),
+    Generator(
+        "name",
+        rf"{_WORD_START}(?:(?={_NAME}{_SURNAMES})(?:{'|'.join(GIVEN_NAMES)}){_SURNAMES}"
+        rf"|(?<=\b(?i:{'|'.join(TITLES)})\.? )(?!(?i:{'|'.join(TITLES)})\b)(?>{_NAME})(?!{_SURNAMES}))",
+        _is_named,
     ),
-    Generator("name", rf"(?<!\p{{L}})(?!(?i:{'|'.join(CUES['name'])}) ){_PROPER}(?: {_PROPER}){{1,2}}", F.isnotnull),
 )
 KINDS = tuple(CUES)
 
@@ -132,6 +175,7 @@ def features(match: Column, generator: Generator) -> Column:
         F.length(value),
         *(_count(value, characters) for characters in ("0-9", " ", ".", "-", r"(\[")),
         value.rlike("(?i)@| dot "),
+        value.rlike(rf"\b(?:{'|'.join(NO_PERSON_WORDS)})\b|^(?:{'|'.join(WORDS_BEFORE_AT)}) at "),
     ]
     context = [
         _ends_near(before, CUES[generator.kind], 0),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from realyield.llm import boosting, personal_data
 from realyield.llm.personal_data_examples import labelled_sentences
+from tests.llm import personal_sentences
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, final_plan, rows
 
@@ -93,6 +94,23 @@ def test_unseen_sentences_are_labelled_precisely_and_completely(spark):
     assert len(true & {(number, *span[:3]) for number, span in found}) >= 0.97 * len(true)
 
 
+def test_titles_written_out_dates_and_accents_are_caught_but_roles_and_web_sites_are_not(spark):
+    cases = {
+        "Ask Dr. Chen about it.": "Ask Dr. [NAME] about it.",
+        "She was born on March 3, 1984.": "She was born on [BIRTHDAY].",
+        "Escribe a josé@correo.es hoy": "Escribe a [EMAIL] hoy",
+        "Patient Maria Gonzalez is well.": "Patient [NAME] is well.",
+        **{text: text for text in ("Dear Hiring Manager,", "Please contact us at example.com")},
+    }
+    assert redacted(spark, cases) == list(cases.values())
+
+
+def test_sentences_written_by_hand_are_mostly_judged_right(spark):
+    found, missed, wrong = personal_sentences.outcomes(spark)
+    assert len(found) >= 0.9 * len(found + missed), missed
+    assert len(found) >= 0.9 * len(found + wrong), wrong
+
+
 def test_redaction_keeps_the_columns_and_corrects_the_length(spark):
     docs = documents(spark, [(1, "to a@example.com", 16), (2, None, 3)], "doc_id long, text string, n_chars long")
     result = personal_data.redact_personal_data(docs)
