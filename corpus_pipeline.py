@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from realyield.llm import decontamination, packing, personal_data, quality, simhash
+from realyield.llm import decontamination, packing, personal_data, quality, secret_scan, simhash
 from realyield.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table
 from realyield.llm.tokenization import tokenizer_file
 from realyield.session import materialize
@@ -31,8 +31,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its personal data replaced by placeholders such as ``[EMAIL]``."""
-    return personal_data.redact_personal_data(docs)
+    """Keep every document, with its credentials and personal data replaced by placeholders such as ``[EMAIL]``."""
+    return personal_data.redact_personal_data(docs, also=secret_scan.secret_spans)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
