@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with one planted case for each stage. The e-mail address is made up."""
+"""The pipeline on a corpus with one planted case for each stage. The e-mail address and the token are made up."""
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,7 +20,9 @@ PLANTED = {
     41: f"{LONG} Postscript.",
     50: f"{prose(50, 90)} {ITEM}",
     60: f"{prose(60, 90)} ana@example.com",
+    61: f"{prose(61, 90)} token=x-4111111111111111-q7Zp2Xw9\n\n",
 }
+PACKED = CLEAN | {60: f"{prose(60, 90)} [EMAIL]", 61: f"{prose(61, 90)} [ASSIGN]\n\n"}
 
 
 def write_tables(spark, folder, corpus):
@@ -30,22 +32,31 @@ def write_tables(spark, folder, corpus):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path):
+def planted_corpus():
     corpus = [(doc_id, text, "en" if doc_id else None, len(text)) for doc_id, text in CLEAN.items()]
-    corpus += [corpus[1], *((doc_id, text, "en", None) for doc_id, text in PLANTED.items())]
-    folder, ids = write_tables(spark, tmp_path, corpus), {row[0] for row in corpus}
+    return [*corpus, corpus[1], *((doc_id, text, "en", None) for doc_id, text in PLANTED.items())]
+
+
+def unpacked(pieces):
+    tokenizer, packed = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), {}
+    for doc_id, _, piece in rows(pieces, "doc_id", "piece", "ids"):
+        packed[doc_id] = packed.get(doc_id, b"") + piece
+    return {doc_id: tokenizer.decode(np.frombuffer(data, "<u4")[:-1].tolist()) for doc_id, data in packed.items()}
+
+
+def test_each_stage_removes_its_own_case_and_the_rest_is_packed(spark, tmp_path):
+    folder, ids = write_tables(spark, tmp_path, planted_corpus()), {*CLEAN, *PLANTED}
     docs = given = spark.read.parquet(f"{folder}/documents.parquet")
     for (name, stage), removed in zip(corpus_pipeline.STAGES, [{30, 31, 32}, {40, 41}, {50}, (), ()], strict=True):
         assert docs.dtypes == given.dtypes
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs, ids = spark.read.parquet(f"{folder}/{name}"), ids.difference(removed)
         assert {doc_id for (doc_id,) in rows(docs, "doc_id")} == ids
+    assert unpacked(docs) == PACKED
+
 
-    tokenizer, packed = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), dict.fromkeys(ids, b"")
-    for doc_id, _, piece in rows(docs, "doc_id", "piece", "ids"):
-        packed[doc_id] += piece
-    texts = {doc_id: tokenizer.decode(np.frombuffer(data, "<u4")[:-1].tolist()) for doc_id, data in packed.items()}
-    assert texts == CLEAN | {60: f"{prose(60, 90)} [EMAIL]"}
+def test_a_whole_run_packs_the_clean_and_the_redacted_texts(spark, tmp_path):
+    assert unpacked(corpus_pipeline.run(spark, write_tables(spark, tmp_path, planted_corpus()))) == PACKED
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
