@@ -83,6 +83,18 @@ def period_kpis(
     return market.period_kpis(_panel(spark, data_dir, wallets), days, fx_type)
 
 
+def base100_race_by_rate(spark: SparkSession, data_dir: str, wallets: Wallets = None, days: int = DAYS) -> DataFrame:
+    """The race of 100 over the last 90 days, or other `days`, with wallets measured by their compounded yield."""
+    return market.base100_race(_panel(spark, data_dir, wallets, market.BY_RATE), days)
+
+
+def period_kpis_by_rate(
+    spark: SparkSession, data_dir: str, wallets: Wallets = None, days: int = DAYS, fx_type: str = BLUE
+) -> DataFrame:
+    """The headline of the last 90 days, or other `days`, with wallets measured by their compounded yield."""
+    return market.period_kpis(_panel(spark, data_dir, wallets, market.BY_RATE), days, fx_type)
+
+
 def monthly_real_returns(spark: SparkSession, data_dir: str, wallets: Wallets = None, fx_type: str = BLUE) -> DataFrame:
     """For every month, whether each wallet and dollar beat inflation and the blue dollar, or another `fx_type`."""
     return market.monthly_real_returns(_panel(spark, data_dir, wallets), fx_type)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from realyield import filesystem
 from realyield.jobs.warehouse import Warehouse
 from realyield.session import scratch_path
+from realyield.sinks.catalog import text_literal
 from realyield.sources.tables import TableFolder
 
 # The day on which the stored history ends. Quotes dated after it were published ahead of time.
@@ -20,6 +25,18 @@ def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"), TableFolder(spark, data_dir))
 
 
+@contextmanager
+def scratch_catalog_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in the session catalog, which lasts for the length of a block."""
+    name = f"realyield_{uuid.uuid4().hex}"
+    location = filesystem.qualified(spark, scratch_path(spark, "catalog"))
+    spark.sql(f"CREATE DATABASE {name} LOCATION {text_literal(location)}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def scratch_database_url(spark: SparkSession) -> str:
     """A new in-process Derby database. Only its own process sees it, so only a local session can have one."""
     folder = urlparse(scratch_path(spark, "database"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.analysis import market
-from realyield.jobs import loaders, refresh, upkeep
+from realyield.jobs import inventory, loaders, refresh, upkeep
 from realyield.operators.calendar import date_literal
-from realyield.queries.defaults import AS_OF, scratch_database_url, scratch_warehouse
-from realyield.session import scratch_path
+from realyield.queries.defaults import AS_OF, scratch_catalog_database, scratch_database_url, scratch_warehouse
+from realyield.session import materialize, scratch_path
 from realyield.sinks.database import QuoteTable
 from realyield.sources.database import CONNECTIONS, Database
 from realyield.sources.tables import TableFolder
 
 JDBC_URL = "spark.realyield.jdbc.url"
+NEW_YEAR = date(AS_OF.year + 1, 1, 1)
 
 
 def _load(spark: SparkSession, data_dir: str, loader: loaders.Loader) -> DataFrame:
@@ -58,6 +59,36 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.daily_refresh(warehouse, warehouse["payloads"], run_id="refresh")
 
 
+def load_receipts(spark: SparkSession, data_dir: str, cut_offs: Sequence[date] = (NEW_YEAR,)) -> DataFrame:
+    """What every single load inserted, updated and removed, over two runs that are offered more and more responses.
+
+    There is a run for the responses fetched before each of the `cut_offs`, and a last one for all.
+    """
+    warehouse, receipts = scratch_warehouse(spark, data_dir), []
+    payloads = warehouse["payloads"]
+    earlier = (payloads.where(F.to_date("fetched_at") < date_literal(day)) for day in cut_offs)
+    for run_no, offered in enumerate([*earlier, payloads], 1):
+        for receipt in refresh.load_all(warehouse, offered, f"run-{run_no}"):
+            receipts.append((run_no, *receipt, warehouse[receipt.table_name].count()))
+    counts = ", ".join(f"{name} bigint" for name in (*loaders.Receipt._fields[1:], "rows_after"))
+    reported = spark.createDataFrame(receipts, f"run_no int, table_name string, {counts}")
+    return reported.drop("n_quarantined", "n_written")
+
+
+def stored_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored table holds per day before and after a refresh, read both times by its name in plain SQL."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    with scratch_catalog_database(spark) as database:
+
+        def totals(stage: str) -> DataFrame:
+            return materialize(inventory.daily_totals(spark, database).select(F.lit(stage).alias("stage"), "*"), stage)
+
+        warehouse.register(database)
+        before = totals("before")
+        refresh.load_all(warehouse, warehouse["payloads"], run_id="refresh")
+        return before.union(totals("after"))
+
+
 def refresh_to_real_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wallets and dollars beat inflation over the last 90 days, once the landed responses are loaded."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -72,6 +103,12 @@ def append_new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.append_new_prices(warehouse, warehouse["nav_arrivals"])
 
 
+def late_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that came after the ten-day look-back once they are inserted, and the yields that they correct."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    return upkeep.insert_late_prices(warehouse, warehouse["nav_arrivals"])
+
+
 def backfill_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after its yield columns have been added and filled for every row."""
     return upkeep.refresh_yields(scratch_warehouse(spark, data_dir))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from realyield.analysis.market import market_panel
-from realyield.plans import comparison, goals, growth, statements
+from realyield.analysis import trailing
+from realyield.analysis.market import asset_panel, market_panel
+from realyield.plans import comparison, goals, growth, scenarios, statements
 from realyield.queries.dashboard import trailing_rate
 from realyield.session import materialize
 from realyield.sources.tables import TableFolder
@@ -40,6 +41,14 @@ def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.contribution_summary(_plans(spark, data_dir), _rates(spark, data_dir))
 
 
+def plan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's final balance, and whether it meets the goal, at a pessimistic, a base and an optimistic rate."""
+    tables = TableFolder(spark, data_dir)
+    panel = asset_panel(tables["fund_nav"], tables["fx_history"])
+    ranges = scenarios.rate_ranges(trailing.trailing_rate(panel), trailing.backtest(panel))
+    return scenarios.plan_scenarios(tables["savings_plans"], materialize(ranges, "rate-ranges"))
+
+
 def plan_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each plan's capital, invested one term ago, would have beaten inflation and the blue dollar."""
     tables = TableFolder(spark, data_dir)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from realyield.analysis import returns
+from realyield.analysis import diversification, returns
 from realyield.jobs import database_report, publish
 from realyield.models import peers
 from realyield.operators.panel import Panel
@@ -87,6 +87,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return returns.correlation_matrix(daily_returns(spark, data_dir, as_of), TableFolder(spark, data_dir)["watchlists"])
 
 
+def watchlist_diversification(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Whether splitting each user's money equally over their wallets would have lowered risk and beaten inflation."""
+    return diversification.equal_split(TableFolder(spark, data_dir)["watchlists"], _panel(spark, data_dir, as_of))
+
+
 def approx_closest_wallet(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each wallet, the one in the whole market that moves most like it, found by approximate search."""
     return peers.closest_wallets(daily_returns(spark, data_dir, as_of))
