@@ -1,11 +1,10 @@
-"""Sentences that the detector is not fitted on, with personal data in braces. All people and numbers are made up."""
+"""Sentences that no detector is fitted on, with what should be found in braces. All people and keys are made up."""
 
 import re
 
-from realyield.llm.personal_data import find_personal_data
 from tests.llm.support import documents
 
-SENTENCES = """
+PERSONAL = """
 Please forward the lab results to Dr. {Okafor} before Friday.
 Mrs {Lindqvist} has asked for a later appointment.
 Yesterday {Sarah O'Connor} moved her desk to the third floor.
@@ -78,13 +77,36 @@ In 2008 Lehman Brothers collapsed.
 Order 5551234567 has shipped.
 """.strip().splitlines()
 
+SECRETS = """
+Set {password: Tr0ub4dor-3x} in the staging file.
+curl -H "Authorization: Bearer {zK8vQ2mX7pL4nR9tW3yB6cF1hJ5d}" https://api.example.org
+export UPLOAD_KEY={9fJ2kLp0QzXw7VbN4mRt8YcA/dE3+gH6sU1oIi5T}
+The webhook is https://hooks.example.com/services/{T4Q9ZL2/B7XK3M8/r5Vn2Pq8Wd1Yf6Hs0Jc4Lg}
+Her authenticator seed was {MZXW6YTBOI7QK4D2P5NRJ3HV}, written on a note.
+The session cookie {5f2b9c0e71d84a36be1f47c9a02d6e83} never expired.
+Signing key {C41F7A09E3B2D6588A7E0F1B94C3D25E} was rotated.
+client = Client("{live_Hq3Zr8Tn1Vb6Xm4Kd9Wp2Ys7}")
+Replace your_key with {u7Gd2Lx9Qa4Zc1Vn8Bm5Rk3W} and restart.
+{api_key="b81-kd02-zzq7}" is in the old commit.
+Log in as admin with {hunter2}.
+postgres://app:{Xc9v2Lm7Qw4Er8Ty1Ui5Op3A}@db.example.net/main
+The class AbstractSingletonProxyFactoryBean is deprecated.
+Logs rotate into /var/log/application/server/archive/2024.
+The request id was 3f2504e0-4f89-11d3-9a0c-0305e82c3301.
+Put YOUR_ACCESS_TOKEN_GOES_RIGHT_HERE in the header.
+See https://example.org/blog/how-to-bake-sourdough-bread-at-home for the recipe.
+The token expires after an hour, and the password must be changed.
+Pneumonoultramicroscopicsilicovolcanoconiosis is a very long word.
+The photo is called IMG_20240317_184502_HDR.
+""".strip().splitlines()
+
 
-def outcomes(spark):
+def outcomes(spark, find, sentences):
     """The marked values that a span covers, those that none does, and the spans that touch no marked value."""
-    texts, found, missed, wrong = [re.sub("[{}]", "", sentence) for sentence in SENTENCES], [], [], []
-    for number, spans in find_personal_data(documents(spark, list(enumerate(texts)))).collect():
+    texts, found, missed, wrong = [re.sub("[{}]", "", sentence) for sentence in sentences], [], [], []
+    for number, spans in find(documents(spark, list(enumerate(texts)))).collect():
         text = texts[number]
-        marked = [re.search(re.escape(value), text).span() for value in re.findall("{(.*?)}", SENTENCES[number])]
+        marked = [re.search(re.escape(value), text).span() for value in re.findall("{(.*?)}", sentences[number])]
         for start, end in marked:
             is_covered = any(span.start <= start and end <= span.end for span in spans)
             (found if is_covered else missed).append(text[start:end])

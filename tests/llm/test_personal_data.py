@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from realyield.llm import boosting, personal_data
 from realyield.llm.personal_data_examples import labelled_sentences
-from tests.llm import personal_sentences
+from tests.llm import hand_written
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, final_plan, rows
 
@@ -106,7 +106,7 @@ def test_titles_written_out_dates_and_accents_are_caught_but_roles_and_web_sites
 
 
 def test_sentences_written_by_hand_are_mostly_judged_right(spark):
-    found, missed, wrong = personal_sentences.outcomes(spark)
+    found, missed, wrong = hand_written.outcomes(spark, personal_data.find_personal_data, hand_written.PERSONAL)
     assert len(found) >= 0.9 * len(found + missed), missed
     assert len(found) >= 0.9 * len(found + wrong), wrong
 

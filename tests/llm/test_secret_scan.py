@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from realyield.llm import secret_scan
+from tests.llm import hand_written
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, final_plan, rows
 
@@ -83,6 +84,12 @@ def test_harmless_strings_are_left_alone(spark):
     assert "[ENTROPY_UPPER] [ENTROPY_MIXED] ---" in redacted(spark, harmless, allow_list=())[2]
 
 
+def test_sentences_written_by_hand_are_mostly_judged_right(spark):
+    found, missed, wrong = hand_written.outcomes(spark, secret_scan.find_secrets, hand_written.SECRETS)
+    assert len(found) >= 0.9 * len(found + missed), missed
+    assert len(found) >= 0.9 * len(found + wrong), wrong
+
+
 def test_the_scan_runs_no_python_and_shuffles_nothing(spark):
     plan = final_plan(secret_scan.find_secrets(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
