@@ -22,7 +22,7 @@ from realyield.analysis.yields import wallet_prices
 from realyield.functions.quotes import BLUE, mid_price
 from realyield.operators import distributions
 from realyield.operators.calendar import Calendar, date_literal
-from realyield.operators.correlation import correlation_matrices, pearson, unit_correlation, unit_vectors
+from realyield.operators.correlation import cells_among, correlation_matrices, pearson, unit_vectors
 from realyield.operators.joins import join_by_date, join_lookup
 from realyield.operators.packing import pack_daily_means, pack_singly, unpack
 from realyield.operators.panel import SERIES, Panel
@@ -143,29 +143,21 @@ def benchmark_correlation(returns: DataFrame, fx_type: str = BLUE) -> DataFrame:
 def correlation_matrix(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
     """For each user, the correlations among the wallets they follow, the panel's dollar and inflation.
 
-    Every list includes the same two benchmarks. A series is correlated with them once, and lists get the numbers.
+    Every list includes the same two benchmarks. Their vectors, which the calendar bounds, are fetched once.
     """
     vectors = unit_vectors(returns, SERIES, "panel_date", "return_pct").withColumn("series", F.struct(*SERIES))
     vectors, is_wallet = materialize(vectors, "vectors"), F.col("kind") == FUND
-    benchmarks = vectors.where(~is_wallet).agg(F.collect_list(F.struct("series", "vector"))).scalar()
-
-    def against(benchmark: Column) -> Column:
-        same = F.col("series") == benchmark["series"]
-        correlation = unit_correlation(F.col("vector"), benchmark["vector"], same).alias("correlation")
-        return F.struct(F.col("series").alias("a"), benchmark["series"].alias("b"), correlation)
-
-    vectors = vectors.withColumn("cells", benchmarks).withColumn("cells", F.transform("cells", against))
+    benchmarks = [
+        (F.struct(*(F.lit(row[name]).alias(name) for name in SERIES)), row.vector)
+        for row in vectors.where(~is_wallet).collect()
+    ]
     slots = watchlists.select("watchlist_id", followed_wallets().alias("wallets")).select(
         "watchlist_id", F.size("wallets").alias("n_slots"), F.posexplode("wallets").alias("slot", "instrument")
     )
     members = join_lookup(slots, vectors.where(is_wallet), ["instrument"])
-    mirrored = F.expr("transform(cells, cell -> struct(cell.b AS a, cell.a AS b, cell.correlation AS correlation))")
-    among_benchmarks = vectors.where(~is_wallet).agg(F.flatten(F.collect_list("cells"))).scalar()
-    cells = (
-        correlation_matrices(members, "watchlist_id")
-        .union(members.select("watchlist_id", F.inline(F.concat("cells", mirrored))))
-        .union(watchlists.withColumn("cells", among_benchmarks).select("watchlist_id", F.inline("cells")))
-    )
+    cells = correlation_matrices(members, "watchlist_id", benchmarks)
+    if benchmarks:
+        cells = cells.union(watchlists.select("watchlist_id", F.inline(cells_among(benchmarks))))
     return cells.select(
         "watchlist_id",
         *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in SERIES),

@@ -15,6 +15,9 @@ from realyield.session import spread
 
 BLOCK_SIZE = 64
 
+# A few series, each as a constant name and its unit vector.
+Common = Sequence[tuple[Column, list[float] | None]]
+
 
 def _varies(value: str) -> Column:
     """A deviation cannot tell: that of a constant can come out just above 0 when partial results are merged."""
@@ -42,37 +45,59 @@ def unit_vectors(rows: DataFrame, keys: Sequence[str], date_column: str, value:
     return series.select(*keys, vector.alias("vector"))
 
 
-def unit_correlation(left: Column, right: Column, is_same_series: Column) -> Column:
-    """The correlation of two `unit_vectors`: null if either is, and exactly 1 for a series with itself."""
-    product = F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
-    return F.when(is_same_series & left.isNotNull(), 1.0).otherwise(clamp(product, -1.0, 1.0))
+def _gram(vectors: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, einsum adds in one order, so a pair has the same value in every tile."""
+    return np.einsum("id,jd->ij", vectors, vectors)
+
+
+def _stacked(vectors: pa.Array) -> np.ndarray:
+    """Vectors as the rows of a matrix, with NaN for a null one."""
+    values, varies = (part.to_numpy(zero_copy_only=False) for part in (vectors.flatten(), vectors.is_valid()))
+    stacked = np.full((len(vectors), max(1, len(values) // max(1, varies.sum()))), np.nan)
+    stacked[varies] = values.reshape(-1, stacked.shape[1])
+    return stacked
 
 
-def _dot_products(vectors: Column) -> Column:
-    """The products of all vectors in an array with each other, as a square matrix laid out row by row."""
+def _dot_products(vectors: Column, common: list[list[float] | None]) -> Column:
+    """The products of all vectors in an array and the `common` ones, as a square matrix laid out row by row."""
 
     @F.arrow_udf("array<double>")
     def gram(tiles: pa.Array) -> pa.Array:
-        members = tiles.flatten()
-        values = members.flatten().to_numpy(zero_copy_only=False)
-        varies = members.is_valid().to_numpy(zero_copy_only=False)
-        stacked = np.full((len(members), max(1, len(values) // max(1, varies.sum()))), np.nan)
-        stacked[varies] = values.reshape(-1, stacked.shape[1])
-        sizes = tiles.value_lengths().to_numpy()
-        # Unlike a matrix product, einsum adds in one order, so a pair has the same value in every tile.
-        products = [np.einsum("id,jd->ij", tile, tile).ravel() for tile in np.split(stacked, np.cumsum(sizes)[:-1])]
-        offsets = pa.array(np.r_[0, np.cumsum(sizes**2)], pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(products), from_pandas=True))
+        members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
+        stacked = _stacked(pa.concat_arrays([members, pa.array(common, members.type)]))
+        *own, shared = np.split(stacked, np.cumsum(sizes))
+        products = np.concatenate([_gram(np.vstack([tile, shared])).ravel() for tile in own])
+        offsets = pa.array(np.r_[0, np.cumsum((sizes + len(common)) ** 2)], pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(products, from_pandas=True))
 
     return gram(vectors)
 
 
-def correlation_matrices(members: DataFrame, group: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _correlation(product: Column, is_same_series: Column) -> Column:
+    return F.when(is_same_series & product.isNotNull(), 1.0).otherwise(clamp(product, -1.0, 1.0))
+
+
+def cells_among(common: Common) -> Column:
+    """A constant array of ``a``, ``b`` and ``correlation`` for all pairs of one or more series."""
+    products = _gram(_stacked(pa.array([vector for _, vector in common], pa.list_(pa.float64()))))
+
+    def cell(row: int, column: int) -> Column:
+        product = F.nanvl(F.lit(products[row, column].item()), F.lit(None))
+        correlation = _correlation(product, F.lit(row == column)).alias("correlation")
+        return F.struct(common[row][0].alias("a"), common[column][0].alias("b"), correlation)
+
+    return F.array(*(cell(*place) for place in np.ndindex(products.shape)))
+
+
+def correlation_matrices(
+    members: DataFrame, group: str, common: Common = (), block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The correlation matrix of each group, as rows of `group`, ``a``, ``b`` and ``correlation``.
 
     `members` has one row per group and ``series``, with its unit ``vector`` and a ``slot`` below the
     group's ``n_slots``. A matrix is cut into tiles of two blocks of slots, so no task holds more than
     twice `block_size` vectors of a group, and a group that fits one block ships each vector once.
+    Each member is also paired with the `common` series, whose vectors travel with the plan and are never shuffled.
     """
     block, other = F.col("block"), F.col("other")
     last_block = F.floor((F.col("n_slots") - 1) / block_size)
@@ -86,6 +111,7 @@ def correlation_matrices(members: DataFrame, group: str, block_size: int = BLOCK
             F.struct(F.struct("series", block).alias("label"), "vector").alias("member"),
         )
     )
+    shared = [F.array(F.struct(name.alias("series"), F.lit(None).cast("long").alias("block"))) for name, _ in common]
     tiles = (
         spread(in_tiles, group, "low", "high")
         .groupBy(group, "low", "high")
@@ -93,16 +119,16 @@ def correlation_matrices(members: DataFrame, group: str, block_size: int = BLOCK
         .select(
             group,
             (F.col("low") == F.col("high")).alias("on_diagonal"),
-            F.col("tile.label").alias("labels"),
-            _dot_products(F.col("tile.vector")).alias("products"),
+            F.concat("tile.label", *shared).alias("labels"),
+            _dot_products(F.col("tile.vector"), [vector for _, vector in common]).alias("products"),
         )
     )
     row, column = F.col("row"), F.col("column")
-    product = F.get("products", row * F.size("labels") + column)
-    correlation = F.when((row == column) & product.isNotNull(), 1.0).otherwise(clamp(product, -1.0, 1.0))
+    correlation = _correlation(F.get("products", row * F.size("labels") + column), row == column)
+    has_member = F.isnotnull("a.block") | F.isnotnull("b.block")
     return (
         tiles.select("*", F.posexplode("labels").alias("row", "a"))
         .select("*", F.posexplode("labels").alias("column", "b"))
-        .where(F.col("on_diagonal") | (F.col("a.block") != F.col("b.block")))
+        .where((F.col("on_diagonal") & has_member) | (F.col("a.block") != F.col("b.block")))
         .select(group, F.col("a.series").alias("a"), F.col("b.series").alias("b"), correlation.alias("correlation"))
     )
