@@ -12,7 +12,6 @@ from realyield import schemas
 from realyield.analysis.yields import has_price, with_refreshed_yields, with_yields
 from realyield.operators.calendar import date_literal
 from realyield.operators.merge import FATE, RECOMPUTED, REPLACED, FirstWriteWins, keep_first
-from realyield.session import materialize
 from realyield.sinks.footprint import Footprint
 from realyield.sinks.table import Table, Written
 from realyield.sinks.versions import Versions, label_of
@@ -105,7 +104,7 @@ def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label:
         if last_month := max((part.first_day for part in table.parts()), default=None):
             closing_prices(table, (last_month - timedelta(LOOK_BACK_DAYS)).replace(day=1))
         return written
-    batch = table.footprint(materialize(changes, "changes"))
+    batch = table.stage(changes)
     if due:
         month = min((due, *batch.days)).replace(day=1)
         prices = _merged_with_yields(_since(table, month), batch.rows, mode)
@@ -115,5 +114,5 @@ def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label:
 
 def offer_prices(table: Table, offered: DataFrame, mode: FirstWriteWins, label: str = "") -> Written:
     """Write those of the `offered` prices that win their key."""
-    offered = materialize(keep_first(offered, PRICE_KEY), "offered-prices")
-    return write_prices(table, mode.changes(table.read_around(table.footprint(offered)), offered), mode, label)
+    batch = table.stage(keep_first(offered, PRICE_KEY))
+    return write_prices(table, mode.changes(table.read_around(batch), batch.rows), mode, label)

@@ -43,7 +43,7 @@ def insert_late_prices(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     if table.is_as_given():
         refresh_yields(warehouse)
     late = valid_arrivals(arrivals.where(F.datediff(F.to_date("fetched_at"), "price_date") >= LOOK_BACK_DAYS))
-    batch = table.footprint(materialize(late, "late-prices"))
+    batch = table.stage(late)
 
     def prices() -> DataFrame:
         around = table.read(min(batch.days, default=None), keys_of=batch).join(batch.rows, "fund", "left_semi")

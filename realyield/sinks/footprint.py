@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from realyield.session import materialize
 from realyield.sinks.layout import SLOTS, Placement
 
 # Up to this many keys are pushed into a Parquet scan. More would hardly skip anything.
 MAX_PUSHED_KEYS = 512
 
 
+def _places(placement: Placement) -> list[Column]:
+    """Aggregates to the distinct ``days`` and ``slots``. As texts, an observation can hand them to Python too."""
+    places = {"days": placement.day, "slots": placement.bucket()}
+    return [F.expr(f"array_join(collect_set({place})::ARRAY<STRING>, ' ') AS {name}") for name, place in places.items()]
+
+
 @dataclass(frozen=True)
 class Footprint:
     """The days, hash slots and keys of some `rows`, each found when it is first needed.
@@ -25,19 +33,27 @@ class Footprint:
 
     rows: DataFrame
     placement: Placement
+    observed: Observation | None = None
+
+    @classmethod
+    def of_written(cls, rows: DataFrame, placement: Placement, name: str) -> Footprint:
+        """The footprint of `rows` once they are in scratch space. That write notes their days and slots on its way."""
+        observed = Observation()
+        return cls(materialize(rows.observe(observed, *_places(placement)), name), placement, observed)
 
     @cached_property
-    def _days_and_slots(self) -> tuple[list[date], list[int]]:
-        places = (self.placement.day, self.placement.bucket())
-        return self.rows.selectExpr(*(f"collect_set({place})" for place in places)).first()
+    def _days_and_slots(self) -> Mapping[str, str]:
+        if self.observed is None:
+            return self.rows.agg(*_places(self.placement)).first().asDict()
+        return self.observed.get
 
     @property
     def days(self) -> list[date]:
-        return sorted(self._days_and_slots[0])
+        return sorted(map(date.fromisoformat, self._days_and_slots["days"].split()))
 
     @property
     def slots(self) -> set[int]:
-        return set(self._days_and_slots[1])
+        return set(map(int, self._days_and_slots["slots"].split()))
 
     @cached_property
     def key_filter(self) -> Column | None:

@@ -25,7 +25,7 @@ from realyield.functions.rates import DAYS_PER_MONTH, DAYS_PER_YEAR
 from realyield.operators import merge
 from realyield.operators.calendar import date_literal
 from realyield.operators.merge import FATE, conform
-from realyield.session import estimated_bytes, materialize
+from realyield.session import estimated_bytes
 from realyield.sinks.catalog import Scan, View
 from realyield.sinks.footprint import Footprint
 from realyield.sinks.layout import ADDED, DAY, MONTH, WHOLE, Cell, Layout, Part, Placement, current_parts
@@ -117,6 +117,10 @@ class Table:
         """Where `rows` would lie in this table."""
         return Footprint(rows, self._placement)
 
+    def stage(self, rows: DataFrame) -> Footprint:
+        """The `footprint` of `rows` after computing them once, for a batch that is used several times."""
+        return Footprint.of_written(rows, self._placement, "staged")
+
     def _scans(self, parts: list[Part], wanted: Callable[[Part], bool]) -> list[Scan]:
         """The `wanted` parts. A month leaves out the cells that have been rewritten since."""
         months = [part for part in parts if part.kind == MONTH and wanted(part)]
@@ -218,8 +222,10 @@ class Table:
         return self._write_parts(rows, kind, self._placement.folder_name(kind, self._buckets(self.parts())), label)
 
     def append(self, rows: DataFrame, label: str = "") -> Written:
-        """Add `rows` and leave the stored ones as they are."""
-        return self.upsert(rows, (), label)
+        """Add `rows` and leave the stored ones as they are. The first call creates the table, even without rows."""
+        if self.versions():
+            return self.upsert(rows, (), label)
+        return self.write(merge.upsert(self.read(), self._with_fate(rows), ()), label)
 
     def _cells_to_rewrite(self, changes: Footprint, keys: Sequence[str], parts: list[Part], buckets: int) -> set[Cell]:
         """Those in which a stored row gives way, those with too many folders, and the days with too few buckets."""
@@ -242,19 +248,18 @@ class Table:
         without changes nothing is written. The first write takes in all rows, because the inherited ones are not
         in the table's folders yet.
         """
-        changes, is_new = materialize(self._with_fate(changes), "changes"), not self.versions()
-        if is_new and (self.inherited is not None or not changes.isEmpty()):
-            return self.write(merge.upsert(self.read(), changes, keys), label)
-        footprint = self.footprint(changes)
-        if is_new or not footprint.slots:
+        batch = self.stage(self._with_fate(changes))
+        if not self.versions() and (self.inherited is not None or batch.slots):
+            return self.write(merge.upsert(self.read(), batch.rows, keys), label)
+        if not batch.slots:
             self._update_names()
             return Written()
 
         parts = self.parts()
         buckets = self._buckets(parts)
-        cells, placement = self._cells_to_rewrite(footprint, keys, parts, buckets), self._placement
+        cells, placement = self._cells_to_rewrite(batch, keys, parts, buckets), self._placement
         name = f"concat({placement.folder_name(DAY, buckets)}, IF({placement.is_in(cells)}, '', '{ADDED}'))"
-        rows = merge.upsert(self._read_cells(cells), changes, keys if cells else ())
+        rows = merge.upsert(self._read_cells(cells), batch.rows, keys if cells else ())
         return self._write_parts(rows, DAY, name, label)
 
     def name_as(self, name: str) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -21,8 +20,6 @@ from realyield.sources.arrivals import invalid_arrivals, valid_arrivals
 from realyield.sources.responses import LOOK_BACK_DAYS
 from realyield.streaming.landing import Landing
 
-logger = logging.getLogger(__name__)
-
 _EARLIEST_PRICE = FirstWriteWins(PRICE_KEY, provisional=True)
 
 
@@ -31,10 +28,11 @@ def stream_feed(
 ) -> StreamingQuery:
     """Keep the table of one feed current. The receipt of each batch is logged, and handed to `report`."""
 
-    def apply_batch(payloads: DataFrame) -> None:
+    def apply_batch(payloads: DataFrame) -> Receipt:
         receipt = loader.load(warehouse, payloads, provisional=True)
         if report:
             report(receipt)
+        return receipt
 
     checkpoint = warehouse.checkpoint(loader.feed)
     return landing.start(apply_batch, checkpoint, lambda payloads: payloads.where(F.col("feed") == loader.feed))
@@ -45,11 +43,9 @@ def _stream_arrivals(
 ) -> StreamingQuery:
     """Each stream has a quarantine of its own `name`, so that several can run at the same time."""
 
-    def apply_batch(arrivals: DataFrame) -> None:
-        received = deliveries(arrivals, "arrival_id")
-        set_aside = warehouse.quarantine(name).enter(invalid_arrivals(arrivals, days), received)
-        written = write(valid_arrivals(arrivals, days))
-        logger.info("%s: %s, %d set aside", name, written, set_aside)
+    def apply_batch(arrivals: DataFrame) -> Written:
+        warehouse.quarantine(name).enter(invalid_arrivals(arrivals, days), deliveries(arrivals, "arrival_id"))
+        return write(valid_arrivals(arrivals, days))
 
     return landing.start(apply_batch, warehouse.checkpoint(name))
 

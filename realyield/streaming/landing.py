@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from realyield.session import configured, scratch_path, scratch_scope
 from realyield.sources.tables import TableFolder
 
+logger = logging.getLogger(__name__)
+
 REPLAY_BATCHES = 3
 
 # Unless the session says otherwise, a stream's state lies outside the heap and a batch saves only what it changed.
@@ -47,12 +50,13 @@ class Landing:
         """Hand the rows, or what they become `through` a transformation, to `apply_batch`, resuming from `checkpoint`.
 
         Of an aggregation, a batch has the groups that changed. A batch that was interrupted is handed over again,
-        so `apply_batch` has to be repeatable.
+        so `apply_batch` has to be repeatable. The counts that it returns are logged.
         """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                apply_batch(batch)
+                counts = apply_batch(batch)
+            logger.info("Batch %d of %s: %s", batch_id, checkpoint, counts)
 
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
         rows = reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)

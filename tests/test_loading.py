@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from realyield import schemas
 from realyield.jobs import loaders, upkeep
@@ -119,6 +120,19 @@ def test_a_refresh_that_fails_midway_is_finished_by_a_restart(warehouse, monkeyp
         assert version_counts() == [1] * 5
 
 
+def test_a_load_that_fails_leaves_its_table_and_counts_its_responses_when_it_is_repeated(spark, blank):
+    def write_on_a_full_disk(batch):
+        return batch.table.write(batch.table.read().withColumn("bank", F.raise_error("disk full").cast("string")))
+
+    first, both = (responses(spark, "deposits", *['[{"entidad":"Uno"},{"entidad":null}]'] * count) for count in (1, 2))
+    loaders.DEPOSITS.load(blank, first)
+    stored = rows(blank["deposit_rates"])
+    with pytest.raises(Exception, match="disk full"):
+        replace(loaders.DEPOSITS, write=write_on_a_full_disk).load(blank, both)
+    assert rows(blank["deposit_rates"]) == stored
+    assert loaders.DEPOSITS.load(blank, both)[1:5] == (1, 1, 1, 0)
+
+
 def test_appending_prices_again_adds_nothing(warehouse):
     columns = schemas.INPUT["fund_nav"].names
     stored = rows(warehouse["fund_nav"], *columns)
