@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from realyield.llm.columns import SPACE, let, total, whole_text, words
-from realyield.operators.ranking import top_rows
+from realyield.llm.common_words import common_words
 from realyield.session import materialize
 
 # Digits and small or caseless letters, white space, capitals, ordinary punctuation, emphasis and markup symbols.
@@ -101,20 +101,6 @@ def _repeated_words(tokens: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
-    """Per ``lang``, its most frequent words in lower case, as an array ``common``.
-
-    Spellings are counted as they stand, so that each is checked and lower-cased once, not once per occurrence.
-    """
-    word = F.col("word")
-    every = texts.where(F.isnotnull("lang")).select("lang", F.explode(words(F.col("text"))).alias("word"))
-    spellings = every.groupBy("lang", "word").count()
-    if_letters = F.sum(F.when(word.rlike(r"\A\p{L}+\z"), F.col("count"))).alias("count")
-    counted = spellings.groupBy("lang", F.lower(word).alias("word")).agg(if_letters).where(F.isnotnull("count"))
-    leaders = top_rows(counted, ["lang"], [F.desc("count"), "word"], how_many)
-    return leaders.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
-
-
 def _word_counts(tokens: Column, common: Column) -> Column:
     """How often each of the `common` words occurs, followed by the number of all other words."""
 
@@ -132,7 +118,7 @@ def _word_counts(tokens: Column, common: Column) -> Column:
 def _measure(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = docs.select(carried.alias("doc"), lang.cast("string").alias("lang"), whole_text().alias("text"))
-    common = materialize(_common_words(texts, rules.common_words), "common-words")
+    common = materialize(common_words(texts, rules.common_words), "common-words")
     text, tokens, chars = F.col("text"), F.col("tokens"), F.col("char_counts")
     split = texts.join(common, "lang", "left").withColumns({"tokens": words(text), "char_counts": _class_counts(text)})
     counts = {
