@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from realyield.llm.arrays import from_flat, offsets_of
 from realyield.llm.batches import Columns, blocks, map_batches
 from realyield.llm.columns import id_and_text
+from realyield.llm.parcels import MAX_TASKS
 from realyield.llm.tokenization import BLOCK_BYTES, share_tokenizer, worker_encoder
 
 _ENCODED = "doc_id long, shard_offset long, n_tokens long, ids array<int>"
@@ -26,11 +27,26 @@ _WRITER_OPTIONS = {
     "dictionary": {"parquet.enable.dictionary": "true"},
     "delta": {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"},
 }
+# With this many rows of ballast for a text of mean length, a range holds at most a quarter more than its share.
+_BALLAST_ROWS = 4
+
+
+def _with_ballast(texts: DataFrame, row_bytes: int) -> DataFrame:
+    """The rows with a ``text_hash``, each followed by a copy without its text for every `row_bytes` of that.
+
+    Spark cuts ranges of equally many rows, which then also have about equally many bytes.
+    """
+    ballast = F.array_repeat(F.lit(None).cast("string"), (F.octet_length("text") / row_bytes).cast("int"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    return hashed.withColumn("text", F.explode(F.concat(F.array("text"), ballast)))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are encoded, how much text makes a shard, and the sizes of row groups and of indexed pages."""
+    """How ids are encoded, how much text makes a shard, and the sizes of row groups and of indexed pages.
+
+    Shards grow beyond that size once there are `MAX_TASKS` of them.
+    """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     shard_text_bytes: int = 64 << 20
@@ -96,20 +112,21 @@ class TokenFiles:
         a hash of their text, and rows without an id come last.
         """
         texts, tokenizer = id_and_text(docs), share_tokenizer(self.spark, tokenizer_path)
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        n_texts, text_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
         n_shards = max(self.spark.sparkContext.defaultParallelism, -(-text_bytes // layout.shard_text_bytes))
-        order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+        order = F.asc_nulls_last("doc_id"), "text_hash"
+        weighted = _with_ballast(texts, 1 + text_bytes // (_BALLAST_ROWS * max(n_texts, 1)))
+        ordered = weighted.repartitionByRange(min(n_shards, MAX_TASKS), *order).sortWithinPartitions(*order)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             written = 0
-            for block in blocks(batches, BLOCK_BYTES):
+            for block in blocks((batch.filter(batch["text"].is_valid()) for batch in batches), BLOCK_BYTES):
                 ids, sizes = worker_encoder(tokenizer.value).encode(block["text"], end_id)
                 offsets, written = written + offsets_of(sizes)[:-1], written + len(ids)
                 lists = from_flat(ids, sizes)
                 yield {"doc_id": block["doc_id"], "shard_offset": offsets, "n_tokens": sizes, "ids": lists}
 
-        encoded = map_batches(texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order), encode, _ENCODED)
-        sharded = encoded.withColumn("shard", F.spark_partition_id())
+        sharded = map_batches(ordered, encode, _ENCODED).withColumn("shard", F.spark_partition_id())
         sharded.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
         self._write_manifest()
         return self

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from realyield.llm.token_files import Layout, TokenFiles
 from realyield.llm.tokenization import tokenizer_file
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, settings
 
 NAME, END = "word_bpe_49k.json", 2
 CORPUS = with_odd_rows([*(prose(seed, 5 + seed) for seed in range(400)), prose(1, 60_000)])
@@ -52,6 +52,15 @@ def test_a_range_of_the_stream_is_cut_from_the_documents_that_hold_it(files, sta
     assert [token for row in parts for token in row.ids] == stream[start:end]
 
 
+def test_shards_are_of_similar_size_when_all_long_texts_have_neighbouring_ids(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=4).selectExpr("id AS doc_id", "repeat('so ', IF(id < 200, 2000, 5)) AS text")
+    # Batches this small can consist of ballast alone.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "32"}):
+        files = TokenFiles(spark, str(tmp_path)).write(docs, tokenizer_file(NAME), END, Layout(shard_text_bytes=160_000))
+    n_docs, n_tokens = zip(*files.manifest().select("n_docs", "shard_tokens").collect())
+    assert sum(n_docs) == 4000 and len(n_tokens) >= 8 and max(n_tokens) < 2 * sum(n_tokens) / len(n_tokens)
+
+
 def test_an_empty_table_gives_an_empty_corpus_that_is_not_overwritten(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path)).write(documents(spark, []), tokenizer_file(NAME), END)
     assert files.documents().isEmpty()
