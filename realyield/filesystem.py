@@ -46,6 +46,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file at a path that nothing has yet."""
+    file_system, location = _open(spark.sparkContext, path)
+    if not file_system.createNewFile(location):
+        raise OSError(f"Could not create {path}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a path that nothing has yet."""
     (file_system, old), (_, new) = (_open(spark.sparkContext, path) for path in (source, target))

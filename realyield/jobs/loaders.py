@@ -20,6 +20,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ from realyield.jobs.prices import PRICE_KEY, offer_prices
 from realyield.jobs.warehouse import Warehouse
 from realyield.operators import merge
 from realyield.operators.merge import FirstWriteWins
-from realyield.session import materialize, scratch_scope
+from realyield.session import materialize, run_together, scratch_scope
 from realyield.sinks.ledger import deliveries
 from realyield.sinks.table import Table, Written
 from realyield.sources import offers, responses
@@ -133,7 +134,8 @@ class Loader:
         """Quarantine what is unusable in this feed's `payloads`, merge the rest into the table and note all as loaded.
 
         With `strict`, an invalid record fails the load before anything is written. `provisional` is for
-        streams; see `FirstWriteWins`. A load that fails raises and gives no receipt.
+        streams; see `FirstWriteWins`. The three writes run side by side, and take effect once all have succeeded.
+        A load that fails raises and gives no receipt.
         """
         with parsed_once(payloads, [self.feed]) as records:
             return self.load_records(warehouse, records, strict, provisional)
@@ -146,9 +148,16 @@ class Loader:
         if strict:
             require_valid(records)
         received = deliveries(records, "payload_id")
-        n_quarantined = warehouse.quarantine(self.feed).enter(problems(records), received)
-        rows = self.write(Batch(warehouse, warehouse.table(self.table_name), records, provisional, label))
-        n_new = warehouse.loaded_responses(self.feed).enter(received.rows, received, label)
+        table = warehouse.table(self.table_name).draft()
+        quarantine, loaded = warehouse.quarantine(self.feed).draft(), warehouse.loaded_responses(self.feed).draft()
+        writes = (
+            partial(self.write, Batch(warehouse, table, records, provisional, label)),
+            partial(quarantine.enter, problems(records), received),
+            partial(loaded.enter, received.rows, received, label),
+        )
+        rows, n_quarantined, n_new = run_together(warehouse.spark, writes)
+        # The responses count as loaded last, so a load that dies even here is done again.
+        Table.publish(quarantine.table, table, loaded.table)
         changed = rows.inserted, rows.updated, rows.removed
         receipt = Receipt(self.table_name, n_new, *changed, n_quarantined, rows.in_files)
         logger.info("%s", receipt)

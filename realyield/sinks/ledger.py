@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +37,17 @@ class Ledger:
     path: str
     schema: StructType
     layout: Layout = Layout()
+    unpublished: list[str] | None = None
 
     @property
     def table(self) -> Table:
         schema = schemas.extend(self.schema, fetch_date=schemas.DATE)
-        return Table(self.spark, self.path, schema, _BY_DELIVERY.date_column, [_BY_DELIVERY.key], layout=self.layout)
+        placement = _BY_DELIVERY.date_column, [_BY_DELIVERY.key]
+        return Table(self.spark, self.path, schema, *placement, layout=self.layout, unpublished=self.unpublished)
+
+    def draft(self) -> Ledger:
+        """The ledger with a `Table.draft` as its table."""
+        return replace(self, unpublished=[])
 
     def read(self, since: date | None = None) -> DataFrame:
         """All entries, or those fetched from `since` onward."""

@@ -1,7 +1,7 @@
 """Parquet tables that can be changed safely without a table format.
 
 Plain Parquet has no update and no rollback. Here every write goes to a new version folder and takes effect
-when Spark marks it complete. Readers keep the state they started with, and a failed write is never seen. There is
+when it is marked complete. Readers keep the state they started with, and a failed write is never seen. There is
 no log: the names of the folders say all that a reader needs (see `layout`).
 """
 
@@ -79,10 +79,11 @@ class Table:
     inherited: DataFrame | None = None
     layout: Layout = Layout()
     hidden_from: str | None = None
+    unpublished: list[str] | None = None
 
     @property
     def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+        return Versions(self.spark, self.path, self.unpublished)
 
     @property
     def _placement(self) -> Placement:
@@ -103,6 +104,23 @@ class Table:
         """The table as it was before the first write with `label`."""
         return replace(self, hidden_from=label)
 
+    def draft(self) -> Table:
+        """The table for a writer whose writes nobody else sees until they are handed to `publish`."""
+        return replace(self, unpublished=[])
+
+    @staticmethod
+    def publish(*drafts: Table) -> None:
+        """Let the writes of some `drafts` take effect in the given order, each by the creation of one empty file."""
+        for draft in drafts:
+            draft._versions.mark()
+        for draft in drafts:
+            draft._after_write()
+
+    def _after_write(self) -> None:
+        if not self.unpublished:
+            self._update_names()
+            self._tidy()
+
     def _all_parts(self) -> list[Part]:
         folders = set(filesystem.find(self.spark, self.path, "v[0-9]*/*=*"))
         if self.date_column is None:
@@ -212,8 +230,7 @@ class Table:
         )
         options = self.layout.writer_options(self._placement.key)
         self._versions.add(ordered.write.options(**options).partitionBy(kind), label)
-        self._update_names()
-        self._tidy()
+        self._after_write()
         return Written(**counted.get)
 
     def write(self, rows: DataFrame, label: str = "") -> Written:
@@ -252,7 +269,7 @@ class Table:
         if not self.versions() and (self.inherited is not None or batch.slots):
             return self.write(merge.upsert(self.read(), batch.rows, keys), label)
         if not batch.slots:
-            self._update_names()
+            self._after_write()
             return Written()
 
         parts = self.parts()
@@ -291,9 +308,9 @@ class Table:
 
     def _tidy(self) -> None:
         """Remove what this run wrote and has since replaced, so that a stream does not pile up folders."""
-        versions, own = self._versions.complete(), self._versions.own()
-        if len(own) > GRACE_WRITES + 1:
-            recent = range(len(versions) - GRACE_WRITES, len(versions) + 1)
+        if len(own := self._versions.own()) > GRACE_WRITES + 1:
+            versions = self._versions.complete()
+            recent = range(max(len(versions) - GRACE_WRITES, 0), len(versions) + 1)
             labelled = [end for end, version in enumerate(versions) if label_of(version) and version > min(own)]
             self._versions.retire(self._unused_folders([versions[:end] for end in (*labelled, *recent)]))
 

@@ -16,6 +16,7 @@ from realyield.operators.merge import conform
 logger = logging.getLogger(__name__)
 
 _DIGITS = 10
+_MARK = "_SUCCESS"
 _written: dict[tuple[str, str], dict[str, filesystem.WrittenFolder]] = {}
 
 
@@ -29,14 +30,25 @@ def label_of(version: str) -> str:
 
 @dataclass(frozen=True)
 class Versions:
-    """The folders ``v<number>`` or ``v<number>_<label>`` below `path`. There must be one writer at a time."""
+    """The folders ``v<number>`` or ``v<number>_<label>`` below `path`. There must be one writer at a time.
+
+    Given a list for the `unmarked` ones, new versions are noted there instead of being marked as fully written.
+    """
 
     spark: SparkSession
     path: str
+    unmarked: list[str] | None = None
 
     def complete(self) -> list[str]:
-        """The versions that Spark has marked as fully written, oldest first."""
-        return [marker.split("/")[0] for marker in filesystem.find(self.spark, self.path, "v[0-9]*/_SUCCESS")]
+        """The versions that are fully written, oldest first."""
+        marks = filesystem.find(self.spark, self.path, f"v[0-9]*/{_MARK}")
+        return [*(mark.split("/")[0] for mark in marks), *(self.unmarked or ())]
+
+    def mark(self) -> None:
+        """Let everyone see the `unmarked` versions."""
+        while self.unmarked:
+            filesystem.make_file(self.spark, f"{self.path}/{self.unmarked[0]}/{_MARK}")
+            del self.unmarked[0]
 
     def started(self) -> list[str]:
         return filesystem.find(self.spark, self.path, "v[0-9]*")
@@ -52,8 +64,10 @@ class Versions:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
         number = 1 + max((int(name[1:].partition("_")[0]) for name in self.started()), default=0)
         name = f"v{number:0{_DIGITS}d}" + (f"_{label}" if label else "")
-        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", self.unmarked is None)
         self.own()[name] = filesystem.WrittenFolder(self.spark, marking, f"{self.path}/{name}")
+        if self.unmarked is not None:
+            self.unmarked.append(name)
         logger.info("Wrote %s/%s", self.path, name)
         return name
 
