@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from realyield.analysis.inflation import monthly_figures
+from realyield.analysis.inflation import compoundable, monthly_figures
 from realyield.analysis.yields import YIELD_LIMIT, known_yields
 from realyield.functions.numbers import clamp, zero_if_tiny
-from realyield.functions.rates import MONTHS_PER_YEAR, renewed_monthly_pct
+from realyield.functions.rates import DAYS_PER_YEAR, MONTHS_PER_YEAR, daily_factor_of_monthly, renewed_monthly_pct
 from realyield.operators.joins import join_by_date, join_lookup
 from realyield.operators.ranking import top_rows
-from realyield.operators.series import exact_mean
+from realyield.operators.series import cumulative_product, exact_mean, in_order, so_far
 from realyield.session import materialize
 
 # Rungs of the yield ladder per unit of log growth. One rung spans at most about a thousand distinct rates.
 RUNGS_PER_LOG_UNIT = 64
+# The usual term of a deposit.
+TERM_DAYS = 30
 
 
 def _offers(rates: DataFrame, rate: str, *keys: str) -> DataFrame:
@@ -68,6 +70,58 @@ def real_return(deposit_rates: DataFrame, inflation: DataFrame) -> DataFrame:
     )
 
 
+def _renewals(offers: DataFrame, term_days: int) -> DataFrame:
+    """Each offer once for every term that opens before the bank's next offer, so no day has to be filled in."""
+    history = in_order(["bank"], "rate_date")
+    first_day = F.first("rate_date").over(history)
+    age = F.datediff("rate_date", first_day)
+    next_age = F.coalesce(F.datediff(F.lead("rate_date").over(history), first_day), age + 1)
+    first_term, last_term = F.ceil(age / term_days).cast("int") + 1, F.ceil(next_age / term_days).cast("int")
+    return (
+        offers.withColumns({"first_day": first_day, "first_term": first_term, "last_term": last_term})
+        .where(F.col("first_term") <= F.col("last_term"))
+        .withColumn("term_no", F.explode(F.sequence("first_term", "last_term")))
+        .withColumn("opened_on", F.date_add("first_day", (F.col("term_no") - 1) * term_days))
+    )
+
+
+def _term_inflation(inflation: DataFrame, term_days: int) -> DataFrame:
+    """The ``price_growth`` in a term that is ``opened_on`` a day, if all months that it touches have a figure."""
+    days = monthly_figures(compoundable(inflation)).select(
+        F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("day"),
+        daily_factor_of_monthly(F.col("monthly_pct")).alias("factor"),
+    )
+    return (
+        days.withColumn("opened_on", F.explode(F.sequence(F.date_sub("day", term_days - 1), "day")))
+        .groupBy("opened_on")
+        .agg(F.when(F.count("*") == term_days, F.product("factor")).alias("price_growth"))
+    )
+
+
+def rolled_over(deposit_rates: DataFrame, inflation: DataFrame, term_days: int = TERM_DAYS) -> DataFrame:
+    """Term by term, the ``balance`` to which 100 grows at each bank if the deposit is always renewed with its interest.
+
+    It opens on the day of the bank's first offer to clients, and is renewed until that of its last. A term earns
+    simple interest at the latest rate offered by its opening. ``inflation_level`` is what it takes at the term's end
+    to buy what the 100 did, and is null from the first term that touches a month without a figure.
+    """
+    if term_days < 1:
+        raise ValueError("A term lasts at least one day.")
+    terms, price_growth = in_order(["bank"], "term_no"), F.col("price_growth")
+    growth = 1 + F.col("offered_rate").cast("double") * term_days / DAYS_PER_YEAR
+    is_measured = F.count(price_growth).over(so_far(terms)) == F.col("term_no")
+    renewals = _renewals(_offers(deposit_rates, "client_rate"), term_days)
+    levels = join_by_date(renewals, _term_inflation(inflation, term_days), "opened_on", "left").select(
+        "bank",
+        "term_no",
+        "opened_on",
+        "offered_rate",
+        (100 * cumulative_product(growth, terms)).alias("balance"),
+        F.when(is_measured, 100 * cumulative_product(price_growth, terms)).alias("inflation_level"),
+    )
+    return levels.withColumn("real_gap", F.col("balance") - F.col("inflation_level"))
+
+
 def _rung(yield_pct: Column) -> Column:
     return F.floor(F.log1p(F.greatest(yield_pct, F.lit(0.0)) / 100) * RUNGS_PER_LOG_UNIT)
 

@@ -19,6 +19,12 @@ def deposit_real_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return deposits.real_return(tables["deposit_rates"], tables["inflation"])
 
 
+def deposit_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 100 grew to at each bank in a 30-day deposit that was always renewed, beside inflation."""
+    tables = TableFolder(spark, data_dir)
+    return deposits.rolled_over(tables["deposit_rates"], tables["inflation"])
+
+
 def fund_vs_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each fund's daily yield stands among all banks' term deposits of that day."""
     tables = TableFolder(spark, data_dir)
