@@ -53,7 +53,12 @@ def poll(spark, feed, *records, key=None, number=1):
 def scans(monkeypatch):
     """Every read of a table that is planned during a test."""
     planned, read = [], Table._read
-    monkeypatch.setattr(Table, "_read", lambda *args: planned.append(read(*args)) or planned[-1])
+
+    def read_and_note(*args):
+        planned.append(scan := read(*args))
+        return scan
+
+    monkeypatch.setattr(Table, "_read", read_and_note)
     return planned
 
 
