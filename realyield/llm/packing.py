@@ -19,11 +19,13 @@ from realyield.llm.arrays import from_bytes, offsets_of, owners, ranges
 from realyield.llm.batches import Columns, map_blocks
 from realyield.llm.columns import id_and_text
 from realyield.llm.tokenization import BLOCK_BYTES, share_tokenizer, worker_encoder
-from realyield.session import materialize
+from realyield.session import configured, materialize
 
 SEQUENCE_TOKENS = 2048
 _PIECES_PER_GROUP = 256
 _MAX_GROUPS_PER_LENGTH = 1 << 16
+# By default a worker is sent up to 64 MB of text at once, and both it and the JVM keep buffers of that size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES // 2)}
 _SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
@@ -38,6 +40,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     def cut(block: pa.RecordBatch) -> Columns:
         ids, sizes = worker_encoder(tokenizer.value).encode(block["text"], end_id)
+        # The worker outlives this stage, and would sit on what it has freed while the JVM shuffles the ids.
+        pa.default_memory_pool().release_unused()
         counts = -(-sizes // capacity)
         doc, piece = owners(counts), ranges(0, counts)
         end = sizes[doc] - (counts[doc] - 1 - piece) * capacity
@@ -83,7 +87,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Sequences are numbered from 0, hold at most `capacity` tokens and have no gaps.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces").select("length", F.struct("*").alias("piece"))
+    with configured(pieces.sparkSession, _SMALL_BATCHES):
+        pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.select("length", F.struct("*").alias("piece"))
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         if not 0 < length <= capacity:

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from realyield.llm import cutting_stock, packing
-from realyield.llm.tokenization import tokenizer_file
+from realyield.llm.batches import map_batches
+from realyield.llm.tokenization import BLOCK_BYTES, tokenizer_file
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, rows
 
@@ -44,6 +45,21 @@ def test_every_piece_has_one_place_in_sequences_without_gaps(spark):
     assert list(pieces) == list(range(cutting_stock.solve(demand).total()))
 
 
+def test_a_worker_is_sent_no_more_text_at_once_than_it_encodes(spark):
+    def cut(batches):
+        for batch in batches:
+            ones = np.ones(len(batch), np.int64)
+            yield {"doc_id": batch["id"], "piece": ones, "length": ones, "ids_crc32": ones, "sent": ones * batch.nbytes}
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(1000, numPartitions=1).selectExpr("id", "repeat('word ', 2000) AS text")
+    pieces = map_batches(docs, cut, "doc_id long, piece long, length long, ids_crc32 long, sent long")
+    sent = [size for (size,) in rows(packing.pack_pieces(pieces, 16), "sent")]
+    assert len(sent) == 1000 and max(sent) <= BLOCK_BYTES
+    assert spark.conf.get(setting) == before
+
+
 def test_an_empty_table_packs_into_nothing(spark):
     assert packing.pack_documents(documents(spark, []), tokenizer_file(NAME), 0).isEmpty()
 
