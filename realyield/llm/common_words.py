@@ -28,10 +28,10 @@ def common_words(texts: DataFrame, how_many: int, short_bytes: int = 4, n_bucket
     `short_bytes` and `n_buckets` decide how much is left for the second pass, never the result.
     """
 
-    def occurrences(rows: DataFrame) -> DataFrame:
-        every = rows.select("lang", F.explode(words(F.col("text"))).alias("word")).withColumn("lower", F.lower("word"))
+    def occurrences(rows: DataFrame, *kept: str) -> DataFrame:
+        every = rows.select("lang", *kept, F.explode(words(F.col("text"))).alias("word"))
         bucket = F.when(F.octet_length("lower") > short_bytes, F.pmod(F.hash("lower"), n_buckets))
-        return every.select("lang", "word", bucket.alias("bucket"))
+        return every.withColumn("lower", F.lower("word")).select("lang", *kept, "word", bucket.alias("bucket"))
 
     def most_frequent(counts: DataFrame) -> DataFrame:
         return top_rows(counts, ["lang"], [F.desc("count"), "word"], how_many).select(*counts.columns)
@@ -43,8 +43,10 @@ def common_words(texts: DataFrame, how_many: int, short_bytes: int = 4, n_bucket
 
     bars = leaders.groupBy("lang").agg(F.when(F.count("*") == how_many, F.min("count")).alias("bar"))
     buckets = tallies.where(~is_short).join(bars, "lang", "left").where(F.col("count") >= F.coalesce("bar", F.lit(0)))
-    buckets = materialize(buckets.select("lang", "bucket"), "open-buckets")
+    buckets = materialize(buckets.groupBy("lang").agg(F.collect_list("bucket").alias("open")), "open-buckets")
     if not buckets.isEmpty():
-        rivals = occurrences(texts.join(buckets, "lang", "left_semi")).join(buckets, ["lang", "bucket"], "left_semi")
+        # A text meets its language's open buckets once, however often it repeats their words.
+        rivals = occurrences(texts.select("lang", "text").join(buckets, "lang"), "open")
+        rivals = rivals.where(F.array_contains("open", F.col("bucket")))
         leaders = most_frequent(leaders.unionByName(_in_lower_case(rivals.groupBy("lang", "word").count())))
     return leaders.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))

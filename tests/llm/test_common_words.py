@@ -5,7 +5,7 @@ import pytest
 
 from realyield.llm.common_words import common_words
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import final_plan, shuffled_rows
+from tests.support import final_plan, joined_rows, shuffled_rows
 
 SCHEMA = "lang string, text string"
 CORPUS = [
@@ -45,3 +45,9 @@ def test_rare_long_words_are_not_shuffled_and_need_no_second_pass(spark):
     assert "Generate" not in final_plan(common_words(corpus("of the"), 2))
     found = common_words(corpus("of the notwithstanding notwithstanding"), 2)
     assert shuffled_rows(found) < 200 and found.first().common == ["notwithstanding", "of"]
+
+
+def test_a_frequent_long_word_is_not_joined_once_per_occurrence(spark):
+    found = common_words(documents(spark, [("xx", "of of the" + " notwithstanding" * 200)] * 100, SCHEMA), 2)
+    assert joined_rows(found) == 100
+    assert found.first().common == ["notwithstanding", "of"]

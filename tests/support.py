@@ -76,7 +76,7 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
-def _plan_total(frame: DataFrame, step: str, name: str) -> int:
+def _plan_total(frame: DataFrame, step: str | tuple[str, ...], name: str) -> int:
     """The sum of a metric over the steps of one kind while running `frame`."""
     with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         frame.collect()
@@ -97,3 +97,8 @@ def shuffled_rows(frame: DataFrame) -> int:
 def decoded_rows(frame: DataFrame) -> int:
     """How many rows are read from files while running `frame`. Those of skipped row groups and pages are not."""
     return _plan_total(frame, "Scan parquet", "numOutputRows")
+
+
+def joined_rows(frame: DataFrame) -> int:
+    """How many rows come out of equi-joins while running `frame`."""
+    return _plan_total(frame, ("BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin"), "numOutputRows")
