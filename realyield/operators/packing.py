@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from realyield.operators.panel import SERIES
+from realyield.session import gather
 
 DAYS_PER_PACK = 8
 
@@ -60,7 +61,7 @@ def unpack(*packs: DataFrame) -> DataFrame:
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packs)
     further = [name for name in rows.columns if name not in (*SERIES, "panel_date", "levels")]
     return (
-        rows.repartition("instrument")
+        gather(rows, "instrument")
         .sortWithinPartitions("instrument", "kind", "panel_date")
         .selectExpr("*", "posexplode_outer(levels) AS (slot, level)")
         .where("level IS NOT NULL")

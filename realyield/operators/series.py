@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from realyield.functions.rates import change_pct
 from realyield.operators.calendar import Calendar, date_literal
 from realyield.operators.joins import join_lookup
-from realyield.session import estimated_bytes, materialize, spread
+from realyield.session import estimated_bytes, gather, materialize, spread
 
 _STORED_BYTES_PER_ROW = 16
 
@@ -66,12 +66,12 @@ def with_previous(rows: DataFrame, key: str, date_column: str, value: Column, ro
     dated = rows.withColumns({"_day": F.unix_date(date_column), "_value": value})
     crowded = _crowded_keys(rows, key, rows_per_task)
     if crowded is None:
-        return dated.select(*rows.columns, previous)
+        return gather(dated, key).select(*rows.columns, previous)
 
     split, whole = (dated.join(crowded, key, how) for how in ("left_semi", "left_anti"))
     boundaries = split.groupBy(key, "_day").agg(F.max("_value").alias("_value")).select(key, "_day", previous)
     looked_up = join_lookup(split, materialize(boundaries, "boundaries"), [key, "_day"], "left")
-    return whole.select(*rows.columns, previous).union(looked_up.select(*rows.columns, "_previous"))
+    return gather(whole, key).select(*rows.columns, previous).union(looked_up.select(*rows.columns, "_previous"))
 
 
 def exact_mean(decimal_column: Column | str) -> Column:

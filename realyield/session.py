@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -23,6 +24,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Spark puts a source of unknown size at the largest long, less what a choice of columns takes off.
 _NO_ESTIMATE_FROM = 1 << 55
+# As Parquet, this is about half a million daily figures.
+SOURCE_BYTES_PER_TASK = 8 << 20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -120,6 +123,13 @@ def estimated_bytes(rows: DataFrame) -> int | None:
     return estimate if estimate < _NO_ESTIMATE_FROM else None
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` is read from, which no join can inflate. A source without a size counts as empty."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return sum(size for size in sizes if size < _NO_ESTIMATE_FROM)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -136,6 +146,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(spark) + spark.sparkContext.defaultParallelism, *keys)
 
 
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together ahead of a sort, in tasks whose number grows with the sources.
+
+    Adaptive execution only merges partitions, and by their compressed size. Daily series compress so well that
+    it would have a task sort millions of rows. It is left to decide where one wave of tasks is enough.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(source_bytes(rows) / (SOURCE_BYTES_PER_TASK * cores))
+    return rows.repartition(waves * cores, *keys) if waves > 1 else rows.repartition(*keys)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Split a scan that has few files ahead of heavy per-row work. A large scan or a stream is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
