@@ -17,8 +17,9 @@ from realyield.analysis.instruments import ASSET_KINDS, FUND, FX, INFLATION, INF
 from realyield.analysis.market import BY_PRICE, BY_RATE, DEFAULT_WINDOW_DAYS, METRICS, asset_levels, best_return
 from realyield.functions.rates import change_pct
 from realyield.functions.text import label_lookup, percent_text
+from realyield.operators import day_sets
 from realyield.operators.calendar import Calendar, date_literal
-from realyield.operators.joins import join_lookup
+from realyield.operators.joins import join_in_groups, join_lookup
 from realyield.operators.panel import SERIES, Panel
 from realyield.operators.series import by_series, in_order, values_in_order
 from realyield.session import materialize, spread
@@ -182,31 +183,32 @@ def watchlist_panel(
 ) -> DataFrame:
     """Each user's own panel: only the series they follow decide its dates, and inflation starts with it.
 
-    Lists that start on the same date share one inflation index, so there are no more of those than days.
+    Lists that start on the same date share one inflation index, so there are no more of those than days. A list's
+    dates go as a bitmap to each series that it follows, so levels are never shuffled once per follower.
     """
     by_metric = (
         _histories(asset_levels(fund_nav, fx_history, metric)).withColumn("metric", F.lit(metric)) for metric in METRICS
     )
     histories = materialize(reduce(DataFrame.union, by_metric).withColumn("since", F.get("days", 0)), "histories")
-    series = join_lookup(_followed_assets(_with_defaults(watchlists)), histories, ["metric", *SERIES])
-    calendars = (
-        spread(series, "watchlist_id")
-        .withColumn("day", F.explode("days"))
-        .groupBy("watchlist_id")
-        .agg(F.max("since").alias("first_date"), F.collect_set("day").alias("dates"))
-        .withColumn("dates", F.filter("dates", lambda day: day >= F.col("first_date")))
-    )
+    key = ["metric", *SERIES]
+    observed = histories.select(*key, "since", F.element_at("days", -1).alias("until"), F.explode("days").alias("day"))
+    own_days = day_sets.unite(observed.select("*", *day_sets.single_day("day")), key, "since", "until")
+    followed = _followed_assets(_with_defaults(watchlists)).select("watchlist_id", *key)
+    blocks = spread(join_lookup(followed, own_days, key), "watchlist_id").select("*", F.inline("days"))
+    calendars = day_sets.unite(blocks, ["watchlist_id"], "since", "until").withColumnRenamed("since", "first_date")
     calendars = materialize(calendars, "calendars")
 
-    spans = calendars.groupBy("first_date").agg(F.max(F.array_max("dates")).alias("last_date"))
+    def on_own_dates(followers: DataFrame, curves: DataFrame, keys: list[str]) -> DataFrame:
+        level = F.get("levels", F.least(F.datediff("panel_date", "since"), F.size("levels") - 1))
+        return (
+            day_sets.each_member(join_in_groups(followers, curves, keys, "watchlist_id"), "panel_date")
+            .where(F.col("panel_date") >= F.col("first_date"))
+            .select("watchlist_id", *SERIES, "panel_date", level.alias("level"))
+        )
+
+    spans = calendars.groupBy("first_date").agg(F.max("until").alias("last_date"))
     index = same_month_index(spans, "first_date", inflation).groupBy("first_date")
-    prices = join_lookup(calendars, index.agg(values_in_order("level", "index_date").alias("levels")), ["first_date"])
-    columns = ("watchlist_id", *SERIES, "since", "levels", "dates")
+    prices = index.agg(values_in_order("level", "index_date").alias("levels"))
     named = {"kind": F.lit(INFLATION), "instrument": F.lit(INFLATION_NAME), "since": F.col("first_date")}
-    curves = series.join(calendars, "watchlist_id").select(*columns).union(prices.withColumns(named).select(*columns))
-    level = F.get("levels", F.least(F.datediff("panel_date", "since"), F.size("levels") - 1))
-    return (
-        spread(curves, "watchlist_id", "instrument")
-        .withColumn("panel_date", F.explode("dates"))
-        .select("watchlist_id", *SERIES, "panel_date", level.alias("level"))
-    )
+    assets = on_own_dates(followed.join(calendars, "watchlist_id"), histories.drop("days"), key)
+    return assets.union(on_own_dates(calendars, prices.withColumns(named), ["first_date"]))

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from realyield.session import materialize, spread
+
+ROWS_PER_GROUP = 256
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a lookup that grows with the data, when one key may hold most of `rows`.
@@ -19,6 +23,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def join_in_groups(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], dealt_by: str, rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
+    """Join small `rows` to a lookup of large ones, so that the result is spread evenly without being shuffled.
+
+    The rows of a much used key are dealt into groups of about `rows_per_group` by their column `dealt_by`.
+    A row of the lookup travels once per group, not once per row that it meets.
+    """
+    n_groups, group = F.coalesce("_groups", F.lit(1)), [*keys, "_group"]
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_group).alias("_groups"))
+    hot = materialize(sizes.where(F.col("_groups") > 1), "hot-keys")
+
+    def dealt(side: DataFrame, number: Column) -> DataFrame:
+        return spread(join_lookup(side, hot, keys, "left").withColumn("_group", number).drop("_groups"), *group)
+
+    copies = dealt(lookup, F.explode(F.sequence(F.lit(0), n_groups - 1)))
+    return dealt(rows, F.pmod(F.xxhash64(dealt_by), n_groups)).join(copies.hint("merge"), group).drop("_group")
+
+
 def join_by_date(rows: DataFrame, per_date: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Attach figures that exist once per day or month, such as a benchmark series.
 

@@ -94,6 +94,11 @@ def shuffled_rows(frame: DataFrame) -> int:
     return _plan_total(frame, "Exchange", "shuffleRecordsWritten")
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """How many bytes, before compression, are shuffled while running `frame`."""
+    return _plan_total(frame, "Exchange", "dataSize")
+
+
 def decoded_rows(frame: DataFrame) -> int:
     """How many rows are read from files while running `frame`. Those of skipped row groups and pages are not."""
     return _plan_total(frame, "Scan parquet", "numOutputRows")
