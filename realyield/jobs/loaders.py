@@ -20,7 +20,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ from realyield.session import materialize, run_together, scratch_scope
 from realyield.sinks.ledger import deliveries
 from realyield.sinks.table import Table, Written
 from realyield.sources import offers, responses
-from realyield.sources.records import parse_records, problems, require_valid
+from realyield.sources.records import one_per_response, parse_records, problems, require_valid
 
 logger = logging.getLogger(__name__)
 
@@ -62,9 +62,17 @@ class Receipt(NamedTuple):
 
 @contextmanager
 def parsed_once(payloads: DataFrame, feeds: Sequence[str]) -> Iterator[DataFrame]:
-    """The records of `feeds`, kept in scratch space for the length of a load so that bodies are read only once."""
+    """The records of `feeds`, kept in scratch space for the length of a load so that bodies are parsed only once.
+
+    Each feed is parsed for its own fields into files of its own, so a filter on ``feed`` opens no other's.
+    """
+
+    def parsed(feed: str) -> DataFrame:
+        return materialize(parse_records(payloads, [feed]).drop("feed"), "records").withColumn("feed", F.lit(feed))
+
     with scratch_scope(payloads.sparkSession):
-        yield materialize(parse_records(payloads, feeds), "records")
+        by_feed = run_together(payloads.sparkSession, [partial(parsed, feed) for feed in dict.fromkeys(feeds)])
+        yield reduce(partial(DataFrame.unionByName, allowMissingColumns=True), by_feed)
 
 
 @dataclass(frozen=True)
@@ -147,7 +155,7 @@ class Loader:
         records = records.where(F.col("feed") == self.feed)
         if strict:
             require_valid(records)
-        received = deliveries(records, "payload_id")
+        received = deliveries(one_per_response(records), "payload_id")
         table = warehouse.table(self.table_name).draft()
         quarantine, loaded = warehouse.quarantine(self.feed).draft(), warehouse.loaded_responses(self.feed).draft()
         writes = (

@@ -155,6 +155,11 @@ def valid_records(records: DataFrame, feed: str) -> DataFrame:
     return records.where((F.col("feed") == feed) & F.isnotnull("record_index") & F.isnull("problem"))
 
 
+def one_per_response(records: DataFrame) -> DataFrame:
+    """The first or only row of each response."""
+    return records.where(F.isnull("record_index") | (F.col("record_index") == 0))
+
+
 def records_by_response(payloads: DataFrame, feed: str) -> DataFrame:
     """Each response of `feed` with its `valid_records` as one array ``records``.
 
