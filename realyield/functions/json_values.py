@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,20 +50,24 @@ def element_json(enclosed: Column, index: Column) -> Column:
     return F.regexp_replace(F.to_json(element), _SHIELDED, "$1")
 
 
-def undamaged_elements(enclosed: Column, body: Column) -> Column:
-    """The body's elements as JSON texts where variants cannot be trusted with text, and null elsewhere.
+def undamaged_elements(enclosed: Column, body: Column, text_fields: Sequence[str]) -> Column:
+    """Each element's ``json`` and its `text_fields` where variants cannot be trusted with text, and null elsewhere.
 
     Spark decodes a variant's strings with the JVM's default charset. On an executor without a UTF-8 locale
     that silently destroys accents, so there the body is read a second time.
     """
+
+    def reread(element: Column) -> Column:
+        texts = (F.from_json(element, f"{name} string")[name].alias(name) for name in text_fields)
+        return F.struct(element.alias("json"), *texts)
+
     is_damaged = F.try_variant_get(enclosed, "$[2]", "string") != "ñ"
-    return F.when(is_damaged, F.from_json(_shield_long_numbers(body), "array<string>"))
+    return F.when(is_damaged, F.transform(F.from_json(_shield_long_numbers(body), "array<string>"), reread))
 
 
 def text_value(value: Column, name: str, undamaged_record: Column) -> Column:
     """The text of the field `name` if its `value` is a JSON string. A plain cast would also spell out numbers."""
-    reread = F.from_json(undamaged_record, f"{name} string")[name]
-    return F.when(F.schema_of_variant(value) == "STRING", F.coalesce(reread, value.cast("string")))
+    return F.when(F.schema_of_variant(value) == "STRING", F.coalesce(undamaged_record[name], value.cast("string")))
 
 
 def number_text(json: Column) -> Column:

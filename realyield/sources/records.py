@@ -117,7 +117,9 @@ def _first_bad_field(feed: str, raw: Column, value_of: Callable[[str], Column])
 def _with_elements(payloads: DataFrame, feeds: Sequence[str], fields: Sequence[Text | Number | Day]) -> DataFrame:
     record_type = f"struct<{', '.join(f'{field.name}: {field.read_as}' for field in fields)}>"
     responses = with_outcome(payloads.where(F.col("feed").isin(*feeds)), record_type)
-    return responses.withColumn("undamaged", undamaged_elements(F.col("parsed"), F.col("body")))
+    # Texts are reread here, per response. After the records are split up, that would copy the body for each of them.
+    texts = [field.name for field in fields if isinstance(field, Text)]
+    return responses.withColumn("undamaged", undamaged_elements(F.col("parsed"), F.col("body"), texts))
 
 
 def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) -> DataFrame:
@@ -135,7 +137,7 @@ def parse_records(payloads: DataFrame, feeds: Sequence[str] = tuple(FIELDS)) ->
     problem = F.when(outcome != "ok", F.when(failed, outcome)).when(F.isnull("raw"), "record")
     for name in feeds:
         problem = problem.when(feed == name, _first_bad_field(name, F.col("raw"), F.col))
-    record_json = F.coalesce("undamaged", element_json(parsed, index))
+    record_json = F.coalesce("undamaged.json", element_json(parsed, index))
     content = F.when(failed, F.col("body")).when(F.isnotnull("problem"), record_json)
 
     response = (*_RESPONSE, outcome, "body", parsed, "undamaged")
