@@ -12,6 +12,7 @@ from realyield import schemas
 from realyield.analysis.yields import has_price, with_refreshed_yields, with_yields
 from realyield.operators.calendar import date_literal
 from realyield.operators.merge import FATE, RECOMPUTED, REPLACED, FirstWriteWins, keep_first
+from realyield.session import materialize
 from realyield.sinks.footprint import Footprint
 from realyield.sinks.table import Table, Written
 from realyield.sinks.versions import Versions, label_of
@@ -72,11 +73,16 @@ def _since(table: Table, month: date, funds: Footprint | None = None) -> DataFra
     return table.read(month, keys_of=funds).unionByName(closing_prices(table, month, funds), allowMissingColumns=True)
 
 
-def _merged_with_yields(stored: DataFrame, changes: DataFrame, mode: FirstWriteWins) -> DataFrame:
-    """A provisional yield may stem from a price that has since been replaced, so it is never kept."""
-    merged = mode.merged(stored, changes)
+def _merged_with_yields(stored: DataFrame, changes: Footprint, mode: FirstWriteWins) -> DataFrame:
+    """A provisional yield may stem from a price that has since been replaced, so it is never kept.
+
+    Only rows from the first changed day on can be replaced, so older ones are not joined to the `changes`.
+    """
     if not mode.provisional:
-        return with_refreshed_yields(merged)
+        return with_refreshed_yields(mode.merged(stored, changes.rows))
+    day, since = F.col("price_date"), date_literal(min(changes.days, default=date.max))
+    recent = materialize(mode.merged(stored.where(day >= since), changes.rows), "merged")
+    merged = recent.unionByName(stored.where((day < since) | day.isNull()), allowMissingColumns=True)
     return with_yields(merged.withColumn("nav", F.when(~F.col(FATE).eqNullSafe(REPLACED), F.col("nav"))))
 
 
@@ -84,7 +90,7 @@ def _affected_rows(table: Table, changes: Footprint, mode: FirstWriteWins) -> Da
     """The `changes` with their yields, and the stored rows whose yields they alter."""
     since, figures, fate = changes.days[0], F.struct("gap_days", "annual_pct"), F.coalesce(FATE, F.lit(RECOMPUTED))
     stored = _since(table, since.replace(day=1), changes).join(changes.rows, "fund", "left_semi")
-    prices = _merged_with_yields(stored.withColumn("before", figures), changes.rows, mode).withColumn(FATE, fate)
+    prices = _merged_with_yields(stored.withColumn("before", figures), changes, mode).withColumn(FATE, fate)
     staying = prices.where((F.col("price_date") >= date_literal(since)) & (F.col(FATE) != REPLACED))
     # Rows that share a key are replaced together, so they are all affected if one is.
     affected = F.max(~F.col("before").eqNullSafe(figures)).over(Window.partitionBy(*PRICE_KEY))
@@ -98,16 +104,15 @@ def write_prices(table: Table, changes: DataFrame, mode: FirstWriteWins, label:
     the month of its first price on, and only the buckets with a new price or another yield are written. Where an
     earlier write left yields out, the months from there on are recomputed, even for an empty batch.
     """
-    due = _yields_due_since(table)
+    due, batch = _yields_due_since(table), table.stage(changes)
     if due == date.min:
-        written = table.write(_merged_with_yields(table.read(), changes, mode), label)
+        written = table.write(_merged_with_yields(table.read(), batch, mode), label)
         if last_month := max((part.first_day for part in table.parts()), default=None):
             closing_prices(table, (last_month - timedelta(LOOK_BACK_DAYS)).replace(day=1))
         return written
-    batch = table.stage(changes)
     if due:
         month = min((due, *batch.days)).replace(day=1)
-        prices = _merged_with_yields(_since(table, month), batch.rows, mode)
+        prices = _merged_with_yields(_since(table, month), batch, mode)
         return table.write(prices.where(F.col("price_date") >= date_literal(month)), label)
     return table.upsert(_affected_rows(table, batch, mode) if batch.days else batch.rows, PRICE_KEY, label)
 

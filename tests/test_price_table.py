@@ -89,3 +89,19 @@ def test_derived_values_of_the_given_tables_survive_a_null_result(spark, tmp_pat
     assert rows(loading.backfill_fx_mid(spark, str(tmp_path)), "mid", "spread") == [(Decimal(7), None)]
     assert rows(loading.backfill_yields(spark, str(tmp_path)), "annual_pct") == [(9.0,)]
     assert rows(loading.load_fund_prices(spark, str(tmp_path)), "annual_pct") == [(9.0,)]
+
+
+def test_the_first_batch_of_a_stream_is_joined_only_to_the_days_that_it_can_change(warehouse, monkeypatch):
+    table, joined, merged = warehouse.table("fund_nav"), [], FirstWriteWins.merged
+    given = rows(table.read(), *PRICE_KEY, "nav")
+
+    def note_days(mode, stored, changes):
+        joined.extend(rows(stored, "price_date"))
+        return merged(mode, stored, changes)
+
+    monkeypatch.setattr(FirstWriteWins, "merged", note_days)
+    write(table, ("Nuevo", "2024-12-19", 1.0), ("Nuevo", "2024-12-20", 1.001), mode=PROVISIONAL)
+    assert min(joined) == (day("2024-12-19"),)
+    assert rows(table.read().where("fund != 'Nuevo'"), *PRICE_KEY, "nav") == given
+    assert table.read().count() == len(given) + 2
+    assert_yields_are_current(table)
