@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -13,12 +14,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from realyield.llm.arrays import chunks
-from realyield.session import expose_library
+from realyield.session import configured, expose_library
 
 BLOCK_BYTES = 4 << 20
+_SMALL_BATCH_BYTES = 1 << 20
 Columns = Mapping[str, Any]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions in a ``with`` block send their rows to Python about a megabyte at a time.
+
+    By default a worker is sent up to 64 MB at once, and both it and the JVM keep several buffers of that size
+    outside the heap.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SMALL_BATCH_BYTES)})
+
+
 def slices(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Consecutive ranges of the texts with at most `block_bytes` each. A longer text is a range of its own."""
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes)

@@ -16,16 +16,14 @@ from pyspark.sql import functions as F
 
 from realyield.llm import cutting_stock
 from realyield.llm.arrays import from_bytes, offsets_of, owners, ranges
-from realyield.llm.batches import Columns, map_blocks
+from realyield.llm.batches import Columns, map_blocks, small_batches
 from realyield.llm.columns import id_and_text
 from realyield.llm.tokenization import BLOCK_BYTES, share_tokenizer, worker_encoder
-from realyield.session import configured, materialize
+from realyield.session import materialize
 
 SEQUENCE_TOKENS = 2048
 _PIECES_PER_GROUP = 256
 _MAX_GROUPS_PER_LENGTH = 1 << 16
-# By default a worker is sent up to 64 MB of text at once, and both it and the JVM keep buffers of that size.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES // 2)}
 _SLOT_COLUMNS = ["slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
@@ -87,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Sequences are numbered from 0, hold at most `capacity` tokens and have no gaps.
     """
-    with configured(pieces.sparkSession, _SMALL_BATCHES):
+    with small_batches(pieces.sparkSession):
         pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     pieces = pieces.select("length", F.struct("*").alias("piece"))
     demand = np.zeros(capacity + 1, np.int64)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from realyield.llm import decontamination, katz, packing, personal_data, quality, repeats, secret_scan, simhash, spans
 from realyield.llm.arrays import offsets_of, to_flat
-from realyield.llm.batches import Columns, map_batches
+from realyield.llm.batches import Columns, map_batches, small_batches
 from realyield.llm.clustering import cluster_embeddings
 from realyield.llm.token_files import TokenFiles
 from realyield.llm.tokenization import tokenizer_file
 from realyield.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from realyield.session import scratch_path
+from realyield.session import materialize, scratch_path
 
 OUTPUT_TOKENIZER, OUTPUT_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
@@ -76,7 +76,10 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
     files = TokenFiles(spark, scratch_path(spark, "token-files"))
     files.write(read_table(spark, data_dir, "documents"), tokenizer_file(OUTPUT_TOKENIZER), OUTPUT_END_ID)
-    return map_batches(files.documents(), checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    checksums = map_batches(files.documents(), checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Spark takes the batch size from the session when a plan runs, so it has to run here.
+    with small_batches(spark):
+        return materialize(checksums, "token-checksums")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from realyield.llm.arrays import from_flat, offsets_of
-from realyield.llm.batches import Columns, blocks, map_batches
+from realyield.llm.batches import Columns, blocks, map_batches, small_batches
 from realyield.llm.columns import id_and_text
 from realyield.llm.parcels import MAX_TASKS
 from realyield.llm.tokenization import BLOCK_BYTES, share_tokenizer, worker_encoder
@@ -127,7 +127,8 @@ class TokenFiles:
                 yield {"doc_id": block["doc_id"], "shard_offset": offsets, "n_tokens": sizes, "ids": lists}
 
         sharded = map_batches(ordered, encode, _ENCODED).withColumn("shard", F.spark_partition_id())
-        sharded.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
+        with small_batches(self.spark):
+            sharded.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
         self._write_manifest()
         return self
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -20,13 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from realyield.llm.arrays import from_bytes, from_flat, offsets_of, ranges, to_bytes, to_flat
+from realyield.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
 from realyield.llm.word_hashes import hash_slices
 
 BLOCK_BYTES = 2 << 20
 MEMORY_BYTES = 64 << 20
 _SLOTS = 1 << 23
 _WORDS_PER_STEP = 500
+_ID = np.dtype(np.int32)
 
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
@@ -72,6 +74,28 @@ def _is_word_by_word(config: dict) -> bool:
     )
 
 
+class _ByteStrings:
+    """A list of byte strings that starts with the empty one. Unlike an Arrow array, it grows in place."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = to_bytes(values)
+        self._offsets.frombytes((len(self._data) + offsets[1:]).tobytes())
+        self._data.extend(data)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return from_bytes(np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int64)).take(places)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation.
 
@@ -126,34 +150,39 @@ class Encoder:
                 ids.append([token.id for token in tokenize(text.translate(self._spelled))])
             else:
                 ids.append(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        return from_flat(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
+        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
+        return from_bytes(np.fromiter(chain.from_iterable(ids), _ID), offsets * _ID.itemsize)
 
     def _forget(self) -> None:
         """Start over with only the empty word, which every slot points to."""
-        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.int32()))
+        self._words, self._ids = _ByteStrings(), _ByteStrings()
         self._slots = np.zeros(_SLOTS, np.int32)
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A hash only suggests where a word is remembered; its bytes decide."""
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in turn, and how many each word has.
+
+        A hash only suggests where a word is remembered; its bytes decide.
+        """
         data, offsets = to_bytes(words)
         slots = hash_slices(data, offsets[:-1], np.diff(offsets)) % _SLOTS
         places = self._slots[slots]
         is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
         self._slots[slots[is_new]] = places[is_new] = len(self._words) + np.arange(len(new))
-        encoded = (self._encode_new(new[at : at + _WORDS_PER_STEP]) for at in range(0, len(new), _WORDS_PER_STEP))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        ids = self._ids.take(places)
+        self._words.extend(new)
+        for at in range(0, len(new), _WORDS_PER_STEP):
+            self._ids.extend(self._encode_new(new[at : at + _WORDS_PER_STEP]))
+        ids, bounds = to_bytes(self._ids.take(places))
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             self._forget()
-        return ids
+        return ids.view(_ID), np.diff(bounds) // _ID.itemsize
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in turn, each followed by `end_id`, and how many each text has."""
         data, offsets = to_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = from_bytes(data, cuts).dictionary_encode()
-        (ids, counts), occurrences = to_flat(self._look_up(words.dictionary)), words.indices.to_numpy()
+        (ids, counts), occurrences = self._look_up(words.dictionary), words.indices.to_numpy()
         per_word = counts[occurrences]
         ids = ids[ranges(offsets_of(counts)[occurrences], per_word)]
         bounds = offsets_of(per_word)[np.searchsorted(cuts, offsets)]

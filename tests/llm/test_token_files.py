@@ -1,13 +1,17 @@
+import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from realyield.llm import queries, token_files
+from realyield.llm.batches import map_batches
 from realyield.llm.token_files import Layout, TokenFiles
-from realyield.llm.tokenization import tokenizer_file
+from realyield.llm.tokenization import BLOCK_BYTES, tokenizer_file
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import assert_same_rows, final_plan, settings
 
@@ -61,6 +65,32 @@ def test_shards_are_of_similar_size_when_all_long_texts_have_neighbouring_ids(sp
     assert sum(n_docs) == 4000 and len(n_tokens) >= 8 and max(n_tokens) < 2 * sum(n_tokens) / len(n_tokens)
 
 
+@pytest.mark.parametrize("module", [token_files, queries], ids=["writing", "reading"])
+def test_a_worker_is_sent_a_shard_in_small_batches(spark, tmp_path, monkeypatch, module):
+    sent, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def weigh(batch):
+        sent.add(batch.nbytes)
+        oversized.add(int(batch.nbytes > BLOCK_BYTES))
+        return batch
+
+    def map_weighed(rows, function, schema):
+        return map_batches(rows, lambda batches: function(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(module, "map_batches", map_weighed)
+    setting, n_docs = "spark.sql.execution.arrow.maxBytesPerBatch", 500 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    docs = spark.range(n_docs).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(map(tuple, queries.token_file_checksums(spark, str(tmp_path)).collect()))
+
+    ids = Tokenizer.from_file(tokenizer_file(NAME)).encode("word " * 2000, add_special_tokens=False).ids + [END]
+    checksum = zlib.crc32(np.array(ids, "<u4"))
+    assert found == [(doc_id, doc_id * len(ids), len(ids), checksum) for doc_id in range(n_docs)]
+    assert sent.value > BLOCK_BYTES and oversized.value == 0
+    assert spark.conf.get(setting) == before
+
+
 def test_an_empty_table_gives_an_empty_corpus_that_is_not_overwritten(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path)).write(documents(spark, []), tokenizer_file(NAME), END)
     assert files.documents().isEmpty()

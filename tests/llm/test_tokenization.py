@@ -1,4 +1,5 @@
 import json
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -55,5 +56,21 @@ def test_sample_documents_get_the_same_ids_while_the_memory_fills_and_empties(da
         assert_same_ids(*both(name), texts[start : start + 4])
 
 
+def test_a_new_word_is_remembered_without_copying_the_known_ones():
+    encoder = Encoder(Path(tokenizer_file(NAMES[0])).read_text(encoding="utf-8"))
+    known = " ".join(map(str, range(10**9, 10**9 + 50_000)))
+    encoder.encode(pa.array([known]), 7)
+    encoder.encode(pa.array(["first"]), 7)
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    tracemalloc.start()
+    try:
+        encoder.encode(pa.array(["second"]), 7)
+        _, outside_arrow = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pool.total_bytes_allocated() - before + outside_arrow < len(known) / 10
+
+
 def test_a_tokenizer_that_depends_on_the_start_of_a_text_gets_whole_texts():
     assert_same_ids(*both(NAMES[0], prefix_space=True), ["one, two.\nThree", "one", None, "one, two.\nThree"])
